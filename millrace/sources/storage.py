@@ -7,6 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.frames import literal_table
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -117,6 +120,26 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+class AppendLog:
+    """A Parquet table with a declared schema that only grows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+
+    def append(self, rows: DataFrame | Sequence[tuple]) -> None:
+        """Add a frame that has the declared columns, or a few literal rows."""
+        frame = rows if isinstance(rows, DataFrame) else literal_table(self._spark, rows, self._schema)
+        frame.select(*self._schema.names).write.mode("append").parquet(self._path)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        if not list_names(self._spark, self._path):
+            return literal_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+
 class Journal:
     """Numbered JSON records in one folder, of which the newest is the current state. One writer at a time."""
 

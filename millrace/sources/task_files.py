@@ -1,14 +1,15 @@
 """The tab-separated files of the ten GLUE text tasks (Wang et al., 2018), parsed into examples."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import literal_table
+from millrace.frames import literal_lookup, literal_table
 from millrace.sources.text_files import tab_fields
 
+SPLITS = ("train", "dev", "test")
 LAST = -1
 NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
@@ -94,7 +95,7 @@ def select_tasks(names: Iterable[str] | None) -> list[str]:
 
 
 def parse_examples(
-    lines: DataFrame, tasks: Iterable[str] | None = None, splits: Iterable[str] = ("train", "dev", "test")
+    lines: DataFrame, tasks: Iterable[str] | None = None, splits: Sequence[str] = SPLITS
 ) -> DataFrame:
     """The lines that are valid examples, with their texts unchanged and their labels also as numbers."""
     tasks = select_tasks(tasks)
@@ -116,6 +117,12 @@ def parse_examples(
     )
 
 
+def label_text(label_id: Column) -> Column:
+    """The label at a class position of the row's ``task``; null for regression."""
+    labels = {name: list(task.labels) for name, task in TASKS.items() if task.labels}
+    return F.get(literal_lookup(F.col("task"), labels), label_id)
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every line that is neither a header nor an example, with the reason and whether it is ``fatal``."""
     reason = F.col("reason")
