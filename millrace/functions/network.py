@@ -28,15 +28,19 @@ _NORMAL_CDF = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in _GRID])
 _NORMAL_PDF = np.exp(-np.square(_GRID) / 2) / math.sqrt(2 * math.pi)
 
 
-def length_groups(sequences: Sequences, step: int) -> Iterator[tuple[np.ndarray, Sequences]]:
-    """Cut padding down to the next multiple of ``step``, and yield groups of one length with their indexes.
+def real_positions(sequences: Sequences) -> np.ndarray:
+    """Where the sequences have tokens and not padding."""
+    return sequences["input_mask"] == 1
 
-    Masked positions get no attention, so this changes no result, and a sequence's length in its group does
-    not depend on any other sequence.
+
+def length_groups(sequences: Sequences, needed: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, Sequences]]:
+    """Drop the padding after the last ``needed`` position, and yield groups of one length with their indexes.
+
+    Padding gets no attention, so this changes no result. A length is rounded up to a multiple of ``step``,
+    and never depends on the other sequences.
     """
-    mask = sequences["input_mask"]
-    ends = mask.shape[1] - mask[:, ::-1].argmax(axis=1)
-    lengths = np.minimum(-(-ends // step) * step, mask.shape[1])
+    ends = needed.shape[1] - needed[:, ::-1].argmax(axis=1)
+    lengths = np.minimum(-(-ends // step) * step, needed.shape[1])
     for length in np.unique(lengths):
         members = np.flatnonzero(lengths == length)
         size = max(1, _GROUP_POSITIONS // length)

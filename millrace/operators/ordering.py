@@ -146,7 +146,7 @@ def average_ranks(
         local, F.broadcast(_range_links(ranged, group, value, identity)), [*group, _RANGE], "left"
     )
     within = F.when(all_tied, (F.col("_size") + 1) / 2).otherwise(F.col(rank_name))
-    linked = F.when(all_tied, None).when(F.col("_ends_range_alone"), F.col("_next_start"))
+    linked = F.when(all_tied & (F.col("_size") > 1), None).when(F.col("_ends_range_alone"), F.col("_next_start"))
     return joined.select(
         *frame.columns,
         (F.coalesce("_before", F.lit(0)) + within).alias(rank_name),
@@ -157,7 +157,7 @@ def average_ranks(
 def kth_smallest(
     frame: DataFrame, group: Sequence[str], order: Sequence[str], k: str, bucket: Column
 ) -> DataFrame:
-    """The ``k``-th row of each group, counting from 1, found without shuffling the frame.
+    """The ``k``-th row of each group, counting from 1, and its ``n_rows``; found without shuffling the frame.
 
     Column ``k`` is constant within a group, and from 1 to its size. ``bucket`` is a coarse version of
     ``order`` that never falls as the order rises and has a bounded number of values. A histogram tells
@@ -175,9 +175,9 @@ def kth_smallest(
         F.sum("count").over(in_group).alias("n_rows"),
     ).where(F.col("_wanted_place").between(0, F.col("count") - 1))
     candidates = join_summary(bucketed, holding, group).where(F.col("_bucket") == F.col("_wanted_bucket"))
-    candidates, n_rows = materialize_counted(candidates.select(*group, *order, "_wanted_place"))
+    candidates, n_rows = materialize_counted(candidates.select(*group, *order, "n_rows", "_wanted_place"))
     numbered = row_numbers(candidates, group, order, "_place", n_rows)
-    return numbered.where(F.col("_place") == F.col("_wanted_place")).select(*group, *order)
+    return numbered.where(F.col("_place") == F.col("_wanted_place")).select(*group, *order, "n_rows")
 
 
 def _per_range(ranged: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from millrace.frames import literal_table
 from millrace.functions.arrays import group_rows, to_lists, to_matrix
-from millrace.functions.network import Network, Sequences, cross_entropy, length_groups
+from millrace.functions.network import Network, Sequences, cross_entropy, length_groups, real_positions
 from millrace.sources.checkpoints import Checkpoint, SharedModels
 
 ENCODER_INPUTS = ("input_ids", "segment_ids", "input_mask")
 
-_ALL_POSITIONS = 1 << 30
+_LENGTH_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,13 @@ class Head:
         compute: from a network and a group of sequences to one Arrow array per output column.
         schema: the output columns.
         inputs: the columns that it reads besides ``ENCODER_INPUTS``. A group has a single ``task``.
-        length_step: padding is cut down to a multiple of this.
+        needs: the positions that it must see, which include all real ones.
     """
 
     compute: Callable[[Network, Sequences], Sequence[pa.Array]]
     schema: str
     inputs: tuple[str, ...] = ()
-    length_step: int = 8
+    needs: Callable[[Sequences], np.ndarray] = real_positions
 
 
 def as_sequences(table: pa.Table, columns: Sequence[str]) -> Sequences:
@@ -65,7 +65,8 @@ def apply_head(
         for batch in batches:
             for (model, *_), table in group_rows(batch, routes):
                 network = shared.network(model, np.float64)
-                groups = list(length_groups(as_sequences(table, inputs), head.length_step))
+                sequences = as_sequences(table, inputs)
+                groups = list(length_groups(sequences, head.needs(sequences), _LENGTH_STEP))
                 outputs = map(pa.concat_arrays, zip(*[head.compute(network, group) for _, group in groups]))
                 carried = table.select(kept).take(np.concatenate([rows for rows, _ in groups]))
                 yield from pa.table([*carried.columns, *outputs], names=schema.names).to_batches()
@@ -79,6 +80,14 @@ def assign_models(examples: DataFrame, tasks_by_model: Mapping[str, str]) -> Dat
     return examples.join(F.broadcast(models), "task")
 
 
+def _all_positions(sequences: Sequences) -> np.ndarray:
+    return np.ones_like(sequences["input_mask"])
+
+
+def _real_or_hidden(sequences: Sequences) -> np.ndarray:
+    return real_positions(sequences) | (sequences["token_labels"] != -1)
+
+
 def _chosen_tokens(network: Network, group: Sequences, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The token vectors at the chosen positions, and how many each sequence has."""
     return network.tokens(group)[0][chosen], chosen.sum(axis=1)
@@ -93,7 +102,7 @@ def _pooled(network: Network, group: Sequences) -> list[pa.Array]:
 
 
 def _embed(network: Network, group: Sequences) -> list[pa.Array]:
-    tokens, real = network.tokens(group)[0], group["input_mask"] == 1
+    tokens, real = network.tokens(group)[0], real_positions(group)
     pooled = np.tanh(network.dense("pooler")(tokens[:, :1])[0][:, 0])
     counts = real.sum(axis=1, dtype=np.int32)
     return [to_lists(counts), to_lists(pooled), to_lists(tokens[real].astype(np.float32), counts)]
@@ -108,7 +117,7 @@ def _score_choice(network: Network, group: Sequences) -> list[pa.Array]:
 
 
 def _tag(network: Network, group: Sequences) -> list[pa.Array]:
-    real = group["input_mask"] == 1
+    real = real_positions(group)
     tokens, counts = _chosen_tokens(network, group, real)
     columns = _positions(real), group["input_ids"][real], network.dense("tagger")(tokens)[0]
     return [to_lists(values, counts) for values in columns]
@@ -120,7 +129,7 @@ def _score_span(network: Network, group: Sequences) -> list[pa.Array]:
 
 
 def _predict_tokens(network: Network, group: Sequences) -> list[pa.Array]:
-    real = group["input_mask"] == 1
+    real = real_positions(group)
     tokens, counts = _chosen_tokens(network, group, real)
     logits = network.vocabulary_logits(tokens)[0]
     best = logits.argmax(axis=1).astype(np.int32)
@@ -145,7 +154,7 @@ EMBEDDINGS = Head(_embed, "n_tokens int, pooled array<double>, token_vectors arr
 CLASSIFIER = Head(_classify, "logits array<double>", ("task",))
 CHOICE = Head(_score_choice, "score double")
 TAGGER = Head(_tag, "pos array<int>, token_no array<int>, logits array<array<double>>")
-SPAN = Head(_score_span, "start_logits array<double>, end_logits array<double>", length_step=_ALL_POSITIONS)
+SPAN = Head(_score_span, "start_logits array<double>, end_logits array<double>", needs=_all_positions)
 BEST_TOKENS = Head(_predict_tokens, "pos array<int>, predicted_no array<int>, logit array<double>")
 SUBSTITUTES = Head(_substitute, "substitutes array<int>, n_changed int", ("aug_mask", "condition"))
-PRETRAINING = Head(_pretraining, "token_losses array<double>, logits array<double>", ("token_labels",))
+PRETRAINING = Head(_pretraining, "token_losses array<double>, logits array<double>", ("token_labels",), _real_or_hidden)

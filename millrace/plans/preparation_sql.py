@@ -56,7 +56,7 @@ FROM clean
 
 _PAIR_CORRELATIONS = " UNION ALL ".join(
     f"""SELECT {number} AS pair_no, '{a}' AS feature_a, '{b}' AS feature_b, count(*) AS n_rows,
-               corr({a}, {b}) AS correlation
+               corr({a} - (SELECT min({a}) FROM clean), {b} - (SELECT min({b}) FROM clean)) AS correlation
         FROM clean WHERE {a} IS NOT NULL AND {b} IS NOT NULL
         HAVING count(DISTINCT {a}) > 1 AND count(DISTINCT {b}) > 1"""
     for number, (a, b) in enumerate(combinations(TIMES + NUMS, 2))
