@@ -17,7 +17,8 @@ Result = TypeVar("Result")
 # The bound on catalogue-sized results: one row per batch, column, class, task or epoch.
 MAX_COLLECTED_ROWS = 250_000
 MAX_CONCURRENT_JOBS = 8
-_SPLIT_BYTES = 128 * 2**20
+_MIN_SPLIT_BYTES = 4 * 2**20
+_MAX_SPLIT_BYTES = 128 * 2**20
 
 
 def collect_bounded(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[Row]:
@@ -50,7 +51,17 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a large scan is left unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     n_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores, *keys) if n_bytes < cores * _SPLIT_BYTES else scan
+    if n_bytes >= cores * _MAX_SPLIT_BYTES:
+        return scan
+    # Spark cuts a file of middling size into enough splits, but those without a row group are empty.
+    if n_bytes >= cores * _MIN_SPLIT_BYTES and 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+        return scan
+    return scan.repartition(cores, *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The partitions for a stage whose cost lies in Python, which Spark would underrate from its bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def run_concurrently(

@@ -1,9 +1,11 @@
 """Conversions between Arrow list columns and NumPy matrices that never touch single cells in Python."""
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -29,15 +31,19 @@ def to_lists(values: np.ndarray, lengths: Sequence[int] | np.ndarray | None = No
 def group_rows(batch: pa.RecordBatch | pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, pa.Table]]:
     """Each distinct key of an Arrow batch, with its rows in their given order."""
     table = pa.table(batch)
-    if not keys:
-        yield (), table
-        return
     numbered = table.select(keys).append_column("position", pa.array(np.arange(table.num_rows)))
     groups = numbered.group_by(keys, use_threads=False).aggregate([("position", "list")])
     for key, positions in zip(groups.select(keys).to_pylist(), groups["position_list"]):
         yield tuple(key.values()), table.take(positions.values)
 
 
+def equal_runs(table: pa.Table, keys: Sequence[str]) -> list[pa.Table]:
+    """Cut a table that is sorted by non-null keys wherever they change, without copying it."""
+    changes = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
+    bounds = [0, *(np.flatnonzero(np.logical_or.reduce(changes)) + 1), table.num_rows]
+    return [table.slice(start, end - start) for start, end in pairwise(bounds)]
+
+
 def repeat_first(table: pa.Table, columns: Sequence[str], n_rows: int) -> dict[str, pa.Array]:
     """The first row's values of the given columns, each repeated ``n_rows`` times."""
     return {column: pa.repeat(table[column][0], n_rows) for column in columns}

@@ -20,12 +20,22 @@ NORM_EPSILON = 1e-12
 # Groups of about this many positions keep their activations in the processor's cache.
 _GROUP_POSITIONS = 1024
 
-# NumPy has no erf. A cubic expansion around the nearest point of this grid is exact to 1e-12.
+# NumPy has no erf. A cubic expansion of GELU around the nearest point of this grid is exact to 1e-12.
 _GRID_DENSITY = 256
-_GRID_EDGE = 9
-_GRID = np.arange(-_GRID_EDGE * _GRID_DENSITY, _GRID_EDGE * _GRID_DENSITY + 1) / _GRID_DENSITY
-_NORMAL_CDF = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in _GRID])
-_NORMAL_PDF = np.exp(-np.square(_GRID) / 2) / math.sqrt(2 * math.pi)
+_GRID_STEPS = 9 * _GRID_DENSITY
+
+
+def _gelu_expansions() -> np.ndarray:
+    """Taylor coefficients in grid steps, from the constant up. Beyond the grid, GELU is a straight line."""
+    x = np.arange(-_GRID_STEPS, _GRID_STEPS + 1) / _GRID_DENSITY
+    cdf = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in x])
+    pdf = np.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+    cdf[0] = pdf[0] = pdf[-1] = 0
+    terms = [x * cdf, cdf + x * pdf, pdf * (2 - x * x) / 2, pdf * x * (x * x - 4) / 6]
+    return np.array([term / _GRID_DENSITY**power for power, term in enumerate(terms)])
+
+
+_GELU = _gelu_expansions()
 
 
 def real_positions(sequences: Sequences) -> np.ndarray:
@@ -67,14 +77,16 @@ def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, n
 
 def gelu(x: np.ndarray) -> Step:
     """``x`` times the normal distribution function of ``x``."""
-    inside = np.clip(x, -_GRID_EDGE, _GRID_EDGE)
-    steps = np.rint(inside * _GRID_DENSITY)
-    index = steps.astype(np.intp) + _GRID_EDGE * _GRID_DENSITY
-    point = steps / _GRID_DENSITY
-    offset, density = inside - point, _NORMAL_PDF.astype(x.dtype)[index]
-    tilt = point * offset
-    cdf = _NORMAL_CDF.astype(x.dtype)[index] + density * offset * (1 + (tilt * (tilt - 3) - offset**2) / 6)
-    return x * cdf, lambda dy: dy * (cdf + x * density * (1 - tilt))
+    terms, offset = _GELU.astype(x.dtype, copy=False), x * _GRID_DENSITY
+    nearest = np.rint(offset).clip(-_GRID_STEPS, _GRID_STEPS)
+    offset -= nearest
+    index = nearest.astype(np.intp)
+    index += _GRID_STEPS
+    y = terms[3].take(index)
+    for term in terms[2::-1]:
+        y *= offset
+        y += term.take(index)
+    return y, lambda dy: dy * (terms[1].take(index) + 2 * offset * terms[2].take(index)) * _GRID_DENSITY
 
 
 def chain(x: np.ndarray, *steps: Callable[[np.ndarray], Step]) -> Step:
@@ -149,7 +161,7 @@ class Network:
 
     def _gradient(self, name: str) -> np.ndarray:
         if self._prefix + name not in self.gradients:
-            self.gradients[self._prefix + name] = np.zeros_like(self._weight(name))
+            self.gradients[self._prefix + name] = np.zeros_like(self._weight(name), order="C")
         return self.gradients[self._prefix + name]
 
     def _embed(self, sequences: Sequences) -> Step:
@@ -160,7 +172,8 @@ class Network:
 
         def backward(dx: np.ndarray) -> np.ndarray:
             for table, rows in lookups.items():
-                np.add.at(self._gradient(f"embeddings.{table}"), np.broadcast_to(rows, ids.shape), dx)
+                cells = np.broadcast_to(rows, ids.shape)[..., None] * dx.shape[-1] + np.arange(dx.shape[-1])
+                np.add.at(self._gradient(f"embeddings.{table}").reshape(-1), cells.ravel(), dx.ravel())
             return dx
 
         return sum(self._weight(f"embeddings.{table}")[rows] for table, rows in lookups.items()), backward
@@ -236,4 +249,5 @@ def _as_rows(x: np.ndarray) -> np.ndarray:
 
 
 def _mean(x: np.ndarray) -> np.ndarray:
-    return x.mean(axis=-1, keepdims=True)
+    """The mean along the last axis, as a product because NumPy is slow at reducing short rows."""
+    return x @ np.full((x.shape[-1], 1), 1 / x.shape[-1], x.dtype)

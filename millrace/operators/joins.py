@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from millrace.settings import BROADCAST_BYTES
-from millrace.sources.storage import materialize_with_totals
+from millrace.sources.storage import materialize, materialize_with_totals
 
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 32
 
+# Together these allow at most 250,000 frequent keys, and leave no rare key more than about 1e-5 of the rows.
+_SAMPLE_ROWS = 2_000_000
+_MIN_RECURRENCES = 8
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on equally named columns in which null matches null."""
@@ -41,6 +45,23 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return join_null_safe(rows, frequent, keys).unionByName(rare)
 
 
+def sample_fraction(n_rows: int) -> float:
+    """The fraction of rows that :func:`split_frequent` needs as its sample."""
+    return min(1.0, _SAMPLE_ROWS / n_rows)
+
+
+def split_frequent(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of frequent keys, which aggregate well, and those of rare keys, which are safe to bring together.
+
+    A key is frequent if it recurs in the sample, whose size is bounded. The sample only decides a key's route, and
+    all rows of one key take the same route.
+    """
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    recurring = counts.where(F.col("count") >= _MIN_RECURRENCES).drop("count")
+    frequent, matches = F.broadcast(materialize(recurring)), F.xxhash64(*keys) == F.col("_key_hash")
+    return rows.join(frequent, matches, "left_semi"), rows.join(frequent, matches, "left_anti")
+
+
 def _field_bytes(field: StructField) -> Column:
     """The size of a scalar, string or array of numbers in Spark's row format."""
     if isinstance(field.dataType, StringType):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.frames import literal_lookup
 from millrace.functions import statistics
 from millrace.functions.logits import argmax, example_loss
-from millrace.operators.ordering import average_ranks, row_numbers, running_sums
+from millrace.operators.ordering import average_ranks, row_numbers, running_sums, with_ranges
 from millrace.sources.task_files import TASKS
 
 EVAL_BATCH_SIZE = 8
@@ -110,7 +110,8 @@ def correlations(scored: DataFrame, group: Sequence[str], identity: str, n_rows:
     """Pearson's and Spearman's correlation between prediction and label, and their mean."""
     sides = F.posexplode(F.array("prediction", "label")).alias("side", "value")
     values = scored.select(*group, identity, sides)
-    ranked = average_ranks(values, [*group, "side"], "value", identity, n_rows and 2 * n_rows)
+    ranged = with_ranges(values, [*group, "side"], ["value"], n_rows and 2 * n_rows)
+    ranked = average_ranks(ranged, [*group, "side"], "value", identity)
     paired = ranked.groupBy(*group, identity).agg(
         *[
             F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{column}_{side}")

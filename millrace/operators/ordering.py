@@ -11,27 +11,26 @@ The input is read more than once, so materialise it first if it is costly. Order
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from millrace.operators.joins import join_null_safe, join_summary
 from millrace.settings import ROWS_PER_TASK
-from millrace.sources.storage import materialize_counted
+from millrace.sources.storage import materialize_counted, materialize_with_totals
 
 MAX_CUTS = 32_768
 _SAMPLES_PER_RANGE = 32
-_RANGE = "_range"
+RANGE = "_range"
 
 
-def range_number(
+def with_ranges(
     frame: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     n_rows: int | None = None,
     range_rows: int | None = None,
-) -> Column | None:
-    """An expression that numbers the ranges of every oversized group in order; None if there is none.
+) -> DataFrame:
+    """Add ``RANGE``, which numbers the ranges of every oversized group in order, if there is such a group.
 
     It is null in groups that stay whole. Rows equal to a cut point form a range of their own with an odd
     number, so equal values never straddle a cut and a very common value is recognisable. ``n_rows`` is an
@@ -40,29 +39,25 @@ def range_number(
     n_rows = frame.count() if n_rows is None else n_rows
     range_rows = max(range_rows or ROWS_PER_TASK.of(frame.sparkSession), math.ceil(n_rows / MAX_CUTS))
     if n_rows <= range_rows:
-        return None
+        return frame
 
-    point = F.struct(F.xxhash64(*group).alias("_group"), *order)
-    stride = min(_SAMPLES_PER_RANGE, range_rows)
-    sample = frame.select(point.alias("point")).sample(stride / range_rows, seed=0)
-    place = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
+    stride, point = min(_SAMPLES_PER_RANGE, range_rows), F.struct(*order)
+    sample = frame.sample(stride / range_rows, seed=0).select(F.xxhash64(*group).alias("_group"), point.alias("point"))
+    place = F.row_number().over(Window.partitionBy("_group").orderBy("point"))
     chosen = sample.withColumn("place", place).where(F.col("place") % stride == 0)
-    n_cuts, as_json = chosen.agg(F.count("*"), F.to_json(F.sort_array(F.collect_set("point")))).first()
+    by_group = chosen.groupBy("_group").agg(F.sort_array(F.collect_set("point")).alias("_cuts"))
+    by_group, (n_cuts,) = materialize_with_totals(by_group, F.size("_cuts"))
     if not n_cuts:
-        return None
-
-    cuts = F.from_json(F.lit(as_json), ArrayType(sample.schema["point"].dataType))
-
-    def search(below: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, below + step - 1) < point, below + step).otherwise(below)
-
-    def number(below: Column) -> Column:
-        lower, upper = F.get(cuts, below - 1), F.get(cuts, below)
-        is_cut = (lower["_group"] == point["_group"]) | (upper["_group"] == point["_group"])
-        return F.when(is_cut, 2 * below + upper.eqNullSafe(point).cast("int"))
+        return frame
 
-    halving_steps = F.lit([2**power for power in reversed(range(n_cuts.bit_length()))])
-    return F.aggregate(halving_steps, F.lit(0), search, number)
+    # A binary search for the number of cuts below the row, unrolled so that Spark compiles it.
+    below = F.col("_below")
+    searched = frame.join(F.broadcast(by_group), F.xxhash64(*group) == F.col("_group"), "left")
+    searched = searched.withColumn("_below", F.when(F.col("_group").isNotNull(), 0))
+    for step in (2**power for power in reversed(range(n_cuts.bit_length()))):
+        passed = F.get("_cuts", below + (step - 1)) < point
+        searched = searched.withColumn("_below", F.when(passed, below + step).otherwise(below))
+    return searched.select(*frame.columns, (2 * below + F.get("_cuts", below).eqNullSafe(point).cast("int")).alias(RANGE))
 
 
 def running_sums(
@@ -76,10 +71,10 @@ def running_sums(
 
     ``order`` must be unique within a group.
     """
-    cut = range_number(frame, group, order, n_rows)
-    ranged = frame if cut is None else frame.withColumn(_RANGE, cut)
-    keys = list(group) if cut is None else [*group, _RANGE]
-    in_order = Window.partitionBy(*keys).orderBy(*order)
+    ranged = with_ranges(frame, group, order, n_rows)
+    is_cut = RANGE in ranged.columns
+    keys = [*group, RANGE] if is_cut else list(group)
+    in_order = _window(keys, order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = ranged.select(
@@ -87,11 +82,11 @@ def running_sums(
         *[F.sum(value).over(so_far).alias(name) for name, value in sums.items()],
         *[F.sum(value).over(whole).alias(f"{name}_total") for name, value in sums.items()],
     )
-    if cut is None:
+    if not is_cut:
         return local
 
     all_ranges = Window.partitionBy(*group)
-    earlier_ranges = all_ranges.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_ranges = all_ranges.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = _per_range(ranged, group, *[F.sum(value).alias(name) for name, value in sums.items()]).select(
         *keys,
         *[F.sum(name).over(earlier_ranges).alias(f"_{name}_before") for name in sums],
@@ -111,25 +106,18 @@ def row_numbers(
     return running_sums(frame, group, order, {name: F.lit(1)}, n_rows).withColumn(name, F.col(name) - 1)
 
 
-def average_ranks(
-    frame: DataFrame, group: Sequence[str], value: str, identity: str, n_rows: int | None = None
-) -> DataFrame:
+def average_ranks(ranged: DataFrame, group: Sequence[str], value: str, identity: str) -> DataFrame:
     """Rank ``value`` upward from 1 within each group, tied rows sharing the average of their ranks.
 
     Adds ``<value>_rank``, and ``<value>_next``: the next larger value, unless it or the row's own value
-    is tied. ``identity`` is an integer column that is unique within a group.
+    is tied. ``identity`` is an integer column that is unique within a group. Unless all groups are known to be
+    small, ``ranged`` comes from :func:`with_ranges`.
     """
-    cut = range_number(frame, group, [value], n_rows)
     rank_name, next_name = f"{value}_rank", f"{value}_next"
-    all_tied = F.col(_RANGE) % 2 == 1
-    if cut is None:
-        ranged, keys = frame, list(group)
-    else:
-        # A range of equal values needs no sorting, so its rows are scattered.
-        ranged = frame.withColumn(_RANGE, cut).withColumn("_scatter", F.when(all_tied, F.col(identity)))
-        keys = [*group, _RANGE, "_scatter"]
-
-    in_order = Window.partitionBy(*keys).orderBy(value)
+    all_tied = F.col(RANGE) % 2 == 1
+    is_cut = RANGE in ranged.columns
+    # A range of equal values needs no sorting, so its rows are scattered.
+    in_order = _window([*group, RANGE, F.when(all_tied, F.col(identity))] if is_cut else group, [value])
     first, last = F.rank().over(in_order), F.count("*").over(in_order)
     following, after_that = F.lead(value, 1).over(in_order), F.lead(value, 2).over(in_order)
     local = ranged.withColumns(
@@ -139,16 +127,16 @@ def average_ranks(
             "_ends_range_alone": (first == last) & following.isNull(),
         }
     )
-    if cut is None:
+    if not is_cut:
         return local.drop("_ends_range_alone")
 
     joined = join_null_safe(
-        local, F.broadcast(_range_links(ranged, group, value, identity)), [*group, _RANGE], "left"
+        local, F.broadcast(_range_links(ranged, group, value, identity)), [*group, RANGE], "left"
     )
     within = F.when(all_tied, (F.col("_size") + 1) / 2).otherwise(F.col(rank_name))
     linked = F.when(all_tied & (F.col("_size") > 1), None).when(F.col("_ends_range_alone"), F.col("_next_start"))
     return joined.select(
-        *frame.columns,
+        *ranged.drop(RANGE).columns,
         (F.coalesce("_before", F.lit(0)) + within).alias(rank_name),
         linked.otherwise(F.col(next_name)).alias(next_name),
     )
@@ -180,8 +168,13 @@ def kth_smallest(
     return numbered.where(F.col("_place") == F.col("_wanted_place")).select(*group, *order, "n_rows")
 
 
+def _window(keys: Sequence[str | Column], order: Sequence[str]) -> WindowSpec:
+    """A hash leads the keys, because Spark's sort is fast when the first key tells most rows apart."""
+    return Window.partitionBy(F.hash(*keys), *keys).orderBy(*order)
+
+
 def _per_range(ranged: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
-    return ranged.where(F.col(_RANGE).isNotNull()).groupBy(*group, _RANGE).agg(*aggregates)
+    return ranged.where(F.col(RANGE).isNotNull()).groupBy(*group, RANGE).agg(*aggregates)
 
 
 def _range_links(ranged: DataFrame, group: Sequence[str], value: str, identity: str) -> DataFrame:
@@ -195,10 +188,10 @@ def _range_links(ranged: DataFrame, group: Sequence[str], value: str, identity:
         F.min(F.struct(value, F.bitwise_not(identity).alias("id"))).alias("high"),
     )
     untied_start = F.when(F.col("low.id") == F.bitwise_not("high.id"), F.col("low")[value])
-    in_order = Window.partitionBy(*group).orderBy(_RANGE)
+    in_order = Window.partitionBy(*group).orderBy(RANGE)
     return ranges.select(
         *group,
-        _RANGE,
+        RANGE,
         "_size",
         F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
         F.lead(untied_start).over(in_order).alias("_next_start"),

@@ -1,26 +1,35 @@
 """Frequency, recency and target features of category columns, each computed within one batch.
 
 Joining one table per feature would shuffle the wide rows once per feature. Instead every (row, feature)
-becomes a narrow cell with a slot number. All frequencies and encodings then share one aggregation and one
-lookup, all recency features share one sort, and a single pivot brings the cells back together. The number
-of shuffles does not depend on the number of features.
+becomes a narrow cell with a slot number, all features of a family are computed together, and one pivot brings
+the cells back to their rows. So the number of shuffles does not depend on the number of features.
+
+Cells of rare values meet in a window. Those of frequent values, which include all hot keys and whole
+columns with few values, are counted where they lie and looked up by broadcast, and are never shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.frames import literal_table
+from millrace.frames import literal_lookup, literal_table
 from millrace.functions.values import joint_value, minute_of_day
-from millrace.operators.joins import join_null_safe, join_summary
-from millrace.operators.ordering import average_ranks
+from millrace.operators.joins import join_summary, sample_fraction, split_frequent
+from millrace.operators.ordering import average_ranks, with_ranges
 from millrace.operators.tabular.target_encoding import Key, TargetEncodings, key_name, key_value
+from millrace.settings import ROWS_PER_TASK
 from millrace.sources.batches import batch_sizes
 
-_CELL_KEY = ("batch_no", "slot", "raw_value")
+_CELL_KEY = ["batch_no", "slot", "value"]
+
+# What a cell's encoding is looked up by. A hash leads, because sorts are fast when the first key differs.
+_SOURCE_KEY = ["lead", "source_batch", "slot", "value"]
+
+# What stands for null in a cell. Every other value gets a prefix, so that plain equi-joins can be used.
+_NULL = ""
 
 
 @dataclass(frozen=True)
@@ -54,115 +63,150 @@ def is_target_feature(name: str) -> bool:
 
 def generate(rows: DataFrame, features: FeatureSet, encodings: TargetEncodings | None = None) -> DataFrame:
     """The features of every row, with its ``row_id`` and ``batch_no``. Batches must be whole."""
-    keys = list(dict.fromkeys([*features.counts, *features.targets]))
-    if not (keys or features.time_counts or features.recency):
+    outputs = _outputs(features)
+    if not outputs:
         return rows.select("row_id", "batch_no")
-
     sizes = batch_sizes(rows)
-    first_recency_slot = len(keys) + len(features.time_counts)
-    families = []
-    if first_recency_slot:
-        families.append(_frequency_cells(rows, features, keys, sizes, encodings))
+    may_be_hot = max(sizes.values(), default=0) > ROWS_PER_TASK.of(rows.sparkSession)
+    shuffled, in_place = [], None
+
+    if values := _counted_values(features):
+        rare = _explode_cells(rows, values)
+        if may_be_hot:
+            sample = rows.sample(sample_fraction(sum(sizes.values()) * len(values)), seed=0)
+            frequent, rare = split_frequent(rare, _explode_cells(sample, values), _CELL_KEY)
+            summary = _describe(_count_values(frequent), F.col("n_rows"), features, sizes, encodings)
+            in_place = join_summary(frequent, summary, _CELL_KEY)
+        shuffled.append(_describe(rare, None, features, sizes, encodings))
     if features.recency:
-        families.append(_recency_cells(rows, features, first_recency_slot, sum(sizes.values())))
-
-    time_slots = list(enumerate(features.time_counts, len(keys)))
-    recency_slots = list(enumerate(features.recency, first_recency_slot))
-    outputs = [
-        *[(_name("count", "bicount", key), keys.index(key), "share") for key in features.counts],
-        *[(f"bicount_{column}_{features.time_column}", slot, "share") for slot, column in time_slots],
-        *[(f"ke_cnt_{column}", slot, "rank") for slot, column in recency_slots],
-        *[(f"ke_time_{column}", slot, "gap") for slot, column in recency_slots],
-        *[(_name("target", "bi_target", key), keys.index(key), "encoded") for key in features.targets],
-    ]
-    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), families)
-    return cells.groupBy("row_id").agg(
-        F.max("batch_no").alias("batch_no"),
-        *[F.max(F.when(F.col("slot") == slot, F.col(value))).alias(name) for name, slot, value in outputs],
+        shuffled.append(_recency_cells(rows, features, len(values), sum(sizes.values()), may_be_hot))
+
+    # The cells of a row are scattered by now, so they are brought together while they are still narrow.
+    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), shuffled).repartition("row_id")
+    block = _pivot(cells, outputs)
+    if in_place is None:
+        return block
+    both = block.alias("rare").join(_pivot(in_place, outputs).alias("frequent"), "row_id", "full")
+    return both.select(
+        "row_id", *[F.coalesce(f"rare.{name}", f"frequent.{name}").alias(name) for name in ("batch_no", *outputs)]
     )
 
 
 def encode_cells(rows: DataFrame, keys: Sequence[Key], encodings: TargetEncodings) -> DataFrame:
     """Target features in long form: per row and key, ``encoded`` and whether the value was ``seen``."""
     cells = _explode_cells(rows, [key_value(key) for key in keys])
-    values = _count_values(cells).withColumn("feature", _key_in_slot(keys))
-    summary = with_encodings(values, encodings, list(batch_sizes(rows)))
-    return join_summary(cells, summary, _CELL_KEY).select("row_id", "feature", "seen", "encoded")
+    summary = _with_encodings(_count_values(cells), keys, encodings, list(batch_sizes(rows)))
+    feature = F.get(F.lit([key_name(key) for key in keys]).cast("array<string>"), "slot").alias("feature")
+    return join_summary(cells, summary, _CELL_KEY).select("row_id", feature, "seen", "encoded")
 
 
-def with_encodings(values: DataFrame, encodings: TargetEncodings, batches: Sequence[int]) -> DataFrame:
-    """Add ``seen`` and ``encoded`` to the distinct (batch, feature, value) rows of ``batches``.
+def encode_counts(encodings: TargetEncodings, keys: Sequence[Key]) -> DataFrame:
+    """The label counts of every fitted batch but the first, with ``seen`` and ``encoded`` from the one before."""
+    counts = _as_cells(encodings.table, keys).select(*_CELL_KEY, "feature", "n_rows", "n_pos")
+    return _with_encodings(counts, keys, encodings, sorted(encodings.priors)[1:])
 
-    Both sides of the join have one row per value, so a hot value is no heavier than a rare one.
-    """
-    sources = {batch: encodings.source_of(batch) for batch in batches}
-    by_batch = literal_table(
-        values.sparkSession,
-        [(batch, source, encodings.priors.get(source)) for batch, source in sources.items()],
-        "batch_no int, source_batch int, prior double",
-    )
-    needed = encodings.table.where(F.col("batch_no").isin(sorted(set(sources.values()) - {None})))
-    fitted = needed.select(F.col("batch_no").alias("source_batch"), "feature", "raw_value", "encoded")
-    sourced = values.join(F.broadcast(by_batch), "batch_no")
-    return join_null_safe(sourced, fitted, ["source_batch", "feature", "raw_value"], "left").select(
-        *values.columns,
-        F.col("encoded").isNotNull().alias("seen"),
-        F.coalesce("encoded", "prior").alias("encoded"),
+
+def _keys(features: FeatureSet) -> list[Key]:
+    """A key that is both counted and encoded takes a single slot."""
+    return list(dict.fromkeys([*features.counts, *features.targets]))
+
+
+def _outputs(features: FeatureSet) -> dict[str, tuple[int, str]]:
+    """The slot and the cell column of each feature. Slots go to keys, then time counts, then recency."""
+
+    def name(single_prefix: str, pair_prefix: str, key: Key) -> str:
+        return "_".join([single_prefix if len(key) == 1 else pair_prefix, *key])
+
+    keys = _keys(features)
+    timed = list(enumerate(features.time_counts, len(keys)))
+    recent = list(enumerate(features.recency, len(keys) + len(timed)))
+    return (
+        {name("count", "bicount", key): (keys.index(key), "share") for key in features.counts}
+        | {f"bicount_{column}_{features.time_column}": (slot, "share") for slot, column in timed}
+        | {f"ke_cnt_{column}": (slot, "rank") for slot, column in recent}
+        | {f"ke_time_{column}": (slot, "gap") for slot, column in recent}
+        | {name("target", "bi_target", key): (keys.index(key), "encoded") for key in features.targets}
     )
 
 
+def _counted_values(features: FeatureSet) -> list[Column]:
+    values = [key_value(key) for key in _keys(features)]
+    for column in features.time_counts:
+        minute = minute_of_day(F.col(features.time_column)).cast("string")
+        values.append(F.when(F.col(features.time_column).isNotNull(), joint_value(F.col(column), minute)))
+    return values
+
+
+def _cell_value() -> Column:
+    return F.coalesce(F.concat(F.lit("="), "raw_value"), F.lit(_NULL))
+
+
 def _explode_cells(rows: DataFrame, values: Sequence[Column], *extra: Column) -> DataFrame:
     """One row per row and value, with the value's position as ``slot``."""
     cells = F.posexplode(F.array(*values).cast("array<string>")).alias("slot", "raw_value")
-    return rows.select("row_id", "batch_no", *extra, cells)
+    return rows.select("row_id", "batch_no", *extra, cells).withColumn("value", _cell_value()).drop("raw_value")
 
 
-def _key_in_slot(keys: Sequence[Key]) -> Column:
-    return F.get(F.lit([key_name(key) for key in keys]).cast("array<string>"), "slot")
+def _as_cells(table: DataFrame, keys: Sequence[Key]) -> DataFrame:
+    """The encodings of the given keys, with the ``slot`` and ``value`` that their cells have."""
+    slots = {key_name(key): slot for slot, key in enumerate(keys)}
+    slot = literal_lookup(F.col("feature"), slots).cast("int")
+    return table.where(F.col("feature").isin(list(slots))).withColumns({"slot": slot, "value": _cell_value()})
 
 
-def _name(single_prefix: str, pair_prefix: str, key: Key) -> str:
-    return "_".join([single_prefix if len(key) == 1 else pair_prefix, *key])
+def _with_lead(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("lead", F.hash(*_SOURCE_KEY[1:]))
 
 
 def _count_values(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_CELL_KEY).agg(F.count("*").alias("n_rows"))
 
 
-def _frequency_cells(
-    rows: DataFrame,
+def _with_encodings(
+    cells: DataFrame, keys: Sequence[Key], encodings: TargetEncodings, batches: Sequence[int]
+) -> DataFrame:
+    """Add ``source_batch``, ``seen`` and ``encoded`` to the cells of ``batches``, among which no value is hot."""
+    sources = {batch: encodings.source_of(batch) for batch in batches}
+    by_batch = literal_table(
+        cells.sparkSession,
+        [(batch, source, encodings.priors.get(source)) for batch, source in sources.items()],
+        "batch_no int, source_batch int, prior double",
+    )
+    needed = encodings.table.where(F.col("batch_no").isin(sorted(set(sources.values()) - {None})))
+    fitted = _as_cells(needed, keys).select(F.col("batch_no").alias("source_batch"), "slot", "value", "encoded")
+    joined = _with_lead(cells.join(F.broadcast(by_batch), "batch_no")).join(_with_lead(fitted), _SOURCE_KEY, "left")
+    found = {"seen": F.col("encoded").isNotNull(), "encoded": F.coalesce("encoded", "prior")}
+    return joined.withColumns(found).drop("prior")
+
+
+def _describe(
+    cells: DataFrame,
+    count: Column | None,
     features: FeatureSet,
-    keys: Sequence[Key],
     sizes: Mapping[int, int],
     encodings: TargetEncodings | None,
 ) -> DataFrame:
-    """Cells with ``share`` and, if targets are wanted, ``encoded``; first the keys, then the time counts."""
-    spark = rows.sparkSession
-    values = [key_value(key) for key in keys]
-    for column in features.time_counts:
-        minute = minute_of_day(F.col(features.time_column)).cast("string")
-        values.append(F.when(minute.isNotNull(), joint_value(F.col(column), minute)))
-    cells = _explode_cells(rows, values)
-
-    by_batch = literal_table(spark, sizes.items(), "batch_no int, batch_size bigint")
-    untimed = (F.col("slot") >= len(keys)) & F.col("raw_value").isNull()
-    share = F.when(~untimed, F.col("n_rows") / F.col("batch_size"))
-    summary = _count_values(cells).join(F.broadcast(by_batch), "batch_no")
-    summary = summary.withColumn("share", share).drop("batch_size")
+    """Add ``share`` and, if targets are wanted, ``encoded``. Without ``count``, a window counts the cells."""
+    spark, keys, same_value = cells.sparkSession, _keys(features), [F.hash(*_CELL_KEY), *_CELL_KEY]
     if features.targets:
-        named = summary.withColumn("feature", _key_in_slot(keys))
-        fitted = encodings or TargetEncodings.empty(spark)
-        summary = with_encodings(named, fitted, list(sizes)).drop("feature", "seen")
-    return join_summary(cells, summary, _CELL_KEY).drop("raw_value", "n_rows")
+        cells = _with_encodings(cells, keys, encodings or TargetEncodings.empty(spark), list(sizes))
+        # Beginning with the keys of that join lets the window reuse its shuffle.
+        same_value = [*_SOURCE_KEY, "batch_no"]
+    count = F.count("*").over(Window.partitionBy(*same_value)) if count is None else count
+    untimed = (F.col("slot") >= len(keys)) & (F.col("value") == _NULL)
+    by_batch = F.broadcast(literal_table(spark, sizes.items(), "batch_no int, batch_size bigint"))
+    sized = cells.withColumn("share", count).join(by_batch, "batch_no")
+    return sized.withColumn("share", F.when(~untimed, F.col("share") / F.col("batch_size"))).drop("batch_size")
 
 
-def _recency_cells(rows: DataFrame, features: FeatureSet, first_slot: int, n_rows: int) -> DataFrame:
+def _recency_cells(rows: DataFrame, features: FeatureSet, first_slot: int, n_rows: int, may_be_hot: bool) -> DataFrame:
     """Cells with ``rank`` and ``gap``. A row without a time takes no rank and keeps one blank cell."""
     time = F.col(features.time_column)
     values = [F.col(column) for column in features.recency]
     events = _explode_cells(rows.where(time.isNotNull()), values, (-time).alias("age"))
-    ranked = average_ranks(events, _CELL_KEY, "age", "row_id", n_rows * len(values))
-    cells = ranked.select(
+    if may_be_hot:
+        events = with_ranges(events, _CELL_KEY, ["age"], n_rows * len(values))
+    cells = average_ranks(events, _CELL_KEY, "age", "row_id").select(
         "row_id",
         "batch_no",
         (F.col("slot") + first_slot).alias("slot"),
@@ -170,3 +214,11 @@ def _recency_cells(rows: DataFrame, features: FeatureSet, first_slot: int, n_row
         (F.col("age_next") - F.col("age")).alias("gap"),
     )
     return cells.unionByName(rows.where(time.isNull()).select("row_id", "batch_no"), allowMissingColumns=True)
+
+
+def _pivot(cells: DataFrame, outputs: Mapping[str, tuple[int, str]]) -> DataFrame:
+    def pick(slot: int, column: str) -> Column:
+        return F.max(F.when(F.col("slot") == slot, F.col(column))) if column in cells.columns else F.lit(None)
+
+    picked = [pick(*source).alias(name) for name, source in outputs.items()]
+    return cells.groupBy("row_id").agg(F.max("batch_no").alias("batch_no"), *picked)

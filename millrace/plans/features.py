@@ -11,7 +11,7 @@ from millrace.functions import values
 from millrace.operators import metrics
 from millrace.operators.tabular import crosses, profiling
 from millrace.operators.tabular.assembly import merge_blocks, training_windows
-from millrace.operators.tabular.features import FeatureSet, generate, with_encodings
+from millrace.operators.tabular.features import FeatureSet, encode_counts, generate
 from millrace.operators.tabular.fitted_state import EncoderState
 from millrace.operators.tabular.sampling import class_counts_by_batch
 from millrace.operators.tabular.target_encoding import Key, TargetEncodings, jitter, singles
@@ -118,9 +118,8 @@ def target_encoding_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     All rows with one value share one encoding, so the job works on the fitted counts and not on the rows.
     """
     rows = _rows(spark, data_dir)
-    encodings = _fit(spark, data_dir, rows, _all_categories(rows))
-    counts = encodings.table.select("batch_no", "feature", "raw_value", "n_rows", "n_pos")
-    encoded = with_encodings(counts, encodings, sorted(encodings.priors)[1:])
+    keys = _all_categories(rows)
+    encoded = encode_counts(_fit(spark, data_dir, rows, keys), keys)
     group = ["batch_no", "feature"]
     by_score = encoded.groupBy(*group, F.round("encoded", metrics.SCORE_DECIMALS).alias("score")).agg(
         F.sum("n_pos").alias("positives"),

@@ -9,6 +9,7 @@ from millrace.frames import collect_bounded, literal_table, spread
 from millrace.functions.hashing import category_code
 from millrace.operators.tabular import profiling, sizing
 from millrace.operators.tabular.assembly import split_sides
+from millrace.operators.tabular.correlation import column_correlations
 from millrace.operators.tabular.sampling import class_counts_by_batch
 from millrace.sources import storage
 from millrace.sources.batches import (
@@ -95,8 +96,8 @@ def split_labelled(
 
 def top_correlations(spark: SparkSession, data_dir: str, n_pairs: int = 5) -> DataFrame:
     """List the most strongly correlated pairs of time and num columns, which are likely redundant."""
-    rows = spread(read_rows(spark, data_dir), "row_id")
-    pairs = profiling.column_correlations(rows, feature_columns(rows.columns, ["time", "num"]))
+    rows = read_rows(spark, data_dir)
+    pairs = column_correlations(rows, feature_columns(rows.columns, ["time", "num"]))
     entries = pairs.select(F.struct((-F.abs("correlation")).alias("weakness"), *pairs.columns).alias("pair"))
     strongest = entries.orderBy("pair").limit(n_pairs).agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
     return strongest.select(F.posexplode("pairs").alias("index", "pair")).select(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_summary
-from millrace.operators.ordering import range_number
+from millrace.operators.ordering import RANGE, with_ranges
 from millrace.sources.storage import materialize
 
 LINES_PER_PART = 5_000_000
@@ -24,9 +24,9 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_
     consecutive parts, which :func:`read_text_files` joins again.
     """
     order = ["line_no", "line_id"]
-    cut = range_number(lines, ["file_id"], order, range_rows=lines_per_part)
-    part = F.lit(0) if cut is None else F.coalesce(F.floor(cut / 2), F.lit(0))
-    parts = lines.withColumn("part", F.format_string("%06d", part)).repartition("file_id", "part")
+    ranged = with_ranges(lines, ["file_id"], order, range_rows=lines_per_part)
+    part = F.coalesce(F.floor(F.col(RANGE) / 2), F.lit(0)) if RANGE in ranged.columns else F.lit(0)
+    parts = ranged.withColumn("part", F.format_string("%06d", part)).repartition("file_id", "part")
     in_order = parts.sortWithinPartitions("file_id", "part", *order).select("file_id", "part", "raw_line")
     in_order.write.partitionBy("file_id", "part").text(folder, lineSep="\n")
 
