@@ -1,4 +1,4 @@
-"""The arithmetic of a BERT-style encoder (Devlin et al., 2019) on one small group of sequences.
+"""The arithmetic of a transformer encoder (Vaswani et al., 2017) on one small group of sequences.
 
 Every step returns its output and a function that carries a gradient back through it, so scoring and
 training share one definition. Weights are matrices by name; a vector is a matrix with one row.
@@ -89,7 +89,7 @@ def gelu(x: np.ndarray) -> Step:
     return y, lambda dy: dy * (terms[1].take(index) + 2 * offset * terms[2].take(index)) * _GRID_DENSITY
 
 
-def chain(x: np.ndarray, *steps: Callable[[np.ndarray], Step]) -> Step:
+def chain(x: np.ndarray | Sequences, *steps: Callable[..., Step]) -> Step:
     """Apply steps one after another."""
     backwards = []
     for step in steps:
@@ -125,14 +125,14 @@ class Network:
 
         Going backward returns the gradient of the summed embeddings.
         """
-        x, back_to_tables = self._embed(sequences)
-        penalty = (MASK_PENALTY * (sequences["input_mask"] - 1)).astype(x.dtype)[:, None, None, :]
-        steps = [lambda x: (x, back_to_tables), self._norm("embeddings.norm")]
-        for layer in range(self._n_layers):
-            name, n_queries = f"layer.{layer}", 1 if first_only and layer == self._n_layers - 1 else None
-            steps += [self._attend(name, penalty, n_queries), self._norm(f"{name}.attn_norm")]
-            steps += [self._feed_forward(name), self._norm(f"{name}.out_norm")]
-        return chain(x, *steps)
+        return chain(sequences, self._embed, self._norm("embeddings.norm"), *self._layers(sequences, first_only))
+
+    def layer_outputs(self, sequences: Sequences) -> Iterator[np.ndarray]:
+        """The token vectors after each layer."""
+        x, _ = chain(sequences, self._embed, self._norm("embeddings.norm"))
+        for layer in self._layers(sequences, first_only=False):
+            x, _ = layer(x)
+            yield x
 
     def pooled(self, sequences: Sequences, head: str | None = None) -> Step:
         """One vector per sequence, or a head's logits on that vector."""
@@ -178,6 +178,16 @@ class Network:
 
         return sum(self._weight(f"embeddings.{table}")[rows] for table, rows in lookups.items()), backward
 
+    def _layers(self, sequences: Sequences, first_only: bool) -> list[Callable[[np.ndarray], Step]]:
+        penalty = (MASK_PENALTY * (sequences["input_mask"] - 1)).astype(np.float32)[:, None, None, :]
+
+        def layer(number: int) -> Callable[[np.ndarray], Step]:
+            name, n_queries = f"layer.{number}", 1 if first_only and number == self._n_layers - 1 else None
+            attend = self._attend(name, penalty, n_queries), self._norm(f"{name}.attn_norm")
+            return lambda x: chain(x, *attend, self._feed_forward(name), self._norm(f"{name}.out_norm"))
+
+        return [layer(number) for number in range(self._n_layers)]
+
     def _linear(self, weight: str, bias: str | None = None) -> Callable[[np.ndarray], Step]:
         def step(x: np.ndarray) -> Step:
             def backward(dy: np.ndarray) -> np.ndarray:

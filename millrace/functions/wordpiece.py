@@ -1,4 +1,4 @@
-"""Lower-case WordPiece tokenisation of one text (Wu et al., 2016; Devlin et al., 2019)."""
+"""WordPiece tokenisation of one text (Wu et al., 2016)."""
 
 import unicodedata
 from collections.abc import Iterator, Mapping
@@ -25,16 +25,19 @@ class Tokenizer(dict):
     Natural text repeats its words, so nearly every run costs one dictionary lookup.
     """
 
-    def __init__(self, vocabulary: Mapping[str, int]):
+    def __init__(self, vocabulary: Mapping[str, int], lower_case: bool = True):
         super().__init__()
         self._vocabulary = vocabulary
+        self._lower_case = lower_case
 
     def token_ids(self, text: str) -> Iterator[int]:
         """The ids of the whole text, in order."""
         return chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def __missing__(self, run: str) -> tuple[int, ...]:
-        plain = _MARKS.sub("", unicodedata.normalize("NFD", _INVISIBLE.sub("", run).lower()))
+        plain = _INVISIBLE.sub("", run)
+        if self._lower_case:
+            plain = _MARKS.sub("", unicodedata.normalize("NFD", plain.lower()))
         ids = tuple(chain.from_iterable(map(self._pieces, _WORD.findall(plain))))
         if len(run) <= MAX_WORD_LENGTH and len(self) < _MAX_REMEMBERED:
             self[run] = ids

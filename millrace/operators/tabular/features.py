@@ -19,7 +19,7 @@ from millrace.frames import literal_lookup, literal_table
 from millrace.functions.values import joint_value, minute_of_day
 from millrace.operators.joins import join_summary, sample_fraction, split_frequent
 from millrace.operators.ordering import average_ranks, with_ranges
-from millrace.operators.tabular.target_encoding import Key, TargetEncodings, key_name, key_value
+from millrace.operators.tabular.target_encoding import Key, TargetEncodings, key_name, key_value, source_batch
 from millrace.settings import ROWS_PER_TASK
 from millrace.sources.batches import batch_sizes
 
@@ -166,7 +166,7 @@ def _with_encodings(
     cells: DataFrame, keys: Sequence[Key], encodings: TargetEncodings, batches: Sequence[int]
 ) -> DataFrame:
     """Add ``source_batch``, ``seen`` and ``encoded`` to the cells of ``batches``, among which no value is hot."""
-    sources = {batch: encodings.source_of(batch) for batch in batches}
+    sources = {batch: source_batch(encodings.priors, batch) for batch in batches}
     by_batch = literal_table(
         cells.sparkSession,
         [(batch, source, encodings.priors.get(source)) for batch, source in sources.items()],

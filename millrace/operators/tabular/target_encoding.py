@@ -1,6 +1,6 @@
 """Smoothed label rates per category value (Micci-Barreca, 2001), fitted on each batch separately."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,9 +83,10 @@ class TargetEncodings:
         priors = table.groupBy("batch_no").agg(F.max("prior_mean"))
         return cls(table, dict(collect_bounded(priors, "batches")))
 
-    def source_of(self, batch_no: int) -> int | None:
-        """The batch whose encodings apply to ``batch_no``: the nearest earlier one that has labels."""
-        return max((fitted for fitted in self.priors if fitted < batch_no), default=None)
+
+def source_batch(labelled_batches: Iterable[int], batch_no: int) -> int | None:
+    """The batch whose encodings apply to ``batch_no``: the nearest earlier one that has labels."""
+    return max((labelled for labelled in labelled_batches if labelled < batch_no), default=None)
 
 
 def label_counts(rows: DataFrame, keys: Sequence[Key]) -> DataFrame:

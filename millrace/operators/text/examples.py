@@ -1,7 +1,7 @@
 """From texts to token ids, and from parsed examples to packed model inputs in mini-batches."""
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +20,11 @@ from millrace.settings import TEXT_SEED
 MAX_VOCABULARY = 1_000_000
 
 
-def tokenizer(wordpieces: DataFrame):
+def tokenizer(wordpieces: DataFrame, lower_case: bool = True) -> Callable[[Column | str], Column]:
     """An Arrow function from a text column to the ids of its whole text. Null has no tokens.
 
-    Spark has no Unicode decomposition, which is why this one step of the preparation runs in Python.
+    ``lower_case`` also strips accents. Spark has no Unicode decomposition, which is why this one step of the
+    preparation runs in Python.
     """
     pieces = collect_bounded(wordpieces.select("token", "token_no"), "word pieces", MAX_VOCABULARY)
     ids = dict(pieces)
@@ -33,7 +34,7 @@ def tokenizer(wordpieces: DataFrame):
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cutter = Tokenizer(vocabulary.value)
+        cutter = Tokenizer(vocabulary.value, lower_case)
         for texts in batches:
             tokens, ends = array("i"), [0]
             for text in texts.to_pylist():

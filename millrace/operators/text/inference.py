@@ -5,6 +5,7 @@ Only what a head asks for leaves the task. In particular the vocabulary-wide log
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,13 @@ def assign_models(examples: DataFrame, tasks_by_model: Mapping[str, str]) -> Dat
     return examples.join(F.broadcast(models), "task")
 
 
+def embeddings(all_layers: bool = False) -> Head:
+    """The head for the pooled vector and each real token's vector, from the last layer or one per layer."""
+    per_token = "array<array<float>>" if all_layers else "array<float>"
+    schema = f"n_tokens int, pooled array<double>, token_vectors array<{per_token}>"
+    return Head(partial(_embed, all_layers=all_layers), schema)
+
+
 def _all_positions(sequences: Sequences) -> np.ndarray:
     return np.ones_like(sequences["input_mask"])
 
@@ -101,11 +109,12 @@ def _pooled(network: Network, group: Sequences) -> list[pa.Array]:
     return [to_lists(network.pooled(group)[0])]
 
 
-def _embed(network: Network, group: Sequences) -> list[pa.Array]:
-    tokens, real = network.tokens(group)[0], real_positions(group)
-    pooled = np.tanh(network.dense("pooler")(tokens[:, :1])[0][:, 0])
+def _embed(network: Network, group: Sequences, all_layers: bool) -> list[pa.Array]:
+    layers, real = list(network.layer_outputs(group)), real_positions(group)
+    pooled = np.tanh(network.dense("pooler")(layers[-1][:, :1])[0][:, 0])
+    vectors = np.stack(layers, axis=2) if all_layers else layers[-1]
     counts = real.sum(axis=1, dtype=np.int32)
-    return [to_lists(counts), to_lists(pooled), to_lists(tokens[real].astype(np.float32), counts)]
+    return [to_lists(counts), to_lists(pooled), to_lists(vectors[real].astype(np.float32), counts)]
 
 
 def _classify(network: Network, group: Sequences) -> list[pa.Array]:
@@ -150,7 +159,6 @@ def _pretraining(network: Network, group: Sequences) -> list[pa.Array]:
 
 
 POOLED = Head(_pooled, "pooled array<double>")
-EMBEDDINGS = Head(_embed, "n_tokens int, pooled array<double>, token_vectors array<array<float>>")
 CLASSIFIER = Head(_classify, "logits array<double>", ("task",))
 CHOICE = Head(_score_choice, "score double")
 TAGGER = Head(_tag, "pos array<int>, token_no array<int>, logits array<array<double>>")

@@ -14,7 +14,7 @@ from millrace.operators.tabular.assembly import merge_blocks, training_windows
 from millrace.operators.tabular.features import FeatureSet, encode_counts, generate
 from millrace.operators.tabular.fitted_state import EncoderState
 from millrace.operators.tabular.sampling import class_counts_by_batch
-from millrace.operators.tabular.target_encoding import Key, TargetEncodings, jitter, singles
+from millrace.operators.tabular.target_encoding import Key, TargetEncodings, jitter, singles, source_batch
 from millrace.sources import storage
 from millrace.sources.batches import (
     CATEGORY_ROLES,
@@ -97,7 +97,7 @@ def target_encode_apply(
     rows = _rows(spark, data_dir)
     encodings = _fit(spark, data_dir, rows, singles(ranked))
     features = generate(rows, FeatureSet(targets=singles(ranked)), encodings)
-    sources = [(batch_no, encodings.source_of(batch_no)) for batch_no in batch_sizes(rows)]
+    sources = [(batch_no, source_batch(encodings.priors, batch_no)) for batch_no in batch_sizes(rows)]
     by_batch = F.broadcast(literal_table(spark, sources, "batch_no int, source_batch int"))
     names = [f"target_{column}" for column in ranked]
     return features.join(by_batch, "batch_no").select("row_id", "batch_no", "source_batch", *names)

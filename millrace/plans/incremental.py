@@ -100,10 +100,11 @@ def stream_target_state(
     """Keep every batch's target encodings current while late and repeated labels stream in."""
     folder = storage.output_folder(spark, output_dir, "encoding-stream")
     rows = read_rows(spark, data_dir)
+    n_rows = rows.count()
     inbox = Inbox(spark, f"{folder}/inbox", SCHEMAS["batch_labels"])
     for labels in replay.label_deliveries(read_labels(spark, data_dir), n_deliveries):
         inbox.deliver(labels)
-        encodings = totals.update_encodings(inbox.stream(), rows, singles(columns), folder)
+        encodings = totals.update_encodings(inbox.stream(), rows, singles(columns), folder, n_rows)
     return encodings.read().drop("label_mean", "prior_mean")
 
 
@@ -113,7 +114,9 @@ def stream_eval_metrics(
     """Keep every run's loss and accuracy current while its predictions stream in, in no particular order."""
     folder = storage.output_folder(spark, output_dir, "metric-stream")
     inbox = Inbox(spark, f"{folder}/inbox", SCHEMAS["eval_logits"])
-    for predictions in read_table(spark, data_dir, "eval_logits").randomSplit([1.0] * n_deliveries, TABULAR_SEED):
+    logged = read_table(spark, data_dir, "eval_logits")
+    n_logged = logged.count()
+    for predictions in logged.randomSplit([1.0] * n_deliveries, TABULAR_SEED):
         inbox.deliver(predictions)
-        table = totals.update_metrics(inbox.stream(), folder)
+        table = totals.update_metrics(inbox.stream(), folder, n_logged)
     return table.read()

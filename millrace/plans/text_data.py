@@ -42,9 +42,9 @@ def filter_malformed(
     return rejected.drop("raw_line")
 
 
-def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def tokenize_corpus(spark: SparkSession, data_dir: str, lower_case: bool = True) -> DataFrame:
     """Turn the whole text of every document into word-piece ids."""
-    token_ids = examples.tokenizer(read_table(spark, data_dir, "wordpieces"))
+    token_ids = examples.tokenizer(read_table(spark, data_dir, "wordpieces"), lower_case)
     documents = spread(read_table(spark, data_dir, "documents"), "doc_id")
     tokenized = documents.select("doc_id", token_ids("text").alias("token_ids"))
     return tokenized.withColumn("n_tokens", F.size("token_ids"))

@@ -16,11 +16,13 @@ from millrace.sources.tables import read_table
 from millrace.sources.task_files import TASKS, label_text
 
 
-def embed_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def embed_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_layers: bool = False
+) -> DataFrame:
     """Write every sequence's pooled vector and the vectors of its real tokens; return the pooled ones."""
     folder = storage.output_folder(spark, output_dir, "embeddings")
     encoder = read_encoder(spark, data_dir)
-    vectors = apply_head(_sequences(spark, data_dir), encoder, inference.EMBEDDINGS, ["sequence_id"])
+    vectors = apply_head(_sequences(spark, data_dir), encoder, inference.embeddings(all_layers), ["sequence_id"])
     return storage.write_table(vectors, f"{folder}/vectors").drop("token_vectors")
 
 

@@ -3,7 +3,8 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/millrace-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed again at the end of the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, location = locate(spark, folder)
+        files.delete(location, True)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
     """The caller's output folder, which is refused unless it is empty, or else a new one."""
     if output_dir is None:

@@ -1,4 +1,4 @@
-"""The tab-separated files of the ten GLUE text tasks (Wang et al., 2018), parsed into examples."""
+"""The tab-separated files of ten benchmark text tasks (Wang et al., 2018), parsed into examples."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_summary
-from millrace.operators.ordering import RANGE, with_ranges
+from millrace.operators.ordering import RANGE, running_sums, with_ranges
 from millrace.sources.storage import materialize
 
 LINES_PER_PART = 5_000_000
@@ -61,29 +61,31 @@ def _number_lines(text: DataFrame, file_id: Column) -> DataFrame:
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("_metadata.file_size").alias("file_bytes"),
-            F.monotonically_increasing_id().alias("line_id"),
+            F.monotonically_increasing_id().alias("scan_id"),
             "value",
         )
     )
     splits = lines.groupBy(*split, "file_bytes").agg(
         F.count("*").alias("n_rows"),
-        F.min("line_id").alias("first_id"),
+        F.min("scan_id").alias("first_id"),
         F.sum(F.octet_length("value") + 1).alias("line_bytes"),
     )
     lines_so_far = F.sum("n_rows").over(Window.partitionBy("file_id").orderBy("path", "split_start"))
     # Hadoop's reader swallows a leading byte order mark, which shows as three bytes that no line has.
     unread = F.col("file_bytes") - F.sum("line_bytes").over(Window.partitionBy("file_id", "path"))
-    offsets = splits.select(
+    counted = running_sums(splits.withColumn("folder", F.lit(0)), ["folder"], split, {"end": F.col("n_rows")})
+    offsets = counted.select(
         *split,
         "n_rows",
         "first_id",
+        (F.col("end") - F.col("n_rows")).alias("first_line_id"),
         (lines_so_far - F.col("n_rows")).alias("first_line_no"),
         ((unread == len(_BYTE_ORDER_MARK.encode())) & (F.col("split_start") == 0)).alias("lost_mark"),
     )
-    place = F.col("line_id") - F.col("first_id")
+    place = F.col("scan_id") - F.col("first_id")
     mark = F.when(F.col("lost_mark") & (place == 0), _BYTE_ORDER_MARK).otherwise("")
     return join_summary(lines, offsets, split).select(
-        "line_id",
+        (F.col("first_line_id") + place).alias("line_id"),
         "file_id",
         (F.col("first_line_no") + place).alias("line_no"),
         F.concat(mark, "value").alias("raw_line"),

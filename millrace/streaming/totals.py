@@ -3,22 +3,33 @@
 No watermark can apply, so the ids seen so far are kept in Spark's RocksDB state store, on disk and backed
 by the checkpoint. The aggregates run in update mode: they emit new totals and not increments, so writing a
 repeated micro-batch again cannot count anything twice.
+
+``n_expected`` is roughly how many records the stream will ever carry. The first run sizes the state by it, or
+without it by the session's shuffle partitions.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import task_count
 from millrace.operators import metrics
 from millrace.operators.tabular.target_encoding import Key, TargetEncodings, label_counts
+from millrace.session import session_settings
+from millrace.settings import ROWS_PER_TASK
 from millrace.sources.partitioned_table import PartitionedTable
 from millrace.sources.storage import materialize
-from millrace.streaming.inbox import drain
+from millrace.streaming.inbox import start_draining
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -32,7 +43,9 @@ def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(identity))
 
 
-def update_encodings(labels: DataFrame, rows: DataFrame, keys: Sequence[Key], folder: str) -> PartitionedTable:
+def update_encodings(
+    labels: DataFrame, rows: DataFrame, keys: Sequence[Key], folder: str, n_expected: int | None = None
+) -> PartitionedTable:
     """Bring the target encodings in ``folder`` up to date with a stream of labels for the stored ``rows``."""
     table = PartitionedTable(rows.sparkSession, f"{folder}/encodings")
     counted = drop_copies(labels.where(F.col("label").isNotNull()).select("row_id", "label"), ["row_id"])
@@ -42,25 +55,26 @@ def update_encodings(labels: DataFrame, rows: DataFrame, keys: Sequence[Key], fo
         counts = materialize(table.merged_with(changed, ["batch_no", "feature", "raw_value"]))
         table.replace(TargetEncodings.from_counts(counts).table)
 
-    _drain_totals(label_counts(counted.join(rows, "row_id"), keys), store, folder)
+    _drain_totals(label_counts(counted.join(rows, "row_id"), keys), store, folder, n_expected)
     return table
 
 
-def update_metrics(predictions: DataFrame, folder: str) -> PartitionedTable:
+def update_metrics(predictions: DataFrame, folder: str, n_expected: int | None = None) -> PartitionedTable:
     """Bring the loss and accuracy per run, epoch and split in ``folder`` up to date with a stream."""
     table = PartitionedTable(predictions.sparkSession, f"{folder}/metrics", "epoch_no")
     group = ["run_id", "epoch_no", "split_name"]
     scored = drop_copies(metrics.outcomes(predictions).drop("task", "score"), [*group, "example_no"])
-    _drain_totals(metrics.loss_and_accuracy(scored, group), lambda changed: table.upsert(changed, group), folder)
+    _drain_totals(metrics.loss_and_accuracy(scored, group), partial(table.upsert, keys=group), folder, n_expected)
     return table
 
 
-def _drain_totals(totals: DataFrame, store: Callable[[DataFrame], None], folder: str) -> None:
-    settings = totals.sparkSession.conf
-    chosen = settings.get(_PROVIDER_SETTING, None)
-    settings.set(_PROVIDER_SETTING, chosen or _ROCKSDB)
-    try:
-        drain(totals, store, f"{folder}/checkpoint", "update")
-    finally:
-        if chosen is None:
-            settings.unset(_PROVIDER_SETTING)
+def _drain_totals(totals: DataFrame, store: Callable[[DataFrame], None], folder: str, n_expected: int | None) -> None:
+    """Every state partition commits files in every micro-batch, so a small stream gets few of them."""
+    spark = totals.sparkSession
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_STORE_DEFAULTS.items()}
+    if n_expected is not None:
+        n_partitions = min(task_count(spark), 2 + n_expected // ROWS_PER_TASK.of(spark))
+        settings["spark.sql.shuffle.partitions"] = str(n_partitions)
+    with session_settings(spark, settings):
+        query = start_draining(totals, store, f"{folder}/checkpoint", "update")
+    query.awaitTermination()

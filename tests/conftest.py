@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from millrace import settings
-from millrace.session import build_session
+from millrace.session import build_session, session_settings
 from tests.awkward_data import write_awkward_tables
-from tests.helpers import session_settings
 
 # Limits so low that a few hundred rows take the routes meant for hot keys and tall matrices.
 TINY_LIMITS = {

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import join_summary
+from millrace.session import session_settings
 from millrace.settings import BROADCAST_BYTES
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import physical_plan
 
 
 @pytest.fixture

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from millrace.frames import literal_table
 from millrace.operators.tabular import profiling
 from millrace.plans import preparation, preparation_sql
+from millrace.session import session_settings
 from millrace.sources.batches import normalize
-from tests.helpers import frame_rows, run_sql, session_settings, table_rows, with_tables
+from tests.helpers import frame_rows, run_sql, table_rows, with_tables
 
 
 @pytest.mark.parametrize("change", [{"n_features": 21}, {"n_num": 7, "n_cat": 9}])

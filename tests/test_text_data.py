@@ -13,11 +13,12 @@ from millrace.frames import literal_table
 from millrace.functions import sequences
 from millrace.functions.wordpiece import Tokenizer
 from millrace.plans import text_data
+from millrace.session import session_settings
 from millrace.sources import text_files
 from millrace.sources.tables import read_table
 from millrace.sources.task_files import parse_examples
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame_rows, session_settings, table_rows
+from tests.helpers import assert_same_rows, frame_rows, table_rows
 
 PIECES = {piece: 5 + i for i, piece in enumerate(["a", "ab", "e", "##a", "##b", "##bb", "##e", ".", "#", "\u4e2d"])}
 
@@ -27,6 +28,10 @@ def test_tokenizer_follows_the_rules(text):
     assert list(Tokenizer(PIECES).token_ids(text)) == brute_force.tokenize(text, PIECES)
 
 
+def test_a_cased_tokenizer_keeps_case_and_accents():
+    assert list(Tokenizer(PIECES | {"A": 99}, lower_case=False).token_ids("Ab a \u00e9")) == [99, 9, 5, 1]
+
+
 def test_tokenize_corpus(spark, data_dir):
     pieces = brute_force.vocabulary(data_dir)
     tokens = {row["doc_id"]: brute_force.tokenize(row["text"], pieces) for row in table_rows(data_dir, "documents")}
@@ -102,7 +107,7 @@ def test_text_files_round_trip_through_many_splits(spark, awkward_dir, tmp_path,
     assert (len(list(folder.rglob("*.txt"))) > len(expected)) == (lines_per_part == 20)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         lines = text_files.read_text_files(spark, str(folder))
-    assert sorted((row.file_id, row.line_no, row.raw_line) for row in lines.collect()) == sorted(
+    assert [(row.file_id, row.line_no, row.raw_line) for row in lines.orderBy("line_id").collect()] == sorted(
         (file_id, number, line) for file_id in expected for number, line in enumerate(expected[file_id])
     )
 

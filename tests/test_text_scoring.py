@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from millrace.plans import compression_sql, text_compression, text_scoring
+from millrace.session import session_settings
 from millrace.settings import MODEL_CELLS
 from tests import brute_force
 from tests.brute_force import Encoder, label_of, loss
-from tests.helpers import assert_same_rows, frame_rows, run_sql, session_settings, table_rows, with_tables
+from tests.helpers import assert_same_rows, frame_rows, run_sql, table_rows, with_tables
 
 TOLERANCE = 1e-9
 SLOT_GROUPS = {"query": 0, "key": 0, "value": 0, "attn_out": 1, "intermediate": 2, "output": 3}
@@ -56,6 +57,15 @@ def test_embed_sequences(spark, data_dir, encoder, tmp_path):
         assert np.allclose(written["token_vectors"], encoder.tokens(row)[real_positions(row)], atol=1e-6)
 
 
+def test_vectors_of_all_layers_end_with_the_last(spark, small_dir, tmp_path):
+    text_scoring.embed_sequences(spark, small_dir, str(tmp_path), all_layers=True)
+    row = table_rows(small_dir, "packed_examples")[0]
+    written = spark.read.parquet(f"{tmp_path}/vectors").where(f"sequence_id = {row['sequence_id']}").first()
+    vectors = np.array(written.token_vectors)
+    assert vectors.shape == (written.n_tokens, 2, 32)
+    assert np.allclose(vectors[:, 1], Encoder.stored(small_dir).tokens(row)[real_positions(row)], atol=1e-6)
+
+
 def test_predict_tokens(spark, data_dir, encoder):
     names = {number: token for token, number in brute_force.vocabulary(data_dir).items()}
     expected = [
