@@ -36,7 +36,8 @@ def pack(a: Column, b: Column, length: int) -> dict[str, Column]:
 
 def content_mask(input_ids: Column, input_mask: Column) -> Column:
     """1 on the tokens that came from the texts; 0 on ``[CLS]``, ``[SEP]`` and padding."""
-    return F.zip_with(input_ids, input_mask, lambda token, real: real * (~token.isin(START_ID, SEPARATOR_ID)).cast("int"))
+    markers = (START_ID, SEPARATOR_ID)
+    return F.zip_with(input_ids, input_mask, lambda token, real: F.when(token.isin(*markers), 0).otherwise(real))
 
 
 def _run(value: int, count: Column) -> Column:

@@ -57,7 +57,8 @@ def with_ranges(
     for step in (2**power for power in reversed(range(n_cuts.bit_length()))):
         passed = F.get("_cuts", below + (step - 1)) < point
         searched = searched.withColumn("_below", F.when(passed, below + step).otherwise(below))
-    return searched.select(*frame.columns, (2 * below + F.get("_cuts", below).eqNullSafe(point).cast("int")).alias(RANGE))
+    on_cut = F.get("_cuts", below).eqNullSafe(point)
+    return searched.select(*frame.columns, (2 * below + on_cut.cast("int")).alias(RANGE))
 
 
 def running_sums(

@@ -110,7 +110,8 @@ def _eval_logits(rng: random.Random) -> list[dict]:
     for run_id, (task, n_logits, n_examples) in enumerate(runs):
         for epoch_no, split_name in [(0, "dev"), (0, "test"), (3, "dev"), (4, "dev")]:
             for example_no in rng.sample(range(10_000), n_examples):
-                logits = [rng.choice([0.1, 0.3, 5000.0, -5000.0, rng.gauss(0, 1), rng.random()]) for _ in range(n_logits)]
+                tied_or_huge = [0.1, 0.3, 5000.0, -5000.0]
+                logits = [rng.choice([*tied_or_huge, rng.gauss(0, 1), rng.random()]) for _ in range(n_logits)]
                 label = rng.randrange(n_logits) if n_logits > 1 else rng.randrange(6) / 2
                 rows.append(
                     {

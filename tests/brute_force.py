@@ -18,7 +18,8 @@ def vocabulary(data_dir: str) -> dict[str, int]:
 
 def tokenize(text: str | None, pieces: dict[str, int]) -> list[int]:
     category = unicodedata.category
-    visible = [c for c in text or "" if c in "\t\n\r" or (c != "\N{REPLACEMENT CHARACTER}" and category(c) not in ("Cc", "Cf", "Co"))]
+    intact = (text or "").replace("\N{REPLACEMENT CHARACTER}", "")
+    visible = [c for c in intact if c in "\t\n\r" or category(c) not in ("Cc", "Cf", "Co")]
     spaced = ""
     for c in unicodedata.normalize("NFD", "".join(visible).lower()):
         is_symbol = category(c).startswith("P") or ("!" <= c <= "~" and not c.isalnum())

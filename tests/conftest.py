@@ -5,17 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from millrace import settings
 from millrace.session import build_session, session_settings
 from tests.awkward_data import write_awkward_tables
-
-# Limits so low that a few hundred rows take the routes meant for hot keys and tall matrices.
-TINY_LIMITS = {
-    settings.ROWS_PER_TASK.key: "16",
-    settings.CELLS_PER_TASK.key: "100",
-    settings.BROADCAST_BYTES.key: "700",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-}
+from tests.helpers import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # Tests run many short queries, for which the optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },

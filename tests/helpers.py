@@ -2,7 +2,8 @@
 
 import io
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -12,6 +13,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from millrace import settings
+
+# Limits so low that a few hundred rows take the routes meant for hot keys and tall matrices.
+TINY_LIMITS = {
+    settings.ROWS_PER_TASK.key: "16",
+    settings.CELLS_PER_TASK.key: "100",
+    settings.BROADCAST_BYTES.key: "700",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
+
+
+def run_together(actions: Mapping[Hashable, Callable[[], object]]) -> dict[Hashable, Future]:
+    """Run independent jobs side by side, since small ones mostly wait. A failure shows in its own result."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action) for name, action in actions.items()}
+
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -46,7 +63,10 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    actual, expected = frame.toArrow(), run_sql(data_dir, statement)
+    assert_same_table(frame.toArrow(), run_sql(data_dir, statement))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
     assert_same_rows(actual.to_pylist(), expected.to_pylist())

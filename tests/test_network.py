@@ -29,7 +29,8 @@ def weights(small_dir):
     """The stored encoder with a critic, and with one map in factorised form."""
     stored = dict(Encoder.stored(small_dir).weights)
     stored["layer.0.value.mat1"], stored["layer.0.value.mat2"] = np.linalg.qr(stored.pop("layer.0.value.weight"))
-    return {name: cells.astype(float) for name, cells in augmentation.with_critic(Checkpoint(stored), 0).weights.items()}
+    pair = augmentation.with_critic(Checkpoint(stored), seed=0)
+    return {name: cells.astype(float) for name, cells in pair.weights.items()}
 
 
 def test_gelu_is_exact():
@@ -53,7 +54,8 @@ def test_gradients(weights, loss, task, learner):
     assert all(name.startswith("critic.") == bool(learner) for name in network.gradients)
     for name, gradient in network.gradients.items():
         direction = rng.normal(size=gradient.shape)
-        up, down = (loss(Network(weights | {name: weights[name] + s * direction}, 2, 4), group(task)) for s in (step, -step))
+        moved = [weights | {name: weights[name] + length * direction} for length in (step, -step)]
+        up, down = (loss(Network(variant, 2, 4), group(task)) for variant in moved)
         assert np.vdot(gradient, direction) == pytest.approx((up - down) / (2 * step), rel=1e-4, abs=1e-5), name
 
 
@@ -71,4 +73,5 @@ def test_ranks_fall_one_layer_after_another():
         finetuning.rank_decay_constraint(2, 32)("model", factors, progress)
         return [int(factors[f"{name}.mat1"][0] @ factors[f"{name}.mat2"][:, 0]) for name in names]
 
-    assert [ranks_at(p) for p in (0, 0.125, 0.5, 0.625, 1)] == [[32] * 3, [22, 22, 32], [8, 16, 32], [8, 16, 22], [8, 16, 8]]
+    expected = {0: [32, 32, 32], 0.125: [22, 22, 32], 0.5: [8, 16, 32], 0.625: [8, 16, 22], 1: [8, 16, 8]}
+    assert {progress: ranks_at(progress) for progress in expected} == expected

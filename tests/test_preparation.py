@@ -49,7 +49,8 @@ def test_screening_threshold_is_strict(spark, n_rows, reasons):
 def test_dropping_columns_keeps_all_rows(spark, awkward_dir):
     rows = table_rows(awkward_dir, "batch_rows")
     constant = {"time_3", "num_6", "num_7", "cat_4", "cat_6"}
-    for job, dropped in [(preparation.drop_constant, constant), (preparation.drop_low_information, constant | {"mv_1"})]:
+    drop_lists = {preparation.drop_constant: constant, preparation.drop_low_information: constant | {"mv_1"}}
+    for job, dropped in drop_lists.items():
         result = job(spark, awkward_dir)
         assert (set(rows[0]) - set(result.columns), result.count()) == (dropped, len(rows))
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state agrees with that statement, run by DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from millrace.plans import (
@@ -16,7 +18,8 @@ from millrace.plans import (
     text_data,
     text_data_sql,
 )
-from tests.helpers import assert_matches_sql
+from millrace.session import session_settings
+from tests.helpers import TINY_LIMITS, assert_same_table, run_sql, run_together
 
 STATEMENT_MODULES = {
     preparation: preparation_sql,
@@ -27,14 +30,29 @@ STATEMENT_MODULES = {
     compression: compression_sql,
 }
 
-CASES = [
-    pytest.param(getattr(jobs, name.lower()), statement, id=name.lower())
+CASES = {
+    name.lower(): (getattr(jobs, name.lower()), statement)
     for jobs, statements in STATEMENT_MODULES.items()
     for name, statement in vars(statements).items()
     if name.isupper() and not name.startswith("_") and hasattr(jobs, name.lower())
-]
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, medium_dir, awkward_dir):
+    """Both results of every selected case: on the sample, and on the awkward tables with tiny limits."""
+
+    def run(name, tables):
+        (job, statement), session = CASES[name], spark.newSession()
+        data_dir, limits = (medium_dir, {}) if tables == "sample" else (awkward_dir, TINY_LIMITS)
+        with session_settings(session, limits):
+            return job(session, data_dir).toArrow(), run_sql(data_dir, statement)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    return run_together({(case["name"], case["tables"]): partial(run, **case) for case in selected})
 
 
-@pytest.mark.parametrize(("job", "statement"), CASES)
-def test_job_agrees_with_its_sql(spark, data_dir, job, statement):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", CASES)
+def test_job_agrees_with_its_sql(results, name, tables):
+    assert_same_table(*results[name, tables].result())

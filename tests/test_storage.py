@@ -84,7 +84,8 @@ def test_a_record_is_written_once(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in storage.materialize(spark.range(3)).inputFiles())
+    files = storage.materialize(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():

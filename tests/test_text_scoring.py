@@ -182,7 +182,8 @@ def test_low_rank_compression_run(spark, data_dir, encoder):
     expected = []
     for (task, split_name), examples in by_task_and_split(data_dir).items():
         if split_name == "dev":
-            row = {"task": task, "n_examples": len(examples), "params_before": n_params, "params_after": n_params - saved}
+            row = {"task": task, "n_examples": len(examples)}
+            row |= {"params_before": n_params, "params_after": n_params - saved}
             for stage, model in (("before", encoder), ("after", Encoder(weights))):
                 losses, _, row[f"accuracy_{stage}"] = evaluate(model, examples)
                 row[f"loss_{stage}"] = fmean(losses)
@@ -192,7 +193,8 @@ def test_low_rank_compression_run(spark, data_dir, encoder):
 
 
 def test_compression_trials(spark, data_dir, encoder):
-    slots = {(row["trial_id"], row["slot"]): row for row in run_sql(data_dir, compression_sql.BALANCE_PRUNE_PLANS).to_pylist()}
+    plans = run_sql(data_dir, compression_sql.BALANCE_PRUNE_PLANS).to_pylist()
+    slots = {(row["trial_id"], row["slot"]): row for row in plans}
     groups, expected = by_task_and_split(data_dir), []
     for trial in table_rows(data_dir, "prune_trials"):
         task, weights, n_pruned = trial["task"].lower(), {k: v.copy() for k, v in encoder.weights.items()}, 0
