@@ -57,8 +57,9 @@ def with_ranges(
     for step in (2**power for power in reversed(range(n_cuts.bit_length()))):
         passed = F.get("_cuts", below + (step - 1)) < point
         searched = searched.withColumn("_below", F.when(passed, below + step).otherwise(below))
-    on_cut = F.get("_cuts", below).eqNullSafe(point)
-    return searched.select(*frame.columns, (2 * below + on_cut.cast("int")).alias(RANGE))
+    number = 2 * below + F.get("_cuts", below).eqNullSafe(point).cast("int")
+    # No filter is pushed below a generator. Pushing one into the search would triple its size at every step.
+    return searched.select(*frame.columns, F.explode(F.array(number)).alias(RANGE))
 
 
 def running_sums(

@@ -1,7 +1,7 @@
 """From texts to token ids, and from parsed examples to packed model inputs in mini-batches."""
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -31,16 +31,16 @@ def tokenizer(wordpieces: DataFrame, lower_case: bool = True) -> Callable[[Colum
     if any(ids.get(token) != number for number, token in enumerate(SPECIAL_TOKENS)):
         raise ValueError(f"the vocabulary must begin with {SPECIAL_TOKENS}")
     vocabulary = wordpieces.sparkSession.sparkContext.broadcast(ids)
+    per_task = {}
 
     @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cutter = Tokenizer(vocabulary.value, lower_case)
-        for texts in batches:
-            tokens, ends = array("i"), [0]
-            for text in texts.to_pylist():
-                tokens.extend(cutter.token_ids(text or ""))
-                ends.append(len(tokens))
-            yield to_lists(np.asarray(tokens, dtype=np.int32), np.diff(ends))
+    def token_ids(texts: pa.Array) -> pa.Array:
+        cutter = per_task.setdefault("tokenizer", Tokenizer(vocabulary.value, lower_case))
+        tokens, ends = array("i"), [0]
+        for text in texts.to_pylist():
+            tokens.extend(cutter.token_ids(text or ""))
+            ends.append(len(tokens))
+        return to_lists(np.asarray(tokens, dtype=np.int32), np.diff(ends))
 
     return token_ids
 
@@ -90,12 +90,16 @@ def shuffled_shards(
     examples: DataFrame, n_rows: int, epochs: int, n_shards: int, batch_size: int, seed: int = TEXT_SEED
 ) -> DataFrame:
     """One row per example and epoch: shuffled within its task, dealt to the shards in turn, cut into steps."""
-    repeated = examples.withColumn("epoch_no", F.explode(F.lit(list(range(epochs)))))
+    # Only the keys are ordered; the packed arrays join them afterwards.
+    repeated = examples.select("line_id", "task", F.explode(F.lit(list(range(epochs)))).alias("epoch_no"))
     drawn = repeated.withColumn("_draw", draw(seed, "shuffle", "epoch_no", "line_id"))
     numbered = row_numbers(drawn, ["task", "epoch_no"], ["_draw", "line_id"], "seq_no", n_rows * epochs)
-    return numbered.select(
-        *repeated.columns,
+    places = numbered.select(
+        "line_id",
+        "epoch_no",
         "seq_no",
         (F.col("seq_no") % n_shards).cast("int").alias("shard"),
         F.floor(F.col("seq_no") / (n_shards * batch_size)).alias("step_no"),
     )
+    # Padded arrays compress so well that Spark would take them for small enough to broadcast.
+    return examples.hint("merge").join(places, "line_id")

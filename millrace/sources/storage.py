@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,17 +63,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_with_totals(frame: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:
-    """Like :func:`materialize`, and sum some integer expressions during the same pass."""
-    observation = Observation()
-    totals = [F.sum(value).alias(f"total_{i}") for i, value in enumerate(values)]
-    stored = materialize(frame.observe(observation, *totals))
-    return stored, [observation.get.get(f"total_{i}") or 0 for i in range(len(values))]
+    """:func:`materialize`, and the sums of some integer expressions over what was stored."""
+    stored = materialize(frame)
+    return stored, [total or 0 for total in stored.agg(*map(F.sum, values)).first()]
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows during the same pass."""
-    stored, (n_rows,) = materialize_with_totals(frame, F.lit(1))
-    return stored, n_rows
+    """:func:`materialize`, and the number of stored rows."""
+    stored = materialize(frame)
+    return stored, stored.count()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
