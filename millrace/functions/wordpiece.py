@@ -1,7 +1,8 @@
 """WordPiece tokenisation of one text (Wu et al., 2016)."""
 
 import unicodedata
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Mapping
 from itertools import chain
 
 import regex
@@ -20,7 +21,7 @@ _MAX_REMEMBERED = 200_000
 
 
 class Tokenizer(dict):
-    """Maps a run of characters between spaces to its token ids, and remembers the short runs it has seen.
+    """Maps a run of characters between spaces to its packed token ids, and remembers the short runs it has seen.
 
     Natural text repeats its words, so nearly every run costs one dictionary lookup.
     """
@@ -30,15 +31,15 @@ class Tokenizer(dict):
         self._vocabulary = vocabulary
         self._lower_case = lower_case
 
-    def token_ids(self, text: str) -> Iterator[int]:
+    def token_ids(self, text: str) -> array:
         """The ids of the whole text, in order."""
-        return chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return array("i", b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))))
 
-    def __missing__(self, run: str) -> tuple[int, ...]:
+    def __missing__(self, run: str) -> bytes:
         plain = _INVISIBLE.sub("", run)
         if self._lower_case:
             plain = _MARKS.sub("", unicodedata.normalize("NFD", plain.lower()))
-        ids = tuple(chain.from_iterable(map(self._pieces, _WORD.findall(plain))))
+        ids = array("i", chain.from_iterable(map(self._pieces, _WORD.findall(plain)))).tobytes()
         if len(run) <= MAX_WORD_LENGTH and len(self) < _MAX_REMEMBERED:
             self[run] = ids
         return ids

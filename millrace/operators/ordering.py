@@ -18,9 +18,10 @@ from millrace.operators.joins import join_null_safe, join_summary
 from millrace.settings import ROWS_PER_TASK
 from millrace.sources.storage import materialize_counted, materialize_with_totals
 
+RANGE = "_range"
 MAX_CUTS = 32_768
+
 _SAMPLES_PER_RANGE = 32
-RANGE = "_range"
 
 
 def with_ranges(

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from millrace.frames import collect_bounded, literal_table
+from millrace.frames import collect_bounded, literal_lookup, literal_table
 from millrace.functions.hashing import draw
 from millrace.operators.ordering import kth_smallest, row_numbers
 from millrace.settings import ROWS_PER_TASK, TABULAR_SEED
+from millrace.sources.storage import materialize
 
 # Classes are imbalanced when the larger has more than this many rows per row of the smaller.
 MAX_CLASS_RATIO = 100
@@ -27,10 +28,13 @@ ClassCounts = Mapping[int, int]
 
 _DRAW_BUCKET_BITS = 12
 
+# The standard deviations by which a preselection exceeds its quota.
+_MARGIN = 6
 
-def class_counts(rows: DataFrame) -> ClassCounts:
+
+def class_counts(rows: DataFrame, column: str = "label") -> ClassCounts:
     """Count the rows of each class."""
-    return dict(collect_bounded(rows.groupBy("label").count(), "classes"))
+    return dict(collect_bounded(rows.groupBy(column).count(), "classes"))
 
 
 def class_counts_by_batch(rows: DataFrame) -> dict[int, ClassCounts]:
@@ -126,15 +130,29 @@ def mark_batches(
     return mark_sample(rows, ["batch_no", "label"], quotas, n_rows, purpose, seed)
 
 
-def take_classes(rows: DataFrame, counts: ClassCounts, quotas: ClassCounts, purpose: str) -> DataFrame:
-    """Only the rows that :func:`mark_classes` keeps."""
-    return mark_classes(rows, counts, quotas, purpose).where("kept").select(*rows.columns)
+def take_classes(
+    rows: DataFrame, counts: ClassCounts, quotas: ClassCounts, purpose: str, stratum: str = "label"
+) -> DataFrame:
+    """Only the rows that :func:`mark_classes` keeps, stored, from a single pass over the input.
+
+    Draws are uniform, so those of the kept rows lie below a known bound, give or take a margin. Only rows
+    under that bound are stored and compared. Should the margin ever be too small, all rows are.
+    """
+    bounds = {label: (quota + _MARGIN * (quota**0.5 + _MARGIN)) / counts[label] for label, quota in quotas.items()}
+    share_below = draw(TABULAR_SEED, purpose, "row_id") / 2.0**64 + 0.5
+    likely = materialize(rows.where(share_below <= literal_lookup(F.col(stratum), bounds)))
+    found = class_counts(likely, stratum)
+    if any(found.get(label, 0) < quota for label, quota in quotas.items()):
+        likely, found = rows, counts
+    by_stratum = {(label,): quota for label, quota in quotas.items()}
+    marked = mark_sample(likely, [stratum], by_stratum, sum(found.values()), purpose)
+    return materialize(marked.where("kept").select(*rows.columns))
 
 
 def take_uniform(rows: DataFrame, n_rows: int, size: int, purpose: str) -> DataFrame:
     """Exactly ``size`` of the frame's ``n_rows`` rows, whatever their class."""
-    marked = mark_sample(rows.withColumn("_all", F.lit(0)), ["_all"], {(0,): min(size, n_rows)}, n_rows, purpose)
-    return marked.where("kept").select(*rows.columns)
+    one_class = rows.withColumn("_all", F.lit(0))
+    return take_classes(one_class, {0: n_rows}, {0: min(size, n_rows)}, purpose, "_all").drop("_all")
 
 
 def with_holdout(rows: DataFrame, counts: ClassCounts, n_holdout: int, seed: int = TABULAR_SEED) -> DataFrame:

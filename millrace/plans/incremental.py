@@ -14,7 +14,6 @@ from millrace.frames import collect_bounded, spread
 from millrace.operators.tabular.features import FeatureSet
 from millrace.operators.tabular.target_encoding import singles
 from millrace.plans.features import EVENT_TIME, RANKED_CATEGORIES
-from millrace.settings import TABULAR_SEED
 from millrace.sources import storage
 from millrace.sources.batches import read_labels, read_rows
 from millrace.sources.tables import SCHEMAS, read_table
@@ -116,7 +115,7 @@ def stream_eval_metrics(
     inbox = Inbox(spark, f"{folder}/inbox", SCHEMAS["eval_logits"])
     logged = read_table(spark, data_dir, "eval_logits")
     n_logged = logged.count()
-    for predictions in logged.randomSplit([1.0] * n_deliveries, TABULAR_SEED):
+    for predictions in replay.unordered_deliveries(logged, ["run_id", "epoch_no", "example_no"], n_deliveries):
         inbox.deliver(predictions)
         table = totals.update_metrics(inbox.stream(), folder, n_logged)
     return table.read()

@@ -32,9 +32,12 @@ def write_text_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_
 
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what :func:`write_text_files` wrote, as ``file_id``, ``line_no`` from 0 and ``raw_line``."""
+    """Read what :func:`write_text_files` wrote, as ``line_id``, ``file_id``, ``line_no`` and ``raw_line``."""
     reader = spark.read.schema("value string, file_id bigint, part string")
-    return _number_lines(reader.text(folder, lineSep="\n"), F.col("file_id"))
+    numbered = _number_lines(reader.text(folder, lineSep="\n"), F.col("file_id"))
+    # Hadoop's reader swallows a leading byte order mark, which shows as three bytes that no line has.
+    mark = F.when(F.col("unread_bytes") == len(_BYTE_ORDER_MARK.encode()), _BYTE_ORDER_MARK).otherwise("")
+    return numbered.withColumn("raw_line", F.concat(mark, "raw_line")).drop("unread_bytes")
 
 
 def read_task_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,10 @@ def read_task_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _number_lines(text: DataFrame, file_id: Column) -> DataFrame:
-    """Number lines without shuffling them: a line's place in its split, plus the lines of earlier splits."""
+    """Number lines without shuffling them: a line's place in its split, plus the lines of earlier splits.
+
+    A file's first line also gets ``unread_bytes``, the bytes that its lines and their line feeds do not explain.
+    """
     split = ["file_id", "path", "split_start"]
     # Ids count up within a split. They are stored because a second scan might assign them differently.
     lines = materialize(
@@ -71,7 +77,6 @@ def _number_lines(text: DataFrame, file_id: Column) -> DataFrame:
         F.sum(F.octet_length("value") + 1).alias("line_bytes"),
     )
     lines_so_far = F.sum("n_rows").over(Window.partitionBy("file_id").orderBy("path", "split_start"))
-    # Hadoop's reader swallows a leading byte order mark, which shows as three bytes that no line has.
     unread = F.col("file_bytes") - F.sum("line_bytes").over(Window.partitionBy("file_id", "path"))
     counted = running_sums(splits.withColumn("folder", F.lit(0)), ["folder"], split, {"end": F.col("n_rows")})
     offsets = counted.select(
@@ -80,13 +85,13 @@ def _number_lines(text: DataFrame, file_id: Column) -> DataFrame:
         "first_id",
         (F.col("end") - F.col("n_rows")).alias("first_line_id"),
         (lines_so_far - F.col("n_rows")).alias("first_line_no"),
-        ((unread == len(_BYTE_ORDER_MARK.encode())) & (F.col("split_start") == 0)).alias("lost_mark"),
+        F.when(F.col("split_start") == 0, unread).alias("unread_bytes"),
     )
     place = F.col("scan_id") - F.col("first_id")
-    mark = F.when(F.col("lost_mark") & (place == 0), _BYTE_ORDER_MARK).otherwise("")
     return join_summary(lines, offsets, split).select(
         (F.col("first_line_id") + place).alias("line_id"),
         "file_id",
         (F.col("first_line_no") + place).alias("line_no"),
-        F.concat(mark, "value").alias("raw_line"),
+        F.col("value").alias("raw_line"),
+        F.when(place == 0, F.col("unread_bytes")).alias("unread_bytes"),
     )
