@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.statistics import clamp_correlation
+
 # How each block statistic is combined over the blocks. All but the first two exist for either side.
 _JOINT = {"n_rows": F.sum, "products": F.sum}
 _PER_SIDE = {"total": F.sum, "squares": F.sum, "low": F.min, "high": F.max}
@@ -51,5 +53,5 @@ def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return totals.where((F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))).select(
         *key,
         F.col("n_rows").cast("bigint"),
-        F.try_divide(about_means("products", "a", "b"), spread_a * spread_b).alias("correlation"),
+        clamp_correlation(F.try_divide(about_means("products", "a", "b"), spread_a * spread_b)).alias("correlation"),
     )

@@ -98,7 +98,9 @@ def top_correlations(spark: SparkSession, data_dir: str, n_pairs: int = 5) -> Da
     """List the most strongly correlated pairs of time and num columns, which are likely redundant."""
     rows = read_rows(spark, data_dir)
     pairs = column_correlations(rows, feature_columns(rows.columns, ["time", "num"]))
-    entries = pairs.select(F.struct((-F.abs("correlation")).alias("weakness"), *pairs.columns).alias("pair"))
+    # Correlations that differ only by rounding error are ties, which go to the earlier pair.
+    weakness = -F.round(F.abs("correlation"), 10)
+    entries = pairs.select(F.struct(weakness.alias("weakness"), *pairs.columns).alias("pair"))
     strongest = entries.orderBy("pair").limit(n_pairs).agg(F.sort_array(F.collect_list("pair")).alias("pairs"))
     return strongest.select(F.posexplode("pairs").alias("index", "pair")).select(
         (F.col("index") + 1).alias("place"), "pair.feature_a", "pair.feature_b", "pair.n_rows", "pair.correlation"

@@ -64,7 +64,7 @@ _PAIR_CORRELATIONS = " UNION ALL ".join(
 
 TOP_CORRELATIONS = f"""
 WITH {ROWS}
-SELECT row_number() OVER (ORDER BY abs(correlation) DESC, pair_no)::INT AS place, * EXCLUDE (pair_no)
+SELECT row_number() OVER (ORDER BY round(abs(correlation), 10) DESC, pair_no)::INT AS place, * EXCLUDE (pair_no)
 FROM ({_PAIR_CORRELATIONS}) QUALIFY place <= 5
 """
 

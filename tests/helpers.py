@@ -30,6 +30,10 @@ def run_together(actions: Mapping[Hashable, Callable[[], object]]) -> dict[Hasha
         return {name: pool.submit(action) for name, action in actions.items()}
 
 
+def rows_of_jobs(**jobs: Callable[[], DataFrame]) -> dict[str, Future]:
+    return run_together({name: lambda job=job: frame_rows(job()) for name, job in jobs.items()})
+
+
 def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
