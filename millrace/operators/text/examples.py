@@ -19,8 +19,10 @@ from millrace.settings import TEXT_SEED
 
 MAX_VOCABULARY = 1_000_000
 
+TokenFunction = Callable[[Column | str], Column]
 
-def tokenizer(wordpieces: DataFrame, lower_case: bool = True) -> Callable[[Column | str], Column]:
+
+def tokenizer(wordpieces: DataFrame, lower_case: bool = True) -> TokenFunction:
     """An Arrow function from a text column to the ids of its whole text. Null has no tokens.
 
     ``lower_case`` also strips accents. Spark has no Unicode decomposition, which is why this one step of the
@@ -45,11 +47,10 @@ def tokenizer(wordpieces: DataFrame, lower_case: bool = True) -> Callable[[Colum
     return token_ids
 
 
-def truncate_examples(examples: DataFrame, wordpieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def truncate_examples(examples: DataFrame, token_ids: TokenFunction, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Add the whole ``tokens_a`` and ``tokens_b``, and as ``kept_a`` and ``kept_b`` what fits the model."""
     if length < 3:
         raise ValueError("a sequence needs room for its three special tokens")
-    token_ids = tokenizer(wordpieces)
     is_pair = F.col("text_b") != ""
     tokenized = examples.withColumns(
         {"tokens_a": token_ids("text_a"), "tokens_b": F.when(is_pair, token_ids("text_b"))}
@@ -58,10 +59,10 @@ def truncate_examples(examples: DataFrame, wordpieces: DataFrame, length: int =
     return tokenized.withColumns({"kept_a": kept_a, "kept_b": kept_b})
 
 
-def pack_examples(examples: DataFrame, wordpieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def pack_examples(examples: DataFrame, token_ids: TokenFunction, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Replace the texts of parsed examples by ``input_ids``, ``segment_ids`` and ``input_mask``."""
     arrays = sequences.pack(F.col("kept_a"), F.col("kept_b"), length)
-    packed = truncate_examples(examples, wordpieces, length).withColumns(arrays)
+    packed = truncate_examples(examples, token_ids, length).withColumns(arrays)
     return packed.select("line_id", "task", "split_name", "guid", *arrays, "label_id", "label_value")
 
 

@@ -53,7 +53,7 @@ def tokenize_corpus(spark: SparkSession, data_dir: str, lower_case: bool = True)
 def truncate_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Show the tokens of each example that fit the model's sequence length, and count those that do not."""
     parsed = task_files.parse_examples(spread(read_table(spark, data_dir, "task_lines"), "line_id"))
-    cut = examples.truncate_examples(parsed, read_table(spark, data_dir, "wordpieces"), length)
+    cut = examples.truncate_examples(parsed, examples.tokenizer(read_table(spark, data_dir, "wordpieces")), length)
     lost_a, lost_b = (F.array_size(f"tokens_{side}") - F.array_size(f"kept_{side}") for side in "ab")
     return cut.select("line_id", "task", "kept_a", "kept_b", (lost_a + F.coalesce(lost_b, F.lit(0))).alias("n_cut"))
 
@@ -64,11 +64,13 @@ def pack_sequences(
     tasks: Iterable[str] | None = None,
     splits: Sequence[str] = SPLITS,
     length: int = SEQUENCE_LENGTH,
+    lower_case: bool = True,
 ) -> DataFrame:
     """Turn task files into fixed-length model inputs without storing them, for a job that uses them at once."""
     lines = spread(read_table(spark, data_dir, "task_lines"), "line_id")
     parsed = task_files.parse_examples(lines, tasks, splits)
-    return examples.pack_examples(parsed, read_table(spark, data_dir, "wordpieces"), length)
+    token_ids = examples.tokenizer(read_table(spark, data_dir, "wordpieces"), lower_case)
+    return examples.pack_examples(parsed, token_ids, length)
 
 
 def augmentation_mask(spark: SparkSession, data_dir: str, clear_share: float = 0.0) -> DataFrame:
@@ -83,10 +85,11 @@ def prepare_task_dataset(
     output_dir: str | None = None,
     tasks: Sequence[str] | None = None,
     length: int = SEQUENCE_LENGTH,
+    lower_case: bool = True,
 ) -> DataFrame:
     """Store fixed-length, labelled model inputs by task and split, and set the rejected lines aside."""
     folder = storage.output_folder(spark, output_dir, "dataset")
-    packed = pack_sequences(spark, data_dir, tasks, length=length)
+    packed = pack_sequences(spark, data_dir, tasks, length=length, lower_case=lower_case)
     rejected = task_files.rejected_lines(read_table(spark, data_dir, "task_lines"))
     if tasks is not None:
         rejected = rejected.where(F.col("task").isin(task_files.select_tasks(tasks)))
