@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -70,5 +71,5 @@ def run_concurrently(
     """Run independent Spark jobs side by side, so that one's short stages fill another's idle cores."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapped per item, because threads must not share one copy of Spark's local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 from millrace.settings import BROADCAST_BYTES
 from millrace.sources.storage import materialize, materialize_with_totals
@@ -24,6 +24,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Measure a stored join side, and mark it for a broadcast if it fits the limit and for a shuffle if not."""
+    n_bytes = stored.agg(F.sum(_row_bytes(stored))).first()[0] or 0
+    return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES.of(stored.sparkSession) else stored.hint("merge")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the columns of its key's summary, without sending a hot key to one task.
 
@@ -33,7 +39,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     broadcast cannot exceed the limit, and every key left to the shuffle join is a rare one.
     """
     limit = BROADCAST_BYTES.of(rows.sparkSession)
-    entry_bytes = sum(map(_field_bytes, summary.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+    entry_bytes = _row_bytes(summary)
     summary, (n_rows, n_bytes) = materialize_with_totals(summary, F.col("n_rows"), entry_bytes)
     if n_bytes <= limit:
         return join_null_safe(rows, F.broadcast(summary), keys)
@@ -62,9 +68,13 @@ def split_frequent(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> t
     return rows.join(frequent, matches, "left_semi"), rows.join(frequent, matches, "left_anti")
 
 
+def _row_bytes(frame: DataFrame) -> Column:
+    return sum(map(_field_bytes, frame.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+
+
 def _field_bytes(field: StructField) -> Column:
     """The size of a scalar, string or array of numbers in Spark's row format."""
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, StringType | BinaryType):
         return _WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, ArrayType):
         return _WORD_BYTES * (2 + F.coalesce(F.array_size(field.name), F.lit(0)))

@@ -3,8 +3,9 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from millrace.frames import literal_table
 
+# The folders that the innermost open stage scope has made.
+_SCOPE: ContextVar[list[str] | None] = ContextVar("stage_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -38,8 +42,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        files, location = locate(spark, folder)
-        files.delete(location, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def stage_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what :func:`materialize` and :func:`checkpoint` store during the block when the block ends.
+
+    The block gets a function that materialises a frame outside the scope, for results that must outlive it.
+    """
+    outer, made = _SCOPE.get(), []
+    token = _SCOPE.set(made)
+    try:
+        yield lambda frame: _materialize_in(outer, frame)
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
+def _materialize_in(scope: list[str] | None, frame: DataFrame) -> DataFrame:
+    folder = new_folder(frame.sparkSession, "stage")
+    if scope is not None:
+        scope.append(folder)
+    return write_table(frame, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    files, location = locate(spark, folder)
+    files.delete(location, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
@@ -59,7 +90,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared root, where it outlives any executor."""
-    return write_table(frame, new_folder(frame.sparkSession, "stage"))
+    return _materialize_in(_SCOPE.get(), frame)
 
 
 def materialize_with_totals(frame: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:
@@ -80,7 +111,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     root = shared_root(frame.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def locate(spark: SparkSession, path: str):
