@@ -4,8 +4,10 @@ Rows are taken in the order of a seeded hash of ``row_id``, so a sample is the s
 partitioning or task retry. Quotas come from class counts, which are a few numbers per batch.
 """
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ MAX_CLASS_RATIO = 100
 IMBALANCED_POSITIVE_WEIGHT = 6
 MAX_TRAINING_ROWS = 1_600_000
 N_FOLDS = 5
+HOLDOUT_SHARE = 0.2
 
 # The number of rows per label.
 ClassCounts = Mapping[int, int]
@@ -161,9 +164,12 @@ def with_holdout(rows: DataFrame, counts: ClassCounts, n_holdout: int, seed: int
     return marked.select(*rows.columns, F.when(F.col("kept"), "holdout").otherwise("train").alias("side"))
 
 
-def holdout_size(counts: ClassCounts) -> int:
-    """A fifth of the rows, rounded up."""
-    return -(-sum(counts.values()) // 5)
+def holdout_size(counts: ClassCounts, holdout: float | int = HOLDOUT_SHARE) -> int:
+    """The rows to hold out, given as a share, which is rounded up, or as a whole number of rows."""
+    n_rows = sum(counts.values())
+    if not 0 <= holdout <= (n_rows if isinstance(holdout, int) else 1):
+        raise ValueError(f"cannot hold out {holdout} of {n_rows} rows")
+    return holdout if isinstance(holdout, int) else math.ceil(n_rows * Fraction(str(holdout)))
 
 
 def with_folds(

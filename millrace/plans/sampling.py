@@ -71,11 +71,13 @@ def budget_sample(
     return marked.select("row_id", "label", F.lit(allowance.row_cap).cast("bigint").alias("cap"), "quota", "kept")
 
 
-def stratified_split(spark: SparkSession, data_dir: str, seed: int = TABULAR_SEED) -> DataFrame:
-    """Hold out a fifth of the labelled rows, with the same class mix as the rest."""
+def stratified_split(
+    spark: SparkSession, data_dir: str, seed: int = TABULAR_SEED, holdout: float | int = sampling.HOLDOUT_SHARE
+) -> DataFrame:
+    """Hold out a share or a number of the labelled rows, with the same class mix as the rest."""
     rows = _labelled_keys(spark, data_dir)
     counts = sampling.class_counts(rows)
-    n_holdout = sampling.holdout_size(counts)
+    n_holdout = sampling.holdout_size(counts, holdout)
     sides = sampling.with_holdout(rows, counts, n_holdout, seed)
     return sides.select("row_id", "label", F.lit(n_holdout).cast("bigint").alias("n_holdout"), "side")
 
