@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import spread
-from millrace.operators.compression import budget, low_rank, matrices, pruning
+from millrace.operators.compression import budget, comparison, low_rank, matrices, pruning
 from millrace.operators.compression.matrices import MATRIX_KEY
 from millrace.sources import storage
 from millrace.sources.tables import read_table
@@ -15,7 +15,7 @@ GLOBAL_PRUNE_RATIO = 0.25
 
 def low_rank_factorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factorise every layer weight at its target rank, and list the factors component by component."""
-    return low_rank.by_component(low_rank.factorize(matrices.layer_weights(_weights(spark, data_dir))))
+    return low_rank.components(matrices.layer_weights(_weights(spark, data_dir)))
 
 
 def factorize_embedding_table(
@@ -23,14 +23,14 @@ def factorize_embedding_table(
 ) -> DataFrame:
     """Factorise embedding tables of any height at a quarter of their width, and write both factors.
 
-    Returns each row's factor, its approximation, and the distance by which that misses the row.
+    Returns the left factor as written: each row's ``factor``, its approximation, and the distance by which that
+    misses the row.
     """
     folder = storage.output_folder(spark, output_dir, "embedding-factors")
     table = spread(_weights(spark, data_dir), "checkpoint_id", "row_no").where(F.col("matrix") == matrix)
     left, right = low_rank.factorize_tall(table, lambda _name, _n_rows, n_cols: n_cols // 4)
     storage.write_table(right, f"{folder}/right")
-    storage.write_table(left.drop("approximation", "residual"), f"{folder}/left")
-    return left.drop("matrix")
+    return storage.write_table(left, f"{folder}/left").drop("matrix")
 
 
 def rank_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,24 +84,7 @@ def parameter_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_compression_error(spark: SparkSession, data_dir: str, ratio: float = COLUMN_PRUNE_RATIO) -> DataFrame:
     """Compare the parameters kept and the share of energy lost by factorising and by pruning each layer weight."""
-    weights = matrices.layer_weights(_weights(spark, data_dir).drop("trial_id"))
-    pruned = pruning.prune_columns(weights.withColumn("prune_ratio", F.lit(ratio)))
-    losses = pruned.groupBy(*MATRIX_KEY).agg(
-        F.sum(F.size("cells") - F.col("n_pruned")).alias("pruned_params"),
-        F.sum("removed_energy").alias("removed_energy"),
-    )
-    energy = low_rank.squared_error(F.lit(0))
-    return (
-        low_rank.spectra(weights)
-        .join(losses, MATRIX_KEY)
-        .select(
-            *MATRIX_KEY,
-            (F.col("rank") * (F.col("n_rows") + F.col("n_cols"))).alias("low_rank_params"),
-            "pruned_params",
-            F.try_divide(low_rank.squared_error(F.col("rank")), energy).alias("low_rank_error"),
-            F.try_divide(F.col("removed_energy"), energy).alias("pruned_error"),
-        )
-    )
+    return comparison.compare_errors(matrices.layer_weights(_weights(spark, data_dir)), ratio)
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
