@@ -1,57 +1,29 @@
 """Correlations between all number columns, each over the rows that have both values."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.statistics import clamp_correlation
-
-# How each block statistic is combined over the blocks. All but the first two exist for either side.
-_JOINT = {"n_rows": F.sum, "products": F.sum}
-_PER_SIDE = {"total": F.sum, "squares": F.sum, "low": F.min, "high": F.max}
+from millrace.functions.statistics import pearson
 
 
 def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's correlation of every two columns for which it is defined, numbered in order as ``pair_no``.
+    """Pearson's correlation of every two columns for which it is defined, in the order of ``pair_no``.
 
-    A few matrix products give the sums of all pairs in a block of rows at once, and Spark adds the blocks.
+    Each pair is aggregated about the means of its own rows, so a value whose partner is missing cannot disturb it.
+    That takes one scan, and each task sends on one row per pair.
     """
-    first, second = np.triu_indices(len(columns), 1)
-    combiners = _JOINT | {f"{name}_{side}": combine for name, combine in _PER_SIDE.items() for side in "ab"}
-
-    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array(columns)
-        for batch in batches:
-            values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-            present = ~np.isnan(values)
-            ones, filled = present.astype(np.float64), np.where(present, values, 0.0)
-            # Entry (i, j) of each matrix describes column i on the rows that have column j.
-            extremes = [
-                np.stack([pick.reduce(values, axis=1, where=mask, initial=start) for mask in present], axis=1)
-                for pick, start in ((np.fmin, np.inf), (np.fmax, -np.inf))
-            ]
-            per_side = [filled @ ones.T, np.square(filled) @ ones.T, *extremes]
-            sums = [matrix[first, second] for matrix in (ones @ ones.T, filled @ filled.T)]
-            sums += [side[first, second] for matrix in per_side for side in (matrix, matrix.T)]
-            pairs = {"pair_no": np.arange(len(first)), "feature_a": names[first], "feature_b": names[second]}
-            yield pa.record_batch(pairs | dict(zip(combiners, sums)))
-
-    def about_means(products: str, a: str, b: str) -> Column:
-        return F.col(products) - F.try_divide(F.col(f"total_{a}") * F.col(f"total_{b}"), "n_rows")
-
-    # Epoch seconds vary little next to their size, so sums of their squares are useless until they are centred.
-    means = rows.agg(*map(F.avg, columns)).first()
-    centred = rows.select(*[(F.col(column) - (mean or 0.0)).alias(column) for column, mean in zip(columns, means)])
-    schema = ", ".join(["pair_no bigint, feature_a string, feature_b string", *[f"{n} double" for n in combiners]])
-    key = ["pair_no", "feature_a", "feature_b"]
-    blocks = centred.mapInArrow(block_sums, schema)
-    totals = blocks.groupBy(*key).agg(*[combine(name).alias(name) for name, combine in combiners.items()])
-    spread_a, spread_b = (F.sqrt(about_means(f"squares_{side}", side, side)) for side in "ab")
-    return totals.where((F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))).select(
-        *key,
-        F.col("n_rows").cast("bigint"),
-        clamp_correlation(F.try_divide(about_means("products", "a", "b"), spread_a * spread_b)).alias("correlation"),
+    values, names = F.array(*columns).cast("array<double>"), F.lit(list(columns)).cast("array<string>")
+    firsts = rows.select(values.alias("values"), F.posexplode(values).alias("i", "a")).where("a IS NOT NULL")
+    later = F.posexplode(F.slice("values", F.col("i") + 2, len(columns))).alias("gap", "b")
+    pairs = firsts.select("i", "a", later).where("b IS NOT NULL").withColumn("j", F.col("i") + F.col("gap") + 1)
+    correlation = pearson(F.col("a"), F.col("b")).alias("correlation")
+    measured = pairs.groupBy("i", "j").agg(F.count("*").alias("n_rows"), correlation).dropna()
+    return measured.select(
+        (F.col("i") * len(columns) + F.col("j")).alias("pair_no"),
+        F.get(names, "i").alias("feature_a"),
+        F.get(names, "j").alias("feature_b"),
+        "n_rows",
+        "correlation",
     )
