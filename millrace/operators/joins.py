@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from millrace.settings import BROADCAST_BYTES
 from millrace.sources.storage import materialize, materialize_with_totals
@@ -73,9 +73,11 @@ def _row_bytes(frame: DataFrame) -> Column:
 
 
 def _field_bytes(field: StructField) -> Column:
-    """The size of a scalar, string or array of numbers in Spark's row format."""
+    """The size of a scalar, string or array of numbers or of structs of numbers in Spark's row format."""
     if isinstance(field.dataType, StringType | BinaryType):
         return _WORD_BYTES + F.coalesce(F.octet_length(field.name), F.lit(0))
     if isinstance(field.dataType, ArrayType):
-        return _WORD_BYTES * (2 + F.coalesce(F.array_size(field.name), F.lit(0)))
+        element = field.dataType.elementType
+        element_words = 2 + len(element) if isinstance(element, StructType) else 1
+        return _WORD_BYTES * (2 + element_words * F.coalesce(F.array_size(field.name), F.lit(0)))
     return F.lit(_WORD_BYTES)
