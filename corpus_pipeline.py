@@ -27,7 +27,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that loses all its content goes. Null and empty texts stay, and repeated rows are edited alike.
     """
-    return remove_repeated_lines(spread(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    trimmed = remove_repeated_lines(spread(docs))
+    return trimmed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else trimmed
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
