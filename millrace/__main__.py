@@ -4,8 +4,9 @@ import argparse
 import inspect
 import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,9 +14,9 @@ from millrace import plans
 from millrace.session import build_session
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of :mod:`millrace.plans` that takes a session and a data folder, by name."""
-    modules = [import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
+def find_jobs(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions that take a session and a data folder, by default those of all the plans."""
+    modules = modules or [import_module(one.name) for one in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")]
     return {
         name: function
         for module in modules
@@ -26,9 +27,9 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """Run the named job and show or write its result. Without a job, list them all."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="millrace", description=main.__doc__)
     parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the folder of input tables")
