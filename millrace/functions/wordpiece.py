@@ -40,7 +40,10 @@ class Tokenizer(dict):
         if self._lower_case:
             plain = _MARKS.sub("", unicodedata.normalize("NFD", plain.lower()))
         ids = array("i", chain.from_iterable(map(self._pieces, _WORD.findall(plain)))).tobytes()
-        if len(run) <= MAX_WORD_LENGTH and len(self) < _MAX_REMEMBERED:
+        if len(self) >= _MAX_REMEMBERED:
+            # Frequent runs return at once, so starting afresh follows a changing text at no cost per lookup.
+            self.clear()
+        if len(run) <= MAX_WORD_LENGTH:
             self[run] = ids
         return ids
 

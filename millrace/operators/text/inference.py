@@ -48,16 +48,16 @@ def as_sequences(table: pa.Table, columns: Sequence[str]) -> Sequences:
     }
 
 
-def apply_head(
-    examples: DataFrame, models: Checkpoint | Mapping[str, Checkpoint], head: Head, kept: Sequence[str]
-) -> DataFrame:
+def apply_head(examples: DataFrame, models: Checkpoint | SharedModels, head: Head, kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns and the head's outputs for every example, in double precision.
 
-    With several models, an example's ``model`` column names the one that scores it.
+    With shared models, an example's ``model`` column names the one that scores it, and the caller frees them once the
+    result is stored. A lone checkpoint stays broadcast for as long as the result is referenced.
     """
+    shared = models
     if isinstance(models, Checkpoint):
-        examples, models = examples.withColumn("model", F.lit("only")), {"only": models}
-    shared = SharedModels(examples.sparkSession, models)
+        shared = SharedModels(examples.sparkSession, {"only": models})
+        examples = examples.withColumn("model", F.lit("only"))
     inputs, kept = [*ENCODER_INPUTS, *head.inputs], list(kept)
     routes = ["model", "task"] if "task" in inputs else ["model"]
     schema = StructType([*examples.select(*kept).schema, *StructType.fromDDL(head.schema)])

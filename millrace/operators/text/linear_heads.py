@@ -11,30 +11,35 @@ from millrace.frames import distinct_values, literal_table, run_concurrently
 from millrace.sources.task_files import TASKS
 
 RIDGE_PENALTY = 0.01
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 1000
+
+HEADS_SCHEMA = "task string, weight array<array<double>>, bias array<double>, n_iterations int"
 
 # The bias of a class that the training examples lack, which is therefore never predicted.
 _UNSEEN_CLASS_BIAS = -1e4
 
 
-def fit_heads(train: DataFrame) -> DataFrame:
-    """From ``task``, ``label`` and ``pooled``, one row per task with its ``weight`` rows and ``bias``."""
+def fit_heads(train: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """From ``task``, ``label`` and ``pooled``, one row per task with its ``weight`` rows and ``bias``.
+
+    A fit runs until its loss stops falling, and ``n_iterations`` says how long that took.
+    """
 
     def fit(name: str) -> tuple:
         examples = train.where(F.col("task") == name).select("label", array_to_vector("pooled").alias("features"))
         if TASKS[name].is_regression:
-            model = LinearRegression(regParam=RIDGE_PENALTY).fit(examples)
-            return name, [model.coefficients.toArray().tolist()], [model.intercept]
-        estimator = LogisticRegression(family="multinomial", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS)
+            model = LinearRegression(regParam=RIDGE_PENALTY, maxIter=max_iterations).fit(examples)
+            return name, [model.coefficients.toArray().tolist()], [model.intercept], model.summary.totalIterations
+        estimator = LogisticRegression(family="multinomial", regParam=RIDGE_PENALTY, maxIter=max_iterations)
         model = estimator.fit(examples)
         n_unseen = TASKS[name].n_outputs - model.coefficientMatrix.numRows
         weight = np.pad(model.coefficientMatrix.toArray(), ((0, n_unseen), (0, 0)))
         # MLlib gives a lone class an infinite intercept.
         bias = np.clip(model.interceptVector.toArray(), _UNSEEN_CLASS_BIAS, -_UNSEEN_CLASS_BIAS)
-        return name, weight.tolist(), [*bias.tolist(), *[_UNSEEN_CLASS_BIAS] * n_unseen]
+        return name, weight.tolist(), [*bias.tolist(), *[_UNSEEN_CLASS_BIAS] * n_unseen], model.summary.totalIterations
 
     heads = run_concurrently(train.sparkSession, fit, distinct_values(train, "task"))
-    return literal_table(train.sparkSession, heads, "task string, weight array<array<double>>, bias array<double>")
+    return literal_table(train.sparkSession, heads, HEADS_SCHEMA)
 
 
 def with_logits(examples: DataFrame, heads: DataFrame) -> DataFrame:
@@ -44,5 +49,5 @@ def with_logits(examples: DataFrame, heads: DataFrame) -> DataFrame:
         return F.aggregate(F.zip_with(weight, "pooled", lambda w, x: w * x), bias, lambda a, b: a + b)
 
     # There is one head per task, and the tasks are a fixed list.
-    scored = examples.join(F.broadcast(heads), "task")
+    scored = examples.join(F.broadcast(heads.drop("n_iterations")), "task")
     return scored.select(*examples.drop("pooled").columns, F.zip_with("weight", "bias", logit).alias("logits"))

@@ -14,6 +14,7 @@ from millrace.settings import TEXT_SEED
 from millrace.sources import storage, task_files
 from millrace.sources.tables import read_table
 from millrace.sources.task_files import SPLITS
+from millrace.sources.text_files import read_task_folder
 
 STEPS_PER_PART = 8192
 
@@ -67,10 +68,7 @@ def pack_sequences(
     lower_case: bool = True,
 ) -> DataFrame:
     """Turn task files into fixed-length model inputs without storing them, for a job that uses them at once."""
-    lines = spread(read_table(spark, data_dir, "task_lines"), "line_id")
-    parsed = task_files.parse_examples(lines, tasks, splits)
-    token_ids = examples.tokenizer(read_table(spark, data_dir, "wordpieces"), lower_case)
-    return examples.pack_examples(parsed, token_ids, length)
+    return _pack(read_table(spark, data_dir, "task_lines"), data_dir, tasks, splits, length, lower_case)
 
 
 def augmentation_mask(spark: SparkSession, data_dir: str, clear_share: float = 0.0) -> DataFrame:
@@ -86,11 +84,15 @@ def prepare_task_dataset(
     tasks: Sequence[str] | None = None,
     length: int = SEQUENCE_LENGTH,
     lower_case: bool = True,
+    task_dir: str | None = None,
 ) -> DataFrame:
-    """Store fixed-length, labelled model inputs by task and split, and set the rejected lines aside."""
+    """Store fixed-length, labelled model inputs by task and split, and set the rejected lines aside.
+
+    With ``task_dir``, the lines come from the files ``<task_dir>/<task>/*.tsv`` in place of the table ``task_lines``.
+    """
     folder = storage.output_folder(spark, output_dir, "dataset")
-    packed = pack_sequences(spark, data_dir, tasks, length=length, lower_case=lower_case)
-    rejected = task_files.rejected_lines(read_table(spark, data_dir, "task_lines"))
+    lines = read_table(spark, data_dir, "task_lines") if task_dir is None else read_task_folder(spark, task_dir)
+    packed, rejected = _pack(lines, data_dir, tasks, SPLITS, length, lower_case), task_files.rejected_lines(lines)
     if tasks is not None:
         rejected = rejected.where(F.col("task").isin(task_files.select_tasks(tasks)))
     storage.write_table(rejected, f"{folder}/rejected")
@@ -134,3 +136,11 @@ def export_training_shards(
     in_order = parts.repartition(*layout).sortWithinPartitions(*layout, "seq_no")
     stored = storage.write_table(in_order, f"{folder}/shards", layout)
     return stored.select("line_id", "epoch_no", "task", "n_tokens", "seq_no", "shard", "step_no")
+
+
+def _pack(
+    lines: DataFrame, data_dir: str, tasks: Iterable[str] | None, splits: Sequence[str], length: int, lower_case: bool
+) -> DataFrame:
+    parsed = task_files.parse_examples(spread(lines, "line_id"), tasks, splits)
+    token_ids = examples.tokenizer(read_table(lines.sparkSession, data_dir, "wordpieces"), lower_case)
+    return examples.pack_examples(parsed, token_ids, length)

@@ -11,25 +11,37 @@ from millrace.operators.text.examples import numeric_label
 from millrace.operators.text.inference import apply_head
 from millrace.plans.text_data import pack_sequences
 from millrace.sources import storage
-from millrace.sources.checkpoints import Checkpoint, classifier_heads, read_encoder, read_generator
+from millrace.sources.checkpoints import (
+    DEFAULT_ATTENTION_HEADS,
+    Checkpoint,
+    classifier_heads,
+    read_encoder,
+    read_generator,
+)
 from millrace.sources.tables import read_table
 from millrace.sources.task_files import TASKS, label_text
 
 
 def embed_sequences(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, all_layers: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    all_layers: bool = False,
+    n_heads: int = DEFAULT_ATTENTION_HEADS,
 ) -> DataFrame:
     """Write every sequence's pooled vector and the vectors of its real tokens; return the pooled ones."""
     folder = storage.output_folder(spark, output_dir, "embeddings")
-    encoder = read_encoder(spark, data_dir)
+    encoder = read_encoder(spark, data_dir, n_heads=n_heads)
     vectors = apply_head(_sequences(spark, data_dir), encoder, inference.embeddings(all_layers), ["sequence_id"])
     return storage.write_table(vectors, f"{folder}/vectors").drop("token_vectors")
 
 
-def classify_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def classify_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_heads: int = DEFAULT_ATTENTION_HEADS
+) -> DataFrame:
     """Score every example with its task's stored classifier, and write the predictions by task and split."""
     folder = storage.output_folder(spark, output_dir, "predictions")
-    encoder = read_encoder(spark, data_dir, classifier_heads(TASKS))
+    encoder = read_encoder(spark, data_dir, classifier_heads(TASKS), n_heads)
     layout = ["task", "split_name"]
     scored = apply_head(pack_sequences(spark, data_dir), encoder, inference.CLASSIFIER, ["line_id", *layout])
     predictions = scored.withColumn("predicted_label", label_text(argmax(F.col("logits"))))
@@ -37,11 +49,15 @@ def classify_sequences(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def evaluate_checkpoint(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int = metrics.EVAL_BATCH_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_size: int = metrics.EVAL_BATCH_SIZE,
+    n_heads: int = DEFAULT_ATTENTION_HEADS,
 ) -> DataFrame:
     """Evaluate the stored model on every task's dev and test files, and write its loss and accuracy."""
     folder = storage.output_folder(spark, output_dir, "evaluation")
-    encoder = read_encoder(spark, data_dir, classifier_heads(TASKS))
+    encoder = read_encoder(spark, data_dir, classifier_heads(TASKS), n_heads)
     held_out = pack_sequences(spark, data_dir, splits=["dev", "test"]).select("*", numeric_label())
     group = ["task", "split_name"]
     scored = apply_head(held_out, encoder, inference.CLASSIFIER, [*group, "line_id", "label"])
@@ -51,22 +67,26 @@ def evaluate_checkpoint(
 
 
 def substitute_tokens(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, generator_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    generator_dir: str | None = None,
+    n_heads: int = DEFAULT_ATTENTION_HEADS,
 ) -> DataFrame:
     """Write the train examples with each content token replaced by the language model's best one there.
 
     ``generator_dir`` is an output folder of ``train_token_generator``; without it the stored encoder is used.
     """
     folder = storage.output_folder(spark, output_dir, "augmented")
-    generator = read_generator(spark, data_dir, generator_dir)
+    generator = read_generator(spark, data_dir, generator_dir, n_heads)
     augmented = augmentation.substitute(pack_sequences(spark, data_dir, splits=["train"]), generator)
     stored = storage.write_table(augmented, f"{folder}/examples")
     return stored.select("line_id", "task", "aug_mask", "augmented_ids", "n_changed")
 
 
-def predict_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_tokens(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Predict the most likely word piece at every real position of the pre-training sequences."""
-    encoder = read_encoder(spark, data_dir, ["mlm"])
+    encoder = read_encoder(spark, data_dir, ["mlm"], n_heads)
     scored = apply_head(_sequences(spark, data_dir, "pretrain"), encoder, inference.BEST_TOKENS, ["sequence_id"])
     best = scored.select("sequence_id", F.inline(F.arrays_zip("pos", "predicted_no", "logit")))
     # The encoder's size was checked, and it can predict only the pieces that it has embeddings for.
@@ -76,12 +96,12 @@ def predict_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("sequence_id", "pos", "predicted_no", "predicted_token", "logit")
 
 
-def rank_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_choices(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Score the choices of each multiple-choice question, pick the best, and measure the loss of the right one.
 
     Choices are scored wherever they lie; only their scores are brought together.
     """
-    encoder = read_encoder(spark, data_dir, ["choice"])
+    encoder = read_encoder(spark, data_dir, ["choice"], n_heads)
     choices = _sequences(spark, data_dir, "choice").where(F.col("question_id").isNotNull())
     scored = apply_head(choices, encoder, inference.CHOICE, ["question_id", "sequence_id", "label"])
     in_order = F.sort_array(F.collect_list(F.struct("sequence_id", "score", "label")))
@@ -97,22 +117,22 @@ def rank_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_tokens(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Give every real token of the tagging sequences its tag logits and its best tag."""
-    encoder = read_encoder(spark, data_dir, ["tagger"])
+    encoder = read_encoder(spark, data_dir, ["tagger"], n_heads)
     tokens = _tag_logits(_sequences(spark, data_dir, "tagging"), encoder, "sequence_id")
     return tokens.withColumn("predicted_tag", argmax(F.col("logits")))
 
 
-def score_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_spans(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Score every position of the span sequences, padding included, as the start and the end of an answer."""
-    encoder = read_encoder(spark, data_dir, ["span"])
+    encoder = read_encoder(spark, data_dir, ["span"], n_heads)
     return apply_head(_sequences(spark, data_dir, "span"), encoder, inference.SPAN, ["sequence_id"])
 
 
-def span_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def span_loss(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Measure the answer-span loss. A position before the sequence counts as 0; one beyond it is ignored."""
-    encoder = read_encoder(spark, data_dir, ["span"])
+    encoder = read_encoder(spark, data_dir, ["span"], n_heads)
     answered = _sequences(spark, data_dir, "span").dropna(subset=["start_pos", "end_pos"])
     scored = apply_head(answered, encoder, inference.SPAN, ["start_pos", "end_pos"])
 
@@ -128,9 +148,9 @@ def span_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def masked_token_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_token_loss(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Measure the masked-token, next-sentence and tagging losses, and the pre-training total of the first two."""
-    encoder = read_encoder(spark, data_dir, ["mlm", "next_sentence", "tagger"])
+    encoder = read_encoder(spark, data_dir, ["mlm", "next_sentence", "tagger"], n_heads)
     none_hidden = F.array_repeat(F.lit(-1), F.size("input_ids"))
     pretrain = _sequences(spark, data_dir, "pretrain").withColumn(
         "token_labels", F.coalesce("token_labels", none_hidden)

@@ -1,5 +1,6 @@
 """Encoder checkpoints. Every scoring task needs a whole model, so its size is checked before it is loaded."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,16 +21,24 @@ HEAD_OUTPUTS = {"next_sentence": 2, "choice": 1, "tagger": 5, "span": 2} | {
     f"classifier.{name}": task.n_outputs for name, task in TASKS.items()
 }
 
+DEFAULT_ATTENTION_HEADS = 4
+
 _MODEL_SCHEMA = f"model string, {SCHEMAS['encoder_weights']}"
+_CELL_BYTES = 4
 
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """An encoder's weights by name, and the two sizes that their shapes do not reveal."""
+    """An encoder's weights by name, and its number of attention heads, which no shape reveals."""
 
     weights: Mapping[str, np.ndarray]
-    n_layers: int = 2
-    n_heads: int = 4
+    n_heads: int = DEFAULT_ATTENTION_HEADS
+
+    @property
+    def n_layers(self) -> int:
+        """The depth that the names of the matrices imply, at least 1."""
+        matches = filter(None, (re.match(r"layer\.([0-9]+)\.", name) for name in self.weights))
+        return 1 + max((int(match[1]) for match in matches), default=0)
 
     @property
     def n_params(self) -> int:
@@ -48,8 +57,8 @@ class Checkpoint:
     def validate(self, heads: Iterable[str] = ()) -> "Checkpoint":
         """Fail if a matrix of the encoder or of the given heads is missing, or if shapes do not fit."""
         n_words, width = self._shape("embeddings.word")
-        if width % self.n_heads or any(name.startswith(f"layer.{self.n_layers}.") for name in self.weights):
-            raise ValueError(f"the checkpoint does not fit {self.n_layers} layers of {self.n_heads} heads")
+        if self.n_heads < 1 or width % self.n_heads:
+            raise ValueError(f"a width of {width} cannot be shared among {self.n_heads} attention heads")
         shapes = {name: (self._shape(name)[0], width) for name in ("embeddings.position", "embeddings.segment")}
         shapes |= self._norm_shapes("embeddings.norm") | self._dense_shapes("pooler", width, width)
         for layer in range(self.n_layers):
@@ -89,7 +98,7 @@ class Checkpoint:
 
 
 class SharedModels:
-    """Checkpoints by name, sent to each executor once."""
+    """Checkpoints by name, sent to each executor once. A ``with`` block frees them at its end."""
 
     def __init__(self, spark: SparkSession, models: Mapping[str, Checkpoint]):
         _check_size(spark, sum(model.n_params for model in models.values()))
@@ -101,8 +110,10 @@ class SharedModels:
         weights, n_layers, n_heads = self._broadcast.value[name]
         return Network({key: matrix.astype(dtype) for key, matrix in weights.items()}, n_layers, n_heads)
 
-    def release(self) -> None:
-        """Free the broadcast once no job needs it any more."""
+    def __enter__(self) -> "SharedModels":
+        return self
+
+    def __exit__(self, *_) -> None:
         self._broadcast.destroy()
 
 
@@ -111,16 +122,18 @@ def classifier_heads(tasks: Iterable[str]) -> list[str]:
     return [f"classifier.{task}" for task in tasks]
 
 
-def read_encoder(spark: SparkSession, data_dir: str, heads: Iterable[str] = ()) -> Checkpoint:
-    """The checkpoint in ``encoder_weights``, validated for the given heads."""
+def read_encoder(
+    spark: SparkSession, data_dir: str, heads: Iterable[str] = (), n_heads: int = DEFAULT_ATTENTION_HEADS
+) -> Checkpoint:
+    """The checkpoint in ``encoder_weights``, of any depth, validated for ``n_heads`` and the given task ``heads``."""
     rows = read_table(spark, data_dir, "encoder_weights").withColumn("model", F.lit("encoder"))
-    return Checkpoint(collect_weights(rows).get("encoder", {})).validate(heads)
+    return Checkpoint(collect_weights(rows).get("encoder", {}), n_heads).validate(heads)
 
 
-def read_generator(spark: SparkSession, data_dir: str, generator_dir: str | None) -> Checkpoint:
+def read_generator(spark: SparkSession, data_dir: str, generator_dir: str | None, n_heads: int) -> Checkpoint:
     """The trained token generator in a job's output folder, or else the stored encoder."""
     if generator_dir is None:
-        return read_encoder(spark, data_dir, ["mlm"])
+        return read_encoder(spark, data_dir, ["mlm"], n_heads)
     return load_checkpoints(spark, f"{generator_dir}/checkpoints", ["generator"])["generator"].validate(["mlm"])
 
 
@@ -135,8 +148,8 @@ def collect_weights(rows: DataFrame) -> dict[str, dict[str, np.ndarray]]:
 
 
 def in_waves(spark: SparkSession, names: Sequence, model: Checkpoint) -> list[Sequence]:
-    """Cut a list of variants of one model into groups that each stay within the broadcast limit."""
-    size = max(1, MODEL_CELLS.of(spark) // model.n_params)
+    """Cut variants of one model into groups that can each be broadcast and, with room to spare, collected."""
+    size = max(1, min(MODEL_CELLS.of(spark), _collectable_cells(spark) // 2) // model.n_params)
     return [names[start : start + size] for start in range(0, len(names), size)]
 
 
@@ -171,10 +184,9 @@ def load_checkpoints(spark: SparkSession, folder: str, names: Sequence[str]) ->
         raise FileNotFoundError(f"{folder} has no checkpoint for {missing}")
     rows = spark.read.schema(_MODEL_SCHEMA).parquet(folder).where(F.col("model").isin(list(names)))
     weights = collect_weights(rows)
-    return {
-        name: Checkpoint(weights.get(name, {}), config["n_layers"], config["n_heads"]).validate()
-        for name, config in configs.items()
-    }
+    if damaged := [name for name, config in configs.items() if config["shapes"].keys() != weights.get(name, {}).keys()]:
+        raise ValueError(f"the matrices of {damaged} in {folder} are not those that were saved")
+    return {name: Checkpoint(weights[name], config["n_heads"]).validate() for name, config in configs.items()}
 
 
 def save_and_reload(spark: SparkSession, models: Mapping[str, Checkpoint], folder: str) -> dict[str, Checkpoint]:
@@ -186,3 +198,11 @@ def save_and_reload(spark: SparkSession, models: Mapping[str, Checkpoint], folde
 def _check_size(spark: SparkSession, n_cells: int) -> None:
     if n_cells > MODEL_CELLS.of(spark):
         raise ValueError(f"{n_cells} model parameters are more than {MODEL_CELLS.key} allows")
+    if n_cells > _collectable_cells(spark):
+        raise ValueError(f"{n_cells} model parameters are more than spark.driver.maxResultSize allows")
+
+
+def _collectable_cells(spark: SparkSession) -> int:
+    """The cells that one job may return. Spark takes a limit of 0 as none."""
+    n_bytes = spark.sparkContext._jsc.getConf().getSizeAsBytes("spark.driver.maxResultSize", "1g")
+    return (n_bytes or 2**63) // _CELL_BYTES

@@ -92,8 +92,10 @@ def label_of(example: dict) -> float:
 class Encoder:
     """The encoder over all positions of one sequence, padding included."""
 
-    def __init__(self, weights: dict[str, np.ndarray]):
+    def __init__(self, weights: dict[str, np.ndarray], n_layers: int = 2, n_heads: int = 4):
         self.weights = weights
+        self.n_layers = n_layers
+        self.n_heads = n_heads
 
     @classmethod
     def stored(cls, data_dir: str) -> "Encoder":
@@ -109,11 +111,12 @@ class Encoder:
     def tokens(self, example: dict) -> np.ndarray:
         x = self.weights["embeddings.word"][example["input_ids"]] + self.weights["embeddings.position"][:128]
         x = self.norm("embeddings.norm", x + self.weights["embeddings.segment"][example["segment_ids"]])
-        for layer in ("layer.0", "layer.1"):
+        for layer in (f"layer.{number}" for number in range(self.n_layers)):
             query, key, value = (self.dense(f"{layer}.{kind}", x) for kind in ("query", "key", "value"))
             context = []
-            for run in np.split(np.arange(32), 4):
-                scores = query[:, run] @ key[:, run].T / math.sqrt(8) - 10000 * (1 - np.array(example["input_mask"]))
+            for run in np.split(np.arange(32), self.n_heads):
+                scores = query[:, run] @ key[:, run].T / math.sqrt(len(run))
+                scores -= 10000 * (1 - np.array(example["input_mask"]))
                 attention = np.exp(scores - scores.max(1, keepdims=True))
                 context.append(attention / attention.sum(1, keepdims=True) @ value[:, run])
             x = self.norm(f"{layer}.attn_norm", x + self.dense(f"{layer}.attn_out", np.hstack(context)))

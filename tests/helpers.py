@@ -2,6 +2,9 @@
 
 import io
 import math
+import os
+import subprocess
+import sys
 from collections.abc import Callable, Hashable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -11,7 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace import settings
 
@@ -48,6 +51,23 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    return {path for path in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if path.is_file()}
+
+
+def run_application(folder: Path, cores: int, job: str, *arguments: str) -> None:
+    """Run a job as a Spark application of its own, with ``shared`` and the job's ``result`` in the folder."""
+    settings = {
+        "spark.checkpoint.dir": folder / "shared",
+        "spark.sql.shuffle.partitions": cores,
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+    }
+    options = " ".join(f"--conf {key}={value}" for key, value in settings.items())
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"--master local[{cores}] {options} pyspark-shell"}
+    command = [sys.executable, "-m", "millrace", job, *arguments, "--result", str(folder / "result")]
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, check=True, timeout=900)
+
+
 def with_tables(source: str, folder: Path, **replacements: Sequence[dict]) -> str:
     """A data folder that is ``source`` with some tables replaced by the given rows."""
     folder.mkdir(exist_ok=True)

@@ -112,7 +112,7 @@ def test_text_files_round_trip_through_many_splits(spark, awkward_dir, tmp_path,
     )
 
 
-def test_a_folder_of_task_files_is_read_as_lines(spark, tmp_path):
+def test_a_folder_of_task_files_is_read_as_lines(spark, small_dir, tmp_path):
     (tmp_path / "SST-2").mkdir()
     # These sentences are made up for the test.
     (tmp_path / "SST-2" / "dev.tsv").write_bytes(b'sentence\tlabel\r\n"good\t1\r\n\r\nbad\t0')
@@ -121,3 +121,5 @@ def test_a_folder_of_task_files_is_read_as_lines(spark, tmp_path):
         ("dev-1", '"good', 1),
         ("dev-3", "bad", 0),
     ]
+    packed = text_data.prepare_task_dataset(spark, small_dir, task_dir=str(tmp_path))
+    assert sorted((row.task, row.guid) for row in packed.collect()) == [("sst-2", "dev-1"), ("sst-2", "dev-3")]

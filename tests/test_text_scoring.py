@@ -57,6 +57,20 @@ def test_embed_sequences(spark, data_dir, encoder, tmp_path):
         assert np.allclose(written["token_vectors"], encoder.tokens(row)[real_positions(row)], atol=1e-6)
 
 
+def test_an_encoder_of_three_layers_and_two_heads(spark, small_dir, tmp_path):
+    rows = table_rows(small_dir, "encoder_weights")
+    rows += [row | {"matrix": row["matrix"].replace(".0.", ".2.")} for row in rows if ".0." in row["matrix"]]
+    deeper, encoder = with_tables(small_dir, tmp_path, encoder_weights=rows), Encoder(brute_force.matrices(rows), 3, 2)
+    expected = [
+        {"sequence_id": row["sequence_id"], "pooled": encoder.pooled(row).tolist()}
+        for row in table_rows(small_dir, "packed_examples")
+    ]
+    embedded = text_scoring.embed_sequences(spark, deeper, n_heads=2)
+    assert_same_rows(frame_rows(embedded.drop("n_tokens")), expected, TOLERANCE)
+    with pytest.raises(ValueError, match="attention heads"):
+        text_scoring.embed_sequences(spark, deeper, n_heads=5)
+
+
 def test_vectors_of_all_layers_end_with_the_last(spark, small_dir, tmp_path):
     text_scoring.embed_sequences(spark, small_dir, str(tmp_path), all_layers=True)
     row = table_rows(small_dir, "packed_examples")[0]
