@@ -5,11 +5,11 @@ becomes a narrow cell with a slot number, all features of a family are computed
 the cells back to their rows. So the number of shuffles does not depend on the number of features.
 
 Cells of rare values meet in a window. Those of frequent values, which include all hot keys and whole
-columns with few values, are counted where they lie and looked up by broadcast, and are never shuffled.
+columns with few values, are counted and pivoted where they lie, so only one row of them per input row is shuffled.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,16 @@ from millrace.frames import literal_lookup, literal_table
 from millrace.functions.values import joint_value, minute_of_day
 from millrace.operators.joins import join_summary, sample_fraction, split_frequent
 from millrace.operators.ordering import average_ranks, with_ranges
-from millrace.operators.tabular.target_encoding import Key, TargetEncodings, key_name, key_value, source_batch
+from millrace.operators.tabular.crosses import numeric_crosses
+from millrace.operators.tabular.target_encoding import (
+    Key,
+    Smoothing,
+    TargetEncodings,
+    jitter,
+    key_name,
+    key_value,
+    source_batch,
+)
 from millrace.settings import ROWS_PER_TASK
 from millrace.sources.batches import batch_sizes
 
@@ -43,6 +52,9 @@ class FeatureSet:
             the seconds since the previous such event.
         targets: ``target_c`` or ``bi_target_a_b``, the value's label rate in the previous labelled batch.
         time_column: the event time, which ``time_counts`` and ``recency`` need.
+        crosses: ``bicount_a_b_add``, ``_sub`` and ``_div``, arithmetic on pairs of number columns.
+        smoothing: how the label rates of rare values are pulled toward their batch's mean.
+        noise: whether the label rates get a little repeatable noise.
     """
 
     counts: Sequence[Key] = ()
@@ -50,22 +62,65 @@ class FeatureSet:
     recency: Sequence[str] = ()
     targets: Sequence[Key] = ()
     time_column: str | None = None
+    crosses: Sequence[Key] = ()
+    smoothing: Smoothing = Smoothing()
+    noise: bool = False
 
     def __post_init__(self):
         if (self.time_counts or self.recency) and self.time_column is None:
             raise ValueError("time and recency features need a time column")
 
 
+@dataclass(frozen=True)
+class Families:
+    """A switch for each family of features."""
+
+    counts: bool = True
+    pair_counts: bool = True
+    time_counts: bool = True
+    recency: bool = True
+    targets: bool = True
+    pair_targets: bool = False
+    crosses: bool = False
+    noise: bool = False
+
+    def select(self, features: FeatureSet) -> FeatureSet:
+        """Those of the features that are switched on."""
+
+        def of(keys: Sequence[Key], singles: bool, pairs: bool) -> tuple[Key, ...]:
+            return tuple(key for key in keys if (singles if len(key) == 1 else pairs))
+
+        return replace(
+            features,
+            counts=of(features.counts, self.counts, self.pair_counts),
+            time_counts=features.time_counts if self.time_counts else (),
+            recency=features.recency if self.recency else (),
+            targets=of(features.targets, self.targets, self.pair_targets),
+            crosses=features.crosses if self.crosses else (),
+            noise=self.noise,
+        )
+
+
 def is_target_feature(name: str) -> bool:
     """Whether a generated column is computed from labels."""
     return name.startswith(("target_", "bi_target_"))
 
 
-def generate(rows: DataFrame, features: FeatureSet, encodings: TargetEncodings | None = None) -> DataFrame:
-    """The features of every row, with its ``row_id`` and ``batch_no``. Batches must be whole."""
-    outputs = _outputs(features)
+def with_crosses(rows: DataFrame, features: FeatureSet) -> DataFrame:
+    """Add the features that need nothing but their own row."""
+    return rows.select("*", *[cross for pair in features.crosses for cross in numeric_crosses(pair)])
+
+
+def generate(
+    rows: DataFrame, features: FeatureSet, encodings: TargetEncodings | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Every row's ``row_id``, ``batch_no``, ``carried`` columns and features other than crosses. Batches are whole."""
+    outputs, own = _outputs(features), ["batch_no", *carried]
     if not outputs:
-        return rows.select("row_id", "batch_no")
+        return rows.select("row_id", *own)
+    if encodings and features.noise:
+        noisy = jitter(encodings.table).withColumn("encoded", F.col("jittered"))
+        encodings = replace(encodings, table=noisy)
     sizes = batch_sizes(rows)
     may_be_hot = max(sizes.values(), default=0) > ROWS_PER_TASK.of(rows.sparkSession)
     shuffled, in_place = [], None
@@ -80,16 +135,17 @@ def generate(rows: DataFrame, features: FeatureSet, encodings: TargetEncodings |
         shuffled.append(_describe(rare, None, features, sizes, encodings))
     if features.recency:
         shuffled.append(_recency_cells(rows, features, len(values), sum(sizes.values()), may_be_hot))
+    if carried or not values:
+        # A blank cell also keeps a row that has no other, for want of a time.
+        shuffled.append(rows.select("row_id", *own))
 
     # The cells of a row are scattered by now, so they are brought together while they are still narrow.
     cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), shuffled).repartition("row_id")
-    block = _pivot(cells, outputs)
+    block = _pivot(cells, outputs, own)
     if in_place is None:
         return block
-    both = block.alias("rare").join(_pivot(in_place, outputs).alias("frequent"), "row_id", "full")
-    return both.select(
-        "row_id", *[F.coalesce(f"rare.{name}", f"frequent.{name}").alias(name) for name in ("batch_no", *outputs)]
-    )
+    both = block.unionByName(_pivot(in_place, outputs, ["batch_no"]), allowMissingColumns=True)
+    return both.groupBy("row_id").agg(*[F.max(name).alias(name) for name in (*own, *outputs)])
 
 
 def encode_cells(rows: DataFrame, keys: Sequence[Key], encodings: TargetEncodings) -> DataFrame:
@@ -200,25 +256,24 @@ def _describe(
 
 
 def _recency_cells(rows: DataFrame, features: FeatureSet, first_slot: int, n_rows: int, may_be_hot: bool) -> DataFrame:
-    """Cells with ``rank`` and ``gap``. A row without a time takes no rank and keeps one blank cell."""
+    """Cells with ``rank`` and ``gap``. A row without a time takes no rank and has no cell."""
     time = F.col(features.time_column)
     values = [F.col(column) for column in features.recency]
     events = _explode_cells(rows.where(time.isNotNull()), values, (-time).alias("age"))
     if may_be_hot:
         events = with_ranges(events, _CELL_KEY, ["age"], n_rows * len(values))
-    cells = average_ranks(events, _CELL_KEY, "age", "row_id").select(
+    return average_ranks(events, _CELL_KEY, "age", "row_id").select(
         "row_id",
         "batch_no",
         (F.col("slot") + first_slot).alias("slot"),
         F.col("age_rank").alias("rank"),
         (F.col("age_next") - F.col("age")).alias("gap"),
     )
-    return cells.unionByName(rows.where(time.isNull()).select("row_id", "batch_no"), allowMissingColumns=True)
 
 
-def _pivot(cells: DataFrame, outputs: Mapping[str, tuple[int, str]]) -> DataFrame:
+def _pivot(cells: DataFrame, outputs: Mapping[str, tuple[int, str]], own: Sequence[str]) -> DataFrame:
     def pick(slot: int, column: str) -> Column:
         return F.max(F.when(F.col("slot") == slot, F.col(column))) if column in cells.columns else F.lit(None)
 
     picked = [pick(*source).alias(name) for name, source in outputs.items()]
-    return cells.groupBy("row_id").agg(F.max("batch_no").alias("batch_no"), *picked)
+    return cells.groupBy("row_id").agg(*[F.max(name).alias(name) for name in own], *picked)

@@ -15,9 +15,6 @@ from millrace.sources.storage import materialize
 # The category columns whose values are counted or encoded together: one column, or a pair.
 Key = tuple[str, ...]
 
-# A value's own mean and the prior weigh the same at this many rows; the second number softens the change.
-HALF_TRUST_ROWS = 20
-SMOOTHING = 10
 JITTER_LEVEL = 0.0001
 
 ENCODINGS_SCHEMA = (
@@ -41,6 +38,18 @@ def singles(columns: Sequence[str]) -> tuple[Key, ...]:
     return tuple((column,) for column in columns)
 
 
+@dataclass(frozen=True)
+class Smoothing:
+    """A value's own mean and the prior weigh the same at ``midpoint`` rows, and ``width`` softens the change."""
+
+    midpoint: float = 20
+    width: float = 10
+
+    def __post_init__(self):
+        if self.width <= 0:
+            raise ValueError("the smoothing width must be positive")
+
+
 @dataclass(frozen=True)
 class TargetEncodings:
     """A table with ``ENCODINGS_SCHEMA``, and the mean label of each batch that it covers."""
@@ -54,21 +63,21 @@ class TargetEncodings:
         return cls(literal_table(spark, [], ENCODINGS_SCHEMA), {})
 
     @classmethod
-    def fit(cls, rows: DataFrame, keys: Sequence[Key]) -> "TargetEncodings":
+    def fit(cls, rows: DataFrame, keys: Sequence[Key], smoothing: Smoothing = Smoothing()) -> "TargetEncodings":
         """Fit all keys in one aggregation over the rows that have a label."""
         if not keys:
             return cls.empty(rows.sparkSession)
-        return cls.from_counts(materialize(label_counts(rows, keys)))
+        return cls.from_counts(materialize(label_counts(rows, keys)), smoothing)
 
     @classmethod
-    def from_counts(cls, counts: DataFrame) -> "TargetEncodings":
+    def from_counts(cls, counts: DataFrame, smoothing: Smoothing = Smoothing()) -> "TargetEncodings":
         """Smooth the result of :func:`label_counts`, which is read twice."""
         # Every key counts each labelled row once, so the totals over all keys give the batch's mean.
         means = counts.groupBy("batch_no").agg(F.sum("n_pos") / F.sum("n_rows"))
         priors = dict(collect_bounded(means, "batches"))
         by_batch = literal_table(counts.sparkSession, priors.items(), "batch_no int, prior_mean double")
         mean = F.col("n_pos") / F.col("n_rows")
-        trust = 1 / (1 + F.exp((HALF_TRUST_ROWS - F.col("n_rows")) / SMOOTHING))
+        trust = 1 / (1 + F.exp((smoothing.midpoint - F.col("n_rows")) / smoothing.width))
         table = counts.join(F.broadcast(by_batch), "batch_no").select(
             *counts.columns,
             mean.alias("label_mean"),

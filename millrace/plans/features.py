@@ -11,10 +11,11 @@ from millrace.functions import values
 from millrace.operators import metrics
 from millrace.operators.tabular import crosses, profiling
 from millrace.operators.tabular.assembly import merge_blocks, training_windows
-from millrace.operators.tabular.features import FeatureSet, encode_counts, generate
+from millrace.operators.tabular.features import Families, FeatureSet, encode_counts, generate
 from millrace.operators.tabular.fitted_state import EncoderState
 from millrace.operators.tabular.sampling import class_counts_by_batch
-from millrace.operators.tabular.target_encoding import Key, TargetEncodings, jitter, singles, source_batch
+from millrace.operators.tabular.sizing import MAX_TARGET_PAIRS, fixed_features
+from millrace.operators.tabular.target_encoding import Key, Smoothing, TargetEncodings, jitter, singles, source_batch
 from millrace.sources import storage
 from millrace.sources.batches import (
     CATEGORY_ROLES,
@@ -30,7 +31,6 @@ from millrace.sources.batches import (
 RANKED_CATEGORIES = ("cat_0", "cat_1", "cat_2", "cat_3", "mv_0", "cat_4")
 RANKED_NUMBERS = ("num_0", "num_1", "num_2", "num_3", "num_4")
 EVENT_TIME = "time_1"
-MAX_TARGET_PAIRS = 9
 
 
 def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +78,12 @@ def event_gap(
     return features.select("row_id", "batch_no", *[f"ke_time_{column}" for column in ranked])
 
 
-def target_encode_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_encode_fit(
+    spark: SparkSession, data_dir: str, midpoint: float = Smoothing.midpoint, width: float = Smoothing.width
+) -> DataFrame:
     """Fit each category value's label rate per batch, pulled toward the batch's mean when it is rare."""
     rows = _rows(spark, data_dir)
-    return _fit(spark, data_dir, rows, _all_categories(rows)).table.drop("n_pos")
+    return _fit(spark, data_dir, rows, _all_categories(rows), Smoothing(midpoint, width)).table.drop("n_pos")
 
 
 def jitter_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,21 +155,19 @@ def build_feature_table(
     ranked: Sequence[str] = RANKED_CATEGORIES,
     time: str = EVENT_TIME,
 ) -> DataFrame:
-    """Store every batch with all feature families and its encodings; return the label and the features."""
+    """Store every batch with the default feature families and its encodings; return the label and the features.
+
+    Labels are joined once, to the few columns that features read. The wide rows are shuffled once, at the end.
+    """
     folder = storage.output_folder(spark, output_dir, "features")
-    features = FeatureSet(
-        counts=(*singles(ranked), *combinations(ranked[:4], 2)),
-        time_counts=ranked[:4],
-        recency=ranked[:5],
-        targets=singles(ranked[:5]),
-        time_column=time,
-    )
-    rows = _rows(spark, data_dir)
-    labelled = with_labels(rows, read_labels(spark, data_dir))
-    encodings = TargetEncodings.fit(labelled, features.targets)
-    storage.write_table(encodings.table, f"{folder}/encodings", ["batch_no"])
-    block = generate(rows, features, encodings).drop("batch_no")
-    table = storage.write_table(merge_blocks(labelled, block), f"{folder}/rows", ["batch_no"])
+    features, rows = Families().select(fixed_features(ranked, (), time)), _rows(spark, data_dir)
+    with storage.stage_scope(spark):
+        narrow = with_labels(rows.select("row_id", "batch_no", time, *ranked), read_labels(spark, data_dir))
+        narrow = storage.materialize(narrow)
+        encodings = TargetEncodings.fit(narrow, features.targets)
+        storage.write_table(encodings.table, f"{folder}/encodings", ["batch_no"])
+        block = generate(narrow, features, encodings, carried=["label"]).drop("batch_no")
+        table = storage.write_table(merge_blocks(rows, block), f"{folder}/rows", ["batch_no"])
     return table.drop(*feature_columns(rows.columns))
 
 
@@ -204,5 +204,7 @@ def _all_categories(rows: DataFrame) -> tuple[Key, ...]:
     return singles(feature_columns(rows.columns, CATEGORY_ROLES))
 
 
-def _fit(spark: SparkSession, data_dir: str, rows: DataFrame, keys: Sequence[Key]) -> TargetEncodings:
-    return TargetEncodings.fit(with_labels(rows, read_labels(spark, data_dir)), keys)
+def _fit(
+    spark: SparkSession, data_dir: str, rows: DataFrame, keys: Sequence[Key], smoothing: Smoothing = Smoothing()
+) -> TargetEncodings:
+    return TargetEncodings.fit(with_labels(rows, read_labels(spark, data_dir)), keys, smoothing)

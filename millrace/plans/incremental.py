@@ -6,6 +6,7 @@ To run on live data, use the classes in :mod:`millrace.streaming` with your own
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +37,12 @@ def attach_labels(
     delivered = read_labels(spark, data_dir).where(F.col("label").isNotNull())
     labels = delivered.select("row_id", "label", F.to_date("arrived_at").alias("day")).distinct()
     routed = labels.join(history.rows.read().select("row_id", "batch_no"), "row_id")
-    routed = storage.write_table(routed, storage.new_folder(spark, "labels"), ["day"])
-    touched = defaultdict(list)
-    for day, batch_no in collect_bounded(routed.select("day", "batch_no").distinct(), "pairs of day and batch"):
-        touched[day].append(batch_no)
-    for day in sorted(touched):
-        history.merge_into(touched[day], routed.where(F.col("day") == day))
+    with storage.scratch_folder(spark, "labels") as by_day:
+        routed, touched = storage.write_table(routed, by_day, ["day"]), defaultdict(list)
+        for day, batch_no in collect_bounded(routed.select("day", "batch_no").distinct(), "pairs of day and batch"):
+            touched[day].append(batch_no)
+        for day in sorted(touched):
+            history.merge_into(touched[day], routed.where(F.col("day") == day))
     return history.rows.read().select("row_id", "batch_no", f"count_{column}", "label")
 
 
@@ -59,9 +60,10 @@ def stream_features(
     history = FeatureHistory(spark, folder, features)
     rows = spread(read_rows(spark, data_dir), "row_id").select("row_id", "batch_no", time, *columns)
     inbox = BatchInbox(spark, f"{folder}/inbox", rows.schema)
-    for batches, labels in replay.batch_deliveries(rows, read_labels(spark, data_dir), n_deliveries):
-        inbox.deliver(batches, labels)
-        inbox.drain(history.absorb, f"{folder}/checkpoint")
+    with storage.stage_scope(spark):
+        for batches, labels in replay.batch_deliveries(rows, read_labels(spark, data_dir), n_deliveries):
+            inbox.deliver(batches, labels)
+            inbox.drain(history.absorb, f"{folder}/checkpoint")
     return history.rows.read().drop("label", time, *columns)
 
 
@@ -76,16 +78,12 @@ def stream_history_window(
     """Keep only the newest featurised batches, with their labels, while rows and labels stream in."""
     folder = storage.output_folder(spark, output_dir, "history-stream")
     history = FeatureHistory(spark, folder, FeatureSet(counts=singles([column])))
-
-    def absorb(batches: DataFrame, labels: DataFrame) -> None:
-        history.absorb(batches, labels)
-        history.keep_newest(window_batches)
-
     rows = read_rows(spark, data_dir).select("row_id", "batch_no", column)
     inbox = BatchInbox(spark, f"{folder}/inbox", rows.schema)
-    for batches, labels in replay.batch_deliveries(rows, read_labels(spark, data_dir), n_deliveries):
-        inbox.deliver(batches, labels)
-        inbox.drain(absorb, f"{folder}/checkpoint")
+    with storage.stage_scope(spark):
+        for batches, labels in replay.batch_deliveries(rows, read_labels(spark, data_dir), n_deliveries):
+            inbox.deliver(batches, labels)
+            inbox.drain(partial(history.absorb, n_newest=window_batches), f"{folder}/checkpoint")
     return history.rows.read().select("row_id", "batch_no", f"count_{column}", "label")
 
 
@@ -101,9 +99,11 @@ def stream_target_state(
     rows = read_rows(spark, data_dir)
     n_rows = rows.count()
     inbox = Inbox(spark, f"{folder}/inbox", SCHEMAS["batch_labels"])
-    for labels in replay.label_deliveries(read_labels(spark, data_dir), n_deliveries):
-        inbox.deliver(labels)
-        encodings = totals.update_encodings(inbox.stream(), rows, singles(columns), folder, n_rows)
+    with storage.stage_scope(spark):
+        lookup = totals.label_lookup(rows, singles(columns), n_rows)
+        for labels in replay.label_deliveries(read_labels(spark, data_dir), n_deliveries):
+            inbox.deliver(labels)
+            encodings = totals.update_encodings(inbox.stream(), lookup, singles(columns), folder, n_rows)
     return encodings.read().drop("label_mean", "prior_mean")
 
 

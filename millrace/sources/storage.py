@@ -54,18 +54,18 @@ def stage_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
     outer, made = _SCOPE.get(), []
     token = _SCOPE.set(made)
     try:
-        yield lambda frame: _materialize_in(outer, frame)
+        yield lambda frame: write_table(frame, _new_stage(outer, spark))
     finally:
         _SCOPE.reset(token)
         for folder in made:
             _remove(spark, folder)
 
 
-def _materialize_in(scope: list[str] | None, frame: DataFrame) -> DataFrame:
-    folder = new_folder(frame.sparkSession, "stage")
+def _new_stage(scope: list[str] | None, spark: SparkSession) -> str:
+    folder = new_folder(spark, "stage")
     if scope is not None:
         scope.append(folder)
-    return write_table(frame, folder)
+    return folder
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -90,7 +90,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared root, where it outlives any executor."""
-    return _materialize_in(_SCOPE.get(), frame)
+    return write_table(frame, _new_stage(_SCOPE.get(), frame.sparkSession))
 
 
 def materialize_with_totals(frame: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:
@@ -105,6 +105,17 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     return stored, stored.count()
 
 
+def materialize_bucketed(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Store a frame in sorted buckets, so that joins on ``key`` need not shuffle it however often they run."""
+    spark, name = frame.sparkSession, f"millrace_{uuid.uuid4().hex}"
+    writer = frame.repartition(n_buckets, key).write.format("parquet").bucketBy(n_buckets, key).sortBy(key)
+    writer.option("path", _new_stage(_SCOPE.get(), spark)).saveAsTable(name)
+    # Only a catalogue can describe buckets. The frame keeps the description, so the entry can go at once.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but the partitions and their row order stay exactly as they are."""
     context = frame.sparkSession.sparkContext
@@ -196,6 +207,10 @@ class Journal:
         number = self._last_number()
         return read_record(self._spark, self._path(number)) if number else None
 
+    def records(self) -> Iterator[dict]:
+        """All records that are still there, oldest first."""
+        return filter(None, (read_record(self._spark, self._path(n + 1)) for n in range(self._last_number())))
+
     def append(self, record: dict) -> None:
         """Make ``record`` the current state."""
         write_record(self._spark, self._path(self._last_number() + 1), record)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import task_count
@@ -21,7 +21,7 @@ from millrace.operators.tabular.target_encoding import Key, TargetEncodings, lab
 from millrace.session import session_settings
 from millrace.settings import ROWS_PER_TASK
 from millrace.sources.partitioned_table import PartitionedTable
-from millrace.sources.storage import materialize
+from millrace.sources.storage import materialize, materialize_bucketed, scratch_folder
 from millrace.streaming.inbox import start_draining
 
 _STATE_STORE_DEFAULTS = {
@@ -43,6 +43,15 @@ def drop_copies(stream: DataFrame, identity: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(identity))
 
 
+def label_lookup(rows: DataFrame, keys: Sequence[Key], n_expected: int | None = None) -> DataFrame:
+    """What :func:`update_encodings` needs of the rows, stored once and laid out like the stream's state.
+
+    Micro-batches then join their labels to it without a shuffle of either side.
+    """
+    narrow = rows.select("row_id", "batch_no", *dict.fromkeys(column for key in keys for column in key))
+    return materialize_bucketed(narrow, "row_id", _state_partitions(rows.sparkSession, n_expected))
+
+
 def update_encodings(
     labels: DataFrame, rows: DataFrame, keys: Sequence[Key], folder: str, n_expected: int | None = None
 ) -> PartitionedTable:
@@ -68,13 +77,24 @@ def update_metrics(predictions: DataFrame, folder: str, n_expected: int | None =
     return table
 
 
-def _drain_totals(totals: DataFrame, store: Callable[[DataFrame], None], folder: str, n_expected: int | None) -> None:
+def _state_partitions(spark: SparkSession, n_expected: int | None) -> int:
     """Every state partition commits files in every micro-batch, so a small stream gets few of them."""
+    if n_expected is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(task_count(spark), 2 + n_expected // ROWS_PER_TASK.of(spark))
+
+
+def _drain_totals(totals: DataFrame, store: Callable[[DataFrame], None], folder: str, n_expected: int | None) -> None:
     spark = totals.sparkSession
+
+    def store_changes(micro_batch: DataFrame) -> None:
+        # A stateful micro-batch can be computed only once, and a plain table can be read many times.
+        with scratch_folder(spark, "changes") as changes:
+            micro_batch.write.parquet(changes)
+            store(spark.read.schema(micro_batch.schema).parquet(changes))
+
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_STORE_DEFAULTS.items()}
-    if n_expected is not None:
-        n_partitions = min(task_count(spark), 2 + n_expected // ROWS_PER_TASK.of(spark))
-        settings["spark.sql.shuffle.partitions"] = str(n_partitions)
+    settings["spark.sql.shuffle.partitions"] = str(_state_partitions(spark, n_expected))
     with session_settings(spark, settings):
-        query = start_draining(totals, store, f"{folder}/checkpoint", "update")
+        query = start_draining(totals, store_changes, f"{folder}/checkpoint", "update")
     query.awaitTermination()

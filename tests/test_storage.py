@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.frames import collect_bounded, literal_table
+from millrace.frames import collect_bounded, literal_table, run_concurrently
 from millrace.sources import storage
 from millrace.sources.partitioned_table import PartitionedTable
+from tests.helpers import scratch_files
 
 SCHEMA = "batch_no int, key string, value int"
 
@@ -66,6 +67,27 @@ def test_files_of_another_application_are_left_alone(spark, tmp_path):
     table.keep_newest(1)
     assert content(table) == {(2, "a", 2)}
     assert (tmp_path / "version=earlier" / "batch_no=1").exists()
+    assert table.obsolete_paths() == [str(tmp_path / "version=earlier" / "batch_no=1")]
+
+
+def test_key_ranges_tell_which_partitions_to_read(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), key="value")
+    table.replace(literal_table(spark, [(1, "a", 1), (1, "b", 9), (2, "a", 10), (3, "a", 20)], SCHEMA))
+    table.replace(literal_table(spark, [(3, "a", 30)], SCHEMA))
+    assert table.partitions_holding(literal_table(spark, [(5,), (20,), (None,)], "value int")) == [1]
+    table.keep_newest(2)
+    assert table.partitions_holding(literal_table(spark, [(5,), (10,), (30,)], "value int")) == [2, 3]
+
+
+def test_a_scope_frees_its_stages_and_those_of_its_threads_but_not_what_it_keeps(spark):
+    before = scratch_files(spark)
+    with storage.stage_scope(spark):
+        with storage.stage_scope(spark) as keep:
+            stores = [storage.materialize, storage.checkpoint]
+            first, second = run_concurrently(spark, lambda store: store(spark.range(3)), stores)
+            kept = keep(first.union(second))
+        assert kept.count() == 6 and len({path.parent for path in scratch_files(spark) - before}) == 1
+    assert scratch_files(spark) <= before
 
 
 def test_an_output_folder_must_be_empty(spark, tmp_path):
