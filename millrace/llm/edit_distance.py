@@ -7,10 +7,8 @@ def within_distance(first: str, second: str, limit: int) -> bool:
     """Exact. Cheap bounds settle most pairs, and only the differing middle of the rest is aligned."""
     if abs(len(first) - len(second)) > limit:
         return False
-    first_words, second_words = first.split(" "), second.split(" ")
-    if len(first_words) == len(second_words):
-        if sum(max(len(a), len(b)) for a, b in zip(first_words, second_words) if a != b) <= limit:
-            return True
+    if _word_edit_cost(first.split(" "), second.split(" ")) <= limit:
+        return True
     for _ in range(2):
         shared = len(commonprefix([first, second]))
         first, second = first[shared:][::-1], second[shared:][::-1]
@@ -18,6 +16,24 @@ def within_distance(first: str, second: str, limit: int) -> bool:
     return len(longer) <= limit or _distance(longer, shorter) <= limit
 
 
+def _word_edit_cost(first: list[str], second: list[str]) -> int:
+    """An upper bound: the characters touched by deleting, inserting or replacing whole words, chosen greedily."""
+    cost = 0
+    while first and second:
+        a, b = first.pop(), second.pop()
+        if a == b:
+            continue
+        if first[-2:] == [*second[-1:], b]:
+            second.append(b)
+            cost += len(a) + 1
+        elif second[-2:] == [*first[-1:], a]:
+            first.append(a)
+            cost += len(b) + 1
+        else:
+            cost += max(len(a), len(b))
+    return cost + sum(len(word) + 1 for word in first + second)
+
+
 def _distance(pattern: str, text: str) -> int:
     """The bit-parallel method of Myers (1999). Each integer holds one column of differences between cells."""
     places = {}

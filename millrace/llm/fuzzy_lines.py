@@ -21,17 +21,17 @@ from millrace.llm.edit_distance import within_distance
 from millrace.llm.linking import link_buckets
 from millrace.llm.ragged import Ragged, scramble
 from millrace.llm.tasks import map_texts
-from millrace.llm.words import as_bytes, digests, hash_strings, plain_words
+from millrace.llm.words import as_bytes, digests, plain_text
 from millrace.operators.joins import broadcast_if_small
 from millrace.sources.storage import materialize
 
 # Each block hears one word in so many. Dense blocks suit short lines, and sparse ones long lines with many edits.
-BLOCK_STRIDES = (2, 2, 2, 3, 3, 4, 8, 16)
+BLOCK_STRIDES = (1, 2, 2, 2, 3, 4, 6, 12)
 
 # Candidates that differ in more bits than this share too few words to be worth aligning.
 MAX_BIT_DISTANCE = 160
 
-# Short words are mostly function words, and too few words would let unrelated lines agree.
+# Short words are mostly function words and go unheard. A block of too few words would let unrelated lines agree.
 _MIN_WORD_BYTES = 4
 _MIN_BLOCK_WORDS = 3
 
@@ -59,36 +59,53 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85) -> DataFram
 
 
 def describe_lines(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The normal form and the SimHash of each line. A block that hears too few words hears all of them instead."""
-    words = plain_words(lines)
-    distinct, hashes = words.codes.sets(), hash_strings(words.vocabulary)
-    is_long = np.asarray(pc.binary_length(words.vocabulary)) >= _MIN_WORD_BYTES
-    of_all_words = _majority_bits(distinct.with_values(hashes[distinct.values]))
-    blocks = []
-    for stride in BLOCK_STRIDES:
-        draws = scramble(hashes)
-        hashes = scramble(draws)
-        heard = distinct.where((is_long & (draws % stride == 0))[distinct.values])
-        bits = _majority_bits(heard.with_values(hashes[heard.values]))
-        blocks.append(np.where(heard.sizes >= _MIN_BLOCK_WORDS, bits, of_all_words))
-    return pc.binary_join(words.spell(words.codes), " "), np.stack(blocks, axis=1)
+    """The normal form and the SimHash of each line.
+
+    A block that hears too few words repeats the first block, which hears all. If those are too few as well, the
+    SimHash is 0 and the line matches only its own normal form.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain_text(lines)))
+    features = _long_words(words)
+    draws = features.values.view(np.uint8).reshape(-1, 8)
+    blocks = np.zeros((len(lines), len(BLOCK_STRIDES)), np.uint64)
+    for block, stride in enumerate(BLOCK_STRIDES):
+        heard = features.where(draws[:, block] <= 255 // stride)
+        bits = _majority_bits(heard.with_values(scramble(heard.values + np.uint64(block))))
+        blocks[:, block] = np.where(heard.sizes >= _MIN_BLOCK_WORDS, bits, blocks[:, 0])
+    return pc.binary_join(words, " "), blocks
+
+
+def _long_words(words: pa.ListArray) -> Ragged:
+    """The distinct hashes of each line's long words, taken from their lengths and their first and last eight bytes."""
+    letters = Ragged.of_bytes(words.values)
+    chosen = Ragged(np.arange(len(letters)), words.offsets.to_numpy()).where(letters.sizes >= _MIN_WORD_BYTES)
+    starts, sizes = letters.offsets[chosen.values], letters.sizes[chosen.values]
+    eight_from = np.ndarray(len(letters.values), "<u8", np.append(letters.values, np.zeros(8, np.uint8)), strides=1)
+    spare_bits = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+    head, tail = eight_from[starts] << spare_bits, eight_from[starts + np.maximum(sizes - 8, 0)] << spare_bits
+    hashes = scramble(scramble(head + sizes.astype(np.uint64)) ^ tail) >> np.uint64(32)
+
+    by_line = np.sort(chosen.row_numbers().astype(np.uint64) << np.uint64(32) | hashes)
+    distinct = chosen.with_values(by_line).where(np.diff(by_line, prepend=~by_line[:1]) != 0)
+    return distinct.with_values(scramble(distinct.values << np.uint64(32)))
 
 
 def _majority_bits(hashes: Ragged) -> np.ndarray:
     """For each row, the bits that most of its hashes have set.
 
-    Eight bits are counted at once in the bytes of one integer, over runs short enough that no byte overflows.
+    Eight bits are counted at once in the bytes of one integer, each starting so high that a majority sets its top bit.
+    The few rows that would overflow a byte are counted singly.
     """
-    cuts = np.sort(np.concatenate([hashes.offsets, np.arange(0, len(hashes.values), 255)]))
-    runs_before = np.searchsorted(cuts, hashes.offsets)
-    majority = np.zeros((len(hashes), 8), np.uint8)
-    for bit in range(8):
-        ones = (hashes.values >> np.uint64(bit)) & np.uint64(0x0101010101010101)
-        totals = np.zeros((len(cuts), 8), np.int32)
-        np.cumsum(Ragged(ones, cuts).sums(np.uint64).view(np.uint8).reshape(-1, 8), axis=0, out=totals[1:])
-        votes = np.diff(totals[runs_before], axis=0)
-        majority |= (votes > hashes.sizes[:, None] // 2).view(np.uint8) << bit
-    return majority.view(np.int64).ravel()
+    low_bits, sizes = np.uint64(0x0101010101010101), hashes.sizes
+    head_start = (127 - sizes // 2).astype(np.uint64) * low_bits
+    padded, majority = np.append(hashes.values, np.uint64(0)), np.zeros(len(hashes), np.uint64)
+    for bit in np.arange(8, dtype=np.uint64):
+        votes = np.add.reduceat(padded >> bit & low_bits, hashes.offsets[:-1]) + head_start
+        majority |= (votes >> np.uint64(7) & low_bits) << bit
+    for row in np.flatnonzero(sizes > 255):
+        bits = np.unpackbits(padded[hashes.offsets[row] : hashes.offsets[row + 1]].view(np.uint8)).reshape(-1, 64)
+        majority[row] = np.packbits(bits.sum(axis=0) > sizes[row] // 2).view(np.uint64)[0]
+    return majority * (sizes > 0)
 
 
 def _rewrite(docs: DataFrame, similarity: float) -> DataFrame:
@@ -107,20 +124,20 @@ def _rewrite(docs: DataFrame, similarity: float) -> DataFrame:
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """A stored table of the sorted line numbers, ``kept``, of each identity that keeps any."""
     with scratch_space(texts.sparkSession) as keep:
-        with scratch_space(texts.sparkSession) as keep_longer:
-            schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks array<bigint>"
-            lines = materialize(map_texts(texts, _occurrences, schema))
-            forms = lines.where("digest IS NOT NULL").groupBy("digest")
-            forms = forms.agg(F.min(document_order("line_no")).alias("first"), F.first("blocks").alias("blocks"))
-            node, buckets = F.monotonically_increasing_id(), F.array_distinct("blocks")
-            forms = keep_longer(forms.select(node.alias("node"), "first", buckets.alias("buckets")))
-            blanks = keep_longer(lines.where("digest IS NULL").select(document_order("line_no").alias("first")))
+        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks binary"
+        place = document_order("line_no")
+        # A line without content is a form of its own wherever it occurs.
+        forms = map_texts(texts, _occurrences, schema).groupBy("digest", F.when(F.isnull("digest"), F.xxhash64(place)))
+        forms = forms.agg(F.min(place).alias("first"), F.first("blocks").alias("blocks"))
+        forms = materialize(forms.select(F.monotonically_increasing_id().alias("node"), "first", "blocks"))
+        keys = F.array(*[F.xxhash64(F.substring("blocks", 1 + 8 * n, 8)) for n in range(len(BLOCK_STRIDES))])
+        forms = forms.select("node", "first", F.slice(keys, 1, (F.length("blocks") / 8).cast("int")).alias("buckets"))
 
         linked = link_buckets(forms, partial(_fetch, texts), partial(_LineComparer, similarity))
         linked = broadcast_if_small(linked)
         alone = forms.join(linked, "node", "left_anti").select("first")
         leaders = forms.join(linked, "node").groupBy("component").agg(F.min("first")).drop("component")
-        places = alone.union(leaders).union(blanks).select("first.*")
+        places = alone.union(leaders).select("first.*")
         return keep(places.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line_no")).alias("kept")))
 
 
@@ -128,11 +145,13 @@ def _occurrences(chunk: pa.RecordBatch) -> dict:
     lines = pc.split_pattern(chunk["text"], "\n")
     owners = pc.list_parent_indices(lines).to_numpy()
     forms, blocks = describe_lines(lines.values)
+    is_own = blocks != blocks[:, :1]
+    is_own[:, 0] = blocks[:, 0] != 0
     return {
         **{key: chunk[key].take(owners) for key in IDENTITY},
         "line_no": np.arange(len(owners)) - lines.offsets.to_numpy()[owners],
         "digest": digests(forms),
-        "blocks": Ragged.of_sizes(blocks.ravel(), np.full(len(blocks), len(BLOCK_STRIDES))).to_lists(),
+        "blocks": Ragged.of_sizes(blocks[is_own], is_own.sum(axis=1)).to_binary(),
     }
 
 

@@ -51,7 +51,9 @@ def link_buckets(
     ``items`` is a stored table with a unique ``node`` and an array of ``buckets``. ``fetch`` gets its rows for the
     items that share a bucket, and returns ``node`` and the binary ``payload`` from which they are compared.
     """
-    shared = materialize(_shared_buckets(items))
+    shared, n_shared = materialize_counted(_shared_buckets(items))
+    if not n_shared:
+        return shared.select("node", F.col("node").alias("component"))
     followers = materialize(shared.groupBy("node").agg(F.min("pivot").alias("pivot")))
     wanted = items.drop("buckets").join(broadcast_if_small(followers.select("node")), "node", "left_semi")
     weight = F.greatest(F.octet_length("payload"), F.lit(_MIN_ITEM_BYTES))

@@ -20,7 +20,7 @@ from millrace.llm.corpus import scratch_space, texts_of
 from millrace.llm.near_copies import group_documents
 from millrace.llm.ragged import Ragged, hash_runs, overlap, scramble
 from millrace.llm.tasks import SMALL_CHUNK_BYTES, map_texts, text_chunks
-from millrace.llm.words import STOP_WORDS, as_bytes, hash_strings, plain_words
+from millrace.llm.words import STOP_WORDS, as_bytes, hash_strings, plain_text, split_words
 
 # The articles and the commonest forms of "to be" in English, German, French and Spanish, a line for each.
 ANCHORS = frozenset(
@@ -82,7 +82,7 @@ def find_spot_groups(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def signatures(texts: pa.Array) -> Ragged:
     """The sorted set of each text's signatures. A chain skips stop words, and is shorter at the end of a text."""
-    words = plain_words(texts)
+    words = split_words(plain_text(texts))
     hashes = words.lookup(hash_strings(words.vocabulary))
     is_content = ~words.lookup(words.among(STOP_WORDS)).values
     is_anchor = words.lookup(words.among(ANCHORS)).values

@@ -52,9 +52,9 @@ def test_kept_lines_match_all_pairs(spark, any_limits):
     assert spelt.to_pylist() == forms
 
     def are_linked(a, b):
-        bits = np.bitwise_count(blocks[a].view(np.uint64) ^ blocks[b].view(np.uint64))
-        if not forms[a] or bits.min() or bits.sum() > MAX_BIT_DISTANCE:
-            return False
+        bits = np.bitwise_count(blocks[a] ^ blocks[b])
+        if not blocks[a].any() or bits.min() or bits.sum() > MAX_BIT_DISTANCE:
+            return forms[a] == forms[b] != ""
         return 100 * levenshtein(forms[a], forms[b]) <= 15 * max(len(forms[a]), len(forms[b]))
 
     labels = brute_components(len(places), are_linked)
