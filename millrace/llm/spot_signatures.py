@@ -7,7 +7,7 @@ partitioned by length. They also share one of their rarest signatures, so only t
 """
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -39,24 +39,39 @@ _MIN_RECURRENCES = 4
 _MAX_COMMON = 100_000
 
 
-def fingerprint(text: Column) -> Column:
-    """The text's sorted 64-bit signatures in Base64. Equal texts have equal fingerprints.
+def fingerprint_documents(
+    docs: DataFrame, compared_with: Sequence[str] = (), carried: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """For each row: the ``carried`` columns and ``fingerprint``, the text's sorted 64-bit signatures in Base64.
 
-    Case and ASCII punctuation are ignored. The start of a text is an anchor too, so only a text without words, or
-    null, has the empty fingerprint. Texts of any length are used whole.
+    ``compared_with`` names more text columns, such as other versions of a page. Each adds its ``<name>_fingerprint``
+    and its likeness to the text as ``near_<name>``.
+
+    Equal texts have equal fingerprints, and case and ASCII punctuation are ignored. The start of a text is an anchor
+    too, so only a text without words, or null, has the empty fingerprint. Texts of any length are used whole. Rows are
+    taken one by one, so null ids and repeated rows stay as they are and an empty table gives an empty result. Columns
+    that are not named are ignored.
     """
 
-    @F.arrow_udf("string")
-    def spot_fingerprint(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})], SMALL_CHUNK_BYTES)
-        rows = (row for chunk in chunks for row in signatures(chunk["text"]))
-        return pa.array([base64.b64encode(row.astype("<u8", copy=False)) for row in rows], pa.string())
+    def encoded(sets: Iterable[np.ndarray]) -> list[bytes]:
+        return [base64.b64encode(row.astype("<u8", copy=False)) for row in sets]
+
+    def describe(chunk: pa.RecordBatch) -> dict:
+        own = signatures(chunk["text"])
+        columns = {"fingerprint": encoded(own)}
+        for name in compared_with:
+            others = [row for part in text_chunks([chunk], SMALL_CHUNK_BYTES, name) for row in signatures(part[name])]
+            columns |= {f"{name}_fingerprint": encoded(others), f"near_{name}": list(map(pruned_jaccard, own, others))}
+        return columns
 
-    return spot_fingerprint(F.coalesce(text, F.lit("")))
+    texts = docs.select(*carried, *[F.coalesce(name, F.lit("")).alias(name) for name in ("text", *compared_with)])
+    fields = [f"`{name}` {kind}" for name, kind in docs.select(*carried).dtypes] + ["fingerprint string"]
+    fields += [f"`{name}_fingerprint` string, `near_{name}` double" for name in compared_with]
+    return map_texts(texts, describe, ", ".join(fields))
 
 
 def likeness(first: Column, second: Column, threshold: float = 0.0) -> Column:
-    """The :func:`pruned_jaccard` similarity of two fingerprints. A null fingerprint counts as an empty one."""
+    """The :func:`pruned_jaccard` similarity of two stored fingerprints. A null fingerprint counts as an empty one."""
     exact = Fraction(str(threshold))
 
     @F.arrow_udf("double")
@@ -93,7 +108,7 @@ def signatures(texts: pa.Array) -> Ragged:
     return anchors.with_values(scramble(anchors.values ^ hash_runs(content.values, starts, limits, CHAIN_WORDS))).sets()
 
 
-def pruned_jaccard(first: np.ndarray, second: np.ndarray, threshold: Fraction) -> float:
+def pruned_jaccard(first: np.ndarray, second: np.ndarray, threshold: Fraction | int = 0) -> float:
     """The Jaccard similarity of two sorted sets, or 0 if it is below the threshold. Two empty sets are equal.
 
     Sets whose sizes alone rule out the threshold are not intersected.
