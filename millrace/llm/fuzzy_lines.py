@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import IDENTITY, bind, document_order, join_documents, scratch_space, texts_of, whole_rows
@@ -113,12 +113,14 @@ def _rewrite(docs: DataFrame, similarity: float) -> DataFrame:
     rows = join_documents(whole_rows(docs), _kept_lines(texts_of(docs), similarity), "left")
     kept = F.coalesce("kept", F.array())
 
-    def outcome(lines):
+    def outcome(lines: Column) -> Column:
         text = F.when(F.col("row.text").isNotNull(), F.concat_ws("\n", F.transform(kept, lambda n: lines[n])))
         n_lines = F.size(lines).cast("bigint")
         return F.struct(text.alias("text"), n_lines.alias("n_lines"), (n_lines - F.size(kept)).alias("n_removed"))
 
-    return rows.select("row", F.inline(F.transform(F.array(F.split("text", "\n")), outcome)))
+    # The text is taken from the row, so that a shuffled join carries it only once.
+    all_lines = F.split(F.coalesce("row.text", F.lit("")), "\n")
+    return rows.select("row", F.inline(F.transform(F.array(all_lines), outcome)))
 
 
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
@@ -162,7 +164,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         forms, blocks = describe_lines(chunk["text"])
         return {"payload": [simhash.tobytes() + form for simhash, form in zip(blocks, as_bytes(forms))]}
 
-    def cut_out(lines):
+    def cut_out(lines: Column) -> Column:
         return F.transform("places", lambda at: F.struct(at["node"].alias("node"), lines[at["line_no"]].alias("text")))
 
     places = wanted.select("node", "first.*").groupBy(*IDENTITY)
