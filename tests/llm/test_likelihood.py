@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millrace.llm.lattice import Lattice, Vocabulary
 from millrace.llm.likelihood import DEFAULT_VOCABULARY, score_documents
 from millrace.llm.token_ids import tokenizer_file
-from tests.helpers import assert_same_rows, frame_rows
+from tests.helpers import assert_same_rows, frame_rows, run_together
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, tuples, words_of
 
 SMALL = Vocabulary.of_scores({b" ": -2, b"a": -1, b"b": -2, b"ab": -1.5, b" a": -1, b" the": -1, b"bab": -3})
@@ -77,10 +77,11 @@ def test_fitting_helps_held_out_prose_and_never_sees_it(spark):
     rows = [(n, prose(n, 400)) for n in range(60)] + [(-1, prose("new", 200)), (-2, prose("new", 200)[::-1])]
 
     def scores(more_rows, rounds):
-        result = score_documents(documents(spark, rows + more_rows), vocabulary, F.col("doc_id") < 0, rounds)
-        return dict(tuples(result, "doc_id", "score"))
+        docs = documents(spark.newSession(), rows + more_rows)
+        return lambda: dict(tuples(score_documents(docs, vocabulary, F.col("doc_id") < 0, rounds), "doc_id", "score"))
 
-    given, fitted, with_more = scores([], 0), scores([], 2), scores([(-3, "zzz " * 5000)], 2)
+    runs = run_together(dict(enumerate([scores([], 0), scores([], 2), scores([(-3, "zzz " * 5000)], 2)])))
+    given, fitted, with_more = (run.result() for run in runs.values())
     assert fitted[-1] > 0.8 * given[-1] and fitted[-1] > 0.8 * fitted[-2]
     assert {n: with_more[n] for n in fitted} == pytest.approx(fitted)
 

@@ -1,9 +1,11 @@
 """The stages' decisions take effect, one after another."""
 
+from functools import partial
+
 import pytest
 
 import corpus_pipeline
-from tests.helpers import frame_rows, with_tables
+from tests.helpers import frame_rows, run_together, with_tables
 from tests.llm.corpora import ODD_ROWS, documents, prose, tuples
 
 BANNER = "Subscribe to the newsletter for more of this"
@@ -29,9 +31,12 @@ def test_planted_cases_go_at_their_stage(spark, small_dir, tmp_path, ids_of):
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_every_stage_takes_odd_and_empty_input(spark, name, rows):
-    docs = documents(spark, rows)
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
-    assert bool(result.collect()) == bool(rows)
-    assert name == "packing" or result.columns[: len(docs.columns)] == docs.columns
+def test_every_stage_takes_odd_and_empty_input(spark, rows):
+    def apply(stage):
+        session = spark.newSession()
+        return stage(session, documents(session, rows), "").toArrow()
+
+    results = run_together({name: partial(apply, stage) for name, stage in corpus_pipeline.STAGES})
+    for name, result in results.items():
+        assert bool(result.result().num_rows) == bool(rows), name
+        assert name == "packing" or result.result().column_names == documents(spark, rows).columns
