@@ -11,15 +11,18 @@ from millrace.functions.statistics import pearson
 def column_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's correlation of every two columns for which it is defined, in the order of ``pair_no``.
 
-    Each pair is aggregated about the means of its own rows, so a value whose partner is missing cannot disturb it.
-    That takes one scan, and each task sends on one row per pair.
+    Epoch seconds vary so little next to their size that even Spark's stable aggregates lose digits on them. A first
+    scan therefore finds each pair's means over its own rows, where a value whose partner is missing cannot disturb
+    them. In both scans a task sends on one row per pair.
     """
     values, names = F.array(*columns).cast("array<double>"), F.lit(list(columns)).cast("array<string>")
     firsts = rows.select(values.alias("values"), F.posexplode(values).alias("i", "a")).where("a IS NOT NULL")
     later = F.posexplode(F.slice("values", F.col("i") + 2, len(columns))).alias("gap", "b")
     pairs = firsts.select("i", "a", later).where("b IS NOT NULL").withColumn("j", F.col("i") + F.col("gap") + 1)
-    correlation = pearson(F.col("a"), F.col("b")).alias("correlation")
-    measured = pairs.groupBy("i", "j").agg(F.count("*").alias("n_rows"), correlation).dropna()
+    means = pairs.groupBy("i", "j").agg(F.avg("a").alias("mean_a"), F.avg("b").alias("mean_b"))
+    correlation = pearson(F.col("a") - F.col("mean_a"), F.col("b") - F.col("mean_b")).alias("correlation")
+    by_pair = pairs.join(F.broadcast(means), ["i", "j"]).groupBy("i", "j")
+    measured = by_pair.agg(F.count("*").alias("n_rows"), correlation).dropna()
     return measured.select(
         (F.col("i") * len(columns) + F.col("j")).alias("pair_no"),
         F.get(names, "i").alias("feature_a"),
