@@ -7,6 +7,7 @@ sources' sizes, and everything else is built-in expressions. The texts themselve
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ class Recipe:
     ``max_epochs``      the most times that a source may be repeated; it overrules the entropy
     ``budget``          the tokens to draw; by default the corpus's own, or as many as ``max_epochs`` allows
     ``block_tokens``    the mean size of the blocks that are permuted
+    ``tail_share``      the share of the tokens, in the smallest sources, that may not hold back the rest. These sources
+                        stop at ``max_epochs``, and the weight that they cannot fill goes to the others.
     """
 
     target_entropy: float | None = None
@@ -37,6 +40,11 @@ class Recipe:
     budget: int | None = None
     block_tokens: int = 2**18
     seed: int = TEXT_SEED
+    tail_share: float = 0.01
+
+    def __post_init__(self):
+        if self.max_epochs <= 0 or (self.budget is not None and self.budget <= 0) or not 0 <= self.tail_share < 1:
+            raise ValueError("max_epochs and the budget must be positive, and tail_share from 0 to below 1")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
@@ -71,26 +79,38 @@ def solve_exponent(sizes: Mapping[int, int], recipe: Recipe) -> tuple[float, flo
     The exponent is the largest that reaches the target entropy, raised until a given budget is within the limit on
     repetition. A budget that even the natural shares cannot meet is refused.
     """
-    total, smallest = sum(size * count for size, count in sizes.items()), min(sizes)
-
-    def entropy(exponent: float) -> float:
-        norm = _norm(sizes, exponent)
-        return -sum(n * size**exponent / norm * math.log2(size**exponent / norm) for size, n in sizes.items())
+    total = sum(size * count for size, count in sizes.items())
+    if recipe.budget is not None and recipe.budget > recipe.max_epochs * total:
+        raise ValueError(f"{recipe.max_epochs} epochs of {total} tokens cannot fill a budget of {recipe.budget}")
+    tokens_up_to = zip(sorted(sizes), accumulate(size * sizes[size] for size in sorted(sizes)))
+    limiting = next(size for size, tokens in tokens_up_to if tokens > recipe.tail_share * total)
 
     def largest_budget(exponent: float) -> float:
-        return recipe.max_epochs * smallest ** (1 - exponent) * _norm(sizes, exponent)
+        scale = limiting ** (1 - exponent)
+        return recipe.max_epochs * math.fsum(n * min(size, scale * size**exponent) for size, n in sizes.items())
+
+    def entropy(exponent: float) -> float:
+        budget = min(recipe.budget or total, largest_budget(exponent))
+        scale = _quota_scale(sizes, exponent, budget, recipe.max_epochs)
+        weights = (min(scale * size**exponent, recipe.max_epochs * size) / budget for size in sizes)
+        return -sum(n * weight * math.log2(weight) for weight, n in zip(weights, sizes.values()))
 
     target = 0.25 * entropy(1) + 0.75 * entropy(0) if recipe.target_entropy is None else recipe.target_entropy
     exponent = _bisect(lambda value: entropy(value) < target)
     if recipe.budget is None:
         return exponent, min(total, largest_budget(exponent))
-    if recipe.budget > recipe.max_epochs * total:
-        raise ValueError(f"{recipe.max_epochs} epochs of {total} tokens cannot fill a budget of {recipe.budget}")
     return max(exponent, _bisect(lambda value: largest_budget(value) >= recipe.budget)), recipe.budget
 
 
-def _norm(sizes: Mapping[int, int], exponent: float) -> float:
-    return math.fsum(count * size**exponent for size, count in sizes.items())
+def _quota_scale(sizes: Mapping[int, int], exponent: float, budget: float, max_epochs: float) -> float:
+    """The factor at which the powers of the sizes fill the budget, if each source stops at ``max_epochs``."""
+    powers = math.fsum(count * size**exponent for size, count in sizes.items())
+    for size in sorted(sizes)[:-1]:
+        if budget / powers * size**exponent <= max_epochs * size:
+            break
+        budget -= sizes[size] * max_epochs * size
+        powers -= sizes[size] * size**exponent
+    return budget / powers
 
 
 def _bisect(holds: Callable[[float], bool]) -> float:
@@ -110,7 +130,8 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     exponent, budget = solve_exponent(histogram, recipe)
 
     size = F.col("size")
-    weight = F.when(size > 0, F.pow(size, exponent) / _norm(histogram, exponent)).otherwise(0.0)
+    tempered = F.pow(size, exponent) * _quota_scale(histogram, exponent, budget, recipe.max_epochs)
+    weight = F.least(tempered, size * recipe.max_epochs) / budget
     quota = F.round(weight * budget).cast("bigint")
     n_epochs = F.floor(quota / F.greatest(size, F.lit(1)))
     n_blocks = F.greatest(F.ceil(size / recipe.block_tokens), F.lit(1))
