@@ -1,7 +1,13 @@
 """Whether two strings are within a number of insertions, deletions and substitutions of each other."""
 
+from bisect import bisect_left
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 
+# Aligning takes quadratic time, so strings longer than this are first cut where both have the same run of words.
+_LONG_CHARS = 1000
+_ANCHOR_WORDS = 3
+
 
 def within_distance(first: str, second: str, limit: int) -> bool:
     """Exact. Cheap bounds settle most pairs, and only the differing middle of the rest is aligned."""
@@ -9,11 +15,9 @@ def within_distance(first: str, second: str, limit: int) -> bool:
         return False
     if _word_edit_cost(first.split(" "), second.split(" ")) <= limit:
         return True
-    for _ in range(2):
-        shared = len(commonprefix([first, second]))
-        first, second = first[shared:][::-1], second[shared:][::-1]
-    shorter, longer = sorted((first, second), key=len)
-    return len(longer) <= limit or _distance(longer, shorter) <= limit
+    if len(first) > _LONG_CHARS and _anchored_cost(first, second) <= limit:
+        return True
+    return _distance(first, second) <= limit
 
 
 def _word_edit_cost(first: list[str], second: list[str]) -> int:
@@ -34,7 +38,49 @@ def _word_edit_cost(first: list[str], second: list[str]) -> int:
     return cost + sum(len(word) + 1 for word in first + second)
 
 
-def _distance(pattern: str, text: str) -> int:
+def _anchored_cost(first: str, second: str) -> int:
+    """An upper bound: the distances between the stretches that shared runs of words mark off, as in a patience diff."""
+    in_first, in_second = _unique_runs(first), _unique_runs(second)
+    anchors = _longest_chain([(start, in_second[run]) for run, start in in_first.items() if run in in_second])
+    if not anchors:
+        return max(len(first), len(second))
+    cuts = [(0, 0), *anchors, (len(first), len(second))]
+    return sum(_distance(first[a:next_a], second[b:next_b]) for (a, b), (next_a, next_b) in pairwise(cuts))
+
+
+def _unique_runs(text: str) -> dict[tuple[str, ...], int]:
+    """The start of each run of words that occurs only once, in order."""
+    words, starts = text.split(" "), {}
+    runs = zip(*(words[step:] for step in range(_ANCHOR_WORDS)))
+    for run, start in zip(runs, accumulate((len(word) + 1 for word in words), initial=0)):
+        starts[run] = None if run in starts else start
+    return {run: start for run, start in starts.items() if start is not None}
+
+
+def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The most pairs whose second members rise, in their given order."""
+    tails, chains = [], [None]
+    for pair in pairs:
+        length = bisect_left(tails, pair[1])
+        tails[length : length + 1] = [pair[1]]
+        chains[length + 1 : length + 2] = [(pair, chains[length])]
+    chain, backwards = chains[-1], []
+    while chain:
+        pair, chain = chain
+        backwards.append(pair)
+    return backwards[::-1]
+
+
+def _distance(first: str, second: str) -> int:
+    if first == second:
+        return 0
+    for _ in range(2):
+        shared = len(commonprefix([first, second]))
+        first, second = first[shared:][::-1], second[shared:][::-1]
+    return _align(*sorted((first, second), key=len, reverse=True))
+
+
+def _align(pattern: str, text: str) -> int:
     """The bit-parallel method of Myers (1999). Each integer holds one column of differences between cells."""
     places = {}
     for place, character in enumerate(pattern):
@@ -44,7 +90,7 @@ def _distance(pattern: str, text: str) -> int:
     for character in text:
         matching = places.get(character, 0) | falling
         level = ((matching & rising) + rising ^ rising) | matching
-        gains = (falling | ~(level | rising)) << 1 | 1
+        gains = (falling | everything ^ (level | rising)) << 1 | 1
         losses = (rising & level) << 1
-        rising, falling = (losses | ~(level | gains)) & everything, gains & level & everything
+        rising, falling = (losses | everything ^ (level | gains)) & everything, gains & level & everything
     return len(text) + rising.bit_count() - falling.bit_count()
