@@ -1,14 +1,16 @@
 """Remove lines that repeat across a corpus, exactly or with small edits.
 
 A line's normal form is its lower-case words, without ASCII punctuation and with every digit as 0. Its SimHash
-(Charikar, 2002) has eight blocks of 64 bits, and lines that agree on a block are candidates. By the pigeonhole
-principle that finds every pair within seven bits. The projections are sparse, in that each block hears only a share
-of the words, so an edited word leaves most blocks untouched and far more distant pairs are found too. Blocks this wide
-do not collide by chance in a corpus of any size.
+(Charikar, 2002) has blocks of 64 bits, and lines that agree on a block are candidates. The projections are sparse, in
+that each block hears only a share of the words. The shares are laid out so that, by the pigeonhole principle, any one
+replaced word leaves a block untouched, and several edits usually do. Blocks this wide do not collide by chance in a
+corpus of any size.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,28 @@ from millrace.llm.words import as_bytes, digests, plain_text
 from millrace.operators.joins import broadcast_if_small
 from millrace.sources.storage import materialize
 
-# Each block hears one word in so many. Dense blocks suit short lines, and sparse ones long lines with many edits.
-BLOCK_STRIDES = (1, 2, 2, 2, 3, 4, 6, 12)
+
+class _Deal(NamedTuple):
+    """Words are dealt into classes by a hash, and each block hears some classes of the lines that are short enough."""
+
+    n_classes: int
+    blocks: list[list[int]]
+    max_words: float = math.inf
+
+
+# A replaced word touches two classes at most: that of the old word and that of the new.
+_DEALS = (
+    _Deal(1, [[0]]),
+    _Deal(3, [[0], [1], [2]]),
+    # A third of a short line is too little. These blocks leave out the lines of the Fano plane, which cover all pairs.
+    _Deal(7, [[(first + step) % 7 for step in (2, 4, 5, 6)] for first in range(7)], max_words=16),
+    # Ever sparser blocks suit long lines with many edits.
+    *(_Deal(n_classes, [[0]]) for n_classes in (3, 4, 6, 12)),
+)
+N_BLOCKS = sum(len(deal.blocks) for deal in _DEALS)
 
 # Candidates that differ in more bits than this share too few words to be worth aligning.
-MAX_BIT_DISTANCE = 160
+MAX_BIT_DISTANCE = 20 * N_BLOCKS
 
 # Short words are mostly function words and go unheard. A block of too few words would let unrelated lines agree.
 _MIN_WORD_BYTES = 4
@@ -65,16 +84,23 @@ def describe_lines(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
     SimHash is 0 and the line matches only its own normal form.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain_text(lines)))
-    features = _long_words(words)
-    draws = features.values.view(np.uint8).reshape(-1, 8)
-    blocks = np.zeros((len(lines), len(BLOCK_STRIDES)), np.uint64)
-    for block, stride in enumerate(BLOCK_STRIDES):
-        heard = features.where(draws[:, block] <= 255 // stride)
+    blocks = np.zeros((len(lines), N_BLOCKS), np.uint64)
+    for block, heard in enumerate(_heard_by_blocks(_long_words(words))):
         bits = _majority_bits(heard.with_values(scramble(heard.values + np.uint64(block))))
         blocks[:, block] = np.where(heard.sizes >= _MIN_BLOCK_WORDS, bits, blocks[:, 0])
     return pc.binary_join(words, " "), blocks
 
 
+def _heard_by_blocks(words: Ragged) -> Iterator[Ragged]:
+    """The word hashes that each block hears. Every deal goes by a byte of its own."""
+    for byte, deal in enumerate(_DEALS):
+        is_short = words.sizes <= deal.max_words
+        dealt = words if is_short.all() else words.where(np.repeat(is_short, words.sizes))
+        draws, class_of_draw = dealt.values.view(np.uint8)[byte::8], np.arange(256) % deal.n_classes
+        for classes in deal.blocks:
+            yield dealt.where(np.isin(class_of_draw, classes).take(draws))
+
+
 def _long_words(words: pa.ListArray) -> Ragged:
     """The distinct hashes of each line's long words, taken from their lengths and their first and last eight bytes."""
     letters = Ragged.of_bytes(words.values)
@@ -132,7 +158,7 @@ def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
         forms = map_texts(texts, _occurrences, schema).groupBy("digest", F.when(F.isnull("digest"), F.xxhash64(place)))
         forms = forms.agg(F.min(place).alias("first"), F.first("blocks").alias("blocks"))
         forms = materialize(forms.select(F.monotonically_increasing_id().alias("node"), "first", "blocks"))
-        keys = F.array(*[F.xxhash64(F.substring("blocks", 1 + 8 * n, 8)) for n in range(len(BLOCK_STRIDES))])
+        keys = F.array(*[F.xxhash64(F.substring("blocks", 1 + 8 * n, 8)) for n in range(N_BLOCKS)])
         forms = forms.select("node", "first", F.slice(keys, 1, (F.length("blocks") / 8).cast("int")).alias("buckets"))
 
         linked = link_buckets(forms, partial(_fetch, texts), partial(_LineComparer, similarity))
@@ -175,7 +201,7 @@ def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 class _LineComparer:
     def __init__(self, similarity: float, payloads: Sequence[bytes]):
-        width = 8 * len(BLOCK_STRIDES)
+        width = 8 * N_BLOCKS
         self._similarity = similarity
         self._blocks = np.frombuffer(b"".join(p[:width] for p in payloads), np.uint64).reshape(len(payloads), -1)
         self._forms = [payload[width:].decode() for payload in payloads]
