@@ -1,6 +1,7 @@
 """Folders, write-once tables and small JSON records on the cluster's shared file system."""
 
 import json
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +17,10 @@ from millrace.frames import literal_table
 # The folders that the innermost open stage scope has made.
 _SCOPE: ContextVar[list[str] | None] = ContextVar("stage_scope", default=None)
 
+# A stage gets a file for so many bytes that it reads, if that saves at least this factor in files.
+_INPUT_BYTES_PER_FILE = 32 * 2**20
+_MIN_FILE_SAVING = 4
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -54,7 +59,7 @@ def stage_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
     outer, made = _SCOPE.get(), []
     token = _SCOPE.set(made)
     try:
-        yield lambda frame: write_table(frame, _new_stage(outer, spark))
+        yield lambda frame: write_table(_in_few_files(frame), _new_stage(outer, spark))
     finally:
         _SCOPE.reset(token)
         for folder in made:
@@ -68,6 +73,22 @@ def _new_stage(scope: list[str] | None, spark: SparkSession) -> str:
     return folder
 
 
+def _in_few_files(frame: DataFrame) -> DataFrame:
+    """Spare a small stage a file for every shuffle partition, in a session that does not merge those by itself.
+
+    The stage is computed in all its partitions. Each then moves whole, so a repeated task cannot lose or double a row.
+    """
+    spark = frame.sparkSession
+    if all(spark.conf.get(f"spark.sql.adaptive.{key}") == "true" for key in ("enabled", "coalescePartitions.enabled")):
+        return frame
+    inputs = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(inputs.apply(number).stats().sizeInBytes())) for number in range(inputs.size()))
+    n_files = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / _INPUT_BYTES_PER_FILE))
+    if _MIN_FILE_SAVING * n_files > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return frame
+    return frame.withColumn("_file", F.spark_partition_id() % n_files).repartitionById(n_files, "_file").drop("_file")
+
+
 def _remove(spark: SparkSession, folder: str) -> None:
     files, location = locate(spark, folder)
     files.delete(location, True)
@@ -90,7 +111,7 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared root, where it outlives any executor."""
-    return write_table(frame, _new_stage(_SCOPE.get(), frame.sparkSession))
+    return write_table(_in_few_files(frame), _new_stage(_SCOPE.get(), frame.sparkSession))
 
 
 def materialize_with_totals(frame: DataFrame, *values: Column) -> tuple[DataFrame, list[int]]:

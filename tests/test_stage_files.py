@@ -1,0 +1,20 @@
+"""Small intermediate tables are stored in few files, whatever the session's shuffle settings."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from millrace.session import session_settings
+from millrace.sources.storage import materialize
+
+
+@pytest.mark.parametrize("n_keys", [0, 1000])
+@pytest.mark.parametrize("switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"])
+def test_a_small_stage_is_computed_in_all_partitions_and_stored_in_few_files(spark, switch, n_keys):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {switch: "false", "spark.sql.shuffle.partitions": str(5 * cores)}):
+        counts = spark.range(3 * n_keys).groupBy(F.floor(F.col("id") / 3).alias("key")).count()
+        stored = materialize(counts.withColumn("partition", F.spark_partition_id()))
+    rows = stored.collect()
+    assert sorted(row[:2] for row in rows) == [(key, 3) for key in range(n_keys)]
+    assert len(stored.inputFiles()) <= cores
+    assert not rows or len({row["partition"] for row in rows}) > cores
