@@ -38,6 +38,8 @@ _SAMPLE_BYTES = 64 * 2**20
 _MIN_RECURRENCES = 4
 _MAX_COMMON = 100_000
 
+_PARITY_BITS = 2048
+
 
 def fingerprint_documents(
     docs: DataFrame, compared_with: Sequence[str] = (), carried: Sequence[str] = ("doc_id",)
@@ -165,8 +167,8 @@ class _SpotSigs:
     def payloads(self, sets: Ragged) -> pa.Array:
         return sets.to_binary()
 
-    def comparer(self, payloads: Sequence[bytes]) -> "_SetComparer":
-        return _SetComparer(payloads, self.threshold)
+    def comparer(self, payloads: Sequence[bytes]) -> "SetComparer":
+        return SetComparer(payloads, self.threshold)
 
     def _counts_of(self, values: np.ndarray) -> np.ndarray:
         if not len(self.common):
@@ -175,17 +177,31 @@ class _SpotSigs:
         return self.counts[places] * (self.common[places] == values)
 
 
-class _SetComparer:
+class SetComparer:
+    """Judges the pairs of a group of signature sets, and intersects only those that may reach the threshold.
+
+    Each set is folded into parity bits (Sandes, Teodoro and Melo, 2020). Two sets differ in at least as many signatures
+    as their bits or their sizes do, so one array operation rules out most pages that merely share a template.
+    """
+
     def __init__(self, payloads: Sequence[bytes], threshold: Fraction):
         self._threshold = threshold
         self._sets = [np.frombuffer(payload, np.uint64) for payload in payloads]
         self._sizes = np.array([len(one) for one in self._sets])
+        self._parities = np.stack([_parity_bits(one) for one in self._sets])
 
     def shortlist(self, item: int, others: np.ndarray) -> np.ndarray:
         own, sizes = self._sizes[item], self._sizes[others]
-        bounds = np.minimum(own, sizes) / np.maximum(own, sizes)
+        flipped = np.bitwise_count(self._parities[others] ^ self._parities[item]).sum(axis=1, dtype=int)
+        unshared = np.maximum(flipped, np.abs(sizes - own))
+        bounds = (own + sizes - unshared) / (own + sizes + unshared)
         order = np.argsort(-bounds)
         return others[order[bounds[order] >= float(self._threshold) - 1e-9]]
 
     def confirm(self, item: int, other: int) -> bool:
         return pruned_jaccard(self._sets[item], self._sets[other], self._threshold) > 0
+
+
+def _parity_bits(hashes: np.ndarray) -> np.ndarray:
+    counts = np.bincount((hashes % _PARITY_BITS).astype(int), minlength=_PARITY_BITS)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
