@@ -1,0 +1,195 @@
+"""Buckets in which strings within an edit similarity meet, however long they are.
+
+By the pigeonhole principle, edits in ``k`` places leave one of ``k + 1`` stretches at least as long as their mean. So
+strings are cut into overlapping runs of that many characters, and those with low hashes become keys. The width and the
+number of the keys follow from the similarity, so that as many survive in a long string as in a short one.
+
+Lengths are classed by powers of two, and a pair meets in the class of its shorter string.
+"""
+
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.llm.ragged import Ragged, scramble
+from millrace.llm.tasks import arrow_schema, map_texts
+from millrace.sources.storage import materialize
+
+# Some run is sure to survive if edits come in bursts of this mean size, as replaced words do.
+_BURST_CHARS = 3
+
+# This many keys are expected to survive even if every allowed edit falls singly, at random.
+_SURVIVORS = 5
+_MIN_KEYS = 24
+
+# The classes take turns, so that only a share of the keys is on disk at a time.
+_N_TURNS = 3
+_KEYS_PER_SHARD = 250_000
+
+# A key that recurs this often in a sample is crowded. Its holders become a bucket without meeting in one task.
+_SAMPLE_KEYS = 2_000_000
+_MIN_RECURRENCES = 32
+
+# ``place`` is the share of the string that lies before the run, or NaN if the run occurs more than once.
+_ENTRY = np.dtype([("key", "<i8"), ("node", "<i8"), ("place", "<f2"), ("log_length", "<f2")])
+_ROUNDING = 0.02
+
+
+def run_buckets(strings: DataFrame, similarity: float) -> DataFrame:
+    """``node`` and ``bucket`` for the strings that may be alike, from a stored table of ``node`` and ``text``."""
+    most_keys = _layout(2**16, similarity)[1]
+    n_keys = strings.agg(F.sum(F.least(F.octet_length("text"), F.lit(most_keys)))).first()[0] or 1
+    n_shards = math.ceil(n_keys / _N_TURNS / _KEYS_PER_SHARD)
+    crowded = _crowded_keys(strings.sample(min(1.0, _SAMPLE_KEYS / n_keys), seed=0), similarity)
+    schema = "node bigint, bucket bigint"
+
+    def take_turn(turn: int) -> DataFrame:
+        deal = partial(_deal, similarity, turn, crowded, n_shards)
+        dealt = map_texts(strings, deal, "shard bigint, entries binary").repartition("shard")
+        gather = partial(_gather, similarity, arrow_schema(schema))
+        return materialize(dealt.sortWithinPartitions("shard").mapInArrow(gather, schema))
+
+    return reduce(DataFrame.union, map(take_turn, range(_N_TURNS)))
+
+
+def run_entries(strings: pa.Array, similarity: float, classes: slice = slice(None)) -> np.ndarray:
+    """The keys of the strings in the chosen length classes, each with its string's position as ``node``."""
+    lengths = pc.utf8_length(strings).to_numpy().astype(int)
+    shortest_match, parts = np.ceil(lengths * similarity - 1e-9), [np.empty(0, _ENTRY)]
+    for power in range(int(lengths.max(initial=0)).bit_length())[classes]:
+        members = np.flatnonzero((lengths >= 2**power) & (shortest_match < 2 ** (power + 1)))
+        if not len(members):
+            continue
+        width, n_keys = _layout(2**power, similarity)
+        runs = hash_windows(strings.take(members), width)
+        hashes, is_repeated = _tell_repeats_apart(runs)
+        ceilings = (np.minimum(n_keys / runs.sizes, 1) * 2**63).astype(np.uint64)
+        chosen = np.flatnonzero(hashes >> np.uint64(1) < np.repeat(ceilings, runs.sizes))
+        rows = np.repeat(np.arange(len(runs)), np.diff(chosen.searchsorted(runs.offsets)))
+
+        entries, own_lengths = np.empty(len(chosen), _ENTRY), lengths[members[rows]]
+        entries["key"], entries["node"] = scramble(hashes[chosen] + np.uint64(power)).view(np.int64), members[rows]
+        entries["place"] = np.where(is_repeated[chosen], np.nan, (chosen - runs.offsets[rows]) / own_lengths)
+        entries["log_length"] = np.log(own_lengths)
+        parts.append(entries)
+    return np.concatenate(parts)
+
+
+def hash_windows(strings: pa.Array, width: int) -> Ragged:
+    """The hash of every run of ``width`` characters, in order. A character counts by its last byte."""
+    data, lengths = Ragged.of_bytes(strings).values, pc.utf8_length(strings).to_numpy()
+    padded = np.append(data, np.zeros(width + 9, np.uint8))
+    letters, total = padded[:-1][padded[1:] & 0xC0 != 0x80], int(lengths.sum())
+    eight_from, hashes = np.ndarray(total + width, "<u8", letters, strides=1).copy(), np.zeros(total, np.uint64)
+    for start in range(0, width, 8):
+        hashes += eight_from[start : start + total] & np.uint64(2 ** (8 * min(width - start, 8)) - 1)
+        hashes *= np.uint64(0xBF58476D1CE4E5B9)
+        hashes ^= hashes >> np.uint64(31)
+    hashes *= np.uint64(0x94D049BB133111EB)
+    counts = np.maximum(lengths - width + 1, 0)
+    is_inside = np.repeat(np.tile([True, False], len(counts)), np.stack([counts, lengths - counts], axis=1).ravel())
+    return Ragged.of_sizes(hashes[is_inside], counts)
+
+
+def _layout(length: int, similarity: float) -> tuple[int, int]:
+    """The width of a run and the mean number of keys, for strings of at least this length."""
+    n_stretches = math.ceil((1 - similarity) * length / _BURST_CHARS) + 1
+    width = max(int(similarity * length / n_stretches), 1)
+    return width, max(math.ceil(_SURVIVORS / max(similarity**width, 1 / length)), _MIN_KEYS)
+
+
+def _tell_repeats_apart(runs: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes that differ for each repeat of a run in its string, and which runs have repeats.
+
+    Otherwise a repetitive string would have too few hashes to choose keys from.
+    """
+    salted = runs.values ^ np.repeat(scramble(np.arange(len(runs), dtype=np.uint64)), runs.sizes)
+    low_bits = np.uint64(2 ** len(salted).bit_length() - 1)
+    ordered = np.sort(salted & ~low_bits | np.arange(len(salted), dtype=np.uint64))
+    ties = np.flatnonzero(ordered[1:] ^ ordered[:-1] <= low_bits)
+    ties = ties[salted[ordered[ties] & low_bits] == salted[ordered[ties + 1] & low_bits]]
+    earlier, later = ordered[ties] & low_bits, ordered[ties + 1] & low_bits
+    counts = ties + 1 - np.maximum.accumulate(np.where(np.diff(ties, prepend=-2) > 1, ties, 0))
+
+    hashes, is_repeated = runs.values.copy(), np.zeros(len(salted), bool)
+    hashes[later] = scramble(hashes[later] + counts.astype(np.uint64))
+    is_repeated[earlier] = is_repeated[later] = True
+    return hashes, is_repeated
+
+
+def _crowded_keys(sample: DataFrame, similarity: float) -> pa.Array:
+    keys = map_texts(sample, lambda chunk: {"key": run_entries(chunk["text"], similarity)["key"].copy()}, "key bigint")
+    return keys.groupBy("key").count().where(F.col("count") >= _MIN_RECURRENCES).toArrow()["key"].combine_chunks()
+
+
+def _deal(similarity: float, turn: int, crowded: pa.Array, n_shards: int, chunk: pa.RecordBatch) -> dict:
+    """A chunk's entries packed by shard. Even shards go by key; odd ones hold the crowded keys, and go by node too."""
+    entries = run_entries(chunk["text"], similarity, slice(turn, None, _N_TURNS))
+    keys, nodes = entries["key"].copy(), chunk["node"].to_numpy()[entries["node"]]
+    entries["node"], is_crowded = nodes, np.asarray(pc.is_in(pa.array(keys), crowded))
+    shards = (keys ^ nodes * is_crowded) % n_shards * 2 + is_crowded
+    numbers, sizes = np.unique(shards, return_counts=True)
+    packed = entries.take(shards.astype(np.min_scalar_type(2 * n_shards)).argsort(kind="stable")).view(np.uint8)
+    return {"shard": numbers, "entries": Ragged.of_sizes(packed, sizes * _ENTRY.itemsize).to_binary()}
+
+
+def _gather(similarity: float, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["entries"]))
+    for shard, group in groupby(rows, lambda row: row[0]):
+        entries = np.frombuffer(b"".join(packed.as_buffer() for _, packed in group), _ENTRY)
+        columns = (entries["node"].copy(), entries["key"].copy()) if shard % 2 else split_by_place(entries, similarity)
+        yield pa.record_batch(list(columns), schema)
+
+
+def split_by_place(entries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes and their buckets: the holders of a key, split where no alignment could match their runs.
+
+    Matching two runs costs at least the differences in length before them and after them. That parts most strings
+    that merely quote the same phrase. A bucket is named after its members, so that equal ones fall together.
+    """
+    order = entries["key"].argsort()
+    keys = entries["key"][order]
+    is_shared = np.zeros(len(keys), bool)
+    is_shared[1:] = keys[1:] == keys[:-1]
+    entries = entries.take(order[is_shared | np.roll(is_shared, -1)])
+    entries = entries.take(np.lexsort((entries["log_length"], entries["key"])))
+    keys, nodes, lengths = entries["key"].copy(), entries["node"], np.exp(entries["log_length"].astype(np.float32))
+    before, limits = entries["place"] * lengths, (1 - similarity + _ROUNDING) * lengths
+
+    labels, longer = np.arange(len(keys)), np.arange(len(keys))
+    for step in range(1, len(keys)):
+        longer = longer[longer >= step]
+        is_in_reach = lengths[longer] - lengths[longer - step] <= limits[longer]
+        longer = longer[is_in_reach & (keys[longer] == keys[longer - step])]
+        if not len(longer):
+            break
+        shift, growth = before[longer] - before[longer - step], lengths[longer] - lengths[longer - step]
+        fitting = longer[np.isnan(shift) | (np.abs(shift) + np.abs(growth - shift) <= limits[longer])]
+        _unite(labels, fitting, fitting - step)
+
+    labels, names = _roots(labels, np.arange(len(keys))), np.zeros(len(keys), np.uint64)
+    marks = scramble(nodes.astype(np.uint64))
+    np.add.at(names, labels, marks)
+    joined = np.flatnonzero(np.bincount(labels)[labels] > 1)
+    joined = joined[np.unique(scramble(names[labels[joined]]) ^ marks[joined], return_index=True)[1]]
+    return nodes[joined], names[labels[joined]].view(np.int64)
+
+
+def _unite(parents: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> None:
+    while len(firsts):
+        a, b = _roots(parents, firsts), _roots(parents, seconds)
+        firsts, seconds = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+        np.minimum.at(parents, seconds, firsts)
+
+
+def _roots(parents: np.ndarray, items: np.ndarray) -> np.ndarray:
+    while ((above := parents[parents[items]]) != parents[items]).any():
+        parents[items] = above
+    return above

@@ -1,13 +1,23 @@
 """Whether two strings are within a number of insertions, deletions and substitutions of each other."""
 
 from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Sequence
 from itertools import accumulate, pairwise
 from os.path import commonprefix
 
+import numpy as np
+
 # Aligning takes quadratic time, so strings longer than this are first cut where both have the same run of words.
 _LONG_CHARS = 1000
 _ANCHOR_WORDS = 3
 
+# Narrow pieces can prove more edits, but in long strings they are found again by chance.
+_PIECE_CHARS = (3, 5)
+
+# Strings that are aligned together lose their shared ends in steps of this size.
+_TRIM_CHARS = 32
+
 
 def within_distance(first: str, second: str, limit: int) -> bool:
     """Exact. Cheap bounds settle most pairs, and only the differing middle of the rest is aligned."""
@@ -15,11 +25,32 @@ def within_distance(first: str, second: str, limit: int) -> bool:
         return False
     if _word_edit_cost(first.split(" "), second.split(" ")) <= limit:
         return True
+    if any(_lost_pieces(first, second, limit, width) > limit for width in _PIECE_CHARS):
+        return False
     if len(first) > _LONG_CHARS and _anchored_cost(first, second) <= limit:
         return True
     return _distance(first, second) <= limit
 
 
+def edit_distances(first: str, others: Sequence[str]) -> np.ndarray:
+    """The distance to each of many strings. Those that share the same ends with the first are aligned in one pass."""
+    by_ends, found = defaultdict(list), np.zeros(len(others), int)
+    for number, other in enumerate(others):
+        head = _shared_start(first, other)
+        by_ends[head, _shared_start(first[head:][::-1], other[head:][::-1])].append(number)
+    for (head, tail), numbers in by_ends.items():
+        middles = [others[number][head : len(others[number]) - tail] for number in numbers]
+        found[numbers] = _align_many(middles, first[head : len(first) - tail])
+    return found
+
+
+def _shared_start(first: str, second: str) -> int:
+    shared = 0
+    while shared + _TRIM_CHARS <= len(first) and second.startswith(first[shared : shared + _TRIM_CHARS], shared):
+        shared += _TRIM_CHARS
+    return shared
+
+
 def _word_edit_cost(first: list[str], second: list[str]) -> int:
     """An upper bound: the characters touched by deleting, inserting or replacing whole words, chosen greedily."""
     cost = 0
@@ -38,6 +69,14 @@ def _word_edit_cost(first: list[str], second: list[str]) -> int:
     return cost + sum(len(word) + 1 for word in first + second)
 
 
+def _lost_pieces(first: str, second: str, limit: int, width: int) -> int:
+    """A lower bound within the limit: the disjoint pieces of one string that the other lacks where they could align."""
+    growth = len(second) - len(first)
+    back, ahead, find = (limit - growth) // 2, (limit + growth) // 2 + width, second.find
+    starts = range(0, len(first), width)
+    return [find(first[at : at + width], at - back if at > back else 0, at + ahead) for at in starts].count(-1)
+
+
 def _anchored_cost(first: str, second: str) -> int:
     """An upper bound: the distances between the stretches that shared runs of words mark off, as in a patience diff."""
     in_first, in_second = _unique_runs(first), _unique_runs(second)
@@ -85,12 +124,34 @@ def _align(pattern: str, text: str) -> int:
     places = {}
     for place, character in enumerate(pattern):
         places[character] = places.get(character, 0) | 1 << place
-    everything = (1 << len(pattern)) - 1
+    rising, falling = _last_column(places, (1 << len(pattern)) - 1, 1, text)
+    return len(text) + rising.bit_count() - falling.bit_count()
+
+
+def _align_many(patterns: Sequence[str], text: str) -> np.ndarray:
+    """:func:`_align` with all patterns in one integer, each followed by a spare bit that takes its carries."""
+    codes = np.frombuffer(" ".join([*patterns, ""]).encode("utf-32-le"), "<u4")
+    bounds, is_used = np.cumsum([0, *(len(pattern) + 1 for pattern in patterns)]), np.ones(len(codes), bool)
+    is_used[bounds[1:] - 1] = False
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def counted(column: int) -> np.ndarray:
+        data = np.frombuffer(column.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(data, bitorder="little"), bounds[:-1], dtype=int)
+
+    places = {character: packed(is_used & (codes == ord(character))) for character in set(text)}
+    rising, falling = _last_column(places, packed(is_used), packed(np.roll(~is_used, 1)), text)
+    return len(text) + counted(rising) - counted(falling)
+
+
+def _last_column(places: dict[str, int], everything: int, starts: int, text: str) -> tuple[int, int]:
     rising, falling = everything, 0
     for character in text:
         matching = places.get(character, 0) | falling
         level = ((matching & rising) + rising ^ rising) | matching
-        gains = (falling | everything ^ (level | rising)) << 1 | 1
+        gains = (falling | everything ^ (level | rising)) << 1 | starts
         losses = (rising & level) << 1
         rising, falling = (losses | everything ^ (level | gains)) & everything, gains & level & everything
-    return len(text) + rising.bit_count() - falling.bit_count()
+    return rising, falling

@@ -5,11 +5,14 @@ A line's normal form is its lower-case words, without ASCII punctuation and with
 that each block hears only a share of the words. The shares are laid out so that, by the pigeonhole principle, any one
 replaced word leaves a block untouched, and several edits usually do. Blocks this wide do not collide by chance in a
 corpus of any size.
+
+The similarity allows a long line far more edits than those blocks withstand. So lines are also candidates if they share
+a run of characters at about the same place, as :mod:`millrace.llm.character_runs` finds them.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.corpus import IDENTITY, bind, document_order, join_documents, scratch_space, texts_of, whole_rows
-from millrace.llm.edit_distance import within_distance
+from millrace.llm.character_runs import hash_windows, run_buckets
+from millrace.llm.corpus import IDENTITY, document_order, join_documents, scratch_space, texts_of, whole_rows
+from millrace.llm.edit_distance import edit_distances, within_distance
 from millrace.llm.linking import link_buckets
 from millrace.llm.ragged import Ragged, scramble
 from millrace.llm.tasks import map_texts
@@ -47,8 +51,9 @@ _DEALS = (
 )
 N_BLOCKS = sum(len(deal.blocks) for deal in _DEALS)
 
-# Candidates that differ in more bits than this share too few words to be worth aligning.
+# Candidates that differ in more bits than this are seldom alike, so it pays to bound their distance from below first.
 MAX_BIT_DISTANCE = 20 * N_BLOCKS
+_PIECE_CHARS = 3
 
 # Short words are mostly function words and go unheard. A block of too few words would let unrelated lines agree.
 _MIN_WORD_BYTES = 4
@@ -64,6 +69,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     distance is at most ``1 - similarity`` of the longer form. Each connected group keeps its first occurrence, by
     id (nulls last), a hash of the text, and line number. Lines without a letter or digit always stay.
 
+    Candidates are chosen by hashes, so a pair can be missed. At any length that is very rare if whole words were
+    edited. If single characters use up the whole distance, it happens to a few pairs in a hundred, and to far more if
+    those edits are evenly spaced.
+
     Lines and texts of any length are used whole. A null text stays null and has one empty line. Rows that repeat both
     id and text count as one document and get equal results. An empty table gives an empty result, and other columns
     are ignored.
@@ -81,7 +90,7 @@ def describe_lines(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The normal form and the SimHash of each line.
 
     A block that hears too few words repeats the first block, which hears all. If those are too few as well, the
-    SimHash is 0 and the line matches only its own normal form.
+    SimHash is 0 and only its runs of characters can make the line a candidate.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain_text(lines)))
     blocks = np.zeros((len(lines), N_BLOCKS), np.uint64)
@@ -152,16 +161,17 @@ def _rewrite(docs: DataFrame, similarity: float) -> DataFrame:
 def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
     """A stored table of the sorted line numbers, ``kept``, of each identity that keeps any."""
     with scratch_space(texts.sparkSession) as keep:
-        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks binary"
+        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks binary, text string"
         place = document_order("line_no")
         # A line without content is a form of its own wherever it occurs.
         forms = map_texts(texts, _occurrences, schema).groupBy("digest", F.when(F.isnull("digest"), F.xxhash64(place)))
-        forms = forms.agg(F.min(place).alias("first"), F.first("blocks").alias("blocks"))
-        forms = materialize(forms.select(F.monotonically_increasing_id().alias("node"), "first", "blocks"))
+        forms = forms.agg(F.min(place).alias("first"), *[F.first(name).alias(name) for name in ("blocks", "text")])
+        forms = materialize(forms.select(F.monotonically_increasing_id().alias("node"), "first", "blocks", "text"))
         keys = F.array(*[F.xxhash64(F.substring("blocks", 1 + 8 * n, 8)) for n in range(N_BLOCKS)])
-        forms = forms.select("node", "first", F.slice(keys, 1, (F.length("blocks") / 8).cast("int")).alias("buckets"))
+        items = forms.select("node", "text", F.slice(keys, 1, (F.length("blocks") / 8).cast("int")).alias("buckets"))
 
-        linked = link_buckets(forms, partial(_fetch, texts), partial(_LineComparer, similarity))
+        by_runs = run_buckets(forms.select("node", "text"), similarity)
+        linked = link_buckets(items, _fetch, partial(LineComparer, similarity), by_runs)
         linked = broadcast_if_small(linked)
         alone = forms.join(linked, "node", "left_anti").select("first")
         leaders = forms.join(linked, "node").groupBy("component").agg(F.min("first")).drop("component")
@@ -180,38 +190,77 @@ def _occurrences(chunk: pa.RecordBatch) -> dict:
         "line_no": np.arange(len(owners)) - lines.offsets.to_numpy()[owners],
         "digest": digests(forms),
         "blocks": Ragged.of_sizes(blocks[is_own], is_own.sum(axis=1)).to_binary(),
+        "text": forms,
     }
 
 
-def _fetch(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The SimHash and normal form of the wanted lines, which are cut out of their documents again."""
+def _fetch(wanted: DataFrame) -> DataFrame:
+    """The SimHash and normal form of the wanted lines."""
 
     def load(chunk: pa.RecordBatch) -> dict:
-        forms, blocks = describe_lines(chunk["text"])
-        return {"payload": [simhash.tobytes() + form for simhash, form in zip(blocks, as_bytes(forms))]}
+        _, blocks = describe_lines(chunk["text"])
+        return {"payload": [simhash.tobytes() + form for simhash, form in zip(blocks, as_bytes(chunk["text"]))]}
 
-    def cut_out(lines: Column) -> Column:
-        return F.transform("places", lambda at: F.struct(at["node"].alias("node"), lines[at["line_no"]].alias("text")))
+    return map_texts(wanted.select("node", "text"), load, "node bigint, payload binary")
 
-    places = wanted.select("node", "first.*").groupBy(*IDENTITY)
-    places = materialize(places.agg(F.collect_list(F.struct("node", "line_no")).alias("places")))
-    found = join_documents(texts, places).select(F.inline(bind(F.split("text", "\n"), cut_out)))
-    return map_texts(found.dropDuplicates(["node"]), load, "node bigint, payload binary")
 
+class LineComparer:
+    """Judges the pairs of a group of lines by edit distance alone. The SimHash only decides which to try first."""
 
-class _LineComparer:
     def __init__(self, similarity: float, payloads: Sequence[bytes]):
         width = 8 * N_BLOCKS
         self._similarity = similarity
         self._blocks = np.frombuffer(b"".join(p[:width] for p in payloads), np.uint64).reshape(len(payloads), -1)
         self._forms = [payload[width:].decode() for payload in payloads]
+        self._lengths = np.array(list(map(len, self._forms)))
+        self._limits = ((1 - similarity) * self._lengths + 1e-9).astype(int)
+        self._waiting, self._verdicts = np.empty(0, int), {}
 
     def shortlist(self, item: int, others: np.ndarray) -> np.ndarray:
-        differing = np.bitwise_count(self._blocks[others] ^ self._blocks[item])
-        distances = differing.sum(axis=1)
-        near = (differing.min(axis=1) == 0) & (distances <= MAX_BIT_DISTANCE)
-        return others[near][distances[near].argsort()]
+        self._waiting, self._verdicts = self._within_bounds(item, others), {}
+        return self._waiting
 
     def confirm(self, item: int, other: int) -> bool:
-        first, second = self._forms[item], self._forms[other]
-        return within_distance(first, second, int(round((1 - self._similarity) * max(len(first), len(second)), 9)))
+        """After one mere look-alike more are likely, so the whole shortlist is then aligned at once."""
+        if (item, other) in self._verdicts:
+            return self._verdicts[item, other]
+        if within_distance(self._forms[item], self._forms[other], int(self._limit(item, other))):
+            return True
+        rest = self._waiting[self._waiting != other]
+        are_near = edit_distances(self._forms[item], [self._forms[n] for n in rest]) <= self._limit(item, rest)
+        self._verdicts = {(item, n): is_near for n, is_near in zip(rest.tolist(), are_near.tolist())}
+        return False
+
+    def _within_bounds(self, item: int, others: np.ndarray) -> np.ndarray:
+        others = others[np.abs(self._lengths[others] - self._lengths[item]) <= self._limit(item, others)]
+        if len(others) < 2:
+            return others
+        distances = np.bitwise_count(self._blocks[others] ^ self._blocks[item]).sum(axis=1)
+        others = others[distances.argsort()]
+        if distances.max() <= MAX_BIT_DISTANCE:
+            return others
+        pieces, absent = self._piece_bits
+        others = others[np.bitwise_count(pieces[item] & absent[others]).sum(axis=1) <= self._limit(item, others)]
+        return others[np.bitwise_count(pieces[others] & absent[item]).sum(axis=1) <= self._limit(item, others)]
+
+    def _limit(self, item: int, others: np.ndarray | int) -> np.ndarray:
+        return np.maximum(self._limits[others], self._limits[item])
+
+    @cached_property
+    def _piece_bits(self) -> tuple[np.ndarray, np.ndarray]:
+        """Bits for each line's disjoint pieces in their zones, and for the pieces that it lacks in reach of a zone.
+
+        Each piece of one line that another lacks takes an edit.
+        """
+        runs = hash_windows(pa.array(self._forms, pa.string()), _PIECE_CHARS)
+        rows, n_bits = runs.row_numbers(), 64 * (int(self._lengths.mean()) // 2 + 1)
+        starts, lengths = np.arange(len(rows)) - runs.offsets[rows], self._lengths[rows]
+        slots = rows * (n_bits // 8) + (runs.values >> np.uint64(32)).astype(int) % (n_bits // 8)
+        zones, reach = 8 * starts / lengths, 8 * (1 - self._similarity) + 1e-9
+        low, high = np.clip([zones - reach, zones + reach], 0, 7).astype(int)
+
+        pieces, present = np.zeros((2, len(runs) * n_bits // 8), np.uint8)
+        is_piece = starts % _PIECE_CHARS == 0
+        np.bitwise_or.at(pieces, slots[is_piece], (1 << zones[is_piece].astype(int)).astype(np.uint8))
+        np.bitwise_or.at(present, slots, ((2 << high) - (1 << low)).astype(np.uint8))
+        return pieces.view(np.uint64).reshape(len(runs), -1), ~present.view(np.uint64).reshape(len(runs), -1)

@@ -45,13 +45,22 @@ def link_buckets(
     items: DataFrame,
     fetch: Callable[[DataFrame], DataFrame],
     comparer: Callable[[Sequence[bytes]], Comparer],
+    more_members: DataFrame | None = None,
 ) -> DataFrame:
     """A stored table of ``node`` and ``component`` for every item that is linked to another.
 
     ``items`` is a stored table with a unique ``node`` and an array of ``buckets``. ``fetch`` gets its rows for the
     items that share a bucket, and returns ``node`` and the binary ``payload`` from which they are compared.
+
+    ``more_members`` is a stored table of ``node`` and ``bucket`` that puts items in many further buckets. A family then
+    fills many that are nearly equal, so those with the same pivot are merged.
     """
-    shared, n_shared = materialize_counted(_shared_buckets(items))
+    if more_members is None:
+        shared = _shared_buckets(items)
+    else:
+        listed = items.select("node", "buckets").union(more_members.select("node", F.array("bucket")))
+        shared = _shared_buckets(listed).withColumn("bucket", F.col("pivot")).distinct()
+    shared, n_shared = materialize_counted(shared)
     if not n_shared:
         return shared.select("node", F.col("node").alias("component"))
     followers = materialize(shared.groupBy("node").agg(F.min("pivot").alias("pivot")))

@@ -1,5 +1,6 @@
 """Line deduplication against a comparison of all pairs of lines."""
 
+import random
 import re
 
 import numpy as np
@@ -9,8 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import edit_distance
-from millrace.llm.edit_distance import within_distance
-from millrace.llm.fuzzy_lines import MAX_BIT_DISTANCE, dedup_lines, describe_lines, remove_repeated_lines
+from millrace.llm.edit_distance import edit_distances, within_distance
+from millrace.llm.fuzzy_lines import MAX_BIT_DISTANCE, LineComparer, dedup_lines, describe_lines, remove_repeated_lines
 from tests.llm.corpora import ODD_ROWS, brute_components, documents, edited, in_order, prose, tuples
 
 
@@ -23,6 +24,21 @@ def levenshtein(first, second):
     return row[-1]
 
 
+def are_alike(first, second):
+    limit = 15 * max(len(first), len(second)) // 100
+    return abs(len(first) - len(second)) <= limit and levenshtein(first, second) <= limit
+
+
+def mistyped(line, seed, kinds=("replace", "insert", "delete")):
+    """Made-up typing errors in 15% of the characters."""
+    draws, letters = random.Random(str(seed)), list(line)
+    inside_words = [place for place in range(1, len(line)) if " " not in line[place - 1 : place + 1]]
+    for place in draws.sample(inside_words, 15 * len(line) // 100):
+        wrong = draws.choice("qwxyzjh")
+        letters[place] = {"replace": wrong, "insert": line[place] + wrong, "delete": ""}[draws.choice(kinds)]
+    return "".join(letters)
+
+
 def normal_form(line):
     return " ".join(re.findall("[0a-z\x80-\U0010ffff]+", re.sub("[0-9]", "0", line.lower())))
 
@@ -34,6 +50,12 @@ def test_edit_distance_is_exact(first, second):
     assert within_distance(first, second, distance) and not within_distance(first, second, distance - 1)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*"ab é", "ab" * 17]), max_size=8).map("".join), min_size=1, max_size=6))
+def test_aligning_many_lines_at_once_is_exact(lines):
+    assert edit_distances(lines[0], lines).tolist() == [levenshtein(lines[0], line) for line in lines]
+
+
 @pytest.mark.parametrize("cuts", [(20, 24, 90), (0, 60, 61), (100, 150, 200)], ids=str)
 def test_edit_distance_is_exact_for_long_lines_with_moved_words(cuts):
     words, (start, middle, end) = prose(cuts, 200).split(), cuts
@@ -76,14 +98,11 @@ def test_kept_lines_match_all_pairs(spark, any_limits):
 
     places = [(n, line) for n in range(60) for line in lines_of(n)]
     forms = [normal_form(line) for _, line in places]
-    spelt, blocks = describe_lines(pa.array([line for _, line in places]))
+    spelt, _ = describe_lines(pa.array([line for _, line in places]))
     assert spelt.to_pylist() == forms
 
     def are_linked(a, b):
-        bits = np.bitwise_count(blocks[a] ^ blocks[b])
-        if not blocks[a].any() or bits.min() or bits.sum() > MAX_BIT_DISTANCE:
-            return forms[a] == forms[b] != ""
-        return 100 * levenshtein(forms[a], forms[b]) <= 15 * max(len(forms[a]), len(forms[b]))
+        return forms[a] != "" and are_alike(forms[a], forms[b])
 
     labels = brute_components(len(places), are_linked)
     assert sum(label != place and forms[label] != forms[place] for place, label in enumerate(labels)) > 20
@@ -92,6 +111,36 @@ def test_kept_lines_match_all_pairs(spark, any_limits):
     assert tuples(result) == in_order((n, "\n".join(own), 5, 5 - len(own)) for n, own in enumerate(kept))
 
 
+def test_recall_at_the_threshold_does_not_fall_with_length(spark):
+    lines = {(n_words, n): prose((n_words, n), n_words) for n_words in (4, 10, 40, 100, 1000) for n in range(100)}
+    copies = {key: mistyped(line, key) for key, line in lines.items() if key[1] % 2}
+    copies |= {key: edited(line, key, key[0] // 10) for key, line in lines.items() if key not in copies}
+    keys = [key for key in lines if key[0] > 40 or are_alike(lines[key], copies[key])]
+    docs = documents(spark, [(number, f"{lines[key]}\n{copies[key]}") for number, key in enumerate(keys)])
+    missed = [keys[number] for number, n_removed in tuples(dedup_lines(docs), "doc_id", "n_removed") if not n_removed]
+    assert len(keys) > 450 and len(missed) <= 5 and all(n % 2 for _, n in missed)
+
+
+def test_lines_with_few_long_words_are_matched_too(spark):
+    unspaced = "".join(map(chr, random.Random(0).sample(range(0x4E00, 0x9000), 60)))
+    lines = ["read more here", "it is up to us to do it", unspaced, "buy now " * 200 + "today"]
+    docs = documents(spark, [(n, f"{line}\n{line[:6]}q{line[7:]}") for n, line in enumerate(lines)])
+    assert tuples(dedup_lines(docs), "doc_id", "text") == list(enumerate(lines))
+
+
+@pytest.mark.parametrize("n_words", [3, 12, 60])
+def test_the_lower_bounds_lose_no_match(n_words):
+    line = prose("shortlisted", n_words)
+    cut = 15 * len(line) // 100
+    alike = [mistyped(line, n, [kind]) for n in range(20) for kind in ("replace", "insert", "delete")]
+    alike += [line[cut:], line[:-cut], "q" * cut + line, line[cut // 2 :] + "q" * (cut // 2)]
+    forms = [line, *alike, line[::-1]]
+    payloads = [blocks.tobytes() + form.encode() for blocks, form in zip(describe_lines(pa.array(forms))[1], forms)]
+    comparer = LineComparer(0.85, payloads)
+    linked = [other for other in comparer.shortlist(0, np.arange(1, len(forms))) if comparer.confirm(0, other)]
+    assert sorted(linked) == list(range(1, len(forms) - 1))
+
+
 def test_odd_rows_stay_whole_and_an_emptied_copy_goes(spark):
     copy, stutter = (9, "WORD!\n\n"), (10, "once more\nOnce, more")
     result = remove_repeated_lines(documents(spark, [*ODD_ROWS, copy, stutter]))
