@@ -42,9 +42,10 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Even out the sources' shares by thinning the large ones; a null source is one of them.
 
-    Copies were only just removed, so no source is repeated.
+    Copies were only just removed, so no source is repeated. Evening out stops where it would cost more than a fifth of
+    the tokens, and the share that is kept is logged.
     """
-    return mix_sources(spread(docs), Recipe(max_epochs=1)).select("row.*")
+    return mix_sources(spread(docs), Recipe(max_epochs=1, min_share=0.8)).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def mix_by_temperature(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
+def mix_by_temperature(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe(min_share=1)) -> DataFrame:
     """List the copies of documents that make up a mixture of the corpus's own size with more even source shares."""
     drawn = mix_sources(read_documents(spark, data_dir).select("doc_id", "text", "source"), recipe)
     return drawn.select("row.doc_id", "row.source", "weight", "epoch", "block", "n_tokens")

@@ -4,6 +4,7 @@ An exponent of 1 keeps the natural shares and 0 makes them equal. The exponent i
 sources' sizes, and everything else is built-in expressions. The texts themselves are never shuffled.
 """
 
+import logging
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from millrace.operators.ordering import running_sums
 from millrace.settings import TEXT_SEED
 from millrace.sources.storage import materialize, materialize_counted
 
+_LOG = logging.getLogger(__name__)
+
 # Sources of n different sizes hold at least n * n / 2 tokens, and real ones far more.
 _MAX_DISTINCT_SIZES = 2_000_000
 
@@ -33,6 +36,7 @@ class Recipe:
     ``block_tokens``    the mean size of the blocks that are permuted
     ``tail_share``      the share of the tokens, in the smallest sources, that may not hold back the rest. These sources
                         stop at ``max_epochs``, and the weight that they cannot fill goes to the others.
+    ``min_share``       the least default budget, as a share of the corpus's tokens; it overrules the entropy
     """
 
     target_entropy: float | None = None
@@ -41,10 +45,13 @@ class Recipe:
     block_tokens: int = 2**18
     seed: int = TEXT_SEED
     tail_share: float = 0.01
+    min_share: float = 0.0
 
     def __post_init__(self):
         if self.max_epochs <= 0 or (self.budget is not None and self.budget <= 0) or not 0 <= self.tail_share < 1:
             raise ValueError("max_epochs and the budget must be positive, and tail_share from 0 to below 1")
+        if not 0 <= self.min_share <= min(1, self.max_epochs):
+            raise ValueError("min_share must be from 0 to 1, and at most max_epochs")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | None = None) -> DataFrame:
@@ -76,8 +83,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe = Recipe(), tokens: Column | Non
 def solve_exponent(sizes: Mapping[int, int], recipe: Recipe) -> tuple[float, float]:
     """The exponent and the budget, from the number of sources of each positive size.
 
-    The exponent is the largest that reaches the target entropy, raised until a given budget is within the limit on
-    repetition. A budget that even the natural shares cannot meet is refused.
+    The exponent is the largest that reaches the target entropy, raised until a given budget or ``min_share`` is within
+    the limit on repetition. A budget that even the natural shares cannot meet is refused.
     """
     total = sum(size * count for size, count in sizes.items())
     if recipe.budget is not None and recipe.budget > recipe.max_epochs * total:
@@ -97,9 +104,10 @@ def solve_exponent(sizes: Mapping[int, int], recipe: Recipe) -> tuple[float, flo
 
     target = 0.25 * entropy(1) + 0.75 * entropy(0) if recipe.target_entropy is None else recipe.target_entropy
     exponent = _bisect(lambda value: entropy(value) < target)
-    if recipe.budget is None:
+    if recipe.budget is None and largest_budget(exponent) >= recipe.min_share * total:
         return exponent, min(total, largest_budget(exponent))
-    return max(exponent, _bisect(lambda value: largest_budget(value) >= recipe.budget)), recipe.budget
+    budget = recipe.budget or recipe.min_share * total
+    return max(exponent, _bisect(lambda value: largest_budget(value) >= budget)), budget
 
 
 def _quota_scale(sizes: Mapping[int, int], exponent: float, budget: float, max_epochs: float) -> float:
@@ -126,8 +134,11 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """For each source: ``n_rows``, ``weight``, ``n_blocks``, its whole ``n_epochs`` and the tokens left as ``rest``."""
     sources = materialize(sizes.groupBy("source").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("size")))
     counted = sources.where("size > 0").groupBy("size").count()
-    histogram = dict(sorted(collect_bounded(counted, "sizes of sources", _MAX_DISTINCT_SIZES))) or {1: 1}
+    histogram = dict(sorted(collect_bounded(counted, "sizes of sources", _MAX_DISTINCT_SIZES)))
+    total, histogram = sum(size * count for size, count in histogram.items()), histogram or {1: 1}
     exponent, budget = solve_exponent(histogram, recipe)
+    if total:
+        _LOG.info("The mixture draws %.1f%% of %d tokens, at exponent %.3f", 100 * budget / total, total, exponent)
 
     size = F.col("size")
     tempered = F.pow(size, exponent) * _quota_scale(histogram, exponent, budget, recipe.max_epochs)
