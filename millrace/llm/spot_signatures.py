@@ -33,6 +33,9 @@ ANCHORS = frozenset(
 )
 CHAIN_WORDS = 3
 
+# A text with more words than this for each anchor gets further anchors.
+SPARSE_WORDS = 32
+
 # The text that is sampled to tell common signatures from rare ones. It affects only speed.
 _SAMPLE_BYTES = 64 * 2**20
 _MIN_RECURRENCES = 4
@@ -49,6 +52,9 @@ def fingerprint_documents(
     ``compared_with`` names more text columns, such as other versions of a page. Each adds its ``<name>_fingerprint``
     and its likeness to the text as ``near_<name>``.
 
+    Lists, code and other languages have few anchors. Below one in ``SPARSE_WORDS`` words, words chosen by hash are
+    anchors too, throughout the text. Their share grows as anchors get rarer, up to every word if there is none.
+
     Equal texts have equal fingerprints, and case and ASCII punctuation are ignored. The start of a text is an anchor
     too, so only a text without words, or null, has the empty fingerprint. Texts of any length are used whole. Rows are
     taken one by one, so null ids and repeated rows stay as they are and an empty table gives an empty result. Columns
@@ -103,7 +109,11 @@ def signatures(texts: pa.Array) -> Ragged:
     hashes = words.lookup(hash_strings(words.vocabulary))
     is_content = ~words.lookup(words.among(STOP_WORDS)).values
     is_anchor = words.lookup(words.among(ANCHORS)).values
-    is_anchor[hashes.offsets[:-1][hashes.sizes > 0]] = True
+    openings = hashes.offsets[:-1][hashes.sizes > 0]
+    is_anchor[openings] = False
+    shortfall = 1 - SPARSE_WORDS * hashes.with_values(is_anchor).sums() / np.maximum(hashes.sizes, 1)
+    is_anchor |= hashes.values >> np.uint64(32) < np.repeat(shortfall * 2**32, hashes.sizes)
+    is_anchor[openings] = True
 
     content, anchors = hashes.where(is_content), hashes.where(is_anchor)
     starts, limits = np.cumsum(is_content)[is_anchor], np.repeat(content.offsets[1:], anchors.sizes)

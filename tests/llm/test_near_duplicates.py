@@ -113,6 +113,15 @@ def test_a_signature_never_reaches_into_the_next_text():
     assert list(map(len, together)) == [len(spots(text)) for text in texts]
 
 
+@pytest.mark.parametrize("opening", ["parts list for spring sale", "the parts list spring sale", "here is parts list"])
+def test_a_text_with_few_anchors_is_fingerprinted_to_its_end(opening):
+    own, other = ([word for word in prose(seed, 300).split() if word not in STOP_WORDS] for seed in "ab")
+    texts = [" ".join([opening, *words]) for words in (own, own[:3] + other, [*own[:-5], "changed", *own[-4:]])]
+    first, different, near = (set(row.tolist()) for row in signatures(pa.array(texts)))
+    assert len(first & different) / len(first | different) < 0.05
+    assert 0.9 < len(first & near) / len(first | near) < 1
+
+
 def test_likeness_is_the_jaccard_similarity_of_the_spots(spark):
     text = prose("page", 300)
     near = edited(text, 0, 20)
