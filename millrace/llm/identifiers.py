@@ -1,7 +1,7 @@
 """Find, in one text, the personal data that has a checkable form, and the other strings that could be identifiers."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -14,9 +14,11 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
-# Letters and digits, which single marks may join. It is a candidate if it is long enough and has a digit or an @.
+# Letters and digits, which single marks may join. It is a candidate if it is long enough and has a digit or an @, or
+# joins names by a dot or an underscore. Shorter ones with digits count together if single spaces part them.
 _TOKEN = re.compile(r"[+@]?\w++(?:[-./@:]\w++)*+")
-_MARK = re.compile(r"[0-9@]")
+_MARK = re.compile(r"[0-9@]|[^\W_]{2}[._][^\W_]|[^\W_][._][^\W_]{2}")
+_DIGIT = re.compile(r"[0-9]")
 _MIN_CANDIDATE_CHARS = 6
 
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
@@ -39,14 +41,33 @@ def checked_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: span.start)
 
 
-def candidate_spans(text: str, checked: list[Span]) -> Iterator[Span]:
-    """The strings that look like an identifier of some kind and touch no checked span."""
+def candidate_spans(text: str, checked: list[Span], known: re.Pattern | None = None) -> Iterator[Span]:
+    """The ``known`` values, then the strings that look like an identifier. None touches another or a checked span."""
     taken = bytearray(len(text))
     for span in checked:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
+    for start, end in map(re.Match.span, known.finditer(text) if known else ()):
+        if taken.find(1, start, end) < 0:
+            taken[start:end] = b"\1" * (end - start)
+            yield Span(CANDIDATE, start, end)
+
+    groups = []
     for match in _TOKEN.finditer(text):
-        if len(match[0]) >= _MIN_CANDIDATE_CHARS and _MARK.search(match[0]) and taken.find(1, *match.span()) < 0:
-            yield Span(CANDIDATE, *match.span())
+        if match[0].isalpha() or not _MARK.search(match[0]) or taken.find(1, *match.span()) >= 0:
+            continue
+        start, end = match.span()
+        if end - start >= _MIN_CANDIDATE_CHARS:
+            yield Span(CANDIDATE, start, end)
+        elif _DIGIT.search(match[0]):
+            continues = groups and groups[-1].end == start - 1 and text[start - 1] == " "
+            groups.append(Span(CANDIDATE, groups.pop().start if continues else start, end))
+    yield from (span for span in groups if span.end - span.start >= _MIN_CANDIDATE_CHARS)
+
+
+def any_of(values: Iterable[str]) -> re.Pattern | None:
+    """A pattern for the values where they are not part of a longer word, the longest first. None if there are none."""
+    choices = "|".join(map(re.escape, sorted(filter(str.strip, values), key=len, reverse=True)))
+    return re.compile(rf"(?<!\w)(?:{choices})(?!\w)") if choices else None
 
 
 def context_patterns(text: str, span: Span) -> list[str]:

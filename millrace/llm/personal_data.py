@@ -6,20 +6,25 @@ around it. Spark scores that graph back and forth, so that patterns reveal ident
 turn new patterns.
 """
 
+import re
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import IDENTITY, join_documents, scratch_space, texts_of
-from millrace.llm.identifiers import CANDIDATE, KINDS, candidate_spans, checked_spans, context_patterns
+from millrace.llm.identifiers import CANDIDATE, KINDS, any_of, candidate_spans, checked_spans, context_patterns
 from millrace.llm.tasks import map_texts
 from millrace.operators.joins import join_summary
 from millrace.sources.storage import materialize, materialize_counted
 
 _MENTION = {"kind": "string", "start": "int", "end": "int", "value": "string", "patterns": "array<string>"}
 
+# Seeds of this form are candidates anyway, so a join finds them however many there are.
+_JOINED_SEED = r"\A(?=.{6})(?=.*[0-9@])[+@]?\w++(?:[-./@:]\w++)*+\z"
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -39,16 +44,20 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
 
     Spans count code points and are ordered by start, then as in ``KINDS``. Checked spans always stay. Discovered ones
     have the kind ``identifier``, overlap no other, and are marked wherever their value occurs. ``seeds`` may list more
-    known identifiers in a column ``value``.
+    known identifiers in a column ``value``, of any form. Patterns discover values of six characters or more: tokens
+    with a digit or an @, groups of digits, and names joined by a dot or an underscore. A plain word must be a seed.
+    Seeds that are not tokens with a digit or an @ are sent to every task, and each adds to the time of the search.
 
     Texts are searched whole, in linear time. A null text becomes an empty one. Null ids and repeated rows get their
     spans like any other, and repeats do not add to a confidence. An empty table gives an empty result, and other
     columns are ignored.
     """
     texts = texts_of(docs)
+    searched = [] if seeds is None else seeds.select("value").where(~F.col("value").rlike(_JOINED_SEED)).collect()
+    known = any_of(str(row["value"]) for row in searched)
     with scratch_space(docs.sparkSession) as keep:
         schema = ", ".join(["doc_id bigint, text_hash bigint", *map(" ".join, _MENTION.items())])
-        mentions = materialize(map_texts(texts.where(F.col("text").rlike("[0-9@]")), _mentions, schema))
+        mentions = materialize(map_texts(texts, partial(_mentions, known), schema))
         is_candidate = F.col("kind") == CANDIDATE
         accepted = score_values(mentions, seeds, settings).where("confidence > 0").select("value", "n_rows")
         discovered = join_summary(mentions.where(is_candidate), accepted, ["value"]).drop("n_rows")
@@ -123,11 +132,11 @@ def _spans(flat: Column) -> Column:
     return F.transform(places, span)
 
 
-def _mentions(chunk: pa.RecordBatch) -> dict:
+def _mentions(known: re.Pattern | None, chunk: pa.RecordBatch) -> dict:
     owners, mentions = [], []
     for row, text in enumerate(chunk["text"].to_pylist()):
         checked = checked_spans(text)
-        for span in [*checked, *candidate_spans(text, checked)]:
+        for span in [*checked, *candidate_spans(text, checked, known)]:
             owners.append(row)
             mentions.append((*span, text[span.start : span.end], context_patterns(text, span)))
     identity = {key: chunk[key].take(pa.array(owners, pa.int64())) for key in IDENTITY}

@@ -68,6 +68,15 @@ def test_given_seeds_teach_a_new_kind_but_repeats_prove_nothing(spark):
     }
 
 
+def test_digit_groups_joined_names_and_seeds_of_any_form_are_marked(spark):
+    # These names and numbers are made up for the test.
+    values, known = ["555 010 0199", "XX00 1234 5678 90", "jane.doe", "jane_doe"], ["Jo Bloggs", "zed"]
+    texts = [f"Please reach me at {value}" for value in [*values, *(f"p{n}@example.com" for n in range(30)), "home"]]
+    texts += ["Ask Jo Bloggs or zed, who dozed", "Sizes 10 12 14 are in notes.txt"]
+    seeds = literal_table(spark, [(value,) for value in known], "value string")
+    assert discovered(find_personal_data(documents(spark, list(enumerate(texts))), seeds)) == {*values, *known}
+
+
 def test_odd_rows_are_redacted_one_by_one(spark):
     private = [(None, "🙂 ann@example.org!"), (30, f"pay {CARD} or 1.2.3.4@example.com"), (30, "+1 (555) 010-0199")] * 2
     masked = [(None, "🙂 <email>!"), (30, "pay <card> or <email>"), (30, "<phone>")] * 2
