@@ -1,151 +1,93 @@
 """Remove lines that repeat across a corpus, exactly or with small edits.
 
-A line's normal form is its lower-case words, without ASCII punctuation and with every digit as 0. Its SimHash
-(Charikar, 2002) has blocks of 64 bits, and lines that agree on a block are candidates. The projections are sparse, in
-that each block hears only a share of the words. The shares are laid out so that, by the pigeonhole principle, any one
-replaced word leaves a block untouched, and several edits usually do. Blocks this wide do not collide by chance in a
-corpus of any size.
-
-The similarity allows a long line far more edits than those blocks withstand. So lines are also candidates if they share
-a run of characters at about the same place, as :mod:`millrace.llm.character_runs` finds them.
+A line's normal form is its lower-case words, without ASCII punctuation. Equal forms collapse in one aggregation. The
+distinct ones are joined on the blocks of their SimHash, and candidates within its Hamming bound are judged by edit
+distance. Only digests and signatures are shuffled up to there; the text is fetched once, for the candidates alone.
+
+One edit spoils most of a very short line's SimHash. Such a line is therefore also keyed by its form less any one
+character, which finds every single edit and keeps buckets small in a corpus of any size.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import cached_property, partial
-from typing import NamedTuple
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.character_runs import hash_windows, run_buckets
-from millrace.llm.corpus import IDENTITY, document_order, join_documents, scratch_space, texts_of, whole_rows
+from millrace.llm.corpus import IDENTITY, WORD, document_order, join_documents, scratch_space, texts_of, whole_rows
 from millrace.llm.edit_distance import edit_distances, within_distance
 from millrace.llm.linking import link_buckets
-from millrace.llm.ragged import Ragged, scramble
+from millrace.llm.ragged import Ragged
+from millrace.llm.simhash import SimHash, hamming_distances
 from millrace.llm.tasks import map_texts
 from millrace.llm.words import as_bytes, digests, plain_text
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import broadcast_if_small, join_null_safe
 from millrace.sources.storage import materialize
 
-
-class _Deal(NamedTuple):
-    """Words are dealt into classes by a hash, and each block hears some classes of the lines that are short enough."""
-
-    n_classes: int
-    blocks: list[list[int]]
-    max_words: float = math.inf
-
-
-# A replaced word touches two classes at most: that of the old word and that of the new.
-_DEALS = (
-    _Deal(1, [[0]]),
-    _Deal(3, [[0], [1], [2]]),
-    # A third of a short line is too little. These blocks leave out the lines of the Fano plane, which cover all pairs.
-    _Deal(7, [[(first + step) % 7 for step in (2, 4, 5, 6)] for first in range(7)], max_words=16),
-    # Ever sparser blocks suit long lines with many edits.
-    *(_Deal(n_classes, [[0]]) for n_classes in (3, 4, 6, 12)),
-)
-N_BLOCKS = sum(len(deal.blocks) for deal in _DEALS)
-
-# Candidates that differ in more bits than this are seldom alike, so it pays to bound their distance from below first.
-MAX_BIT_DISTANCE = 20 * N_BLOCKS
-_PIECE_CHARS = 3
-
-# Short words are mostly function words and go unheard. A block of too few words would let unrelated lines agree.
-_MIN_WORD_BYTES = 4
-_MIN_BLOCK_WORDS = 3
+SIMILARITY = 0.85
+SHORT_CHARS = 24
 
 _CONTENT = r"[0-9A-Za-z\P{ASCII}]"
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY, simhash: SimHash = SimHash()) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without the repeated lines, ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. Two are linked if their normal forms are equal, or if they are candidates whose edit
-    distance is at most ``1 - similarity`` of the longer form. Each connected group keeps its first occurrence, by
-    id (nulls last), a hash of the text, and line number. Lines without a letter or digit always stay.
+    distance is at most ``1 - similarity`` of the longer form. Digits count like letters, so rows of different figures
+    stay. Each connected group keeps its first occurrence, by id (nulls last), a hash of the text, and line number.
+    Lines without a letter or digit always stay.
 
-    Candidates are chosen by hashes, so a pair can be missed. At any length that is very rare if whole words were
-    edited. If single characters use up the whole distance, it happens to a few pairs in a hundred, and to far more if
-    those edits are evenly spaced.
+    Candidates are chosen by hashes, so a pair of unequal lines can be missed. That is rare if a few words differ, and
+    likely if typing errors touch more than one character in twenty. A ``simhash`` with more blocks misses less.
 
-    Lines and texts of any length are used whole. A null text stays null and has one empty line. Rows that repeat both
-    id and text count as one document and get equal results. An empty table gives an empty result, and other columns
-    are ignored.
+    Lines and texts of any length are used whole; two long lines that are close to the threshold take quadratic time to
+    align. A null text stays null and has one empty line. Rows that repeat both id and text count as one document and
+    get equal results. An empty table gives an empty result, and other columns are ignored.
     """
-    return _rewrite(docs.select("doc_id", "text"), similarity).select("row.doc_id", "text", "n_lines", "n_removed")
+    rewritten = _rewrite(docs.select("doc_id", "text"), similarity, simhash)
+    return rewritten.select("row.doc_id", "text", "n_lines", "n_removed")
+
 
+def remove_repeated_lines(
+    docs: DataFrame, similarity: float = SIMILARITY, simhash: SimHash = SimHash(), min_words: int = 1
+) -> DataFrame:
+    """The rows with the text of :func:`dedup_lines` and all other columns.
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
-    """The rows with the text of :func:`dedup_lines` and all other columns; those that lost all content go."""
-    survivors = _rewrite(docs, similarity).where((F.col("n_removed") == 0) | F.col("text").rlike(_CONTENT))
+    A row that lost lines goes if it is left without content, or with fewer than ``min_words`` words.
+    """
+    remains = F.col("text").rlike(_CONTENT) & F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{min_words}}}")
+    survivors = _rewrite(docs, similarity, simhash).where((F.col("n_removed") == 0) | remains)
     return survivors.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def describe_lines(lines: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The normal form and the SimHash of each line.
+def normal_forms(lines: pa.Array) -> pa.Array:
+    """Each line's lower-case words without ASCII punctuation, joined by single spaces."""
+    data = Ragged.of_bytes(pc.ascii_trim_whitespace(plain_text(lines, fold_digits=False)))
+    is_space = data.values == ord(" ")
+    surplus = np.flatnonzero(is_space[:-1] & is_space[1:])
+    return Ragged(np.delete(data.values, surplus), data.offsets - surplus.searchsorted(data.offsets)).to_strings()
 
-    A block that hears too few words repeats the first block, which hears all. If those are too few as well, the
-    SimHash is 0 and only its runs of characters can make the line a candidate.
-    """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(plain_text(lines)))
-    blocks = np.zeros((len(lines), N_BLOCKS), np.uint64)
-    for block, heard in enumerate(_heard_by_blocks(_long_words(words))):
-        bits = _majority_bits(heard.with_values(scramble(heard.values + np.uint64(block))))
-        blocks[:, block] = np.where(heard.sizes >= _MIN_BLOCK_WORDS, bits, blocks[:, 0])
-    return pc.binary_join(words, " "), blocks
-
-
-def _heard_by_blocks(words: Ragged) -> Iterator[Ragged]:
-    """The word hashes that each block hears. Every deal goes by a byte of its own."""
-    for byte, deal in enumerate(_DEALS):
-        is_short = words.sizes <= deal.max_words
-        dealt = words if is_short.all() else words.where(np.repeat(is_short, words.sizes))
-        draws, class_of_draw = dealt.values.view(np.uint8)[byte::8], np.arange(256) % deal.n_classes
-        for classes in deal.blocks:
-            yield dealt.where(np.isin(class_of_draw, classes).take(draws))
-
-
-def _long_words(words: pa.ListArray) -> Ragged:
-    """The distinct hashes of each line's long words, taken from their lengths and their first and last eight bytes."""
-    letters = Ragged.of_bytes(words.values)
-    chosen = Ragged(np.arange(len(letters)), words.offsets.to_numpy()).where(letters.sizes >= _MIN_WORD_BYTES)
-    starts, sizes = letters.offsets[chosen.values], letters.sizes[chosen.values]
-    eight_from = np.ndarray(len(letters.values), "<u8", np.append(letters.values, np.zeros(8, np.uint8)), strides=1)
-    spare_bits = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
-    head, tail = eight_from[starts] << spare_bits, eight_from[starts + np.maximum(sizes - 8, 0)] << spare_bits
-    hashes = scramble(scramble(head + sizes.astype(np.uint64)) ^ tail) >> np.uint64(32)
-
-    by_line = np.sort(chosen.row_numbers().astype(np.uint64) << np.uint64(32) | hashes)
-    distinct = chosen.with_values(by_line).where(np.diff(by_line, prepend=~by_line[:1]) != 0)
-    return distinct.with_values(scramble(distinct.values << np.uint64(32)))
-
-
-def _majority_bits(hashes: Ragged) -> np.ndarray:
-    """For each row, the bits that most of its hashes have set.
-
-    Eight bits are counted at once in the bytes of one integer, each starting so high that a majority sets its top bit.
-    The few rows that would overflow a byte are counted singly.
-    """
-    low_bits, sizes = np.uint64(0x0101010101010101), hashes.sizes
-    head_start = (127 - sizes // 2).astype(np.uint64) * low_bits
-    padded, majority = np.append(hashes.values, np.uint64(0)), np.zeros(len(hashes), np.uint64)
-    for bit in np.arange(8, dtype=np.uint64):
-        votes = np.add.reduceat(padded >> bit & low_bits, hashes.offsets[:-1]) + head_start
-        majority |= (votes >> np.uint64(7) & low_bits) << bit
-    for row in np.flatnonzero(sizes > 255):
-        bits = np.unpackbits(padded[hashes.offsets[row] : hashes.offsets[row + 1]].view(np.uint8)).reshape(-1, 64)
-        majority[row] = np.packbits(bits.sum(axis=0) > sizes[row] // 2).view(np.uint64)[0]
-    return majority * (sizes > 0)
-
-
-def _rewrite(docs: DataFrame, similarity: float) -> DataFrame:
+
+def bucket_keys(forms: pa.Array, simhash: SimHash) -> Ragged:
+    """The keys under which each form meets its candidates. A block meets only those at the same place."""
+    lengths = pc.utf8_length(forms).to_numpy()
+    blocks = simhash.of(forms.filter(lengths > 0)) + np.arange(simhash.n_blocks, dtype=np.uint64)
+    short, sizes = np.flatnonzero((lengths > 0) & (lengths <= SHORT_CHARS)), simhash.n_blocks * (lengths > 0)
+    variants = [{form[:n] + form[n + 1 :] for n in range(len(form) + 1)} for form in forms.take(short).to_pylist()]
+    hashes = np.array([xxhash.xxh3_64_intdigest(one.encode()) for own in variants for one in own], np.uint64)
+    owners = np.repeat(short, np.array(list(map(len, variants)), int))
+    keys = np.insert(blocks.ravel(), np.cumsum(sizes)[owners], hashes)
+    return Ragged.of_sizes(keys, sizes + np.bincount(owners, minlength=len(forms)))
+
+
+def _rewrite(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """The input ``row``, its new ``text``, ``n_lines`` and ``n_removed``."""
-    rows = join_documents(whole_rows(docs), _kept_lines(texts_of(docs), similarity), "left")
+    rows = join_documents(whole_rows(docs), _kept_lines(texts_of(docs), similarity, simhash), "left")
     kept = F.coalesce("kept", F.array())
 
     def outcome(lines: Column) -> Column:
@@ -158,58 +100,57 @@ def _rewrite(docs: DataFrame, similarity: float) -> DataFrame:
     return rows.select("row", F.inline(F.transform(F.array(all_lines), outcome)))
 
 
-def _kept_lines(texts: DataFrame, similarity: float) -> DataFrame:
+def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """A stored table of the sorted line numbers, ``kept``, of each identity that keeps any."""
     with scratch_space(texts.sparkSession) as keep:
-        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, blocks binary, text string"
-        place = document_order("line_no")
+        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, n_bytes int, buckets array<bigint>"
+        lines, place = map_texts(texts, partial(_describe_lines, simhash), schema), document_order("line_no")
         # A line without content is a form of its own wherever it occurs.
-        forms = map_texts(texts, _occurrences, schema).groupBy("digest", F.when(F.isnull("digest"), F.xxhash64(place)))
-        forms = forms.agg(F.min(place).alias("first"), *[F.first(name).alias(name) for name in ("blocks", "text")])
-        forms = materialize(forms.select(F.monotonically_increasing_id().alias("node"), "first", "blocks", "text"))
-        keys = F.array(*[F.xxhash64(F.substring("blocks", 1 + 8 * n, 8)) for n in range(N_BLOCKS)])
-        items = forms.select("node", "text", F.slice(keys, 1, (F.length("blocks") / 8).cast("int")).alias("buckets"))
-
-        by_runs = run_buckets(forms.select("node", "text"), similarity)
-        linked = link_buckets(items, _fetch, partial(LineComparer, similarity), by_runs)
-        linked = broadcast_if_small(linked)
+        forms = lines.groupBy(F.coalesce("digest", F.xxhash64(place).cast("string").cast("binary")).alias("form")).agg(
+            F.min(place).alias("first"), F.first("n_bytes").alias("n_bytes"), F.first("buckets").alias("buckets")
+        )
+        forms = materialize(forms.withColumn("node", F.monotonically_increasing_id()).drop("form"))
+
+        fetch, comparer = partial(_fetch_lines, texts, simhash), partial(LineComparer, similarity, simhash)
+        linked = broadcast_if_small(link_buckets(forms, fetch, comparer))
         alone = forms.join(linked, "node", "left_anti").select("first")
         leaders = forms.join(linked, "node").groupBy("component").agg(F.min("first")).drop("component")
         places = alone.union(leaders).select("first.*")
         return keep(places.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("line_no")).alias("kept")))
 
 
-def _occurrences(chunk: pa.RecordBatch) -> dict:
+def _describe_lines(simhash: SimHash, chunk: pa.RecordBatch) -> dict:
     lines = pc.split_pattern(chunk["text"], "\n")
-    owners = pc.list_parent_indices(lines).to_numpy()
-    forms, blocks = describe_lines(lines.values)
-    is_own = blocks != blocks[:, :1]
-    is_own[:, 0] = blocks[:, 0] != 0
+    owners, forms = pc.list_parent_indices(lines).to_numpy(), normal_forms(lines.values)
     return {
         **{key: chunk[key].take(owners) for key in IDENTITY},
         "line_no": np.arange(len(owners)) - lines.offsets.to_numpy()[owners],
         "digest": digests(forms),
-        "blocks": Ragged.of_sizes(blocks[is_own], is_own.sum(axis=1)).to_binary(),
-        "text": forms,
+        "n_bytes": pc.binary_length(forms),
+        "buckets": bucket_keys(forms, simhash).to_lists(),
     }
 
 
-def _fetch(wanted: DataFrame) -> DataFrame:
-    """The SimHash and normal form of the wanted lines."""
+def _fetch_lines(texts: DataFrame, simhash: SimHash, wanted: DataFrame) -> DataFrame:
+    """The SimHash and normal form of each wanted line, from its first occurrence."""
 
     def load(chunk: pa.RecordBatch) -> dict:
-        _, blocks = describe_lines(chunk["text"])
-        return {"payload": [simhash.tobytes() + form for simhash, form in zip(blocks, as_bytes(chunk["text"]))]}
+        forms = normal_forms(chunk["text"])
+        return {"payload": [blocks.tobytes() + form for blocks, form in zip(simhash.of(forms), as_bytes(forms))]}
 
-    return map_texts(wanted.select("node", "text"), load, "node bigint, payload binary")
+    places = broadcast_if_small(wanted.select("node", "first.doc_id", "first.text_hash", "first.line_no"))
+    owners = join_null_safe(texts, places, IDENTITY, "left_semi")
+    lines = owners.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    found = join_null_safe(lines, places, [*IDENTITY, "line_no"])
+    return map_texts(found.select("node", "text"), load, "node bigint, payload binary")
 
 
 class LineComparer:
-    """Judges the pairs of a group of lines by edit distance alone. The SimHash only decides which to try first."""
+    """Judges the pairs of a group of lines: by length and Hamming distance first, and then by edit distance."""
 
-    def __init__(self, similarity: float, payloads: Sequence[bytes]):
-        width = 8 * N_BLOCKS
-        self._similarity = similarity
+    def __init__(self, similarity: float, simhash: SimHash, payloads: Sequence[bytes]):
+        width = 8 * simhash.n_blocks
+        self._max_distance = simhash.max_distance
         self._blocks = np.frombuffer(b"".join(p[:width] for p in payloads), np.uint64).reshape(len(payloads), -1)
         self._forms = [payload[width:].decode() for payload in payloads]
         self._lengths = np.array(list(map(len, self._forms)))
@@ -217,7 +158,11 @@ class LineComparer:
         self._waiting, self._verdicts = np.empty(0, int), {}
 
     def shortlist(self, item: int, others: np.ndarray) -> np.ndarray:
-        self._waiting, self._verdicts = self._within_bounds(item, others), {}
+        others = others[np.abs(self._lengths[others] - self._lengths[item]) <= self._limit(item, others)]
+        distances = hamming_distances(self._blocks[item], self._blocks[others])
+        are_short = np.maximum(self._lengths[others], self._lengths[item]) <= SHORT_CHARS
+        are_close = (distances <= self._max_distance) | are_short
+        self._waiting, self._verdicts = others[are_close][distances[are_close].argsort()], {}
         return self._waiting
 
     def confirm(self, item: int, other: int) -> bool:
@@ -231,36 +176,5 @@ class LineComparer:
         self._verdicts = {(item, n): is_near for n, is_near in zip(rest.tolist(), are_near.tolist())}
         return False
 
-    def _within_bounds(self, item: int, others: np.ndarray) -> np.ndarray:
-        others = others[np.abs(self._lengths[others] - self._lengths[item]) <= self._limit(item, others)]
-        if len(others) < 2:
-            return others
-        distances = np.bitwise_count(self._blocks[others] ^ self._blocks[item]).sum(axis=1)
-        others = others[distances.argsort()]
-        if distances.max() <= MAX_BIT_DISTANCE:
-            return others
-        pieces, absent = self._piece_bits
-        others = others[np.bitwise_count(pieces[item] & absent[others]).sum(axis=1) <= self._limit(item, others)]
-        return others[np.bitwise_count(pieces[others] & absent[item]).sum(axis=1) <= self._limit(item, others)]
-
     def _limit(self, item: int, others: np.ndarray | int) -> np.ndarray:
         return np.maximum(self._limits[others], self._limits[item])
-
-    @cached_property
-    def _piece_bits(self) -> tuple[np.ndarray, np.ndarray]:
-        """Bits for each line's disjoint pieces in their zones, and for the pieces that it lacks in reach of a zone.
-
-        Each piece of one line that another lacks takes an edit.
-        """
-        runs = hash_windows(pa.array(self._forms, pa.string()), _PIECE_CHARS)
-        rows, n_bits = runs.row_numbers(), 64 * (int(self._lengths.mean()) // 2 + 1)
-        starts, lengths = np.arange(len(rows)) - runs.offsets[rows], self._lengths[rows]
-        slots = rows * (n_bits // 8) + (runs.values >> np.uint64(32)).astype(int) % (n_bits // 8)
-        zones, reach = 8 * starts / lengths, 8 * (1 - self._similarity) + 1e-9
-        low, high = np.clip([zones - reach, zones + reach], 0, 7).astype(int)
-
-        pieces, present = np.zeros((2, len(runs) * n_bits // 8), np.uint8)
-        is_piece = starts % _PIECE_CHARS == 0
-        np.bitwise_or.at(pieces, slots[is_piece], (1 << zones[is_piece].astype(int)).astype(np.uint8))
-        np.bitwise_or.at(present, slots, ((2 << high) - (1 << low)).astype(np.uint8))
-        return pieces.view(np.uint64).reshape(len(runs), -1), ~present.view(np.uint64).reshape(len(runs), -1)

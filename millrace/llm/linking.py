@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
-from millrace.llm.tasks import map_groups, split_groups
+from millrace.llm.tasks import map_groups
 from millrace.operators.joins import broadcast_if_small, join_summary
 from millrace.settings import Limit
 from millrace.sources.storage import materialize, materialize_counted
@@ -42,72 +42,65 @@ class Comparer(Protocol):
 
 
 def link_buckets(
-    items: DataFrame,
-    fetch: Callable[[DataFrame], DataFrame],
-    comparer: Callable[[Sequence[bytes]], Comparer],
-    more_members: DataFrame | None = None,
+    items: DataFrame, fetch: Callable[[DataFrame], DataFrame], comparer: Callable[[Sequence[bytes]], Comparer]
 ) -> DataFrame:
     """A stored table of ``node`` and ``component`` for every item that is linked to another.
 
-    ``items`` is a stored table with a unique ``node`` and an array of ``buckets``. ``fetch`` gets its rows for the
-    items that share a bucket, and returns ``node`` and the binary ``payload`` from which they are compared.
-
-    ``more_members`` is a stored table of ``node`` and ``bucket`` that puts items in many further buckets. A family then
-    fills many that are nearly equal, so those with the same pivot are merged.
+    ``items`` is a stored table with a unique ``node``, an array of ``buckets``, and about how many ``n_bytes`` it takes
+    to compare the item. ``fetch`` gets a stored table of the items that share a bucket, and returns ``node`` and the
+    binary ``payload`` from which they are compared. It may repeat a row.
     """
-    if more_members is None:
-        shared = _shared_buckets(items)
-    else:
-        listed = items.select("node", "buckets").union(more_members.select("node", F.array("bucket")))
-        shared = _shared_buckets(listed).withColumn("bucket", F.col("pivot")).distinct()
-    shared, n_shared = materialize_counted(shared)
-    if not n_shared:
-        return shared.select("node", F.col("node").alias("component"))
-    followers = materialize(shared.groupBy("node").agg(F.min("pivot").alias("pivot")))
-    wanted = items.drop("buckets").join(broadcast_if_small(followers.select("node")), "node", "left_semi")
-    weight = F.greatest(F.octet_length("payload"), F.lit(_MIN_ITEM_BYTES))
-    payloads = materialize(fetch(wanted).withColumn("weight", weight))
-    weights = payloads.select("node", "weight")
+    weight = F.greatest("n_bytes", F.lit(_MIN_ITEM_BYTES)).cast("bigint")
+    wanted = _candidates(items).join(items.drop("buckets"), "node").withColumn("weight", weight)
+    wanted, n_wanted = materialize_counted(wanted)
+    if not n_wanted:
+        return wanted.select("node", F.col("node").alias("component"))
+    payloads = materialize(fetch(wanted)).dropDuplicates(["node"])
 
     def compare(members: DataFrame, *keys: str) -> DataFrame:
         loaded = members.join(payloads, "node").select(*keys, "component", "payload")
         return map_groups(loaded, keys, partial(_spanning_links, comparer), "a bigint, b bigint")
 
-    components = connected_components(compare(_stars(followers.join(weights, "node")), "pivot", "part"))
-    nodes = weights.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = shared.select("bucket", "node").join(broadcast_if_small(materialize(nodes)), "node")
-    tiles, n_rows = materialize_counted(_tiles(members))
-    if not n_rows:
+    components = connected_components(compare(_stars(wanted), "bucket", "part"))
+    members = wanted.join(broadcast_if_small(components), "node", "left").select(
+        F.explode("buckets").alias("bucket"), "node", "weight", F.coalesce("component", "node").alias("component")
+    )
+    tiles = _tiles(members)
+    if tiles.isEmpty():
         return components
     return connected_components(compare(tiles, "bucket", "low", "high").union(components))
 
 
-def _shared_buckets(items: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and one of its nodes as ``pivot``, for every bucket with several.
+def _candidates(items: DataFrame) -> DataFrame:
+    """Each ``node`` that shares any ``buckets``, with those, and as its ``star`` the one with the lowest pivot.
 
-    A sample finds the crowded buckets and their pivots, so that their members need not meet in one task.
+    A bucket's pivot is one of its nodes. A sample finds the crowded buckets, with a pivot and a rough size for each,
+    so that their members need not meet in one task.
     """
-    n_rows = items.agg(F.sum(F.size("buckets"))).first()[0] or 1
+    fraction = min(1.0, _SAMPLE_ROWS / (items.agg(F.sum(F.size("buckets"))).first()[0] or 1))
 
     def members(rows: DataFrame) -> DataFrame:
         return rows.select(F.explode("buckets").alias("bucket"), "node")
 
-    sample = members(items.sample(min(1.0, _SAMPLE_ROWS / n_rows), seed=0))
-    seen = sample.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-    crowded = F.broadcast(materialize(seen.where(F.col("n") >= _MIN_RECURRENCES).drop("n")))
-
-    bucket = Window.partitionBy("bucket")
-    sparse = members(items).join(crowded, "bucket", "left_anti")
-    sparse = sparse.select("*", F.min("node").over(bucket).alias("pivot"), F.count("*").over(bucket).alias("n"))
-    return members(items).join(crowded, "bucket").unionByName(sparse.where("n > 1").drop("n"))
-
-
-def _stars(followers: DataFrame) -> DataFrame:
-    """Each pivot's followers in parts of one block, and the pivot itself in every part."""
-    limit = BLOCK_BYTES.of(followers.sparkSession)
-    rays = split_groups(materialize(followers.where("node != pivot")), "pivot", "node", limit, F.col("weight"))
-    centres = rays.select("pivot", "part").distinct().withColumn("node", F.col("pivot"))
-    return rays.select(*centres.columns).union(centres).withColumn("component", F.col("node"))
+    seen = members(items.sample(fraction, seed=0)).groupBy("bucket")
+    seen = seen.agg(F.min("node").alias("seen_pivot"), F.count("*").alias("n_seen"))
+    marked = members(items).join(F.broadcast(seen.where(F.col("n_seen") >= _MIN_RECURRENCES)), "bucket", "left")
+    marked = marked.withColumn("salt", F.when(F.col("n_seen").isNotNull(), F.col("node")))
+
+    together = Window.partitionBy("bucket", "salt")
+    pivot = F.coalesce("seen_pivot", F.min("node").over(together)).alias("pivot")
+    size = F.coalesce(F.col("n_seen") / fraction, F.count("*").over(together)).alias("size")
+    shared = marked.select("node", "bucket", pivot, size).where("size > 1")
+    star = F.min_by(F.struct("bucket", "pivot", "size"), F.struct("pivot", -F.col("size"), "bucket"))
+    return shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), star.alias("star"))
+
+
+def _stars(wanted: DataFrame) -> DataFrame:
+    """The followers of each star's pivot in parts of about one block, and the pivot itself in every part."""
+    n_parts = F.ceil(F.col("star.size") * F.col("weight") / BLOCK_BYTES.of(wanted.sparkSession))
+    part, ends = F.pmod(F.xxhash64("node"), n_parts), F.explode(F.array("node", "star.pivot"))
+    rays = wanted.where("node != star.pivot").select("star.bucket", part.alias("part"), ends.alias("end"))
+    return rays.distinct().select("bucket", "part", F.col("end").alias("node"), F.col("end").alias("component"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:

@@ -47,20 +47,20 @@ def group_documents(docs: DataFrame, method: SetMethod) -> DataFrame:
         return {"payload": method.payloads(method.sets(chunk["text"]))}
 
     def fetch(wanted: DataFrame) -> DataFrame:
-        found = join_documents(texts_of(docs), materialize(wanted.select("node", "first.doc_id", "first.text_hash")))
-        return map_texts(found.select("node", "text").dropDuplicates(["node"]), load, "node bigint, payload binary")
+        found = join_documents(texts_of(docs), wanted.select("node", "first.doc_id", "first.text_hash"))
+        return map_texts(found.select("node", "text"), load, "node bigint, payload binary")
 
     with scratch_space(docs.sparkSession) as keep:
         schema = "doc_id bigint, text_hash bigint, set_size bigint, digest binary, buckets array<bigint>"
         rows = materialize(map_texts(texts_of(docs), describe, schema))
         filled = rows.where("set_size > 0")
-        classes = filled.groupBy("digest").agg(
+        classes = filled.groupBy("digest", (8 * F.col("set_size")).alias("n_bytes")).agg(
             F.min(document_order()).alias("first"), F.count("*").alias("n_rows"), F.first("buckets").alias("buckets")
         )
         classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
         components = link_buckets(classes, fetch, method.comparer)
 
-        leaders = first_of_components(classes.drop("buckets"), components)
+        leaders = first_of_components(classes.drop("buckets", "n_bytes"), components)
         leaders = leaders.select("digest", "n_rows", *[F.col("first")[key].alias(f"first_{key}") for key in IDENTITY])
         is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id")) & (F.col("text_hash") == F.col("first_text_hash"))
         grouped = join_summary(filled, leaders, ["digest"]).select(*IDENTITY, "set_size", "first_doc_id", is_first)

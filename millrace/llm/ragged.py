@@ -28,6 +28,12 @@ class Ragged:
         bounds = np.frombuffer(offsets, width)[strings.offset : strings.offset + len(strings) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_ranges(cls, starts: np.ndarray, sizes: np.ndarray) -> "Ragged":
+        """Row ``i`` counts ``sizes[i]`` positions up from ``starts[i]``."""
+        rows = cls.of_sizes(np.arange(sizes.sum()), sizes)
+        return rows.with_values(rows.values + np.repeat(starts - rows.offsets[:-1], sizes))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -74,6 +80,10 @@ class Ragged:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(self.values))]
         return pa.Array.from_buffers(kind or pa.binary(), len(self), buffers)
 
+    def to_strings(self) -> pa.Array:
+        """Each row of UTF-8 bytes as one Arrow string."""
+        return self.to_binary(pa.string())
+
     def to_lists(self) -> pa.ListArray:
         """Each row as an Arrow list. Hashes become signed, as Spark has no unsigned type."""
         values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values

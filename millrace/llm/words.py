@@ -57,11 +57,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, Ragged(coded.indices.to_numpy(), words_before[lists.offsets.to_numpy()]))
 
 
-def plain_text(texts: pa.Array) -> pa.Array:
-    """The texts in lower case, with each digit as 0 and ASCII punctuation as white space."""
+def plain_text(texts: pa.Array, fold_digits: bool = True) -> pa.Array:
+    """The texts in lower case, with ASCII punctuation as white space and, if they are folded, each digit as 0."""
     table = np.arange(256, dtype=np.uint8)
     table[[code for code in range(128) if not chr(code).isalnum()]] = ord(" ")
-    table[ord("0") : ord("9") + 1] = ord("0")
+    if fold_digits:
+        table[ord("0") : ord("9") + 1] = ord("0")
     data = Ragged.of_bytes(pc.utf8_lower(texts))
     translated = np.frombuffer(data.values.tobytes().translate(table.tobytes()), np.uint8)
     return data.with_values(translated).to_binary(pa.string())

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +13,13 @@ from hypothesis import strategies as st
 
 from millrace.llm import edit_distance
 from millrace.llm.edit_distance import edit_distances, within_distance
-from millrace.llm.fuzzy_lines import MAX_BIT_DISTANCE, LineComparer, dedup_lines, describe_lines, remove_repeated_lines
+from millrace.llm.fuzzy_lines import dedup_lines, normal_forms, remove_repeated_lines
+from millrace.llm.simhash import SimHash, hamming_distances
+from tests.helpers import table_rows
 from tests.llm.corpora import ODD_ROWS, brute_components, documents, edited, in_order, prose, tuples
 
+THOROUGH = SimHash(n_blocks=40, n_voters=3)
+
 
 def levenshtein(first, second):
     row = list(range(len(second) + 1))
@@ -24,23 +30,22 @@ def levenshtein(first, second):
     return row[-1]
 
 
-def are_alike(first, second):
-    limit = 15 * max(len(first), len(second)) // 100
-    return abs(len(first) - len(second)) <= limit and levenshtein(first, second) <= limit
-
-
-def mistyped(line, seed, kinds=("replace", "insert", "delete")):
-    """Made-up typing errors in 15% of the characters."""
+def mistyped(line, seed, percent):
+    """Made-up typing errors."""
     draws, letters = random.Random(str(seed)), list(line)
-    inside_words = [place for place in range(1, len(line)) if " " not in line[place - 1 : place + 1]]
-    for place in draws.sample(inside_words, 15 * len(line) // 100):
+    for place in draws.sample(range(len(line)), percent * len(line) // 100):
         wrong = draws.choice("qwxyzjh")
-        letters[place] = {"replace": wrong, "insert": line[place] + wrong, "delete": ""}[draws.choice(kinds)]
+        letters[place] = draws.choice([wrong, line[place] + wrong, ""])
     return "".join(letters)
 
 
 def normal_form(line):
-    return " ".join(re.findall("[0a-z\x80-\U0010ffff]+", re.sub("[0-9]", "0", line.lower())))
+    return " ".join(re.findall("[0-9a-z\x80-\U0010ffff]+", line.lower()))
+
+
+def are_candidates(firsts, seconds, simhash=SimHash()):
+    own, other = simhash.of(pa.array(firsts)), simhash.of(pa.array(seconds))
+    return (own == other).any(axis=1) & (hamming_distances(own, other) <= simhash.max_distance)
 
 
 @settings(deadline=None, max_examples=400)
@@ -73,52 +78,74 @@ def test_very_long_near_copies_are_aligned_only_in_short_stretches(monkeypatch):
     assert max(lengths) < 200
 
 
-@pytest.mark.parametrize("n_words, recall", [(12, 0.75), (20, 0.95), (40, 0.98), (200, 1.0)])
-def test_one_replaced_word_is_found_in_lines_of_any_length(n_words, recall):
-    lines = [prose(n, n_words) for n in range(1000)]
-    _, blocks = describe_lines(pa.array(lines))
-    _, after_edit = describe_lines(pa.array([edited(line, n, 1) for n, line in enumerate(lines)]))
-    bits = np.bitwise_count(blocks ^ after_edit)
-    assert (blocks.any(axis=1) & (bits.min(axis=1) == 0) & (bits.sum(axis=1) <= MAX_BIT_DISTANCE)).mean() >= recall
+@given(st.lists(st.text("aZ7 ,-\té", max_size=12), min_size=1, max_size=5))
+def test_normal_forms_keep_letters_and_digits(lines):
+    assert normal_forms(pa.array(lines)).to_pylist() == list(map(normal_form, lines))
+
+
+@pytest.mark.parametrize("n_words", [20, 60, 200, 1000])
+def test_recall_does_not_fall_with_length(n_words):
+    lines = [prose(n, n_words) for n in range(200)]
+    assert are_candidates(lines, [edited(line, n, n_words // 20) for n, line in enumerate(lines)]).mean() >= 0.98
+    assert are_candidates(lines, [mistyped(line, n, 2) for n, line in enumerate(lines)]).mean() >= 0.96
+    assert not are_candidates(lines[1:], lines[:-1]).any()
+
 
+def test_more_blocks_of_fewer_voters_find_denser_typing_errors():
+    lines = [prose(n, 60) for n in range(200)]
+    copies = [mistyped(line, n, 5) for n, line in enumerate(lines)]
+    assert are_candidates(lines, copies, THOROUGH).mean() >= 0.95
 
-def test_one_edited_word_usually_leaves_a_block_and_other_lines_share_none():
-    lines = [prose(n, 40) for n in range(300)] + [prose("long", 3000)]
-    _, blocks = describe_lines(pa.array(lines))
-    _, after_edit = describe_lines(pa.array([edited(line, n, 1) for n, line in enumerate(lines)]))
-    assert (blocks == after_edit).any(axis=1).mean() > 0.9
-    assert not (blocks[1:] == blocks[:-1]).any()
-    assert (describe_lines(pa.array(lines[-1:]))[1] == blocks[-1]).all()
 
+def test_a_signature_depends_on_its_own_line_alone():
+    lines = [prose(n, 1 + n % 40) for n in range(600)] + [prose("long", 30_000), "a"]
+    together = SimHash().of(pa.array(lines))
+    assert all((SimHash().of(pa.array([lines[n]])) == together[n]).all() for n in (0, 7, 511, 512, 600, 601))
+
+
+def test_the_links_of_sample_documents_become_candidates(medium_dir):
+    texts = [row["text"] or "" for row in table_rows(medium_dir, "documents")]
+    forms, holders = sorted({normal_form(line) for text in texts for line in text.split("\n")}), defaultdict(list)
+    for number, words in enumerate(map(str.split, forms)):
+        for window in set(zip(words, words[1:], words[2:])):
+            holders[window].append(number)
+    shared = Counter(pair for numbers in holders.values() for pair in combinations(numbers, 2))
+    pairs = [(forms[a], forms[b]) for (a, b), count in shared.items() if 5 * count >= forms[a].count(" ")]
+    links = [(a, b) for a, b in pairs if within_distance(a, b, 15 * max(len(a), len(b)) // 100)]
+    assert len(links) > 100 and are_candidates(*zip(*links)).mean() >= 0.95
+
+
+@pytest.fixture(scope="module")
+def families():
+    """Texts with lines on both sides of the threshold, and the lines that a comparison of all pairs keeps of each."""
 
-def test_kept_lines_match_all_pairs(spark, any_limits):
     def lines_of(n):
         family = edited(prose(("family", n % 2), 22), n, n % 5)
         return [prose(n, 12), f"Copyright {1990 + n}, {'ALL' if n % 2 else 'all'} rights reserved.", "---", family, ""]
 
     places = [(n, line) for n in range(60) for line in lines_of(n)]
     forms = [normal_form(line) for _, line in places]
-    spelt, _ = describe_lines(pa.array([line for _, line in places]))
-    assert spelt.to_pylist() == forms
 
     def are_linked(a, b):
-        return forms[a] != "" and are_alike(forms[a], forms[b])
+        return forms[a] != "" and within_distance(forms[a], forms[b], 15 * max(len(forms[a]), len(forms[b])) // 100)
 
     labels = brute_components(len(places), are_linked)
     assert sum(label != place and forms[label] != forms[place] for place, label in enumerate(labels)) > 20
     kept = [[line for at, (of, line) in enumerate(places) if of == n and labels[at] == at] for n in range(60)]
-    result = dedup_lines(documents(spark, [(n, "\n".join(lines_of(n))) for n in range(60)]))
+    return [(n, "\n".join(lines_of(n))) for n in range(60)], kept
+
+
+def test_with_many_blocks_the_kept_lines_match_all_pairs(spark, any_limits, families):
+    rows, kept = families
+    result = dedup_lines(documents(spark, rows), simhash=THOROUGH)
     assert tuples(result) == in_order((n, "\n".join(own), 5, 5 - len(own)) for n, own in enumerate(kept))
 
 
-def test_recall_at_the_threshold_does_not_fall_with_length(spark):
-    lines = {(n_words, n): prose((n_words, n), n_words) for n_words in (4, 10, 40, 100, 1000) for n in range(100)}
-    copies = {key: mistyped(line, key) for key, line in lines.items() if key[1] % 2}
-    copies |= {key: edited(line, key, key[0] // 10) for key, line in lines.items() if key not in copies}
-    keys = [key for key in lines if key[0] > 40 or are_alike(lines[key], copies[key])]
-    docs = documents(spark, [(number, f"{lines[key]}\n{copies[key]}") for number, key in enumerate(keys)])
-    missed = [keys[number] for number, n_removed in tuples(dedup_lines(docs), "doc_id", "n_removed") if not n_removed]
-    assert len(keys) > 450 and len(missed) <= 5 and all(n % 2 for _, n in missed)
+def test_the_default_blocks_remove_nearly_all_of_those_lines_and_no_other(spark, families):
+    rows, kept = families
+    result = dedup_lines(documents(spark, rows)).collect()
+    assert all(set(kept[row.doc_id]) <= set(row.text.split("\n")) for row in result)
+    assert sum(row.n_removed for row in result) >= 0.95 * sum(5 - len(own) for own in kept)
 
 
 def test_lines_with_few_long_words_are_matched_too(spark):
@@ -128,17 +155,14 @@ def test_lines_with_few_long_words_are_matched_too(spark):
     assert tuples(dedup_lines(docs), "doc_id", "text") == list(enumerate(lines))
 
 
-@pytest.mark.parametrize("n_words", [3, 12, 60])
-def test_the_lower_bounds_lose_no_match(n_words):
-    line = prose("shortlisted", n_words)
-    cut = 15 * len(line) // 100
-    alike = [mistyped(line, n, [kind]) for n in range(20) for kind in ("replace", "insert", "delete")]
-    alike += [line[cut:], line[:-cut], "q" * cut + line, line[cut // 2 :] + "q" * (cut // 2)]
-    forms = [line, *alike, line[::-1]]
-    payloads = [blocks.tobytes() + form.encode() for blocks, form in zip(describe_lines(pa.array(forms))[1], forms)]
-    comparer = LineComparer(0.85, payloads)
-    linked = [other for other in comparer.shortlist(0, np.arange(1, len(forms))) if comparer.confirm(0, other)]
-    assert sorted(linked) == list(range(1, len(forms) - 1))
+def test_rows_of_different_figures_all_stay(spark):
+    table = "1 | 23 | 456\n7 | 89 | 123\nRevenue 2021: 1,204\nRevenue 2022: 9,877"
+    assert tuples(dedup_lines(documents(spark, [(1, table), (2, "1, 23, 456")]))) == [(1, table, 4, 0), (2, "", 1, 1)]
+
+
+def test_only_a_document_that_was_cut_short_goes(spark):
+    rows = [(1, "a shared line\nx"), (2, "a shared line\ntwo words"), (3, "a shared line\nthese are three"), (4, "one")]
+    assert tuples(remove_repeated_lines(documents(spark, rows), min_words=3), "doc_id") == [(1,), (3,), (4,)]
 
 
 def test_odd_rows_stay_whole_and_an_emptied_copy_goes(spark):
