@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, remove repeated lines and near copies, mix, and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, and its result is written as Parquet and read again by the next. All but
-the last keep the columns of their input, whatever those are. An empty table stays empty throughout.
+the last keep the columns of their input, whatever those are. Every stage uses texts of any length whole, and an empty
+table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,25 +17,32 @@ from millrace.llm.quality_rules import keep_passing
 from millrace.sources.storage import output_folder, stage_scope, write_table
 from millrace.sources.tables import table_path
 
+MIN_WORDS = 50
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, among them all with a null or empty text."""
+    """Drop the documents that break a quality rule, among them all with a null or empty text.
+
+    A value that ties with a rule's bound passes, and repeated rows are judged alike.
+    """
     return keep_passing(spread(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one line of each group of like lines, and update ``n_chars``.
+    """Keep one line of each group of like lines, that of the lowest id, and update ``n_chars``.
 
-    A document that loses all its content goes. Null and empty texts stay, and repeated rows are edited alike.
+    A near copy loses most of its lines, and what is left of it would not have passed the rules. So a document that is
+    cut to fewer than ``MIN_WORDS`` words goes. Null and empty texts stay, and repeated rows are edited alike.
     """
-    trimmed = remove_repeated_lines(spread(docs))
+    trimmed = remove_repeated_lines(spread(docs), min_words=MIN_WORDS)
     return trimmed.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else trimmed
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first row of each group connected by a five-word shingle similarity of 0.8 or more.
 
-    Repeated rows become one. Documents without words are in no group, and stay.
+    Repeated rows become one, and a hash of the text decides between equal ids. Documents without words are in no
+    group, and stay.
     """
     return drop_near_duplicates(spread(docs), shingle_words=5, threshold=0.8)
 
@@ -49,7 +57,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each row with its token ids and its place in a sequence. A null or empty text is one end id."""
+    """Each piece of each row with its token ids and its place in a sequence.
+
+    A null or empty text is one end id, a long one is cut into several pieces, and repeated rows are each packed.
+    """
     return pack_pieces(cut_pieces(spread(docs)).withColumn("ids_crc32", F.crc32("token_ids")))
 
 
