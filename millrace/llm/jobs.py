@@ -1,9 +1,12 @@
 """The corpus operators as jobs over a data folder, each with a report of one row per document, copy or piece."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import spread
+from millrace.llm.bpe import decode_documents, encode_documents
 from millrace.llm.fuzzy_lines import dedup_lines
 from millrace.llm.hyperminhash import find_near_duplicates
 from millrace.llm.identifiers import KINDS
@@ -11,11 +14,14 @@ from millrace.llm.lattice import Vocabulary
 from millrace.llm.likelihood import DEFAULT_VOCABULARY, score_documents
 from millrace.llm.mixing import Recipe, mix_sources
 from millrace.llm.packing import cut_pieces, pack_pieces
+from millrace.llm.periodic_runs import find_periodic_runs
 from millrace.llm.personal_data import find_personal_data
 from millrace.llm.quality_classifier import describe_texts, fit_quality_model
 from millrace.llm.quality_rules import judge_documents
 from millrace.llm.token_ids import tokenizer_file
 from millrace.llm.token_store import read_token_store, write_token_store
+from millrace.llm.vector_codes import encode_vectors, fit_codebooks
+from millrace.operators.joins import join_summary
 from millrace.sources.storage import materialize
 from millrace.sources.tables import table_path
 
@@ -101,6 +107,32 @@ def dedup_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_documents(spark, data_dir))
 
 
+def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode each document and decode it again, with a digest of both results and the chunks that were reused."""
+    encoded = encode_documents(read_documents(spark, data_dir), tokenizer_path)
+    leading, trailing = ["doc_id", "n_tokens", "ids_sha256"], ["n_chunks", "n_reused"]
+    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
+    decoded = decode_documents(digested, tokenizer_path, [*leading, *trailing])
+    return decoded.select(*leading, F.sha2("text", 256).alias("decoded_sha256"), *trailing)
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each usable embedding its 16-byte code in hex and its error, with its label's total error beside it."""
+    vectors = spread(spark.read.parquet(table_path(data_dir, "embeddings")))
+    codebooks = fit_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, codebooks, ["vec_id", "label"]))
+    totals = coded.groupBy("label").agg(F.count("*").alias("n_rows"), F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return join_summary(coded, totals, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def collapse_periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stretches in which each document repeats itself, and give its text with each of them said once."""
+    return find_periodic_runs(read_documents(spark, data_dir))
+
+
 def _is_held_out(n_folds: int) -> Column:
     """Fold 1 by the checksum of the id. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(1)

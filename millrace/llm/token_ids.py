@@ -29,6 +29,19 @@ _BRIDGING_TOKEN = r"([A-Za-z]|[ÃÄÅ].|^[^Ġ])Ġ"
 # The first bytes of the UTF-8 forms of all white space outside ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
+# The steps of a tokenizer file that treat each word by itself.
+_LOCAL_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
+_WORD_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -51,27 +64,32 @@ def share_encoder(spark: SparkSession, path: str | None, end_id: int) -> Callabl
 
 
 class Encoder:
-    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by ``end_id``.
+    """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, followed by any ``end_id``.
 
-    A plain byte-level BPE never lets a token span the start of a word. Its texts are therefore cut into words, and
-    only those missing from a bounded cache reach the tokenizer. Any other tokenizer gets the texts whole.
+    Neither a plain byte-level BPE nor one that drops white space lets a token span the start of a word. Their texts are
+    therefore cut into words, and only those missing from a bounded cache reach the tokenizer. Any other tokenizer gets
+    the texts whole.
     """
 
-    def __init__(self, definition: str, end_id: int):
+    def __init__(self, definition: str, end_id: int | None):
         self._definition = definition
         self._end_id = end_id
-        self._by_words = _is_plain_byte_level(json.loads(definition))
+        parsed = json.loads(definition)
+        self._is_byte_level = _is_plain_byte_level(parsed)
+        self._by_words = self._is_byte_level or _drops_white_space(parsed)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text as unsigned 32-bit integers."""
         ids = self._encode_by_words(texts) if self._by_words else _encode(self._tokenizer, texts)
+        if self._end_id is None:
+            return ids
         return Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], self._end_id), ids.sizes + 1)
 
     def _encode_by_words(self, texts: pa.Array) -> Ragged:
         data = Ragged.of_bytes(texts)
-        cuts = _word_cuts(data)
+        cuts = word_cuts(data)
         coded = pa.chunked_array([self._words, Ragged(data.values, cuts).to_binary(pa.string())])
         coded, n_known = coded.combine_chunks().dictionary_encode(), len(self._words)
         table = pa.concat_arrays([self._ids, self._encode_new(coded.dictionary[n_known:])])
@@ -82,6 +100,8 @@ class Encoder:
 
     def _encode_new(self, words: pa.Array) -> pa.ListArray:
         """A space and letters need no splitting, so many such words go through one call and are cut apart after it."""
+        if not self._is_byte_level:
+            return _encode(self._tokenizer, words).to_lists()
         is_simple = np.asarray(pc.match_substring_regex(words, _SIMPLE_WORD))
         simple = Ragged.of_bytes(words.filter(is_simple))
         runs = Ragged(simple.values, np.append(simple.offsets[:-1:_WORDS_PER_CALL], simple.offsets[-1]))
@@ -131,15 +151,34 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(re.search(_BRIDGING_TOKEN, token) for token in model["vocab"])
-        and all(
-            re.fullmatch(r"<[\w|/]+>", added["content"]) and not (added["lstrip"] or added["rstrip"])
-            for added in definition.get("added_tokens", [])
-        )
+        and _has_plain_added_tokens(definition)
+    )
+
+
+def _drops_white_space(definition: dict) -> bool:
+    """Whether the text is first reduced to runs of letters, single digits and runs of signs."""
+
+    def steps(part: str, key: str) -> list[dict]:
+        return definition[part].get(key, [definition[part]]) if definition.get(part) else []
+
+    return (
+        not definition["model"].get("dropout")
+        and all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+        and steps("pre_tokenizer", "pretokenizers")[:1] == [_WORD_SPLITTER]
+        and all(step["type"] == "ByteLevel" for step in steps("pre_tokenizer", "pretokenizers")[1:])
+        and _has_plain_added_tokens(definition)
+    )
+
+
+def _has_plain_added_tokens(definition: dict) -> bool:
+    return all(
+        re.fullmatch(r"<[\w|/]+>", added["content"]) and not (added["lstrip"] or added["rstrip"])
+        for added in definition.get("added_tokens", [])
     )
 
 
-def _word_cuts(texts: Ragged) -> np.ndarray:
-    """Byte positions at which the byte-level split pattern is certain to cut, whatever lies around them.
+def word_cuts(texts: Ragged) -> np.ndarray:
+    """Byte positions at which either split pattern is certain to cut, whatever lies around them.
 
     These are the ends of the texts, a space before a visible character, and the end of a letter before a full stop,
     a comma or a line feed.
