@@ -33,8 +33,8 @@ ANCHORS = frozenset(
 )
 CHAIN_WORDS = 3
 
-# A text with more words than this for each anchor gets further anchors.
-SPARSE_WORDS = 32
+# One in this many content words is an anchor too, chosen by its hash.
+HASH_ANCHOR_ODDS = 8
 
 # The text that is sampled to tell common signatures from rare ones. It affects only speed.
 _SAMPLE_BYTES = 64 * 2**20
@@ -52,8 +52,8 @@ def fingerprint_documents(
     ``compared_with`` names more text columns, such as other versions of a page. Each adds its ``<name>_fingerprint``
     and its likeness to the text as ``near_<name>``.
 
-    Lists, code and other languages have few anchors. Below one in ``SPARSE_WORDS`` words, words chosen by hash are
-    anchors too, throughout the text. Their share grows as anchors get rarer, up to every word if there is none.
+    Lists, code and other languages have few of the fixed anchors, so an eighth of all content words are anchors too.
+    The word alone decides that, so an edit changes only the signatures whose chains it touches.
 
     Equal texts have equal fingerprints, and case and ASCII punctuation are ignored. The start of a text is an anchor
     too, so only a text without words, or null, has the empty fingerprint. Texts of any length are used whole. Rows are
@@ -65,10 +65,13 @@ def fingerprint_documents(
         return [base64.b64encode(row.astype("<u8", copy=False)) for row in sets]
 
     def describe(chunk: pa.RecordBatch) -> dict:
-        own = signatures(chunk["text"])
+        # A text that is in several columns, as when each is compared with the next, is worked on once.
+        coded = pa.concat_arrays([chunk[name] for name in ("text", *compared_with)]).dictionary_encode()
+        parts = text_chunks([pa.record_batch({"text": coded.dictionary})], SMALL_CHUNK_BYTES)
+        sets = [row for part in parts for row in signatures(part["text"])]
+        own, *versions = ([sets[n] for n in column] for column in coded.indices.to_numpy().reshape(-1, len(chunk)))
         columns = {"fingerprint": encoded(own)}
-        for name in compared_with:
-            others = [row for part in text_chunks([chunk], SMALL_CHUNK_BYTES, name) for row in signatures(part[name])]
+        for name, others in zip(compared_with, versions):
             columns |= {f"{name}_fingerprint": encoded(others), f"near_{name}": list(map(pruned_jaccard, own, others))}
         return columns
 
@@ -109,11 +112,8 @@ def signatures(texts: pa.Array) -> Ragged:
     hashes = words.lookup(hash_strings(words.vocabulary))
     is_content = ~words.lookup(words.among(STOP_WORDS)).values
     is_anchor = words.lookup(words.among(ANCHORS)).values
-    openings = hashes.offsets[:-1][hashes.sizes > 0]
-    is_anchor[openings] = False
-    shortfall = 1 - SPARSE_WORDS * hashes.with_values(is_anchor).sums() / np.maximum(hashes.sizes, 1)
-    is_anchor |= hashes.values >> np.uint64(32) < np.repeat(shortfall * 2**32, hashes.sizes)
-    is_anchor[openings] = True
+    is_anchor |= is_content & (hashes.values % HASH_ANCHOR_ODDS == 0)
+    is_anchor[hashes.offsets[:-1][hashes.sizes > 0]] = True
 
     content, anchors = hashes.where(is_content), hashes.where(is_anchor)
     starts, limits = np.cumsum(is_content)[is_anchor], np.repeat(content.offsets[1:], anchors.sizes)
