@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import collect_bounded
 from millrace.llm.corpus import IDENTITY, join_documents, scratch_space, texts_of
 from millrace.llm.identifiers import CANDIDATE, KINDS, any_of, candidate_spans, checked_spans, context_patterns
 from millrace.llm.tasks import map_texts
@@ -24,6 +25,7 @@ _MENTION = {"kind": "string", "start": "int", "end": "int", "value": "string", "
 
 # Seeds of this form are candidates anyway, so a join finds them however many there are.
 _JOINED_SEED = r"\A(?=.{6})(?=.*[0-9@])[+@]?\w++(?:[-./@:]\w++)*+\z"
+MAX_SEARCHED_SEEDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -46,15 +48,15 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     have the kind ``identifier``, overlap no other, and are marked wherever their value occurs. ``seeds`` may list more
     known identifiers in a column ``value``, of any form. Patterns discover values of six characters or more: tokens
     with a digit or an @, groups of digits, and names joined by a dot or an underscore. A plain word must be a seed.
-    Seeds that are not tokens with a digit or an @ are sent to every task, and each adds to the time of the search.
+    Seeds that are not tokens with a digit or an @ are sent to every task, and each adds to the time of the search, so
+    more than ``MAX_SEARCHED_SEEDS`` of them are refused.
 
     Texts are searched whole, in linear time. A null text becomes an empty one. Null ids and repeated rows get their
     spans like any other, and repeats do not add to a confidence. An empty table gives an empty result, and other
     columns are ignored.
     """
     texts = texts_of(docs)
-    searched = [] if seeds is None else seeds.select("value").where(~F.col("value").rlike(_JOINED_SEED)).collect()
-    known = any_of(str(row["value"]) for row in searched)
+    known = any_of(_searched_seeds(seeds))
     with scratch_space(docs.sparkSession) as keep:
         schema = ", ".join(["doc_id bigint, text_hash bigint", *map(" ".join, _MENTION.items())])
         mentions = materialize(map_texts(texts, partial(_mentions, known), schema))
@@ -112,6 +114,13 @@ def score_values(mentions: DataFrame, seeds: DataFrame | None, settings: Bootstr
     return values
 
 
+def _searched_seeds(seeds: DataFrame | None) -> list[str]:
+    if seeds is None:
+        return []
+    searched = seeds.select("value").where(~F.col("value").rlike(_JOINED_SEED)).distinct()
+    return sorted(str(row["value"]) for row in collect_bounded(searched, "seeds of other forms", MAX_SEARCHED_SEEDS))
+
+
 def _raised(values: DataFrame, supported: DataFrame) -> DataFrame:
     confidence = F.greatest("confidence", "support").alias("confidence")
     return values.join(supported, "value", "left").select("value", "n_rows", confidence)

@@ -1,12 +1,13 @@
 """The stages' decisions take effect, one after another."""
 
+from collections import Counter
 from functools import partial
 
 import pytest
 
 import corpus_pipeline
 from tests.helpers import frame_rows, run_together, with_tables
-from tests.llm.corpora import ODD_ROWS, documents, prose, tuples
+from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, tuples, words_of
 
 BANNER = "Subscribe to the newsletter for more of this"
 
@@ -14,6 +15,7 @@ BANNER = "Subscribe to the newsletter for more of this"
 def test_planted_cases_go_at_their_stage(spark, small_dir, tmp_path, ids_of):
     texts = {n: f"{prose(n, 120, 30)}\n{BANNER}" for n in range(100, 160)}
     texts |= {200: "too short", 201: texts[100].upper(), 202: texts[101], 203: prose(102, 120, 17)}
+    texts[204] = f"{texts[103]}\n{prose('stub', 49)}"
     rows = [{"doc_id": n, "text": text, "source": "web" if n % 6 else "books"} for n, text in texts.items()]
     data_dir = with_tables(small_dir, tmp_path / "in", documents=[*rows, rows[5], {"doc_id": 300}])
     packed = frame_rows(corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")))
@@ -21,7 +23,7 @@ def test_planted_cases_go_at_their_stage(spark, small_dir, tmp_path, ids_of):
     stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.columns == ["doc_id", "text", "lang", "source", "n_chars"] for stage in stages)
     ruled, trimmed, distinct, mixed = (tuples(stage, "doc_id", "text", "n_chars") for stage in stages)
-    assert [row[0] for row in ruled] == sorted([*range(100, 160), 105, 202, 203])
+    assert [row[0] for row in ruled] == sorted([*range(100, 160), 105, 202, 203, 204])
     assert [row[0] for row in trimmed] == sorted([*range(100, 160), 105, 203])
     assert [row[0] for row in trimmed if BANNER in row[1]] == [100]
     assert all(len(text) == n_chars for _, text, n_chars in trimmed)
@@ -30,13 +32,49 @@ def test_planted_cases_go_at_their_stage(spark, small_dir, tmp_path, ids_of):
     assert sorted((p["doc_id"], p["length"]) for p in packed) == [(n, len(ids_of(text))) for n, text, _ in mixed]
 
 
-@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_every_stage_takes_odd_and_empty_input(spark, rows):
+def stage_results(spark, rows):
     def apply(stage):
         session = spark.newSession()
-        return stage(session, documents(session, rows), "").toArrow()
+        result = stage(session, documents(session, rows), "")
+        return result.columns, result.collect()
 
     results = run_together({name: partial(apply, stage) for name, stage in corpus_pipeline.STAGES})
-    for name, result in results.items():
-        assert bool(result.result().num_rows) == bool(rows), name
-        assert name == "packing" or result.result().column_names == documents(spark, rows).columns
+    return {name: result.result() for name, result in results.items()}
+
+
+@pytest.fixture(scope="module")
+def odd_results(spark):
+    return stage_results(spark, ODD_ROWS)
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        ("quality_rules", [row for row in ODD_ROWS if len(words_of(row[1])) >= 50]),
+        ("line_dedup", ODD_ROWS),
+        ("near_dedup", list(set(ODD_ROWS))),
+    ],
+    ids=["rules", "lines", "copies"],
+)
+def test_filtering_stages_keep_these_odd_rows_whole(spark, odd_results, stage, expected):
+    columns, rows = odd_results[stage]
+    wanted = documents(spark, expected)
+    assert columns == wanted.columns and in_order(map(tuple, rows)) == tuples(wanted)
+
+
+def test_mixing_thins_no_small_source_of_odd_rows_and_cuts_no_long_text(spark, odd_results):
+    assert in_order(map(tuple, odd_results["mixing"][1])) == tuples(documents(spark, ODD_ROWS))
+
+
+def test_packing_holds_every_token_of_odd_rows(odd_results, ids_of):
+    packed, expected = Counter(), Counter()
+    for piece in odd_results["packing"][1]:
+        packed[piece.doc_id] += piece.length
+    for doc_id, text, _ in ODD_ROWS:
+        expected[doc_id] += len(ids_of(text))
+    assert packed == expected
+
+
+def test_every_stage_leaves_an_empty_table_empty(spark):
+    for name, (columns, rows) in stage_results(spark, []).items():
+        assert not rows and (name == "packing" or columns == documents(spark, []).columns)
