@@ -12,7 +12,6 @@ from millrace.frames import distinct_values
 from millrace.functions.statistics import confusion
 from millrace.operators import metrics
 from millrace.sources import storage
-from millrace.sources.partitioned_table import PartitionedTable
 from millrace.sources.tables import read_table
 from millrace.sources.task_files import TASKS
 
@@ -120,8 +119,8 @@ def running_best(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_log(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Append one record of training loss and dev and test metrics per run and epoch to a log; return the log.
 
-    A step that was logged again after a restart counts with its latest loss. An epoch that is already in
-    ``log_dir`` is replaced, not repeated.
+    A step that was logged again after a restart counts with its latest loss. The log is plain Parquet by epoch, and
+    a run's epoch that is already in ``log_dir`` keeps its first record.
     """
     epoch = ["run_id", "epoch_no"]
     attempt = F.when(F.col("loss").isNotNull() & ~F.isnan("loss"), F.struct("logged_at", "loss"))
@@ -139,10 +138,10 @@ def metrics_log(spark: SparkSession, data_dir: str, log_dir: str | None = None)
     records = trained.join(predicted.join(evaluated, epoch, "left"), epoch, "full").fillna({"n_steps": 0})
     records = storage.materialize(records)
 
-    log = PartitionedTable(spark, log_dir or storage.new_folder(spark, "metrics-log"), "epoch_no")
+    log = storage.AppendLog(spark, log_dir or storage.new_folder(spark, "metrics-log"), records.schema, ["epoch_no"])
     for epoch_no in distinct_values(records, "epoch_no"):
-        log.upsert(records.where(F.col("epoch_no") == epoch_no), epoch, [epoch_no])
-    return log.read() if log.exists() else records
+        log.append_new(records.where(F.col("epoch_no") == epoch_no), epoch)
+    return log.read()
 
 
 def _outcomes(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> DataFrame:

@@ -4,14 +4,13 @@ Each stream stops after a delivery and resumes from its checkpoint for the next,
 To run on live data, use the classes in :mod:`millrace.streaming` with your own deliveries.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import collect_bounded, spread
+from millrace.frames import distinct_values, spread
 from millrace.operators.tabular.features import FeatureSet
 from millrace.operators.tabular.target_encoding import singles
 from millrace.plans.features import EVENT_TIME, RANKED_CATEGORIES
@@ -28,7 +27,7 @@ def attach_labels(
 ) -> DataFrame:
     """Store the featurised batches without labels, then merge the labels in one day of arrival at a time.
 
-    The labels are matched to their batches once, so each day rewrites only the batches that it touches.
+    The labels are matched to their batches once, so each day reads and rewrites only the batches that it touches.
     """
     folder = storage.output_folder(spark, output_dir, "history")
     history = FeatureHistory(spark, folder, FeatureSet(counts=singles([column])))
@@ -38,11 +37,9 @@ def attach_labels(
     labels = delivered.select("row_id", "label", F.to_date("arrived_at").alias("day")).distinct()
     routed = labels.join(history.rows.read().select("row_id", "batch_no"), "row_id")
     with storage.scratch_folder(spark, "labels") as by_day:
-        routed, touched = storage.write_table(routed, by_day, ["day"]), defaultdict(list)
-        for day, batch_no in collect_bounded(routed.select("day", "batch_no").distinct(), "pairs of day and batch"):
-            touched[day].append(batch_no)
-        for day in sorted(touched):
-            history.merge_into(touched[day], routed.where(F.col("day") == day))
+        routed = storage.write_table(routed, by_day, ["day"])
+        for day in distinct_values(routed, "day"):
+            history.merge_routed(routed.where(F.col("day") == day))
     return history.rows.read().select("row_id", "batch_no", f"count_{column}", "label")
 
 
@@ -84,7 +81,7 @@ def stream_history_window(
         for batches, labels in replay.batch_deliveries(rows, read_labels(spark, data_dir), n_deliveries):
             inbox.deliver(batches, labels)
             inbox.drain(partial(history.absorb, n_newest=window_batches), f"{folder}/checkpoint")
-    return history.rows.read().select("row_id", "batch_no", f"count_{column}", "label")
+    return history.read(window_batches).select("row_id", "batch_no", f"count_{column}", "label")
 
 
 def stream_target_state(

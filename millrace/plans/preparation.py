@@ -30,7 +30,10 @@ def ingest_batch(spark: SparkSession, data_dir: str, table_dir: str | None = Non
     """
     rows = read_rows(spark, data_dir, read_descriptor(spark, data_dir))
     table = PartitionedTable(spark, table_dir or storage.new_folder(spark, "batches"))
-    table.replace(with_labels(spread(rows, "row_id"), read_labels(spark, data_dir)))
+    table.recover()
+    # A first load has nothing to lose, so it is spared the staged copy.
+    write = table.replace if table.partitions() else table.add
+    write(with_labels(spread(rows, "row_id"), read_labels(spark, data_dir)))
     return table.read()
 
 

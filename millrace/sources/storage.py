@@ -124,10 +124,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
         context.setCheckpointDir(root)
     stored = frame.checkpoint()
     if (scope := _SCOPE.get()) is not None:
-        scope.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+        scope.append(_checkpoint_folder(stored))
     return stored
 
 
+class RollingCheckpoint:
+    """The states of an iteration, each made from the one before. Only the newest stays in the shared folder."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """The :func:`checkpoint` of the next state."""
+        stored = checkpoint(frame)
+        if self._folder is not None:
+            _remove(frame.sparkSession, self._folder)
+        self._folder = _checkpoint_folder(stored)
+        return stored
+
+
+def _checkpoint_folder(stored: DataFrame) -> str:
+    return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -176,48 +195,30 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
 
 
 class AppendLog:
-    """A Parquet table with a declared schema that only grows."""
+    """A plain Parquet table with a declared schema that only grows. It has one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, partition_by: Sequence[str] = ()):
         self._spark = spark
         self._path = path
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._partition_by = partition_by
 
     def append(self, rows: DataFrame | Sequence[tuple]) -> None:
         """Add a frame that has the declared columns, or a few literal rows."""
-        frame = rows if isinstance(rows, DataFrame) else literal_table(self._spark, rows, self._schema)
-        frame.select(*self._schema.names).write.mode("append").parquet(self._path)
+        frame = rows if isinstance(rows, DataFrame) else literal_table(self._spark, rows, self._schema).coalesce(1)
+        frame.select(*self._schema.names).write.mode("append").partitionBy(*self._partition_by).parquet(self._path)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows whose keys are not yet there, so that an append may be repeated."""
+        self.append(rows.join(self.read(), list(keys), "left_anti"))
 
     def read(self) -> DataFrame:
         """All rows so far."""
         if not list_names(self._spark, self._path):
             return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._path)
-
-
-class Journal:
-    """Numbered JSON records in one folder, of which the newest is the current state. One writer at a time."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def latest(self) -> dict | None:
-        """The newest record, if any was written."""
-        number = self._last_number()
-        return read_record(self._spark, self._path(number)) if number else None
-
-    def records(self) -> Iterator[dict]:
-        """All records that are still there, oldest first."""
-        return filter(None, (read_record(self._spark, self._path(n + 1)) for n in range(self._last_number())))
-
-    def append(self, record: dict) -> None:
-        """Make ``record`` the current state."""
-        write_record(self._spark, self._path(self._last_number() + 1), record)
-
-    def _last_number(self) -> int:
-        stems = (name.removesuffix(".json") for name in list_names(self._spark, self._folder))
-        return max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        return self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
+    def latest(self, order: str) -> dict | None:
+        """The row that is highest in a column, if there is any."""
+        row = self.read().orderBy(F.desc(order)).first()
+        return row and row.asDict(recursive=True)

@@ -1,15 +1,14 @@
 """Running totals over streams in which a record may come again, and may come arbitrarily late.
 
 No watermark can apply, so the ids seen so far are kept in Spark's RocksDB state store, on disk and backed
-by the checkpoint. The aggregates run in update mode: they emit new totals and not increments, so writing a
-repeated micro-batch again cannot count anything twice.
+by the checkpoint. The aggregates run in update mode: they emit new totals and not increments. Each is written
+under its micro-batch's id, so a repeated micro-batch changes nothing.
 
 ``n_expected`` is roughly how many records the stream will ever carry. The first run sizes the state by it, or
 without it by the session's shuffle partitions.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +58,10 @@ def update_encodings(
     table = PartitionedTable(rows.sparkSession, f"{folder}/encodings")
     counted = drop_copies(labels.where(F.col("label").isNotNull()).select("row_id", "label"), ["row_id"])
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, write_id: str) -> None:
         # One new label moves its batch's prior, and with it every encoding of that batch.
         counts = materialize(table.merged_with(changed, ["batch_no", "feature", "raw_value"]))
-        table.replace(TargetEncodings.from_counts(counts).table)
+        table.replace(TargetEncodings.from_counts(counts).table, write_id)
 
     _drain_totals(label_counts(counted.join(rows, "row_id"), keys), store, folder, n_expected)
     return table
@@ -73,7 +72,8 @@ def update_metrics(predictions: DataFrame, folder: str, n_expected: int | None =
     table = PartitionedTable(predictions.sparkSession, f"{folder}/metrics", "epoch_no")
     group = ["run_id", "epoch_no", "split_name"]
     scored = drop_copies(metrics.outcomes(predictions).drop("task", "score"), [*group, "example_no"])
-    _drain_totals(metrics.loss_and_accuracy(scored, group), partial(table.upsert, keys=group), folder, n_expected)
+    totals = metrics.loss_and_accuracy(scored, group)
+    _drain_totals(totals, lambda changed, write_id: table.upsert(changed, group, write_id), folder, n_expected)
     return table
 
 
@@ -84,14 +84,16 @@ def _state_partitions(spark: SparkSession, n_expected: int | None) -> int:
     return min(task_count(spark), 2 + n_expected // ROWS_PER_TASK.of(spark))
 
 
-def _drain_totals(totals: DataFrame, store: Callable[[DataFrame], None], folder: str, n_expected: int | None) -> None:
+def _drain_totals(
+    totals: DataFrame, store: Callable[[DataFrame, str], None], folder: str, n_expected: int | None
+) -> None:
     spark = totals.sparkSession
 
-    def store_changes(micro_batch: DataFrame) -> None:
+    def store_changes(micro_batch: DataFrame, write_id: str) -> None:
         # A stateful micro-batch can be computed only once, and a plain table can be read many times.
         with scratch_folder(spark, "changes") as changes:
             micro_batch.write.parquet(changes)
-            store(spark.read.schema(micro_batch.schema).parquet(changes))
+            store(spark.read.schema(micro_batch.schema).parquet(changes), write_id)
 
     settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_STORE_DEFAULTS.items()}
     settings["spark.sql.shuffle.partitions"] = str(_state_partitions(spark, n_expected))
