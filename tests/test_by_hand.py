@@ -2,15 +2,16 @@
 
 import json
 import math
+from datetime import datetime
 
 import numpy as np
 import pytest
 
 from millrace.operators.tabular.features import FeatureSet, generate
 from millrace.operators.tabular.target_encoding import TargetEncodings, singles
-from millrace.plans import compression, evaluation, features, preparation, sampling, text_data
+from millrace.plans import compression, evaluation, features, incremental, preparation, sampling, text_data
 from millrace.sources.batches import read_labelled_rows, read_rows
-from tests.helpers import frame_rows, with_tables
+from tests.helpers import frame_rows, table_rows, with_tables
 
 ROW_COLUMNS = ("row_id", "batch_no", "cat_0", "cat_1", "time_0", "time_1", "num_0", "num_1", "num_2", "num_3")
 ROWS = [
@@ -58,6 +59,7 @@ def folder(small_dir, tmp_path_factory):
 
 def listed(frame, *columns):
     """The rows in order of their leading columns, with floats rounded."""
+    columns = columns or frame.columns
     rows = frame.select(*columns).orderBy(*columns).collect()
     return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
 
@@ -184,3 +186,94 @@ def test_parameter_census(spark, folder):
     census = compression.parameter_census(spark, folder)
     expected = [(1, "W", 1, 1, 1, 1, 7, 3), (1, "w", 2, 3, 6, 2, 7, 3), (2, "w", 1, 1, 1, 0, 1, 0)]
     assert listed(census, *census.columns) == expected
+
+
+def test_detect_time_column(spark, folder):
+    found = preparation.detect_time_column(spark, folder).where("batch_no != 2 AND feature < 'time_3'")
+    assert listed(found) == [
+        (1, "time_0", 1, 0.0, False, False),
+        (1, "time_1", 1, 86_460.0, False, False),
+        (1, "time_2", 4, None, False, False),
+        (4, "time_0", 0, 0.0, False, False),
+        (4, "time_1", 0, 60.0, True, True),
+        (4, "time_2", 4, None, False, False),
+    ]
+
+
+def test_size_tiers(spark, folder, tmp_path):
+    (info,) = table_rows(folder, "dataset_info")
+    tiers = preparation.size_tiers(spark, with_tables(folder, tmp_path, dataset_info=[info | {"time_budget": 6}]))
+    assert listed(tiers, "batch_no", "n_balanced", "size_score") == [(1, 3, 0.0024), (2, 0, 0.0), (4, 4, 0.0032)]
+    assert set(listed(tiers.drop("batch_no", "n_balanced", "size_score"))) == {(1, 10, 0.6, 0.5, 0.5, 0.0, True)}
+
+
+def smoothed(prior, mean, n_rows):
+    return prior + (mean - prior) / (1 + math.exp((20 - n_rows) / 10))
+
+
+def test_state_roundtrip_skips_the_batch_without_labels(spark, folder):
+    rows = features.state_roundtrip(spark, folder).where("feature = 'cat_0'").orderBy("row_id").collect()
+    assert [(row.row_id, row.seen) for row in rows] == [(6, True), (7, True), (8, False), (9, False)]
+    assert [row.encoded for row in rows] == pytest.approx([smoothed(2 / 3, 1, 2), smoothed(2 / 3, 0, 1), 2 / 3, 2 / 3])
+
+
+def test_stream_target_state_counts_a_label_of_two_deliveries_once(spark, folder, tmp_path):
+    labels = [
+        {"row_id": row_id, "label": label, "arrived_at": datetime(2024, 1, 1 + number % 2)}
+        for number, (row_id, label) in enumerate(LABELS)
+    ]
+    data_dir = with_tables(folder, tmp_path, batch_labels=labels)
+    rows = sorted(incremental.stream_target_state(spark, data_dir, columns=["cat_1"]).drop("feature").collect())
+    assert [row[:4] for row in rows] == [(1, "x", 3, 2), (4, "x", 2, 1), (4, "y", 2, 1)]
+    assert [row.encoded for row in rows] == pytest.approx([2 / 3, 0.5, 0.5])
+
+
+# The mean cross-entropy of each epoch: (0.126928 + 1.313262 + 2 * 0.313262) / 4 and (0.693147 + 1.313262) / 2.
+LOSSES = pytest.approx([0.516678, 1.003204], abs=1e-6)
+
+
+def test_stream_eval_metrics(spark, folder):
+    rows = sorted(incremental.stream_eval_metrics(spark, folder, n_deliveries=2).collect())
+    assert [(row.n_examples, row.accuracy) for row in rows] == [(4, 0.75), (4, 0.25)]
+    assert [row.loss for row in rows] == LOSSES
+
+
+def test_batched_evaluation(spark, folder):
+    rows = sorted(evaluation.batched_evaluation(spark, folder).collect())
+    assert [(row.n_batches, row.accuracy, row.n_undefined) for row in rows] == [(1, 0.75, 0), (1, 0.25, 1)]
+    assert [row.mean_mcc for row in rows] == [pytest.approx(1 / math.sqrt(3)), None]
+    assert [row.eval_loss for row in rows] == LOSSES
+
+
+def test_task_metrics(spark, folder, tmp_path):
+    first_epoch = [row for row in table_rows(folder, "eval_logits") if row["epoch_no"] == 0]
+    runs = [row | {"run_id": n, "task": task} for n, task in enumerate(["cola", "qqp", "rte"]) for row in first_epoch]
+    found = evaluation.task_metrics(spark, with_tables(folder, tmp_path, eval_logits=runs)).collect()
+    expected = {"cola mcc": 1 / math.sqrt(3), "qqp acc": 0.75, "qqp f1": 0.8, "qqp acc_and_f1": 0.775, "rte acc": 0.75}
+    assert {f"{row.task} {row.metric}": row.metric_value for row in found} == pytest.approx(expected)
+
+
+def test_metrics_log_takes_each_steps_latest_real_loss(spark, folder, tmp_path):
+    attempts = [(0, 0, 9.0, 1), (0, 0, 1.0, 2), (0, 0, math.nan, 3), (0, 1, 2.0, 1), (0, 1, 4.0, 1), (2, 0, None, 1)]
+    steps = [
+        {"run_id": 1, "epoch_no": epoch, "step_no": step, "loss": loss, "logged_at": datetime(2024, 1, day)}
+        for epoch, step, loss, day in attempts
+    ]
+    rows = sorted(evaluation.metrics_log(spark, with_tables(folder, tmp_path, train_steps=steps)).collect())
+    found = [(row.n_steps, row.train_loss, row.dev_accuracy, row.test_loss) for row in rows]
+    assert found == [(2, 2.5, 0.75, None), (0, None, 0.25, None), (0, None, None, None)]
+    assert [row.dev_loss for row in rows[:2]] == LOSSES
+
+
+def test_prune_to_budget(spark, folder, tmp_path):
+    column = [3.0, -1.0, 0.0, -3.0, 2.0, 1.0]
+    weights = [
+        {"checkpoint_id": 1, "trial_id": 1, "matrix": f"layer.0.{kind}.weight", "row_no": row_no, "cells": [cell]}
+        for kind in ("attn_out", "intermediate", "query")
+        for row_no, cell in enumerate(column)
+    ]
+    pruned = compression.prune_to_budget(spark, with_tables(folder, tmp_path, weight_rows=weights))
+    rows = pruned.orderBy("matrix", "row_no").collect()
+    assert [row.keep_rate for row in rows[::6]] == [1.0, None, pytest.approx(0.15)]
+    assert [row.cells[0] for row in rows] == [*column, *column, 0.0, 0.0, 0.0, -3.0, 0.0, 0.0]
+    assert [row.n_pruned for row in rows] == [0] * 12 + [1, 1, 1, 0, 1, 1]
