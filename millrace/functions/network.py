@@ -89,6 +89,20 @@ def gelu(x: np.ndarray) -> Step:
     return y, lambda dy: dy * (terms[1].take(index) + 2 * offset * terms[2].take(index)) * _GRID_DENSITY
 
 
+def relu(x: np.ndarray) -> Step:
+    """``x`` where it is positive, and 0 elsewhere."""
+    return np.maximum(x, 0), lambda dy: dy * (x > 0)
+
+
+def swish(x: np.ndarray) -> Step:
+    """``x`` times the logistic function of ``x``."""
+    gate = 0.5 + 0.5 * np.tanh(x / 2)
+    return x * gate, lambda dy: dy * gate * (1 + x * (1 - gate))
+
+
+ACTIVATIONS = {"gelu": gelu, "relu": relu, "swish": swish}
+
+
 def chain(x: np.ndarray | Sequences, *steps: Callable[..., Step]) -> Step:
     """Apply steps one after another."""
     backwards = []
@@ -107,16 +121,19 @@ def chain(x: np.ndarray | Sequences, *steps: Callable[..., Step]) -> Step:
 class Network:
     """An encoder with its heads. Going backward adds to ``gradients``, by weight name."""
 
-    def __init__(self, weights: Mapping[str, np.ndarray], n_layers: int, n_heads: int, prefix: str = ""):
+    def __init__(
+        self, weights: Mapping[str, np.ndarray], n_layers: int, n_heads: int, activation: str = "gelu", prefix: str = ""
+    ):
         self.weights = weights
         self.gradients: dict[str, np.ndarray] = {}
         self._n_layers = n_layers
         self._n_heads = n_heads
+        self._activation = activation
         self._prefix = prefix
 
     def part(self, prefix: str, learns: bool) -> "Network":
         """A second network whose weights are stored here under a prefix."""
-        other = Network(self.weights, self._n_layers, self._n_heads, prefix)
+        other = Network(self.weights, self._n_layers, self._n_heads, self._activation, prefix)
         other.gradients = self.gradients if learns else {}
         return other
 
@@ -136,19 +153,23 @@ class Network:
 
     def pooled(self, sequences: Sequences, head: str | None = None) -> Step:
         """One vector per sequence, or a head's logits on that vector."""
+        first, back_to_start = self.tokens(sequences, first_only=True)
+        y, backward = self.pool(first, head)
+        return y[:, 0], lambda dy: back_to_start(backward(dy[:, None]))
+
+    def pool(self, first_tokens: np.ndarray, head: str | None = None) -> Step:
+        """:meth:`pooled` from the token vectors at position 0."""
 
         def tanh(x: np.ndarray) -> Step:
             y = np.tanh(x)
             return y, lambda dy: dy * (1 - y * y)
 
-        first, back_to_start = self.tokens(sequences, first_only=True)
-        y, backward = chain(first, self.dense("pooler"), tanh, *([self.dense(head)] if head else []))
-        return y[:, 0], lambda dy: back_to_start(backward(dy[:, None]))
+        return chain(first_tokens, self.dense("pooler"), tanh, *([self.dense(head)] if head else []))
 
     def vocabulary_logits(self, tokens: np.ndarray) -> Step:
         """A logit for every word piece, through the embedding table."""
         decode = self._linear("embeddings.word", "mlm.bias")
-        return chain(tokens, self.dense("mlm.transform"), gelu, self._norm("mlm.norm"), decode)
+        return chain(tokens, self.dense("mlm.transform"), self._activate, self._norm("mlm.norm"), decode)
 
     def dense(self, name: str) -> Callable[[np.ndarray], Step]:
         """A dense map, stored as a weight and a bias or as the two factors ``mat1 @ mat2``."""
@@ -156,6 +177,9 @@ class Network:
             return lambda x: chain(x, self._linear(f"{name}.mat2"), self._linear(f"{name}.mat1"))
         return self._linear(f"{name}.weight", f"{name}.bias")
 
+    def _activate(self, x: np.ndarray) -> Step:
+        return ACTIVATIONS[self._activation](x)
+
     def _weight(self, name: str) -> np.ndarray:
         return self.weights[self._prefix + name]
 
@@ -219,7 +243,7 @@ class Network:
 
     def _feed_forward(self, layer: str) -> Callable[[np.ndarray], Step]:
         def step(x: np.ndarray) -> Step:
-            y, backward = chain(x, self.dense(f"{layer}.intermediate"), gelu, self.dense(f"{layer}.output"))
+            y, backward = chain(x, self.dense(f"{layer}.intermediate"), self._activate, self.dense(f"{layer}.output"))
             return x + y, lambda dy: dy + backward(dy)
 
         return step

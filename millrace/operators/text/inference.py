@@ -154,8 +154,8 @@ def _substitute(network: Network, group: Sequences) -> list[pa.Array]:
 def _pretraining(network: Network, group: Sequences) -> list[pa.Array]:
     tokens, hidden = network.tokens(group)[0], group["token_labels"] != -1
     losses, _ = cross_entropy(network.vocabulary_logits(tokens[hidden])[0], group["token_labels"][hidden])
-    pooled = np.tanh(network.dense("pooler")(tokens[:, 0])[0])
-    return [to_lists(losses, hidden.sum(axis=1)), to_lists(network.dense("next_sentence")(pooled)[0])]
+    pooled, _ = network.pool(tokens[:, 0])
+    return [to_lists(losses, hidden.sum(axis=1)), to_lists(pooled), to_lists(network.dense("next_sentence")(pooled)[0])]
 
 
 POOLED = Head(_pooled, "pooled array<double>")
@@ -165,4 +165,9 @@ TAGGER = Head(_tag, "pos array<int>, token_no array<int>, logits array<array<dou
 SPAN = Head(_score_span, "start_logits array<double>, end_logits array<double>", needs=_all_positions)
 BEST_TOKENS = Head(_predict_tokens, "pos array<int>, predicted_no array<int>, logit array<double>")
 SUBSTITUTES = Head(_substitute, "substitutes array<int>, n_changed int", ("aug_mask", "condition"))
-PRETRAINING = Head(_pretraining, "token_losses array<double>, logits array<double>", ("token_labels",), _real_or_hidden)
+PRETRAINING = Head(
+    _pretraining,
+    "token_losses array<double>, pooled array<double>, logits array<double>",
+    ("token_labels",),
+    _real_or_hidden,
+)

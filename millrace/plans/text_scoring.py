@@ -1,12 +1,15 @@
 """Jobs that apply the stored encoder and its heads to packed sequences and to task files."""
 
+from collections.abc import Mapping
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import spread
+from millrace.frames import literal_lookup, spread
 from millrace.functions.logits import argmax, cross_entropy
 from millrace.operators import metrics
-from millrace.operators.text import augmentation, inference
+from millrace.operators.text import augmentation, inference, pretraining
 from millrace.operators.text.examples import numeric_label
 from millrace.operators.text.inference import apply_head
 from millrace.plans.text_data import pack_sequences
@@ -14,13 +17,19 @@ from millrace.sources import storage
 from millrace.sources.checkpoints import (
     DEFAULT_ATTENTION_HEADS,
     Checkpoint,
+    SharedModels,
     classifier_heads,
+    in_waves,
     read_encoder,
     read_generator,
+    save_and_reload,
 )
 from millrace.sources.tables import read_table
 from millrace.sources.task_files import TASKS, label_text
 
+# The numbers of attention heads that are tried, by activation.
+CONFIGURATIONS = {"gelu": 4, "relu": 2, "swish": 8}
+
 
 def embed_sequences(
     spark: SparkSession,
@@ -151,15 +160,7 @@ def span_loss(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTI
 def masked_token_loss(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT_ATTENTION_HEADS) -> DataFrame:
     """Measure the masked-token, next-sentence and tagging losses, and the pre-training total of the first two."""
     encoder = read_encoder(spark, data_dir, ["mlm", "next_sentence", "tagger"], n_heads)
-    none_hidden = F.array_repeat(F.lit(-1), F.size("input_ids"))
-    pretrain = _sequences(spark, data_dir, "pretrain").withColumn(
-        "token_labels", F.coalesce("token_labels", none_hidden)
-    )
-    pretraining = apply_head(pretrain, encoder, inference.PRETRAINING, ["label"]).select(
-        F.size("token_losses").alias("n_hidden"),
-        F.aggregate("token_losses", F.lit(0.0), lambda a, b: a + b).alias("hidden_loss"),
-        cross_entropy(F.col("logits"), F.col("label")).alias("sentence_loss"),
-    )
+    masked = pretraining.loss_terms(pretraining.masked_examples(_sequences(spark, data_dir)), encoder)
     tagged = _sequences(spark, data_dir, "tagging").where(F.col("token_labels").isNotNull())
     tagging = _tag_logits(tagged, encoder, "token_labels").select(
         cross_entropy(F.col("logits"), F.get("token_labels", "pos")).alias("tag_loss")
@@ -177,10 +178,37 @@ def masked_token_loss(spark: SparkSession, data_dir: str, n_heads: int = DEFAULT
         F.struct(F.lit(kind).alias("loss_kind"), n_terms.alias("n_terms"), loss.alias("loss"))
         for kind, (n_terms, loss) in kinds.items()
     ]
-    terms = pretraining.unionByName(tagging, allowMissingColumns=True)
+    terms = masked.unionByName(tagging, allowMissingColumns=True)
     return terms.agg(F.array(*records).alias("kinds")).select(F.inline("kinds"))
 
 
+def score_configured_checkpoints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, heads: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Save the encoder under several configurations, and score every sequence with each reloaded checkpoint.
+
+    ``heads`` gives the number of attention heads for each activation to try. A model knows only what its stored
+    configuration says. Returns the pooled vectors and, for pre-training sequences, the mean loss of hidden tokens.
+    """
+    folder, heads = storage.output_folder(spark, output_dir, "configured"), heads or CONFIGURATIONS
+    encoder = read_encoder(spark, data_dir, ["mlm", "next_sentence"], n_heads=1)
+    variants = {name: replace(encoder, activation=name, n_heads=count).validate() for name, count in heads.items()}
+    sequences = _sequences(spark, data_dir).withColumn("token_labels", pretraining.hidden_tokens())
+    schema = "activation string, sequence_id bigint, n_heads int, pooled array<double>, masked_loss double"
+    scores = storage.AppendLog(spark, f"{folder}/scores", schema)
+    for wave in in_waves(spark, list(variants), encoder):
+        models = save_and_reload(spark, {name: variants[name] for name in wave}, f"{folder}/checkpoints")
+        columns = {
+            setting: literal_lookup(F.col("model"), {name: getattr(model, setting) for name, model in models.items()})
+            for setting in ("activation", "n_heads")
+        }
+        with SharedModels(spark, models) as shared:
+            repeated = sequences.withColumn("model", F.explode(F.lit(wave)))
+            terms = pretraining.loss_terms(repeated, shared, "model", "sequence_id")
+            scores.append(terms.withColumns(columns | {"masked_loss": F.try_divide("hidden_loss", "n_hidden")}))
+    return scores.read()
+
+
 def _sequences(spark: SparkSession, data_dir: str, head: str | None = None) -> DataFrame:
     sequences = spread(read_table(spark, data_dir, "packed_examples"), "sequence_id")
     return sequences if head is None else sequences.where(F.col("head") == head)

@@ -1,5 +1,6 @@
 """Encoder checkpoints. Every scoring task needs a whole model, so its size is checked before it is loaded."""
 
+import logging
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import group_rows, to_lists, to_matrix
-from millrace.functions.network import Network
+from millrace.functions.network import ACTIVATIONS, Network
 from millrace.settings import MODEL_CELLS
 from millrace.sources import storage
 from millrace.sources.tables import SCHEMAS, read_table
@@ -26,13 +27,16 @@ DEFAULT_ATTENTION_HEADS = 4
 _MODEL_SCHEMA = f"model string, {SCHEMAS['encoder_weights']}"
 _CELL_BYTES = 4
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """An encoder's weights by name, and its number of attention heads, which no shape reveals."""
+    """An encoder's weights by name, and what no shape reveals: its number of attention heads and its activation."""
 
     weights: Mapping[str, np.ndarray]
     n_heads: int = DEFAULT_ATTENTION_HEADS
+    activation: str = "gelu"
 
     @property
     def n_layers(self) -> int:
@@ -50,12 +54,36 @@ class Checkpoint:
         """The length of a token vector."""
         return self._shape("embeddings.word")[1]
 
+    @property
+    def configuration(self) -> dict:
+        """All that describes the model besides its cells, as a JSON record."""
+        settings = {key: getattr(self, key) for key in ("activation", "n_heads", "n_layers", "width", "n_params")}
+        return settings | {"shapes": {matrix: list(cells.shape) for matrix, cells in self.weights.items()}}
+
+    @classmethod
+    def configured(cls, weights: Mapping[str, np.ndarray], configuration: Mapping, name: str) -> "Checkpoint":
+        """The model that a configuration describes. Unused matrices are logged, and missing or misshapen ones fail."""
+        shapes = configuration["shapes"]
+        if unused := sorted(weights.keys() - shapes.keys()):
+            _LOG.warning("checkpoint %s does not use the matrices %s", name, unused)
+        if missing := sorted(shapes.keys() - weights.keys()):
+            raise ValueError(f"checkpoint {name} lacks the matrices {missing}")
+        if misfits := sorted(matrix for matrix, shape in shapes.items() if list(weights[matrix].shape) != shape):
+            raise ValueError(f"the matrices {misfits} of checkpoint {name} do not have their configured shapes")
+        used = {matrix: cells for matrix, cells in weights.items() if matrix in shapes}
+        model = cls(used, configuration["n_heads"], configuration.get("activation", cls.activation)).validate()
+        if sizes := [key for key in ("n_layers", "width") if getattr(model, key) != configuration[key]]:
+            raise ValueError(f"the matrices of checkpoint {name} do not have the configured {' and '.join(sizes)}")
+        return model
+
     def updated(self, weights: Mapping[str, np.ndarray]) -> "Checkpoint":
         """This checkpoint with some matrices replaced or added. The others are shared, not copied."""
         return replace(self, weights={**self.weights, **weights})
 
     def validate(self, heads: Iterable[str] = ()) -> "Checkpoint":
-        """Fail if a matrix of the encoder or of the given heads is missing, or if shapes do not fit."""
+        """Fail if a matrix of the encoder or of the given heads is missing, or if shapes or settings do not fit."""
+        if self.activation not in ACTIVATIONS:
+            raise ValueError(f"unknown activation {self.activation!r}; choose from {sorted(ACTIVATIONS)}")
         n_words, width = self._shape("embeddings.word")
         if self.n_heads < 1 or width % self.n_heads:
             raise ValueError(f"a width of {width} cannot be shared among {self.n_heads} attention heads")
@@ -102,13 +130,13 @@ class SharedModels:
 
     def __init__(self, spark: SparkSession, models: Mapping[str, Checkpoint]):
         _check_size(spark, sum(model.n_params for model in models.values()))
-        plain = {name: (dict(model.weights), model.n_layers, model.n_heads) for name, model in models.items()}
+        plain = {name: (dict(one.weights), one.n_layers, one.n_heads, one.activation) for name, one in models.items()}
         self._broadcast = spark.sparkContext.broadcast(plain)
 
     def network(self, name: str, dtype: type) -> Network:
         """Inside a task: a network on a private copy of one model's weights."""
-        weights, n_layers, n_heads = self._broadcast.value[name]
-        return Network({key: matrix.astype(dtype) for key, matrix in weights.items()}, n_layers, n_heads)
+        weights, *settings = self._broadcast.value[name]
+        return Network({key: matrix.astype(dtype) for key, matrix in weights.items()}, *settings)
 
     def __enter__(self) -> "SharedModels":
         return self
@@ -137,6 +165,15 @@ def read_generator(spark: SparkSession, data_dir: str, generator_dir: str | None
     return load_checkpoints(spark, f"{generator_dir}/checkpoints", ["generator"])["generator"].validate(["mlm"])
 
 
+def read_pretrained(spark: SparkSession, pretrained_dir: str) -> Checkpoint:
+    """The checkpoint of the last finished epoch in a pre-training job's output folder."""
+    folder = f"{pretrained_dir}/checkpoints"
+    epochs = [name.removeprefix("model=") for name in storage.list_names(spark, folder) if name.startswith("model=")]
+    finished = [epoch for epoch in epochs if storage.read_record(spark, f"{folder}/model={epoch}/_config.json")]
+    (model,) = load_checkpoints(spark, folder, [max(finished, key=int, default="0")]).values()
+    return model
+
+
 def collect_weights(rows: DataFrame) -> dict[str, dict[str, np.ndarray]]:
     """The matrices of each ``model`` in a table of weight rows, provided that they are within the limit."""
     _check_size(rows.sparkSession, rows.agg(F.sum(F.size("cells"))).first()[0] or 0)
@@ -172,9 +209,7 @@ def save_checkpoints(spark: SparkSession, models: Mapping[str, Checkpoint], fold
     rows = spark.createDataFrame(pa.concat_tables(tables).combine_chunks())
     rows.write.mode("append").partitionBy("model").parquet(folder)
     for name, model in models.items():
-        sizes = {key: getattr(model, key) for key in ("n_layers", "n_heads", "width", "n_params")}
-        shapes = {matrix: cells.shape for matrix, cells in model.weights.items()}
-        storage.write_record(spark, f"{folder}/model={name}/_config.json", sizes | {"shapes": shapes})
+        storage.write_record(spark, f"{folder}/model={name}/_config.json", model.configuration)
 
 
 def load_checkpoints(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, Checkpoint]:
@@ -184,9 +219,7 @@ def load_checkpoints(spark: SparkSession, folder: str, names: Sequence[str]) ->
         raise FileNotFoundError(f"{folder} has no checkpoint for {missing}")
     rows = spark.read.schema(_MODEL_SCHEMA).parquet(folder).where(F.col("model").isin(list(names)))
     weights = collect_weights(rows)
-    if damaged := [name for name, config in configs.items() if config["shapes"].keys() != weights.get(name, {}).keys()]:
-        raise ValueError(f"the matrices of {damaged} in {folder} are not those that were saved")
-    return {name: Checkpoint(weights[name], config["n_heads"]).validate() for name, config in configs.items()}
+    return {name: Checkpoint.configured(weights.get(name, {}), config, name) for name, config in configs.items()}
 
 
 def save_and_reload(spark: SparkSession, models: Mapping[str, Checkpoint], folder: str) -> dict[str, Checkpoint]:

@@ -92,10 +92,11 @@ def label_of(example: dict) -> float:
 class Encoder:
     """The encoder over all positions of one sequence, padding included."""
 
-    def __init__(self, weights: dict[str, np.ndarray], n_layers: int = 2, n_heads: int = 4):
+    def __init__(self, weights: dict[str, np.ndarray], n_layers: int = 2, n_heads: int = 4, activation: str = "gelu"):
         self.weights = weights
         self.n_layers = n_layers
         self.n_heads = n_heads
+        self.activate = _ACTIVATIONS[activation]
 
     @classmethod
     def stored(cls, data_dir: str) -> "Encoder":
@@ -120,7 +121,7 @@ class Encoder:
                 attention = np.exp(scores - scores.max(1, keepdims=True))
                 context.append(attention / attention.sum(1, keepdims=True) @ value[:, run])
             x = self.norm(f"{layer}.attn_norm", x + self.dense(f"{layer}.attn_out", np.hstack(context)))
-            inner = _gelu(self.dense(f"{layer}.intermediate", x))
+            inner = self.activate(self.dense(f"{layer}.intermediate", x))
             x = self.norm(f"{layer}.out_norm", x + self.dense(f"{layer}.output", inner))
         return x
 
@@ -131,9 +132,12 @@ class Encoder:
         return self.dense(f"classifier.{example['task']}", self.pooled(example))
 
     def vocabulary_logits(self, example: dict) -> np.ndarray:
-        transformed = self.norm("mlm.norm", _gelu(self.dense("mlm.transform", self.tokens(example))))
+        transformed = self.norm("mlm.norm", self.activate(self.dense("mlm.transform", self.tokens(example))))
         return transformed @ self.weights["embeddings.word"].T + self.weights["mlm.bias"]
 
 
-def _gelu(x: np.ndarray) -> np.ndarray:
-    return x * (1 + _erf(x / math.sqrt(2))) / 2
+_ACTIVATIONS = {
+    "gelu": lambda x: x * (1 + _erf(x / math.sqrt(2))) / 2,
+    "relu": lambda x: x * (x > 0),
+    "swish": lambda x: x / (1 + np.exp(-x)),
+}

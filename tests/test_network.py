@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from millrace.functions.network import Network, gelu
-from millrace.operators.text import augmentation, finetuning
+from millrace.operators.text import augmentation, finetuning, pretraining
 from millrace.sources.checkpoints import Checkpoint
 from tests.brute_force import Encoder
 
@@ -24,6 +24,12 @@ def group(task):
     }
 
 
+def pretraining_loss(network, sequences):
+    hidden = np.array([[7, 40, -1, -1, 8, -1], [-1] * 5 + [9], [-1] * 6])
+    labels = {"token_labels": hidden, "label": np.array([1, -1, 0])}
+    return pretraining.pretraining_loss(network, sequences | labels, token_weight=0.4, pair_weight=1.5)
+
+
 @pytest.fixture(scope="module")
 def weights(small_dir):
     """The stored encoder with a critic, and with one map in factorised form."""
@@ -39,23 +45,24 @@ def test_gelu_is_exact():
 
 
 @pytest.mark.parametrize(
-    ("loss", "task", "learner"),
+    ("loss", "task", "learner", "activation"),
     [
-        (finetuning.task_loss, "mnli", ""),
-        (finetuning.task_loss, "sts-b", ""),
-        (partial(augmentation.generator_loss, reconstruction_weight=1.0), "mnli", ""),
-        (augmentation.critic_loss, "mnli", "critic."),
+        (finetuning.task_loss, "mnli", "", "gelu"),
+        (finetuning.task_loss, "sts-b", "", "gelu"),
+        (partial(augmentation.generator_loss, reconstruction_weight=1.0), "mnli", "", "gelu"),
+        (augmentation.critic_loss, "mnli", "critic.", "gelu"),
+        *[(pretraining_loss, "mnli", "", activation) for activation in ("gelu", "relu", "swish")],
     ],
 )
-def test_gradients(weights, loss, task, learner):
-    network, rng, step = Network(weights, 2, 4), np.random.default_rng(0), 1e-6
+def test_gradients(weights, loss, task, learner, activation):
+    network, rng, step = Network(weights, 2, 4, activation), np.random.default_rng(0), 1e-6
     loss(network, group(task))
     assert {f"{learner}embeddings.word", f"{learner}layer.0.value.mat2"} <= network.gradients.keys()
     assert all(name.startswith("critic.") == bool(learner) for name in network.gradients)
     for name, gradient in network.gradients.items():
         direction = rng.normal(size=gradient.shape)
         moved = [weights | {name: weights[name] + length * direction} for length in (step, -step)]
-        up, down = (loss(Network(variant, 2, 4), group(task)) for variant in moved)
+        up, down = (loss(Network(variant, 2, 4, activation), group(task)) for variant in moved)
         assert np.vdot(gradient, direction) == pytest.approx((up - down) / (2 * step), rel=1e-4, abs=1e-5), name
 
 
