@@ -29,16 +29,18 @@ from millrace.sources.storage import materialize
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 CHUNK_BYTES = 512
 
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 3 * 2**20
 _DIGEST_BYTES = 16
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str | None = None, chunk_bytes: int = CHUNK_BYTES, decode: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``token_ids``, its ``n_chunks``, and how many of them it ``n_reused``.
 
     The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)`` without truncation or padding, for any BPE
     whose normaliser and splitter look no further than the next word. ``chunk_bytes``, the mean size of a chunk, affects
-    only how much is reused.
+    only how much is reused. ``decode`` adds the text of :func:`decode_documents` as ``decoded``, in the same worker.
 
     Texts of any length are encoded whole. A null or empty text has no ids. Null ids and repeated rows get their ids
     like any other, an empty table gives an empty result, and other columns are ignored.
@@ -51,7 +53,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, chunk_b
     sharing = texts.join(keys, "key", "left_semi").join(reused.hint("merge"), "key")
     offered = sharing.unionByName(texts.join(keys, "key", "left_anti"), allowMissingColumns=True)
     schema = "doc_id bigint, n_tokens bigint, token_ids binary, n_chunks bigint, n_reused bigint"
-    return map_texts(offered, partial(_encode_texts, codec, chunk_bytes), schema, _BATCH_BYTES)
+    schema += ", decoded string" if decode else ""
+    return map_texts(offered, partial(_encode_texts, codec, chunk_bytes, decode), schema, _BATCH_BYTES)
 
 
 def decode_documents(
@@ -144,7 +147,7 @@ def _encode_duties(codec: Callable[[], _Codec], chunk_bytes: int, batch: pa.Reco
     return {"digest": found.field("digest"), "n_rows": found.field("n_rows"), "ids": packed}
 
 
-def _encode_texts(codec: Callable[[], _Codec], chunk_bytes: int, batch: pa.RecordBatch) -> dict:
+def _encode_texts(codec: Callable[[], _Codec], chunk_bytes: int, decode: bool, batch: pa.RecordBatch) -> dict:
     chunks, shared = Chunks.cut(batch["text"], chunk_bytes), batch["shared"].flatten()
     places = pc.index_in(pa.array(digests(chunks.strings), pa.binary()), pc.binary_slice(shared, 0, _DIGEST_BYTES))
     is_own = np.asarray(places.is_null())
@@ -159,6 +162,7 @@ def _encode_texts(codec: Callable[[], _Codec], chunk_bytes: int, batch: pa.Recor
         "token_ids": ids.to_binary(),
         "n_chunks": np.bincount(chunks.owners, minlength=len(batch)),
         "n_reused": np.bincount(chunks.owners[~is_own], minlength=len(batch)),
+        **({"decoded": codec().decode(ids)} if decode else {}),
     }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import spread
-from millrace.llm.bpe import decode_documents, encode_documents
+from millrace.llm.bpe import encode_documents
 from millrace.llm.fuzzy_lines import dedup_lines
 from millrace.llm.hyperminhash import find_near_duplicates
 from millrace.llm.identifiers import KINDS
@@ -109,11 +109,9 @@ def dedup_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode each document and decode it again, with a digest of both results and the chunks that were reused."""
-    encoded = encode_documents(read_documents(spark, data_dir), tokenizer_path)
-    leading, trailing = ["doc_id", "n_tokens", "ids_sha256"], ["n_chunks", "n_reused"]
-    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = decode_documents(digested, tokenizer_path, [*leading, *trailing])
-    return decoded.select(*leading, F.sha2("text", 256).alias("decoded_sha256"), *trailing)
+    encoded = encode_documents(read_documents(spark, data_dir), tokenizer_path, decode=True)
+    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests, "n_chunks", "n_reused")
 
 
 def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
