@@ -33,8 +33,8 @@ ANCHORS = frozenset(
 )
 CHAIN_WORDS = 3
 
-# One in this many content words is an anchor too, chosen by its hash.
-HASH_ANCHOR_ODDS = 8
+# A word is an anchor too if none of this many words before it is one of those.
+GAP_WORDS = 32
 
 # The text that is sampled to tell common signatures from rare ones. It affects only speed.
 _SAMPLE_BYTES = 64 * 2**20
@@ -52,8 +52,8 @@ def fingerprint_documents(
     ``compared_with`` names more text columns, such as other versions of a page. Each adds its ``<name>_fingerprint``
     and its likeness to the text as ``near_<name>``.
 
-    Lists, code and other languages have few of the fixed anchors, so an eighth of all content words are anchors too.
-    The word alone decides that, so an edit changes only the signatures whose chains it touches.
+    Lists, code and other languages have few of the fixed anchors, so a word without one among the ``GAP_WORDS`` before
+    it is an anchor too. The rest of the text has no say, so an edit changes only the signatures close to it.
 
     Equal texts have equal fingerprints, and case and ASCII punctuation are ignored. The start of a text is an anchor
     too, so only a text without words, or null, has the empty fingerprint. Texts of any length are used whole. Rows are
@@ -112,8 +112,9 @@ def signatures(texts: pa.Array) -> Ragged:
     hashes = words.lookup(hash_strings(words.vocabulary))
     is_content = ~words.lookup(words.among(STOP_WORDS)).values
     is_anchor = words.lookup(words.among(ANCHORS)).values
-    is_anchor |= is_content & (hashes.values % HASH_ANCHOR_ODDS == 0)
-    is_anchor[hashes.offsets[:-1][hashes.sizes > 0]] = True
+    anchors_before = np.append(0, np.cumsum(is_anchor))
+    gap_starts = np.maximum(np.arange(len(is_anchor)) - GAP_WORDS, np.repeat(hashes.offsets[:-1], hashes.sizes))
+    is_anchor |= anchors_before[:-1] == anchors_before[gap_starts]
 
     content, anchors = hashes.where(is_content), hashes.where(is_anchor)
     starts, limits = np.cumsum(is_content)[is_anchor], np.repeat(content.offsets[1:], anchors.sizes)

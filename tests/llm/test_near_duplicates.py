@@ -5,7 +5,6 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from millrace.frames import literal_table
@@ -34,16 +33,12 @@ def shingles(text, length):
     return {tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, bool(words)))}
 
 
-def is_anchor(word):
-    return word in ANCHORS or (word not in STOP_WORDS and xxhash.xxh3_64_intdigest(word.encode()) % 8 == 0)
-
-
 def spots(text):
     words = text.split()
     return {
         (word, *[later for later in words[place + 1 :] if later not in STOP_WORDS][:3])
         for place, word in enumerate(words)
-        if is_anchor(word) or place == 0
+        if word in ANCHORS or not ANCHORS & set(words[max(place - 32, 0) : place])
     }
 
 
@@ -132,7 +127,7 @@ def test_prose_at_the_end_of_an_anchorless_text_leaves_its_earlier_signatures():
     start = words[: 3 * len(words) // 4]
     texts = [" ".join(start), " ".join(words), " ".join([*start, prose("ending", 200)])]
     cut, before, after = (set(row.tolist()) for row in signatures(pa.array(texts)))
-    assert cut & before == cut & after and len(cut - after) <= 3 and len(cut) > len(start) / 16
+    assert cut & before == cut & after and len(cut - after) <= 3 and len(cut) == len(start)
     assert [len(cut), len(before), len(after)] == [len(spots(text)) for text in texts]
 
 
