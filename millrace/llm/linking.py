@@ -85,9 +85,9 @@ def _candidates(items: DataFrame) -> DataFrame:
     seen = members(items.sample(fraction, seed=0)).groupBy("bucket")
     seen = seen.agg(F.min("node").alias("seen_pivot"), F.count("*").alias("n_seen"))
     marked = members(items).join(F.broadcast(seen.where(F.col("n_seen") >= _MIN_RECURRENCES)), "bucket", "left")
-    marked = marked.withColumn("salt", F.when(F.col("n_seen").isNotNull(), F.col("node")))
-
-    together = Window.partitionBy("bucket", "salt")
+    # One integer key, and not a bucket and a salt, lets Spark sort by radix.
+    meeting = F.when(F.col("n_seen").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
+    marked, together = marked.withColumn("meeting", meeting), Window.partitionBy("meeting")
     pivot = F.coalesce("seen_pivot", F.min("node").over(together)).alias("pivot")
     size = F.coalesce(F.col("n_seen") / fraction, F.count("*").over(together)).alias("size")
     shared = marked.select("node", "bucket", pivot, size).where("size > 1")
