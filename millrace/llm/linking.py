@@ -83,16 +83,19 @@ def _candidates(items: DataFrame) -> DataFrame:
         return rows.select(F.explode("buckets").alias("bucket"), "node")
 
     seen = members(items.sample(fraction, seed=0)).groupBy("bucket")
-    seen = seen.agg(F.min("node").alias("seen_pivot"), F.count("*").alias("n_seen"))
-    marked = members(items).join(F.broadcast(seen.where(F.col("n_seen") >= _MIN_RECURRENCES)), "bucket", "left")
-    # One integer key, and not a bucket and a salt, lets Spark sort by radix.
-    meeting = F.when(F.col("n_seen").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
-    marked, together = marked.withColumn("meeting", meeting), Window.partitionBy("meeting")
-    pivot = F.coalesce("seen_pivot", F.min("node").over(together)).alias("pivot")
-    size = F.coalesce(F.col("n_seen") / fraction, F.count("*").over(together)).alias("size")
-    shared = marked.select("node", "bucket", pivot, size).where("size > 1")
+    seen = seen.agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
+    known = F.struct("bucket", "pivot", (F.col("n") / fraction).alias("size")).alias("crowded")
+    crowded = F.broadcast(seen.where(F.col("n") >= _MIN_RECURRENCES).select("bucket", known))
+
+    # One integer key, and not a bucket and a salt, keeps the rows narrow and lets Spark sort them by radix.
+    key = F.when(F.col("crowded").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
+    marked = members(items).join(crowded, "bucket", "left").withColumn("bucket", key)
+    together = Window.partitionBy("bucket")
+    pivot = F.coalesce("crowded.pivot", F.min("node").over(together)).alias("pivot")
+    size = F.coalesce("crowded.size", F.count("*").over(together)).alias("size")
+    shared = marked.select("node", pivot, size, F.coalesce("crowded.bucket", "bucket").alias("bucket"))
     star = F.min_by(F.struct("bucket", "pivot", "size"), F.struct("pivot", -F.col("size"), "bucket"))
-    return shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), star.alias("star"))
+    return shared.where("size > 1").groupBy("node").agg(F.collect_list("bucket").alias("buckets"), star.alias("star"))
 
 
 def _stars(wanted: DataFrame) -> DataFrame:
