@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., Dat
     arguments = parser.parse_args(argv)
     if arguments.job is None:
         for name, job in jobs.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return
     if arguments.data_dir is None:
         parser.error("a job needs DATA_DIR")
