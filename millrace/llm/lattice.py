@@ -64,7 +64,9 @@ class Vocabulary:
 class Lattice:
     """An edge for every piece that matches anywhere in a word, each word being preceded by a space.
 
-    The recursions take one step per byte position, for all words of the batch at once.
+    Every path passes through a position that no piece spans, so the stretches between such positions are independent.
+    The recursions take one step per byte of the longest stretch, for all stretches of the batch at once. A text without
+    spaces therefore needs few steps too, unless its pieces overlap throughout, as in a long row of one letter.
     """
 
     def __init__(self, words: pa.Array, trie: tuple[np.ndarray, np.ndarray]):
@@ -82,15 +84,23 @@ class Lattice:
             starts, nodes, room = starts[going], nodes[going], room[going]
 
         starts, ends, self._pieces = (np.concatenate(column) for column in zip(*edges))
-        self._owners = owners[starts]
-        # A word of n bytes has n + 1 states.
+        n_spanning = np.cumsum(np.bincount(starts + 1) - np.bincount(ends))
+        stretches = Ragged(data.values, np.flatnonzero(n_spanning == 0))
+        self._words, self._owners = owners[stretches.offsets[:-1]], stretches.row_numbers()[starts]
+        # A stretch of n bytes has n + 1 states.
         self._sources, self._targets = starts + self._owners, ends + self._owners
-        self._firsts = data.offsets[:-1] + np.arange(len(data))
-        self._lasts = self._firsts + data.sizes
+        self._firsts = stretches.offsets[:-1] + np.arange(len(stretches))
+        self._lasts = self._firsts + stretches.sizes
+
+    @property
+    def n_steps(self) -> int:
+        """The steps of one recursion."""
+        return int((self._lasts - self._firsts).max())
 
     def log_marginals(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The logarithm of each word's probability, summed over all its segmentations."""
-        return self._sweep(log_probabilities, self._firsts, self._sources, self._targets)[self._lasts]
+        forward = self._sweep(log_probabilities, self._firsts, self._sources, self._targets)
+        return np.bincount(self._words, forward[self._lasts])
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used if each word occurs so often and picks its segmentation by probability."""
@@ -98,10 +108,10 @@ class Lattice:
         backward = self._sweep(log_probabilities, self._lasts, self._targets, self._sources)
         through = forward[self._sources] + log_probabilities[self._pieces] + backward[self._targets]
         shares = np.exp(through - forward[self._lasts][self._owners])
-        return np.bincount(self._pieces, shares * word_counts[self._owners], len(log_probabilities))
+        return np.bincount(self._pieces, shares * word_counts[self._words][self._owners], len(log_probabilities))
 
     def _sweep(self, weights: np.ndarray, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The log-sum over all paths from its word's origin to each state."""
+        """The log-sum over all paths from its stretch's origin to each state."""
         distances = np.abs(targets - origins[self._owners])
         order = np.argsort(distances << 32 | targets)
         sources, targets, weights = sources[order], targets[order], weights[self._pieces[order]]

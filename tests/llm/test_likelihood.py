@@ -46,6 +46,16 @@ def test_the_recursions_sum_over_all_segmentations():
     assert lattice.expected_counts(SMALL.log_probabilities, counts) == pytest.approx(uses)
 
 
+def test_a_text_without_spaces_is_scored_exactly_in_few_steps():
+    words = ["".join(np.random.default_rng(0).choice(list("ab語"), 20_000)), "", "ab" * 30]
+    lattice = Lattice(pa.array(words), SMALL.trie())
+    assert lattice.n_steps == 61
+    marginals = lattice.log_marginals(SMALL.log_probabilities) / math.log(10)
+    assert marginals == pytest.approx(list(map(log10_marginal, words)), rel=1e-10)
+    uses = lattice.expected_counts(SMALL.log_probabilities, np.array([2, 0, 1]))
+    assert uses @ list(map(len, SMALL.pieces)) == pytest.approx(2 * (1 + len(words[0].encode())) + 61)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 12, 10**6])
 def test_scores_match_plain_python_on_both_routes(spark, frequent_words):
     rows = [row for row in ODD_ROWS if row[0] != 6] + [(n, prose(n, 40).title()) for n in range(10, 40)]
