@@ -8,7 +8,7 @@ from os.path import commonprefix
 
 import numpy as np
 
-# Aligning takes quadratic time, so strings longer than this are first cut where both have the same run of words.
+# Aligning takes a step per character, so strings longer than this are first cut where both have the same run of words.
 _LONG_CHARS = 1000
 _ANCHOR_WORDS = 3
 
@@ -18,6 +18,10 @@ _PIECE_CHARS = (3, 5)
 # Strings that are aligned together lose their shared ends in steps of this size.
 _TRIM_CHARS = 32
 
+# A long alignment is first tried within this many diagonals, and then within ever more by this factor.
+_FIRST_BAND = 1024
+_BAND_GROWTH = 8
+
 
 def within_distance(first: str, second: str, limit: int) -> bool:
     """Exact. Cheap bounds settle most pairs, and only the differing middle of the rest is aligned."""
@@ -27,9 +31,9 @@ def within_distance(first: str, second: str, limit: int) -> bool:
         return True
     if any(_lost_pieces(first, second, limit, width) > limit for width in _PIECE_CHARS):
         return False
-    if len(first) > _LONG_CHARS and _anchored_cost(first, second) <= limit:
+    if len(first) > _LONG_CHARS and _anchored_cost(first, second, limit) <= limit:
         return True
-    return _distance(first, second) <= limit
+    return _distance(first, second, limit) <= limit
 
 
 def edit_distances(first: str, others: Sequence[str]) -> np.ndarray:
@@ -77,14 +81,14 @@ def _lost_pieces(first: str, second: str, limit: int, width: int) -> int:
     return [find(first[at : at + width], at - back if at > back else 0, at + ahead) for at in starts].count(-1)
 
 
-def _anchored_cost(first: str, second: str) -> int:
+def _anchored_cost(first: str, second: str, limit: int) -> int:
     """An upper bound: the distances between the stretches that shared runs of words mark off, as in a patience diff."""
     in_first, in_second = _unique_runs(first), _unique_runs(second)
     anchors = _longest_chain([(start, in_second[run]) for run, start in in_first.items() if run in in_second])
     if not anchors:
         return max(len(first), len(second))
     cuts = [(0, 0), *anchors, (len(first), len(second))]
-    return sum(_distance(first[a:next_a], second[b:next_b]) for (a, b), (next_a, next_b) in pairwise(cuts))
+    return sum(_distance(first[a:next_a], second[b:next_b], limit) for (a, b), (next_a, next_b) in pairwise(cuts))
 
 
 def _unique_runs(text: str) -> dict[tuple[str, ...], int]:
@@ -110,26 +114,45 @@ def _longest_chain(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return backwards[::-1]
 
 
-def _distance(first: str, second: str) -> int:
+def _distance(first: str, second: str, limit: int) -> int:
+    """The distance if it is within the limit, or else an upper bound. Time grows with length times distance."""
     if first == second:
         return 0
     for _ in range(2):
         shared = len(commonprefix([first, second]))
         first, second = first[shared:][::-1], second[shared:][::-1]
-    return _align(*sorted((first, second), key=len, reverse=True))
-
-
-def _align(pattern: str, text: str) -> int:
-    """The bit-parallel method of Myers (1999). Each integer holds one column of differences between cells."""
-    places = {}
-    for place, character in enumerate(pattern):
-        places[character] = places.get(character, 0) | 1 << place
-    rising, falling = _last_column(places, (1 << len(pattern)) - 1, 1, text)
-    return len(text) + rising.bit_count() - falling.bit_count()
+    text, pattern = sorted((first, second), key=len)
+    if not text or len(pattern) - len(text) > limit:
+        return len(pattern)
+    band = min(limit, max(_FIRST_BAND, len(pattern) - len(text)))
+    while (cost := _align(pattern, text, band)) > band and band < limit:
+        band = min(limit, cost, band * _BAND_GROWTH)
+    return cost
+
+
+def _align(pattern: str, text: str, band: int) -> int:
+    """The cost of an alignment with a shorter text, and the least if any costs at most ``band`` (Ukkonen, 1985).
+
+    By the method of Myers (1999), an integer holds the differences between the cells of one column. The text is read in
+    strips, each against the rows that such an alignment can reach. ``cost`` is the cell above those rows.
+    """
+    surplus, width = len(pattern) - len(text), max(band, _FIRST_BAND)
+    detour = (band - surplus) // 2
+    cost = top = bottom = rising = falling = 0
+    for start in range(0, len(text), width):
+        strip, n_passed = text[start : start + width], max(0, start - detour) - top
+        passed, kept = (1 << n_passed) - 1, (1 << bottom - top - n_passed) - 1
+        cost += len(strip) + (rising & passed).bit_count() - (falling & passed).bit_count()
+        top, bottom = top + n_passed, min(len(pattern), start + width + surplus + detour)
+        places, rows = {}, (1 << bottom - top) - 1
+        for place, character in enumerate(pattern[top:bottom]):
+            places[character] = places.get(character, 0) | 1 << place
+        rising, falling = _last_column(places, rows, 1, strip, rising >> n_passed | rows ^ kept, falling >> n_passed)
+    return cost + rising.bit_count() - falling.bit_count()
 
 
 def _align_many(patterns: Sequence[str], text: str) -> np.ndarray:
-    """:func:`_align` with all patterns in one integer, each followed by a spare bit that takes its carries."""
+    """Whole alignments with all patterns in one integer, each followed by a spare bit that takes its carries."""
     codes = np.frombuffer(" ".join([*patterns, ""]).encode("utf-32-le"), "<u4")
     bounds, is_used = np.cumsum([0, *(len(pattern) + 1 for pattern in patterns)]), np.ones(len(codes), bool)
     is_used[bounds[1:] - 1] = False
@@ -142,12 +165,14 @@ def _align_many(patterns: Sequence[str], text: str) -> np.ndarray:
         return np.add.reduceat(np.unpackbits(data, bitorder="little"), bounds[:-1], dtype=int)
 
     places = {character: packed(is_used & (codes == ord(character))) for character in set(text)}
-    rising, falling = _last_column(places, packed(is_used), packed(np.roll(~is_used, 1)), text)
+    rows = packed(is_used)
+    rising, falling = _last_column(places, rows, packed(np.roll(~is_used, 1)), text, rows, 0)
     return len(text) + counted(rising) - counted(falling)
 
 
-def _last_column(places: dict[str, int], everything: int, starts: int, text: str) -> tuple[int, int]:
-    rising, falling = everything, 0
+def _last_column(
+    places: dict[str, int], everything: int, starts: int, text: str, rising: int, falling: int
+) -> tuple[int, int]:
     for character in text:
         matching = places.get(character, 0) | falling
         level = ((matching & rising) + rising ^ rising) | matching
