@@ -1,4 +1,4 @@
-"""DuckDB statements of what two corpus jobs return, by the plainest method. They suit small tables only."""
+"""DuckDB statements of what some corpus jobs return, by the plainest method. They suit small tables only."""
 
 from millrace.llm.corpus import WORD
 from millrace.llm.words import STOP_WORDS
@@ -79,3 +79,76 @@ reach(doc_id, reached) AS (
 SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+PERIODIC_RUNS = f"""
+WITH texts AS (SELECT doc_id, {_WORDS} AS words FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)),
+places AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+),
+returning_words AS (
+    SELECT doc_id, own.place, later.place - own.place AS period
+    FROM places AS own JOIN places AS later USING (doc_id, word)
+    WHERE later.place > own.place AND 4 * (later.place - own.place) <= own.n_words
+),
+stretches AS (
+    SELECT doc_id, period, min(place) AS start, count(*) + period AS length
+    FROM (SELECT *, place - row_number() OVER (PARTITION BY doc_id, period ORDER BY place) AS gaps FROM returning_words)
+    GROUP BY doc_id, period, gaps
+),
+runs AS (
+    SELECT doc_id, start, length, min(period) AS period FROM stretches
+    WHERE length >= greatest(6, 4 * period) GROUP BY doc_id, start, length
+),
+listed AS (
+    SELECT doc_id, list(struct_pack(start, length, period) ORDER BY start, period) AS runs FROM runs GROUP BY doc_id
+),
+dropped AS (SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS collapsed
+    FROM places ANTI JOIN dropped USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_dropped,
+       coalesce(runs, []) AS runs, coalesce(collapsed, '') AS collapsed
+FROM texts LEFT JOIN listed USING (doc_id) LEFT JOIN kept USING (doc_id)
+"""
+
+# Each part's nearest entry among those of round {n}.
+_NEAREST_ENTRIES = """
+nearest_{n} AS (
+    SELECT vec_id, part, entry, sum((value - centre) * (value - centre)) AS distance
+    FROM components JOIN entries_{n} USING (part, place) GROUP BY vec_id, part, entry
+    QUALIFY row_number() OVER (PARTITION BY vec_id, part ORDER BY distance, entry) = 1
+)"""
+
+# The entries of round {n}. Integer division rounds towards zero, so a negative remainder takes one off.
+_MOVED_ENTRIES = """
+entries_{n} AS (
+    SELECT part, entry, place, coalesce(mean, centre) AS centre
+    FROM entries_{before} LEFT JOIN (
+        SELECT entry, place, (sum(value) // count(*) - (sum(value) % count(*) < 0)::INT)::BIGINT AS mean
+        FROM components JOIN nearest_{before} USING (vec_id, part) GROUP BY entry, place
+    ) USING (entry, place)
+)"""
+
+VECTOR_CODES = f"""
+WITH usable AS (
+    SELECT vec_id, label, embedding, row_number() OVER (ORDER BY vec_id) - 1 AS number FROM embeddings
+    WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+),
+components AS (
+    SELECT vec_id, number, place // (len(embedding) // 16) AS part, place,
+           floor(256 * embedding[place + 1]::DOUBLE)::BIGINT AS value
+    FROM (SELECT *, unnest(range(len(embedding))) AS place FROM usable)
+),
+entries_0 AS (SELECT part, number AS entry, place, value AS centre FROM components WHERE number < 64),
+{_NEAREST_ENTRIES.format(n=0)}, {_MOVED_ENTRIES.format(n=1, before=0)},
+{_NEAREST_ENTRIES.format(n=1)}, {_MOVED_ENTRIES.format(n=2, before=1)},
+{_NEAREST_ENTRIES.format(n=2)},
+codes AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code, sum(distance)::BIGINT AS error
+    FROM nearest_2 GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre::VARCHAR, ',' ORDER BY part, entry, place)) FROM entries_2) AS codebooks_sha256
+FROM codes JOIN usable USING (vec_id)
+"""
