@@ -72,9 +72,10 @@ def test_edit_distance_is_exact_for_long_lines_with_moved_words(cuts):
 
 def test_very_long_near_copies_are_aligned_only_in_short_stretches(monkeypatch):
     lengths, align = [], edit_distance._align
-    monkeypatch.setattr(edit_distance, "_align", lambda a, b: lengths.append(len(a)) or align(a, b))
+    monkeypatch.setattr(edit_distance, "_align", lambda a, b, band: lengths.append(len(a)) or align(a, b, band))
     parts = prose("very long", 100_000, 500).split("\n")
     assert within_distance(" ".join(parts), " with some new words ".join(parts), 20 * len(parts))
+    assert within_distance(" and ".join(parts), " with some new words ".join(parts), 20 * len(parts))
     assert max(lengths) < 200
 
 
