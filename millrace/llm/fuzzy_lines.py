@@ -22,6 +22,7 @@ from millrace.llm.corpus import IDENTITY, WORD, document_order, join_documents,
 from millrace.llm.edit_distance import edit_distances, within_distance
 from millrace.llm.linking import link_buckets
 from millrace.llm.ragged import Ragged
+from millrace.llm.shared_keys import shared_keys
 from millrace.llm.simhash import SimHash, hamming_distances
 from millrace.llm.tasks import map_texts
 from millrace.llm.words import as_bytes, digests, plain_text
@@ -103,16 +104,17 @@ def _rewrite(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
 def _kept_lines(texts: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """A stored table of the sorted line numbers, ``kept``, of each identity that keeps any."""
     with scratch_space(texts.sparkSession) as keep:
-        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, n_bytes int, buckets array<bigint>"
+        schema = "doc_id bigint, text_hash bigint, line_no int, digest binary, n_bytes int, keys binary"
         lines, place = map_texts(texts, partial(_describe_lines, simhash), schema), document_order("line_no")
         # A line without content is a form of its own wherever it occurs.
         forms = lines.groupBy(F.coalesce("digest", F.xxhash64(place).cast("string").cast("binary")).alias("form")).agg(
-            F.min(place).alias("first"), F.first("n_bytes").alias("n_bytes"), F.first("buckets").alias("buckets")
+            F.min(place).alias("first"), F.first("n_bytes").alias("n_bytes"), F.first("keys").alias("keys")
         )
         forms = materialize(forms.withColumn("node", F.monotonically_increasing_id()).drop("form"))
+        candidates = materialize(shared_keys(forms).join(forms.drop("keys"), "node"))
 
         fetch, comparer = partial(_fetch_lines, texts, simhash), partial(LineComparer, similarity, simhash)
-        linked = broadcast_if_small(link_buckets(forms, fetch, comparer))
+        linked = broadcast_if_small(link_buckets(candidates, fetch, comparer))
         alone = forms.join(linked, "node", "left_anti").select("first")
         leaders = forms.join(linked, "node").groupBy("component").agg(F.min("first")).drop("component")
         places = alone.union(leaders).select("first.*")
@@ -127,7 +129,7 @@ def _describe_lines(simhash: SimHash, chunk: pa.RecordBatch) -> dict:
         "line_no": np.arange(len(owners)) - lines.offsets.to_numpy()[owners],
         "digest": digests(forms),
         "n_bytes": pc.binary_length(forms),
-        "buckets": bucket_keys(forms, simhash).to_lists(),
+        "keys": bucket_keys(forms, simhash).to_binary(),
     }
 
 
