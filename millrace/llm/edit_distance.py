@@ -22,12 +22,15 @@ _TRIM_CHARS = 32
 _FIRST_BAND = 1024
 _BAND_GROWTH = 8
 
+# The characters after which an alignment looks whether it is already hopeless.
+_STRIDE_CHARS = 32
+
 
 def within_distance(first: str, second: str, limit: int) -> bool:
     """Exact. Cheap bounds settle most pairs, and only the differing middle of the rest is aligned."""
     if abs(len(first) - len(second)) > limit:
         return False
-    if _word_edit_cost(first.split(" "), second.split(" ")) <= limit:
+    if _word_edit_cost(first.split(" "), second.split(" "), limit) <= limit:
         return True
     if any(_lost_pieces(first, second, limit, width) > limit for width in _PIECE_CHARS):
         return False
@@ -55,13 +58,15 @@ def _shared_start(first: str, second: str) -> int:
     return shared
 
 
-def _word_edit_cost(first: list[str], second: list[str]) -> int:
-    """An upper bound: the characters touched by deleting, inserting or replacing whole words, chosen greedily."""
+def _word_edit_cost(first: list[str], second: list[str], limit: int) -> int:
+    """An upper bound within the limit: the characters touched by greedily deleting, inserting or replacing words."""
     cost = 0
     while first and second:
         a, b = first.pop(), second.pop()
         if a == b:
             continue
+        if cost > limit:
+            return cost
         if first[-2:] == [*second[-1:], b]:
             second.append(b)
             cost += len(a) + 1
@@ -134,7 +139,8 @@ def _align(pattern: str, text: str, band: int) -> int:
     """The cost of an alignment with a shorter text, and the least if any costs at most ``band`` (Ukkonen, 1985).
 
     By the method of Myers (1999), an integer holds the differences between the cells of one column. The text is read in
-    strips, each against the rows that such an alignment can reach. ``cost`` is the cell above those rows.
+    strips, each against the rows that such an alignment can reach. ``cost`` is the cell above those rows. Cells never
+    fall along a diagonal, so once the last cell's diagonal exceeds the band, the rest is counted as substitutions.
     """
     surplus, width = len(pattern) - len(text), max(band, _FIRST_BAND)
     detour = (band - surplus) // 2
@@ -142,12 +148,20 @@ def _align(pattern: str, text: str, band: int) -> int:
     for start in range(0, len(text), width):
         strip, n_passed = text[start : start + width], max(0, start - detour) - top
         passed, kept = (1 << n_passed) - 1, (1 << bottom - top - n_passed) - 1
-        cost += len(strip) + (rising & passed).bit_count() - (falling & passed).bit_count()
+        cost += (rising & passed).bit_count() - (falling & passed).bit_count()
         top, bottom = top + n_passed, min(len(pattern), start + width + surplus + detour)
         places, rows = {}, (1 << bottom - top) - 1
         for place, character in enumerate(pattern[top:bottom]):
             places[character] = places.get(character, 0) | 1 << place
-        rising, falling = _last_column(places, rows, 1, strip, rising >> n_passed | rows ^ kept, falling >> n_passed)
+        rising, falling = rising >> n_passed | rows ^ kept, falling >> n_passed
+        for first in range(0, len(strip), _STRIDE_CHARS):
+            rising, falling = _last_column(places, rows, 1, strip[first : first + _STRIDE_CHARS], rising, falling)
+            n_read = start + min(len(strip), first + _STRIDE_CHARS)
+            above = (1 << n_read + surplus - top) - 1
+            diagonal = cost + n_read - start + (rising & above).bit_count() - (falling & above).bit_count()
+            if diagonal > band:
+                return diagonal + len(text) - n_read
+        cost += len(strip)
     return cost + rising.bit_count() - falling.bit_count()
 
 

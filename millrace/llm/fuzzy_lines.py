@@ -23,7 +23,7 @@ from millrace.llm.edit_distance import edit_distances, within_distance
 from millrace.llm.linking import link_buckets
 from millrace.llm.ragged import Ragged
 from millrace.llm.shared_keys import shared_keys
-from millrace.llm.simhash import SimHash, hamming_distances
+from millrace.llm.simhash import SimHash
 from millrace.llm.tasks import map_texts
 from millrace.llm.words import as_bytes, digests, plain_text
 from millrace.operators.joins import broadcast_if_small, join_null_safe
@@ -34,6 +34,9 @@ SHORT_CHARS = 24
 
 _CONTENT = r"[0-9A-Za-z\P{ASCII}]"
 
+# Fewer lines than this are settled sooner one by one.
+_MIN_ALIGNED_TOGETHER = 4
+
 
 def dedup_lines(docs: DataFrame, similarity: float = SIMILARITY, simhash: SimHash = SimHash()) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without the repeated lines, ``n_lines`` and ``n_removed``.
@@ -153,30 +156,31 @@ class LineComparer:
     def __init__(self, similarity: float, simhash: SimHash, payloads: Sequence[bytes]):
         width = 8 * simhash.n_blocks
         self._max_distance = simhash.max_distance
-        self._blocks = np.frombuffer(b"".join(p[:width] for p in payloads), np.uint64).reshape(len(payloads), -1)
+        self._signatures = [int.from_bytes(payload[:width]) for payload in payloads]
         self._forms = [payload[width:].decode() for payload in payloads]
-        self._lengths = np.array(list(map(len, self._forms)))
-        self._limits = ((1 - similarity) * self._lengths + 1e-9).astype(int)
-        self._waiting, self._verdicts = np.empty(0, int), {}
+        self._edit_share = 1 - similarity
+        self._waiting, self._verdicts = [], {}
 
     def shortlist(self, item: int, others: np.ndarray) -> np.ndarray:
-        others = others[np.abs(self._lengths[others] - self._lengths[item]) <= self._limit(item, others)]
-        distances = hamming_distances(self._blocks[item], self._blocks[others])
-        are_short = np.maximum(self._lengths[others], self._lengths[item]) <= SHORT_CHARS
-        are_close = (distances <= self._max_distance) | are_short
-        self._waiting, self._verdicts = others[are_close][distances[are_close].argsort()], {}
-        return self._waiting
+        own_length, signature, close = len(self._forms[item]), self._signatures[item], []
+        for other in others.tolist():
+            length, distance = len(self._forms[other]), (signature ^ self._signatures[other]).bit_count()
+            is_close = distance <= self._max_distance or max(length, own_length) <= SHORT_CHARS
+            if is_close and abs(length - own_length) <= self._limit(item, other):
+                close.append((distance, other))
+        self._waiting, self._verdicts = [other for _, other in sorted(close)], {}
+        return np.array(self._waiting, int)
 
     def confirm(self, item: int, other: int) -> bool:
-        """After one mere look-alike more are likely, so the whole shortlist is then aligned at once."""
+        """After one mere look-alike more are likely, so a long shortlist is then aligned at once."""
         if (item, other) in self._verdicts:
             return self._verdicts[item, other]
-        if within_distance(self._forms[item], self._forms[other], int(self._limit(item, other))):
+        if within_distance(self._forms[item], self._forms[other], self._limit(item, other)):
             return True
-        rest = self._waiting[self._waiting != other]
-        are_near = edit_distances(self._forms[item], [self._forms[n] for n in rest]) <= self._limit(item, rest)
-        self._verdicts = {(item, n): is_near for n, is_near in zip(rest.tolist(), are_near.tolist())}
+        if len(rest := [n for n in self._waiting if n != other]) >= _MIN_ALIGNED_TOGETHER:
+            distances = edit_distances(self._forms[item], [self._forms[n] for n in rest]).tolist()
+            self._verdicts = {(item, n): distance <= self._limit(item, n) for n, distance in zip(rest, distances)}
         return False
 
-    def _limit(self, item: int, others: np.ndarray | int) -> np.ndarray:
-        return np.maximum(self._limits[others], self._limits[item])
+    def _limit(self, item: int, other: int) -> int:
+        return int(self._edit_share * max(len(self._forms[item]), len(self._forms[other])) + 1e-9)

@@ -2,8 +2,9 @@
 
 First every item is checked against one pivot and a bounded number of that pivot's other followers. For a family of
 true copies this linear step finds the whole family. Only the buckets that still span several components are then
-compared exhaustively, in tiles of a bounded size, leaving out the pairs inside a bucket's largest component. So any
-two items of a bucket end up either connected or compared, and a task emits only links that join two components.
+compared exhaustively, in tiles of a bounded size, leaving out the pairs inside a bucket's largest component and those
+that met in the first step. So any two items of a bucket end up either connected or compared, and a task emits only
+links that join two components.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -30,6 +31,9 @@ _MIN_ITEM_BYTES = 32 * 2**10
 _SAMPLE_ROWS = 2_000_000
 _MIN_RECURRENCES = 8
 
+# The columns that tell which items were compared in the first step.
+_HISTORY = ("node", "pivot", "meeting")
+
 
 class Comparer(Protocol):
     """Decides which of a task's items are linked. It is made from their payloads, and takes their positions."""
@@ -52,23 +56,25 @@ def link_buckets(
     """
     weight = F.greatest("n_bytes", F.lit(_MIN_ITEM_BYTES)).cast("bigint")
     wanted = _candidates(items).join(items.drop("buckets"), "node").withColumn("weight", weight)
-    wanted, n_wanted = materialize_counted(wanted)
+    n_parts = F.ceil(F.col("star.size") * F.col("weight") / BLOCK_BYTES.of(items.sparkSession))
+    meeting = F.xxhash64("star.bucket", F.pmod(F.xxhash64("node"), n_parts))
+    wanted, n_wanted = materialize_counted(wanted.withColumns({"pivot": F.col("star.pivot"), "meeting": meeting}))
     if not n_wanted:
         return wanted.select("node", F.col("node").alias("component"))
     payloads = materialize(fetch(wanted)).dropDuplicates(["node"])
 
-    def compare(members: DataFrame, *keys: str) -> DataFrame:
-        loaded = members.join(payloads, "node").select(*keys, "component", "payload")
+    def compare(members: DataFrame, keys: Sequence[str], history: Sequence[str] = ()) -> DataFrame:
+        loaded = members.join(payloads, "node").select(*keys, "component", "payload", *history)
         return map_groups(loaded, keys, partial(_spanning_links, comparer), "a bigint, b bigint")
 
-    components = connected_components(compare(_stars(wanted), "bucket", "part"))
+    components = connected_components(compare(_stars(wanted), ["meeting"]))
     members = wanted.join(broadcast_if_small(components), "node", "left").select(
-        F.explode("buckets").alias("bucket"), "node", "weight", F.coalesce("component", "node").alias("component")
+        F.explode("buckets").alias("bucket"), *_HISTORY, "weight", F.coalesce("component", "node").alias("component")
     )
     tiles = _tiles(members)
     if tiles.isEmpty():
         return components
-    return connected_components(compare(tiles, "bucket", "low", "high").union(components))
+    return connected_components(compare(tiles, ["bucket", "low", "high"], _HISTORY).union(components))
 
 
 def _candidates(items: DataFrame) -> DataFrame:
@@ -99,11 +105,9 @@ def _candidates(items: DataFrame) -> DataFrame:
 
 
 def _stars(wanted: DataFrame) -> DataFrame:
-    """The followers of each star's pivot in parts of about one block, and the pivot itself in every part."""
-    n_parts = F.ceil(F.col("star.size") * F.col("weight") / BLOCK_BYTES.of(wanted.sparkSession))
-    part, ends = F.pmod(F.xxhash64("node"), n_parts), F.explode(F.array("node", "star.pivot"))
-    rays = wanted.where("node != star.pivot").select("star.bucket", part.alias("part"), ends.alias("end"))
-    return rays.distinct().select("bucket", "part", F.col("end").alias("node"), F.col("end").alias("component"))
+    """The followers of each star's pivot in meetings of about one block, and the pivot itself in every meeting."""
+    rays = wanted.where("node != pivot").select("meeting", F.explode(F.array("node", "pivot")).alias("end"))
+    return rays.distinct().select("meeting", F.col("end").alias("node"), F.col("end").alias("component"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -129,20 +133,30 @@ def _tiles(members: DataFrame) -> DataFrame:
     n_main, n_stray = F.col("n_main"), F.col("n_stray")
     block = F.when(in_main, n_stray + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_stray))
     last_partner = F.when(in_main, n_stray).otherwise(n_stray + n_main) - 1
-    paired = join_summary(members, unsettled, ["bucket"]).select(
-        "bucket", "node", "component", block.alias("own"), F.explode(F.sequence(F.lit(0), last_partner)).alias("other")
-    )
+    other = F.explode(F.sequence(F.lit(0), last_partner)).alias("other")
+    paired = join_summary(members, unsettled, ["bucket"]).select("*", block.alias("own"), other)
     low, high = F.least("own", "other"), F.greatest("own", "other")
-    return paired.where("own != other").select("bucket", low.alias("low"), high.alias("high"), "node", "component")
+    return paired.where("own != other").select("bucket", low.alias("low"), high.alias("high"), "component", *_HISTORY)
 
 
 def _spanning_links(
-    make_comparer: Callable[[Sequence[bytes]], Comparer], components: Sequence[int], payloads: Sequence[bytes]
+    make_comparer: Callable[[Sequence[bytes]], Comparer],
+    components: Sequence[int],
+    payloads: Sequence[bytes],
+    *history: Sequence[int],
 ) -> Iterator[tuple[int, int]]:
-    """Compare the items that are not yet connected, and yield each pair of components that a link joins."""
-    comparer, labels = make_comparer(payloads), np.array(components)
+    """Compare the items that are not connected and have not met, and yield each pair of components that a link joins."""
+    labels = np.array(components)
+    is_open = labels[:, None] != labels
+    if history:
+        nodes, pivots, meetings = map(np.array, history)
+        follows = pivots[:, None] == nodes
+        is_open &= ~(follows | follows.T | (meetings[:, None] == meetings))
+        if not is_open.any():
+            return
+    comparer = make_comparer(payloads)
     for item in range(1, len(labels)):
-        strangers = (labels[:item] != labels[item]).nonzero()[0]
+        strangers = ((labels[:item] != labels[item]) & is_open[item, :item]).nonzero()[0]
         waiting = comparer.shortlist(item, strangers) if len(strangers) else strangers
         while len(waiting):
             other, waiting = waiting[0], waiting[1:]

@@ -53,11 +53,6 @@ class SimHash:
         return blocks
 
 
-def hamming_distances(signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The number of bits in which a signature differs from each of several."""
-    return np.bitwise_count(others ^ signature).sum(axis=-1)
-
-
 def _choose_runs(strings: pa.Array, n_seats: int) -> np.ndarray:
     """For each string, the hash of the first of its runs after each of ``n_seats`` points on the circle of hashes."""
     data = Ragged.of_bytes(pc.binary_join_element_wise(_PADDING, strings, ""))

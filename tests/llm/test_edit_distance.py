@@ -42,10 +42,10 @@ def test_long_lines_without_spaces_are_aligned_near_the_diagonal(monkeypatch):
     draw, heights, last_column = random.Random(0), [], edit_distance._last_column
     first = "".join(draw.choices("abcdefgh", k=100_000))
 
-    def measured(places, rows, *others):
-        heights.append(rows.bit_length())
-        return last_column(places, rows, *others)
+    def measured(places, rows, starts, text, *column):
+        heights.extend([rows.bit_length()] * len(text))
+        return last_column(places, rows, starts, text, *column)
 
     monkeypatch.setattr(edit_distance, "_last_column", measured)
     assert within_distance(first, edited(draw, first, "xyz", 100), 15_000)
-    assert max(heights) <= 2048 and len(heights) <= 100
+    assert max(heights) <= 2048 and len(heights) <= 100 * 1024

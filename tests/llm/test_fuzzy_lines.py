@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from millrace.llm import edit_distance
 from millrace.llm.edit_distance import edit_distances, within_distance
 from millrace.llm.fuzzy_lines import dedup_lines, normal_forms, remove_repeated_lines
-from millrace.llm.simhash import SimHash, hamming_distances
+from millrace.llm.simhash import SimHash
 from tests.helpers import table_rows
 from tests.llm.corpora import ODD_ROWS, brute_components, documents, edited, in_order, prose, tuples
 
@@ -45,7 +45,7 @@ def normal_form(line):
 
 def are_candidates(firsts, seconds, simhash=SimHash()):
     own, other = simhash.of(pa.array(firsts)), simhash.of(pa.array(seconds))
-    return (own == other).any(axis=1) & (hamming_distances(own, other) <= simhash.max_distance)
+    return (own == other).any(axis=1) & (np.bitwise_count(own ^ other).sum(axis=-1) <= simhash.max_distance)
 
 
 @settings(deadline=None, max_examples=400)
