@@ -1,7 +1,7 @@
 """From texts to token ids, and from parsed examples to packed model inputs in mini-batches."""
 
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +59,19 @@ def truncate_examples(examples: DataFrame, token_ids: TokenFunction, length: int
     return tokenized.withColumns({"kept_a": kept_a, "kept_b": kept_b})
 
 
-def pack_examples(examples: DataFrame, token_ids: TokenFunction, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Replace the texts of parsed examples by ``input_ids``, ``segment_ids`` and ``input_mask``."""
+def pack_examples(
+    examples: DataFrame, token_ids: TokenFunction, length: int = SEQUENCE_LENGTH, grouped_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the texts of parsed examples by ``input_ids``, ``segment_ids`` and ``input_mask``.
+
+    ``grouped_by`` lays the result out for a write that is partitioned by those columns. That happens before the
+    padding, which compresses so well that Spark would give one task far more rows than it can sort in memory.
+    """
     arrays = sequences.pack(F.col("kept_a"), F.col("kept_b"), length)
-    packed = truncate_examples(examples, token_ids, length).withColumns(arrays)
+    kept = truncate_examples(examples, token_ids, length)
+    if grouped_by:
+        kept = kept.hint("rebalance", *grouped_by).sortWithinPartitions(*grouped_by)
+    packed = kept.withColumns(arrays)
     return packed.select("line_id", "task", "split_name", "guid", *arrays, "label_id", "label_value")
 
 

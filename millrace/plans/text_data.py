@@ -92,15 +92,15 @@ def prepare_task_dataset(
     """
     folder = storage.output_folder(spark, output_dir, "dataset")
     lines = read_table(spark, data_dir, "task_lines") if task_dir is None else read_task_folder(spark, task_dir)
-    packed, rejected = _pack(lines, data_dir, tasks, SPLITS, length, lower_case), task_files.rejected_lines(lines)
+    layout, rejected = ["task", "split_name"], task_files.rejected_lines(lines)
+    packed = _pack(lines, data_dir, tasks, SPLITS, length, lower_case, layout)
     if tasks is not None:
         rejected = rejected.where(F.col("task").isin(task_files.select_tasks(tasks)))
     storage.write_table(rejected, f"{folder}/rejected")
 
     wrong_length = F.raise_error(F.lit(f"a packed array does not have {length} entries"))
     checked = {name: F.when(F.size(name) == length, F.col(name)).otherwise(wrong_length) for name in ENCODER_INPUTS}
-    by_split = packed.withColumns(checked).hint("rebalance", "task", "split_name")
-    return storage.write_table(by_split, f"{folder}/examples", ["task", "split_name"])
+    return storage.write_table(packed.withColumns(checked), f"{folder}/examples", layout)
 
 
 def assign_minibatches(spark: SparkSession, data_dir: str, batch_size: int = EVAL_BATCH_SIZE) -> DataFrame:
@@ -139,8 +139,14 @@ def export_training_shards(
 
 
 def _pack(
-    lines: DataFrame, data_dir: str, tasks: Iterable[str] | None, splits: Sequence[str], length: int, lower_case: bool
+    lines: DataFrame,
+    data_dir: str,
+    tasks: Iterable[str] | None,
+    splits: Sequence[str],
+    length: int,
+    lower_case: bool,
+    grouped_by: Sequence[str] = (),
 ) -> DataFrame:
     parsed = task_files.parse_examples(spread(lines, "line_id"), tasks, splits)
     token_ids = examples.tokenizer(read_table(lines.sparkSession, data_dir, "wordpieces"), lower_case)
-    return examples.pack_examples(parsed, token_ids, length)
+    return examples.pack_examples(parsed, token_ids, length, grouped_by)
