@@ -147,7 +147,7 @@ def _predict_tokens(network: Network, group: Sequences) -> list[pa.Array]:
 
 def _substitute(network: Network, group: Sequences) -> list[pa.Array]:
     content, ids = group["aug_mask"] == 1, group["input_ids"].copy()
-    ids[content] = network.vocabulary_logits(_chosen_tokens(network, group, content)[0])[0].argmax(axis=1)
+    ids[content] = network.best_tokens(_chosen_tokens(network, group, content)[0])
     return [to_lists(ids), to_lists((ids != group["input_ids"]).sum(axis=1, dtype=np.int32))]
 
 

@@ -82,3 +82,14 @@ def test_ranks_fall_one_layer_after_another():
 
     expected = {0: [32, 32, 32], 0.125: [22, 22, 32], 0.5: [8, 16, 32], 0.625: [8, 16, 22], 1: [8, 16, 8]}
     assert {progress: ranks_at(progress) for progress in expected} == expected
+
+
+def test_best_tokens_are_those_of_the_full_logits_even_where_single_precision_sees_a_tie(weights):
+    tokens = np.random.default_rng(0).normal(size=(300, 32))
+    common = np.bincount(Network(weights, 2, 4).vocabulary_logits(tokens)[0].argmax(axis=1)).argmax()
+    words, bias = (weights[name] for name in ("embeddings.word", "mlm.bias"))
+    twin = {"embeddings.word": np.vstack([words, words[common]]), "mlm.bias": np.c_[bias, bias[0, common] + 1e-11]}
+    network = Network(weights | twin, 2, 4)
+    expected = network.vocabulary_logits(tokens)[0].argmax(axis=1)
+    assert len(words) in expected and network.best_tokens(tokens).tolist() == expected.tolist()
+    assert network.best_tokens(tokens[:0]).tolist() == []
